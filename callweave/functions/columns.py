@@ -28,10 +28,10 @@ def non_negative(figure: ColumnOrName) -> Column:
     return F.greatest(figure, F.lit(0))
 
 
-def fan_out(names: Sequence[str], *rows: Sequence[ColumnOrName]) -> Column:
-    """Generate several rows with the given column names from each row.
+def fan_out(names: Sequence[str], *rows: Sequence[str]) -> Column:
+    """Generate several ``rows`` of SQL expressions, with the given column names, from each input row.
 
     This is a union of projections that reads its input once.
     """
-    structs = [F.struct(*(as_column(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows]
-    return F.inline(F.array(*structs))
+    structs = (", ".join(f"{value} AS {name}" for name, value in zip(names, row, strict=True)) for row in rows)
+    return F.expr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callweave import defaults
 from callweave.functions.times import Moment, month_of
 from callweave.operators import cohorts, overlap
-from callweave.operators.contacts import first_call_network, settled_network
+from callweave.operators.contacts import first_call_network, last_call_network
 from callweave.sources import folders, schemas, scratch
 from callweave.sources.partitioned import replace_partitions
 from callweave.sources.review_file import review_subjects
@@ -65,8 +65,9 @@ def score_cohort(
     cohort = cohorts.created_between(account_rows, start, end)
     if batch_size is not None:
         cohort = cohorts.review_batch(cohort, listings, batch_size)
-    network = settled_network(read_snapshot(spark, relation, snapshot), cohorts.registered_phones(account_rows))
-    scores = overlap.own_cutoff_scores(network, cohorts.cohort_subjects(cohort, listings))
+    network = last_call_network(read_snapshot(spark, relation, snapshot))
+    subjects, registered = cohorts.cohort_subjects(cohort, listings), cohorts.registered_phones(account_rows)
+    scores = overlap.own_cutoff_scores(network, subjects, registered)
     scores = scratch.materialize(scores.drop("cutoff").withColumn("score_int", F.floor("score")))
     write_scores(scores, output, single_file)
     return scores
@@ -88,10 +89,10 @@ def backfill_scores(
         months = sorted(due.metrics["months"])
         if not months:
             return []
-        network = settled_network(snapshot, cohorts.registered_phones(accounts))
+        network, registered = last_call_network(snapshot), cohorts.registered_phones(accounts)
         remaining = iter(months)
         while group := list(islice(remaining, months_per_write)):
-            scores = overlap.own_cutoff_scores(network, due.rows.where(F.col("month").isin(*group)))
+            scores = overlap.own_cutoff_scores(network, due.rows.where(F.col("month").isin(*group)), registered)
             replace_partitions(scores.select("phone", "n_contacts", "score", "month"), table, "month")
             for month in group:
                 folders.mark_finished(spark, f"{table}/month={month}")

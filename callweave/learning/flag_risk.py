@@ -10,7 +10,7 @@ from callweave.operators import cohorts
 from callweave.operators.contacts import subject_contacts
 from callweave.operators.exposure import exposure_counts
 from callweave.operators.network import Network
-from callweave.operators.overlap import contact_overlaps, with_figures
+from callweave.operators.overlap import shared_contacts, surroundings, with_figures
 from callweave.sources.scratch import materialize
 
 RECENT_DAYS = 30
@@ -25,8 +25,13 @@ def registration_features(network: Network, accounts: DataFrame, flagged: DataFr
     subjects = cohorts.all_subjects(accounts)
     contacts = materialize(subject_contacts(network, subjects))
     exposure = exposure_counts(network, contacts, cohorts.first_registrations(accounts), cohorts.first_listings(flagged))
-    overlap = contact_overlaps(network, contacts).groupBy("phone").agg(
-        F.max("n_common").alias("best_overlap"), F.sum(F.col("n_common") - 1).alias("n_inner_ties")
+    overlap = (
+        shared_contacts(surroundings(network, subjects, subjects.select("phone")))
+        .where("since < cutoff")
+        .groupBy("phone", "contact")
+        .agg(F.count("*").alias("n_common"))
+        .groupBy("phone")
+        .agg(F.max("n_common").alias("best_overlap"), F.sum(F.col("n_common") - 1).alias("n_inner_ties"))
     )
     age_days = seconds_between("since", "cutoff") / SECONDS_PER_DAY
     ages = contacts.groupBy("phone").agg(

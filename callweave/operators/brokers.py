@@ -13,36 +13,45 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_zero
 from callweave.operators.iteration import Send, messenger
-from callweave.operators.network import Network
+from callweave.operators.network import Network, stack
 from callweave.operators.ordering import with_position
 from callweave.sources.scratch import Stored, read_together, store
 
 _STANDARD_ERRORS = 4
+
+# The part of the error allowance that is spent on not waiting for the few longest searches.
+_UNFINISHED_SHARE = 0.1
+
+# Where a vertex stands in a search. One that falls further behind is forgotten.
 _FRONT, _BEHIND, _MET = 0, 1, 2
 
 
 def estimate_betweenness(network: Network, vertices: DataFrame, max_error: float = 0.02) -> DataFrame:
     """``(id, betweenness)`` for ``vertices``, which must include all ends of the edges.
 
-    ``max_error`` is four standard errors of the least certain estimate there can be.
+    ``max_error`` covers four standard errors of the least certain estimate there can be.
     """
     everyone = store(vertices.select("id").join(network.degrees(), "id", "left").fillna({"degree": 0}))
     if everyone.n_rows < 3:
         return everyone.rows.select("id", F.lit(0.0).alias("betweenness"))
-    n_pairs = math.ceil((_STANDARD_ERRORS * 0.5 / max_error) ** 2)
+    n_pairs = math.ceil((_STANDARD_ERRORS * 0.5 / ((1 - _UNFINISHED_SHARE) * max_error)) ** 2)
 
-    searches = [store(_start_searches(everyone, n_pairs))]
+    searches = [_store_searches(_start_searches(everyone, n_pairs))]
     arcs = network.hubs.join(network.arcs().select("id", "other"), everyone.rows.toDF("other", "degree"), "other")
     with messenger(network, arcs) as send:
-        while searches[-1].n_rows:
-            searches.append(store(_extend(searches[-1].rows, send)))
+        while searches[-1].metrics["n_open"] > _UNFINISHED_SHARE * max_error * n_pairs:
+            searches.append(_store_searches(_extend(searches[-1].rows, send)))
 
     meetings = read_together(searches).where(F.col("state") == _MET)
-    paths = meetings.groupBy("pair").agg(_random_path().alias("path"))
+    paths = meetings.groupBy("pair").agg(_random_path("path", "n_paths").alias("path"))
     crossings = paths.select(F.explode("path").alias("id")).groupBy("id").agg(F.count("*").alias("n"))
     return everyone.rows.join(crossings, "id", "left").select("id", (or_zero("n") / n_pairs).alias("betweenness"))
 
 
+def _store_searches(searches: DataFrame) -> Stored:
+    return store(searches, n_open=F.approx_count_distinct("pair"))
+
+
 def _start_searches(everyone: Stored, n_pairs: int) -> DataFrame:
     """Both ends of random pairs of different vertices.
 
@@ -50,53 +59,49 @@ def _start_searches(everyone: Stored, n_pairs: int) -> DataFrame:
     random one of them, without that end (``path``).
     """
     n = everyone.n_rows
-    source = F.pmod(F.xxhash64("id", F.lit("source")), F.lit(n))
-    target = (source + 1 + F.pmod(F.xxhash64("id", F.lit("target")), F.lit(n - 1))) % n
-    ends = everyone.rows.sparkSession.range(n_pairs).select(
-        fan_out(("pair", "side", "position"), ("id", F.lit(False), source), ("id", F.lit(True), target))
-    )
-    return ends.join(with_position(everyone.rows, [], ["id"]), "position").select(
-        "pair",
-        "id",
-        "side",
-        "degree",
-        F.lit(_FRONT).alias("state"),
-        F.lit(1.0).alias("n_paths"),
-        F.array().cast("array<bigint>").alias("path"),
+    source = f"pmod(xxhash64(id, 'source'), {n})"
+    target = f"({source} + 1 + pmod(xxhash64(id, 'target'), {n - 1})) % {n}"
+    ends = fan_out(("pair", "side", "position"), ("id", "false", source), ("id", "true", target))
+    return (
+        everyone.rows.sparkSession.range(n_pairs)
+        .select(ends)
+        .join(with_position(everyone.rows, [], ["id"]), "position")
+        .selectExpr("pair", "id", "side", "degree", f"{_FRONT} AS state", "1D AS n_paths")
+        .withColumn("path", F.array_repeat("id", 0))
     )
 
 
-def _random_path() -> Column:
-    """One ``path`` of the group, drawn in proportion to ``n_paths`` by a race of exponential clocks."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("pair", "id", "path", "n_paths"), 11) + 0.5) / 2**53
-    return F.min_by("path", -F.ln(uniform) / F.col("n_paths"))
+def _random_path(path: str, n_paths: str) -> Column:
+    """One path of the group, drawn in proportion to ``n_paths`` by a race of exponential clocks."""
+    uniform = f"(shiftrightunsigned(xxhash64(pair, id, {path}), 11) + 0.5D) / {2**53}"
+    return F.expr(f"min_by({path}, -ln({uniform}) / {n_paths})")
 
 
 def _extend(searches: DataFrame, send: Send) -> DataFrame:
     """Move the cheaper front of each open pair one hop on. Pairs that have met or run dry are dropped."""
-    at_front, side = F.col("state") == _FRONT, F.col("side")
-    source_cost, target_cost = (F.sum(F.when(at_front & end, F.col("degree"))) for end in (~side, side))
-    is_open = (source_cost > 0) & (target_cost > 0) & (F.max("state") != _MET)
-    turns = searches.groupBy("pair").agg((target_cost < source_cost).alias("turn"), is_open.alias("open"))
+    source_cost, target_cost = (f"sum(degree) FILTER (WHERE state = {_FRONT} AND {end})" for end in ("!side", "side"))
+    turns = searches.groupBy("pair").agg(
+        F.expr(f"{target_cost} < {source_cost} AS turn"),
+        F.expr(f"{source_cost} > 0 AND {target_cost} > 0 AND max(state) != {_MET} AS open"),
+    )
     # At most one row per pair, and the number of pairs is fixed by the error bound.
-    live = searches.join(F.broadcast(turns.where("open")), "pair")
-
-    moves = side == F.col("turn")
-    arrivals = (
-        send(live.where(moves & at_front).select("pair", "id", "side", "n_paths", "path"))
-        .groupBy("pair", "id")
-        .agg(F.struct(F.max("side").alias("side"), F.max("degree").alias("degree"), F.sum("n_paths").alias("n_paths"), _random_path().alias("path")).alias("new"))
+    live = searches.join(F.broadcast(turns), "pair", "left").where("coalesce(open, false)")
+
+    movers = live.where(f"side <=> turn AND state = {_FRONT}")
+    arrivals = send(movers.selectExpr("pair", "id", "turn", "n_paths AS n_arriving", "path AS arriving"))
+    merged = stack(live, arrivals).groupBy("pair", "id", "turn", "degree").agg(
+        *(F.any_value(name, True).alias(name) for name in ("side", "state", "n_paths", "path")),
+        F.sum("n_arriving").alias("n_arriving"),
+        _random_path("arriving", "n_arriving").alias("arriving"),
     )
     # Without directions, a front can only run back into itself or the level just behind it.
-    known = live.where(at_front | ~moves).withColumn("state", F.when(moves, _BEHIND).otherwise(F.col("state")))
-
-    fresh, met = side.isNull(), side != F.col("new.side")
-    return known.join(arrivals, ["pair", "id"], "full").select(
+    fresh, met = "side IS NULL", "side != turn AND n_arriving IS NOT NULL"
+    return merged.where(f"{fresh} OR side != turn OR state = {_FRONT}").selectExpr(
         "pair",
         "id",
-        F.coalesce(side, "new.side").alias("side"),
-        F.coalesce("degree", "new.degree").alias("degree"),
-        F.when(fresh, _FRONT).when(met, _MET).otherwise(F.col("state")).alias("state"),
-        F.when(fresh, F.col("new.n_paths")).when(met, F.col("new.n_paths") * F.col("n_paths")).when(at_front, F.col("n_paths")).alias("n_paths"),
-        F.when(fresh, F.array_append("new.path", F.col("id"))).when(met, F.concat("new.path", "path")).when(at_front, F.col("path")).alias("path"),
+        "coalesce(side, turn) AS side",
+        "degree",
+        f"CASE WHEN {fresh} THEN {_FRONT} WHEN {met} THEN {_MET} WHEN side = turn THEN {_BEHIND} ELSE state END state",
+        f"CASE WHEN {fresh} THEN n_arriving WHEN {met} THEN n_arriving * n_paths ELSE n_paths END n_paths",
+        f"CASE WHEN {fresh} THEN array_append(arriving, id) WHEN {met} THEN arriving || path ELSE path END path",
     )

@@ -20,12 +20,12 @@ _SLOT = [*PAIR, "slot"]
 def _filed(calls: DataFrame, max_wait: int) -> DataFrame:
     """Each call as a possible call back (``reply_id``) and, if unanswered, as one that awaits it (``call_id``)."""
     timed = calls.withColumn("second", seconds_between(moment("1970-01-01"), "called_at"))
-    slot, nobody = F.floor(F.col("second") / max_wait), F.lit(None).cast("bigint")
+    slot = f"floor(second / {max_wait})"
     roles = fan_out(
         (*_SLOT, "call_id", "reply_id"),
-        (*PAIR, slot, F.when(F.col("talk_seconds") == 0, F.col("call_id")), nobody),
-        (*reversed(PAIR), slot, nobody, "call_id"),
-        (*reversed(PAIR), slot - 1, nobody, "call_id"),
+        (*PAIR, slot, "if(talk_seconds = 0, call_id, null)", "null"),
+        (*reversed(PAIR), slot, "null", "call_id"),
+        (*reversed(PAIR), f"{slot} - 1", "null", "call_id"),
     )
     return timed.select(roles, "second").dropna(how="all", subset=["call_id", "reply_id"])
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.network import Network, ends_of
-from callweave.operators.triangles import find_triangles_with
+from callweave.operators.triangles import find_triangles, on_sides
 
 _OLD, _NEW = 1, 2
 
@@ -16,8 +16,8 @@ def completed_triangles(known: DataFrame, added: DataFrame, batch: int) -> DataF
     Every side of such a triangle touches an end of an added edge, so all other edges are set aside first.
     """
     nearby = Network.from_canonical(known).edges_touching(ends_of(added))
-    triangles = find_triangles_with(Network.build(nearby.unionByName(added)), "batch")
-    return triangles.where(F.greatest("ab", "ac", "bc") == batch)
+    triangles = find_triangles(Network.build(nearby.unionByName(added)), "batch")
+    return triangles.where(F.greatest(*on_sides("batch")) == batch)
 
 
 def triangle_changes(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def triangle_changes(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     tagged = old_edges.select("a", "b", F.lit(_OLD).alias("graphs")).union(new_edges.select("a", "b", F.lit(_NEW)))
     both = Network.build(tagged.groupBy("a", "b").agg(F.bit_or("graphs").alias("graphs")))
     changed = both.edges.where(F.col("graphs") != _OLD | _NEW)
-    triangles = find_triangles_with(both.stored_view(both.edges_touching(ends_of(changed))), "graphs")
-    graphs = F.col("ab").bitwiseAND(F.col("ac")).bitwiseAND(F.col("bc"))
+    triangles = find_triangles(both.stored_view(both.edges_touching(ends_of(changed))), "graphs")
+    graphs = F.expr(" & ".join(on_sides("graphs")))
     return (
         triangles.where(graphs.isin(_OLD, _NEW))
         .select(F.explode(F.array("a", "b", "c")).alias("id"), (graphs == _NEW).alias("gained"))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_false, or_zero
 from callweave.functions.times import SECONDS_PER_DAY, month_of, seconds_between
-from callweave.operators.call_graph import CLEAN, FLAGGED, OUTSIDER, with_end_labels, with_labels
+from callweave.operators.call_graph import CLEAN, FLAGGED, OUTSIDER, with_labels
 from callweave.operators.network import Network
 from callweave.operators.triangles import (
-    corners,
+    UpwardLists,
     edge_support,
     find_triangles,
-    find_triangles_with,
-    meeting_lists,
     neighbour_pairs,
+    on_sides,
+    tally_vertices,
     vertex_triangles,
 )
 from callweave.sources.scratch import materialize
@@ -21,9 +21,8 @@ from callweave.sources.scratch import materialize
 
 def edge_overlap(network: Network) -> DataFrame:
     """Per edge, the neighbours of both ends, of either end, and their ratio: low for a bridge."""
-    edges = network.hubs.attach(edge_support(network), network.degrees(), "a", "b")
-    n_either = F.col("degree_a") + F.col("degree_b") - 2 - F.col("n_common")
-    return edges.select("a", "b", "n_common", n_either.alias("n_either"), F.try_divide("n_common", n_either).alias("overlap"))
+    edges = edge_support(network).selectExpr("a", "b", "n_common", "degrees - 2 - n_common AS n_either")
+    return edges.withColumn("overlap", F.try_divide("n_common", "n_either"))
 
 
 def degree_profile(network: Network, labels: DataFrame) -> DataFrame:
@@ -37,8 +36,8 @@ def degree_profile(network: Network, labels: DataFrame) -> DataFrame:
     )
 
 
-def _labelled_triangles(network: Network, labels: DataFrame) -> DataFrame:
-    return with_end_labels(find_triangles(network), labels, network.hubs, "a", "b", "c")
+def _labelled_lists(network: Network, labels: DataFrame) -> UpwardLists:
+    return UpwardLists.build(network, network.degrees(labels).fillna({"label": OUTSIDER}))
 
 
 def label_census(network: Network, labels: DataFrame) -> DataFrame:
@@ -47,14 +46,14 @@ def label_census(network: Network, labels: DataFrame) -> DataFrame:
         sum((F.col(f"label_{corner}") == label).cast("int") for corner in "abc").alias(name)
         for name, label in (("n_flagged", FLAGGED), ("n_clean", CLEAN), ("n_outside", OUTSIDER))
     ]
-    census = _labelled_triangles(network, labels).groupBy(*mix).agg(F.count("*").alias("n_triangles"))
+    census = _labelled_lists(network, labels).triangles().groupBy(*mix).agg(F.count("*").alias("n_triangles"))
     return census.withColumn("share", F.col("n_triangles") / F.sum("n_triangles").over(Window.partitionBy()))
 
 
 def triangle_exposure(network: Network, labels: DataFrame) -> DataFrame:
     """The clean members that sit in a triangle with a flagged member, with counts of such triangles and mates."""
     mates = {corner: F.when(F.col(f"label_{corner}") == FLAGGED, F.col(corner)) for corner in "abc"}
-    seats = _labelled_triangles(network, labels).select(
+    seats = _labelled_lists(network, labels).triangles().select(
         fan_out(("id", "label"), *((corner, f"label_{corner}") for corner in "abc")),
         F.array_compact(F.array(*mates.values())).alias("mates"),
     )
@@ -74,36 +73,41 @@ def triangle_exposure(network: Network, labels: DataFrame) -> DataFrame:
 
 def ego_networks(network: Network, labels: DataFrame) -> DataFrame:
     """``(ego, a, b, label_a, label_b)``: every edge among a flagged member and its neighbours."""
-    labels = materialize(labels)
-    egos = labels.where(F.col("label") == FLAGGED).select("id")
-    own_edges = network.edges.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
-    edges = network.hubs.join(own_edges.union(corners(find_triangles(network))), egos, "id", "left_semi")
-    labelled = with_end_labels(edges.withColumnRenamed("id", "ego"), labels, network.hubs, "a", "b")
-    return labelled.select("ego", "a", "b", "label_a", "label_b")
+
+    def seen(rows: DataFrame, *views: str) -> DataFrame:
+        names = "ego", "u", "w", "label", "label_u", "label_w"
+        return rows.select(fan_out(names, *([*view, *(f"label_{end}" for end in view)] for view in views)))
+
+    lists = _labelled_lists(network, labels)
+    edges = seen(lists.edges(), "aab", "bab").union(seen(lists.triangles(), "abc", "bac", "cab"))
+    return edges.where(F.col("label") == FLAGGED).selectExpr(
+        "ego",
+        "least(u, w) AS a",
+        "greatest(u, w) AS b",
+        "if(u < w, label_u, label_w) AS label_a",
+        "if(u < w, label_w, label_u) AS label_b",
+    )
 
 
 def later_flag_rates(network: Network, labels: DataFrame, flagged_later: DataFrame) -> DataFrame:
     """How often clean members are among the ids ``flagged_later``, by their flagged neighbours and triangles."""
-    labels = materialize(labels)
-    at_flagged = network.with_ends(labels).where((F.col("label_a") == FLAGGED) | (F.col("label_b") == FLAGGED))
+    vertices = network.degrees(labels, flagged_later.selectExpr("id", "true AS later"))
+    members = materialize(vertices.where("label IS NOT NULL"))
+    lists = UpwardLists.build(network, members.drop("later"), where=F.expr(f"{FLAGGED} IN (label_a, label_b)"))
     # Here a clean member's neighbours are all flagged, so any triangle of its own has two flagged corners.
-    exposure = vertex_triangles(network.stored_view(at_flagged.select("a", "b")))
-    members = (
-        labels.where(F.col("label") == CLEAN)
-        .join(network.vertices(), "id", "left_semi")
-        .join(exposure, "id", "left")
-        .join(flagged_later.select("id", F.lit(True).alias("later")).distinct(), "id", "left")
-    )
-    groups = or_zero("degree").alias("flagged_neighbours"), or_false(F.col("n_triangles") > 0).alias("in_flagged_triangle")
-    rates = members.groupBy(*groups).agg(F.count("*").alias("n_members"), F.count("later").alias("n_later_flagged"))
+    exposure = tally_vertices(lists.edges(), lists.triangles())
+    clean = members.where(F.col("label") == CLEAN).select("id", "later").join(exposure, "id", "left")
+    rates = clean.groupBy(
+        or_zero("degree").alias("flagged_neighbours"), or_false(F.col("n_triangles") > 0).alias("in_flagged_triangle")
+    ).agg(F.count("*").alias("n_members"), F.count("later").alias("n_later_flagged"))
     return rates.withColumn("rate", F.col("n_later_flagged") / F.col("n_members"))
 
 
 def closures_by_month(network: Network, fast_days: int = 30) -> DataFrame:
     """Triangles by the month in which the last of their edges began (``since``), and how fast they formed."""
-    closed_at = F.greatest("ab", "ac", "bc")
-    span = seconds_between(F.least("ab", "ac", "bc"), closed_at)
-    months = find_triangles_with(network, "since").groupBy(month_of(closed_at).alias("month")).agg(
+    closed_at = F.greatest(*on_sides("since"))
+    span = seconds_between(F.least(*on_sides("since")), closed_at)
+    months = find_triangles(network, "since").groupBy(month_of(closed_at).alias("month")).agg(
         F.count("*").alias("n_triangles"),
         F.count_if(span <= fast_days * SECONDS_PER_DAY).alias("n_fast"),
         (F.avg(span) / SECONDS_PER_DAY).alias("mean_span_days"),
@@ -120,8 +124,8 @@ def snapshot_totals(edges: DataFrame) -> DataFrame:
     per_day = edges.select("dt", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     ends = F.xxhash64("dt", "a"), F.xxhash64("dt", "b")
     network = Network.build(per_day.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "dt"))
-    closed = F.size(F.array_intersect("ids", "ids_b"))
-    counts = meeting_lists(network, "dt").select(F.col("ab").alias("dt"), F.lit(0).alias("edges"), closed.alias("closed"))
+    closed = F.size(F.array_intersect("ids_a", "ids_b"))
+    counts = UpwardLists.build(network, edge_values=["dt"]).meetings().select(F.col("dt_ab").alias("dt"), F.lit(0).alias("edges"), closed.alias("closed"))
     return (
         counts.union(network.edges.select("dt", F.lit(1), F.lit(0)))
         .groupBy("dt")

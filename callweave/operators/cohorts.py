@@ -61,17 +61,16 @@ def cohort_subjects(cohort: DataFrame, flagged: DataFrame) -> DataFrame:
     The risk list is matched before trimming. Where several accounts share a subject, a flagged one
     wins, then the latest.
     """
+    accounts = cohort.select(F.col("phone_no").alias("phone"), parse_text_time("created_at").alias("cutoff"))
     spellings = (
-        cohort.where(F.col("phone_no").isNotNull())
-        .groupBy(F.col("phone_no").alias("phone"))
-        .agg(F.max(parse_text_time("created_at")).alias("cutoff"))
-    )
-    flagged_cutoff = F.max(F.when(F.col("flagged"), F.col("cutoff")))
-    return (
-        with_flag(spellings, flagged)
-        .groupBy(trim_phone("phone").alias("phone"))
-        .agg(F.bool_or("flagged").alias("flagged"), F.coalesce(flagged_cutoff, F.max("cutoff")).alias("cutoff"))
+        accounts.unionByName(flagged.selectExpr("phone", "true AS flagged"), allowMissingColumns=True)
+        .groupBy("phone")
+        .agg(F.max("cutoff").alias("cutoff"), or_false(F.max("flagged")).alias("flagged"))
+        .where("phone IS NOT NULL AND cutoff IS NOT NULL")
     )
+    cutoff = F.coalesce(F.max(F.when(F.col("flagged"), F.col("cutoff"))), F.max("cutoff"))
+    subjects = spellings.groupBy(trim_phone("phone").alias("phone"))
+    return subjects.agg(F.bool_or("flagged").alias("flagged"), cutoff.alias("cutoff"))
 
 
 def all_subjects(accounts: DataFrame) -> DataFrame:

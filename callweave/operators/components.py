@@ -1,14 +1,13 @@
 """Connected groups of phones, with and without regard to who calls whom."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import or_zero
 from callweave.operators.call_graph import CLEAN, FLAGGED, call_arcs, two_way
-from callweave.operators.iteration import messenger, repeat, settle, with_loops
-from callweave.operators.network import Network, undirected
+from callweave.operators.iteration import messenger, settle, with_loops
+from callweave.operators.network import Network, stack, undirected
 from callweave.operators.skew import lookup_join
 from callweave.sources.scratch import Stored, materialize, store
 
@@ -81,16 +80,20 @@ def strong_components(network: Network, vertices: DataFrame) -> DataFrame:
     each vertex draws one of the vertices that reach it and one of those it reaches. If that is the same
     vertex, they share a component. Neighbours whose draws differ share none, so their edge is dropped.
     """
-    mutual = network.edges.where(F.col("calls_ab").isNotNull() & F.col("calls_ba").isNotNull())
-    merges = [follow_merges(network.vertices(), _contract(network.with_edges(mutual)))]
-    calls = network.hubs.attach(call_arcs(network.edges).where(F.col("calls_out").isNotNull()), merges[0].rows, "id", "other")
-    network = Network.build(two_way(calls.select("leader_id", "leader_other", "calls_out").toDF("src", "dst", "total_num")))
+    mutual = network.with_edges(network.edges.dropna(subset=["calls_ab", "calls_ba"]))
+    merges = [follow_merges(vertices.select("id"), _contract(mutual))]
+    calls = call_arcs(network.edges).where("calls_out IS NOT NULL")
+    between = network.hubs.attach(calls, merges[0].rows, "id", "other").select("leader_id", "leader_other", "calls_out")
+    network = Network.build(two_way(between.toDF("src", "dst", "total_num")))
+    cycles = []
     while (network := _without_dead_ends(network)).max_edges:
-        draws = _draw_up_and_downstream(network, seed=len(merges))
-        closed = F.col("upstream") == F.col("downstream")
-        merges.append(store(draws.where(closed).select("id", F.col("upstream").alias("leader"))))
-        alike = (F.col("upstream_a") == F.col("upstream_b")) & (F.col("downstream_a") == F.col("downstream_b"))
-        network = Network.build(network.with_ends(draws.where(~closed)).where(alike).select(*network.edges.columns))
+        draws = _draw_up_and_downstream(network, seed=len(cycles))
+        cycles.append(draws.where("upstream = downstream").selectExpr("id", "upstream AS leader"))
+        undecided = network.with_ends(draws.where("upstream != downstream"))
+        alike = undecided.where("upstream_a = upstream_b AND downstream_a = downstream_b")
+        network = network.stored_view(alike.select(*network.edges.columns))
+    if cycles:
+        merges.append(store(stack(*cycles)))
     return _name_groups(vertices, merges)
 
 

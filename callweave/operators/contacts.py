@@ -12,9 +12,10 @@ from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join
 _ENDS = "phone", "receiverphone"
 
 
-def as_vertices(phones: DataFrame) -> DataFrame:
-    """A table keyed by ``phone`` as a table of network vertices."""
-    return phones.withColumnRenamed("phone", "id")
+def as_vertices(phones: DataFrame, mark: str | None = None) -> DataFrame:
+    """A table keyed by ``phone`` as a table of network vertices, optionally with a column ``mark`` that is true."""
+    vertices = phones.withColumnRenamed("phone", "id")
+    return vertices.withColumn(mark, F.lit(True)) if mark else vertices
 
 
 def contact_pairs(relation: DataFrame) -> DataFrame:
@@ -22,21 +23,14 @@ def contact_pairs(relation: DataFrame) -> DataFrame:
     return undirected(relation, *_ENDS)
 
 
-def busy_phones(relation: DataFrame, max_contacts: int) -> DataFrame:
-    """Each ``phone`` with more than ``max_contacts`` contacts, whatever the times."""
-    counts = both_ways(contact_pairs(relation)).groupBy(F.col("id").alias("phone")).count()
-    return counts.where(F.col("count") > max_contacts).select("phone")
-
-
 def contact_network(relation: DataFrame) -> Network:
     """The network of contacts, whatever the times."""
     return Network.build(contact_pairs(relation))
 
 
 def timed_network(relation: DataFrame, clock: str) -> Network:
-    """The network of contacts with ``since``, a pair's earliest valid value of the call time ``clock``."""
-    pairs = undirected(relation.where(F.col(clock).isNotNull()), *_ENDS, since=F.min(parse_call_time(clock)))
-    return Network.build(pairs.where(F.col("since").isNotNull()))
+    """The network of contacts with ``since``: a pair's earliest valid call time ``clock``, null without one."""
+    return Network.build(undirected(relation, *_ENDS, since=F.min(parse_call_time(clock))))
 
 
 def first_call_network(relation: DataFrame) -> Network:
@@ -44,9 +38,9 @@ def first_call_network(relation: DataFrame) -> Network:
     return timed_network(relation, "first_call_time")
 
 
-def settled_network(relation: DataFrame, registered: DataFrame) -> Network:
-    """Contacts with a registered end that count from their last call on, as in the scoring of cohorts."""
-    return timed_network(touching_accounts(relation.select(*_ENDS, "last_call_time"), registered), "last_call_time")
+def last_call_network(relation: DataFrame) -> Network:
+    """Contacts that count from their last call on, as in the scoring of registrations."""
+    return timed_network(relation, "last_call_time")
 
 
 def contact_lists(network: Network) -> DataFrame:
@@ -63,17 +57,17 @@ def with_readable_times(relation: DataFrame) -> DataFrame:
 
 def mirror(relation: DataFrame) -> DataFrame:
     """Each validly timed row between two phones, once from the caller's and once from the receiver's side."""
-    views = ("phone", "receiverphone", "first_call", F.lit(True)), ("receiverphone", "phone", "first_call", F.lit(False))
+    views = ("phone", "receiverphone", "first_call", "true"), ("receiverphone", "phone", "first_call", "false")
     return (
         relation.withColumn("first_call", parse_call_time("first_call_time"))
-        .where((F.col("phone") != F.col("receiverphone")) & F.col("first_call").isNotNull())
+        .where("phone != receiverphone AND first_call IS NOT NULL")
         .select(fan_out(("phone", "contact", "first_call", "outgoing"), *views))
     )
 
 
 def touching_accounts(relation: DataFrame, registered: DataFrame) -> DataFrame:
     """The rows with a ``registered`` phone at either end, and which ends those are."""
-    known = as_vertices(registered).withColumn("known", F.lit(True))
+    known = as_vertices(registered, mark="known")
     marked = HotKeys.find(relation, *_ENDS).attach(relation, known, *_ENDS, how="left")
     return marked.where(F.col("known_phone") | F.col("known_receiverphone")).select(
         *relation.columns,
@@ -101,7 +95,7 @@ def request_contacts(network: Network, requests: DataFrame) -> DataFrame:
 def contact_counts(network: Network, requests: DataFrame) -> DataFrame:
     """``n_contacts`` per distinct ``(phone, cutoff)``, without listing a hub's contacts for each cut-off."""
     asked = network.hubs.join(contact_lists(network), requests.select("phone").distinct(), "phone", "left_semi")
-    arrivals = asked.select("phone", F.col("since").alias("cutoff"), F.lit(1).alias("n_contacts"))
+    arrivals = asked.where("since IS NOT NULL").selectExpr("phone", "since AS cutoff", "1 AS n_contacts")
     return totals_before(arrivals, requests, ["phone"], "cutoff", {"n_contacts": F.sum}).fillna({"n_contacts": 0})
 
 
@@ -110,7 +104,7 @@ def contact_churn(old: DataFrame, new: DataFrame, registered: DataFrame, flagged
     rows = old.select(*_ENDS, F.lit(False).alias("is_new")).union(new.select(*_ENDS, F.lit(True)))
     network = Network.build(undirected(rows, *_ENDS, before=~F.bool_and("is_new"), after=F.bool_or("is_new")))
     contacts = network.hubs.join(contact_lists(network), registered, "phone", "left_semi")
-    contacts = network.hubs.attach(contacts, as_vertices(flagged).withColumn("flagged", F.lit(True)), "contact", how="left")
+    contacts = network.hubs.attach(contacts, as_vertices(flagged, mark="flagged"), "contact", how="left")
     before, after = F.col("before"), F.col("after")
     return contacts.groupBy("phone").agg(
         F.count_if(before & after).alias("n_kept"),

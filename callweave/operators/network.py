@@ -1,6 +1,7 @@
 """The undirected simple graph that contact scores and graph measures share."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(fan_out(("id", "other"), ("a", "b"), ("b", "a")), *attributes)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def ends_of(edges: DataFrame, one: str = "a", other: str = "b") -> DataFrame:
     """The distinct vertices that the edges touch, as ``id``."""
     return edges.select(F.explode(F.array(one, other)).alias("id")).distinct()
@@ -75,9 +81,15 @@ class Network:
         """Every end of an edge: ``(id)``."""
         return ends_of(self.edges)
 
-    def degrees(self) -> DataFrame:
-        """Every vertex with its number of neighbours: ``(id, degree)``."""
-        return self.arcs().groupBy("id").agg(F.count("*").alias("degree"))
+    def degrees(self, *values: DataFrame) -> DataFrame:
+        """Every vertex with its number of neighbours: ``(id, degree)``.
+
+        Each column of the tables ``values``, keyed by ``id``, adds the vertex's greatest value or null. They
+        are gathered by the same aggregation, so they cost no join and may repeat an id any number of times.
+        """
+        rows = stack(self.edges.selectExpr("explode(array(a, b)) AS id", "1 AS degree"), *values)
+        greatest = [F.max(name).alias(name) for name in rows.columns[2:]]
+        return rows.groupBy("id").agg(F.count("degree").alias("degree"), *greatest).where("degree > 0")
 
     def with_ends(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """The edges with each vertex value ``x`` of their ends as ``x_a`` and ``x_b``."""

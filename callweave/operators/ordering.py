@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callweave.sources.scratch import materialize
+from callweave.operators.skew import HotKeys
+from callweave.sources.scratch import materialize, store
 
 Fold = Callable[[str], Column]
 
@@ -50,17 +51,19 @@ def totals_before(
 
 
 def _accumulate(rows: DataFrame, key: Sequence[str], time: str, folds: Mapping[str, Fold], last_row: int) -> DataFrame:
-    """Fold along time in two levels, so that a window holds one key's days or one day's seconds."""
-    folded = [fold(name).alias(name) for name, fold in folds.items()]
-    instants = materialize(rows.groupBy(*key, time).agg(*folded, F.max("_wanted").alias("_wanted")))
-    instants = instants.withColumn("_day", F.col(time).cast("date"))
-
-    earlier_days = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = instants.groupBy(*key, "_day").agg(*folded, F.max("_wanted").alias("_wanted"))
-    carried = days.withColumns({name: fold(name).over(earlier_days) for name, fold in folds.items()})
-
-    # What a day inherits joins it as one more row, whose null time sorts first.
-    timeline = instants.unionByName(carried.where("_wanted").drop("_wanted"), allowMissingColumns=True)
+    """Fold along time. A hot key takes two levels, so that a window holds its days or one day's seconds."""
+    folded = [*(fold(name).alias(name) for name, fold in folds.items()), F.max("_wanted").alias("_wanted")]
+    instants = store(rows.groupBy(*key, time).agg(*folded))
+    hot = HotKeys.find(instants.rows, key, n_rows=instants.n_rows)
+    timeline = instants.rows.withColumn("_day", F.when(hot.holds(key), F.col(time).cast("date")))
+
+    def over(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        return frame.withColumns({name: fold(name).over(window) for name, fold in folds.items()}).where("_wanted")
+
+    if hot.hashes:
+        days = timeline.where("_day IS NOT NULL").groupBy(*key, "_day").agg(*folded)
+        carried = over(days, Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+        # What a day inherits joins it as one more row, whose null time sorts first.
+        timeline = timeline.unionByName(carried.drop("_wanted"), allowMissingColumns=True)
     so_far = Window.partitionBy(*key, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, last_row)
-    totals = timeline.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-    return totals.where("_wanted").select(*key, time, *folds)
+    return over(timeline, so_far).select(*key, time, *folds)

@@ -3,61 +3,86 @@
 A contact's circle is the contact itself plus its own contacts. A subject's score is the greatest share
 of its contacts inside one contact's circle. A score near 1 suggests a copied or borrowed contact list.
 
+There are two sets of rules. In the review of a file, only the circles of registered contacts count. In
+the scoring of registrations, every contact's circle counts, but only pairs with a registered end do.
+
 A phone that a subject and a contact share closes a triangle with them. The scores are therefore
 counted from the triangles around the subjects, and a hub's circle is never expanded per subject.
 """
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callweave import defaults
 from callweave.functions.columns import fan_out
 from callweave.operators.contacts import as_vertices, contact_counts, subject_contacts
-from callweave.operators.network import Network, both_ways, ends_of
+from callweave.operators.network import Network, both_ways
 from callweave.operators.ordering import running_totals, totals_before
 from callweave.operators.skew import lookup_join
-from callweave.operators.triangles import edge_support, find_triangles_with
+from callweave.operators.triangles import UpwardLists, edge_support
 from callweave.sources.scratch import materialize, store
 
-# Each corner of a triangle, the two other corners, and the sides that meet in it.
-_CORNERS = ("a", "b", "c", ("ab", "ac")), ("b", "a", "c", ("ab", "bc")), ("c", "a", "b", ("ac", "bc"))
 
+def surroundings(
+    network: Network, subjects: DataFrame, registered: DataFrame, registered_end: bool = False
+) -> UpwardLists:
+    """The timed pairs among the subjects and their contacts; with ``registered_end``, only those that have one.
 
-def shared_contacts(network: Network, contacts: DataFrame) -> DataFrame:
-    """What the subjects' stored ``contacts``, as given by ``subject_contacts``, know of each other.
-
-    A row ``(phone, cutoff, contact, other, knew_both, since)`` says that the subject had ``contact`` and
-    ``other`` from ``knew_both`` on, and that ``other`` has been in the circle of ``contact`` ``since`` a
-    time that may lie after the cut-off. Every contact comes at least once, with itself as ``other``.
+    A vertex carries its ``cutoff`` as a subject, its ``pooled_cutoff`` as a contact (the latest cut-off of
+    the subjects that have it), and whether it is ``registered``.
+    """
+    subjects = subjects.select("phone", "cutoff")
+    reached = subject_contacts(network, subjects).selectExpr("contact AS id", "cutoff AS pooled_cutoff")
+    vertices = network.degrees(as_vertices(subjects), reached, as_vertices(registered, mark="registered"))
+    counts = F.col("since").isNotNull()
+    if registered_end:
+        counts &= F.col("registered_a") | F.col("registered_b")
+    nearby = vertices.where("cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL")
+    return UpwardLists.build(network, nearby, ["since"], counts)
+
+
+def shared_contacts(lists: UpwardLists) -> DataFrame:
+    """What the contacts of each subject in its ``surroundings`` know of each other.
+
+    A row says that the subject ``phone`` had ``contact`` and ``other`` from ``knew_both`` on, before its
+    ``cutoff``, and that ``other`` has been in the circle of ``contact`` ``since`` a time that may lie after
+    the cut-off. Every contact comes at least once, with itself as ``other``. ``registered`` and
+    ``pooled_cutoff`` are the contact's.
     """
-    nearby = network.induced(ends_of(contacts, "phone", "contact"))
-    views = [
-        (corner, contact, other, F.greatest(*near_sides), one + two)
-        for corner, one, two, near_sides in _CORNERS
-        for contact, other in ((one, two), (two, one))
-    ]
-    seen = find_triangles_with(nearby, "since").select(
-        fan_out(("phone", "contact", "other", "knew_both", "since"), *views)
-    )
-    others = network.hubs.join(seen, contacts.select("phone", "cutoff").distinct(), "phone")
-    itself = contacts.withColumns({"other": F.col("contact"), "knew_both": F.col("since")})
-    return others.where(F.col("knew_both") < F.col("cutoff")).union(itself.select(*others.columns))
 
+    def since(*ends: str) -> str:
+        return f"since_{''.join(sorted(ends))}"
 
-def _stored_contacts(network: Network, subjects: DataFrame) -> DataFrame:
-    return materialize(subject_contacts(network, subjects.select("phone", "cutoff")))
+    def view(subject: str, contact: str, other: str) -> dict[str, str]:
+        return {
+            "phone": subject,
+            "cutoff": f"cutoff_{subject}",
+            "contact": contact,
+            "other": other,
+            "knew_both": f"greatest({since(subject, contact)}, {since(subject, other)})",
+            "since": since(contact, subject if other == contact else other),
+            "registered": f"registered_{contact}",
+            "pooled_cutoff": f"pooled_cutoff_{contact}",
+            "contact_degree": f"degree_{contact}",
+            "other_degree": f"degree_{other}",
+        }
 
+    def seen(rows: DataFrame, views: list[dict[str, str]]) -> DataFrame:
+        return rows.select(fan_out(list(views[0]), *(list(view.values()) for view in views)))
 
-def _shared_before_cutoff(network: Network, contacts: DataFrame) -> DataFrame:
-    return shared_contacts(network, contacts).where(F.col("since") < F.col("cutoff"))
+    itself = seen(lists.edges(), [view("a", "b", "b"), view("b", "a", "a")])
+    others = seen(lists.triangles(), [view(*roles) for roles in permutations("abc")])
+    return itself.union(others).where("knew_both < cutoff")
 
 
-def _count_per_contact(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("phone", "cutoff", "contact").agg(F.count("*").alias("n_common"))
+def _shared_at_own_cutoff(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+    return shared_contacts(surroundings(network, subjects, registered, registered_end=True)).where("since < cutoff")
 
 
-def contact_overlaps(network: Network, contacts: DataFrame) -> DataFrame:
-    """``(phone, cutoff, contact, n_common)``, with every circle cut at the subject's own cut-off."""
-    return _count_per_contact(_shared_before_cutoff(network, contacts))
+def _count_per_contact(shared: DataFrame, *kept: str) -> DataFrame:
+    return shared.groupBy("phone", "contact", *kept).agg(F.count("*").alias("n_common"))
 
 
 def best_overlaps(overlaps: DataFrame) -> DataFrame:
@@ -71,36 +96,47 @@ def with_figures(subjects: DataFrame, figures: DataFrame) -> DataFrame:
     return subjects.join(figures, "phone", "left").fillna(0, figures.drop("phone").columns)
 
 
-def own_cutoff_scores(network: Network, subjects: DataFrame) -> DataFrame:
+def own_cutoff_scores(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """Add ``n_contacts``, ``best_overlap`` and ``score`` to the subjects, both hops cut at each one's own time."""
-    return with_figures(subjects, best_overlaps(contact_overlaps(network, _stored_contacts(network, subjects))))
-
-
-def scores_without_hubs(network: Network, subjects: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Own-cut-off scores with the phones ``hubs`` taken off every contact list; ``n_hubs`` counts them."""
-    contacts = _stored_contacts(network, subjects)
-    hubs = materialize(as_vertices(hubs))
-    shared = network.hubs.attach(_shared_before_cutoff(network, contacts), hubs, "contact", "other", how="left_anti")
-    removed = network.hubs.attach(contacts, hubs, "contact", how="left_semi")
-    n_hubs = removed.groupBy("phone").agg(F.count("*").alias("n_hubs"))
-    return with_figures(with_figures(subjects, n_hubs), best_overlaps(_count_per_contact(shared)))
+    overlaps = _count_per_contact(_shared_at_own_cutoff(network, subjects, registered))
+    return with_figures(subjects, best_overlaps(overlaps))
+
+
+def scores_without_hubs(
+    network: Network, subjects: DataFrame, registered: DataFrame, max_contacts: int = defaults.MAX_PERSONAL_CONTACTS
+) -> DataFrame:
+    """Own-cut-off scores without the phones that have over ``max_contacts`` contacts; ``n_hubs`` counts those."""
+    hub = F.col("hub")
+    figures = (
+        _shared_at_own_cutoff(network, subjects, registered)
+        .groupBy("phone", "contact", (F.col("contact_degree") > max_contacts).alias("hub"))
+        .agg(F.count_if(F.col("other_degree") <= max_contacts).alias("n_common"))
+        .groupBy("phone")
+        .agg(
+            F.count_if(~hub).alias("n_contacts"),
+            F.count_if(hub).alias("n_hubs"),
+            F.try_divide(F.max(F.when(~hub, F.col("n_common"))), F.count_if(~hub)).alias("score"),
+        )
+    )
+    return with_figures(subjects, figures)
 
 
-def circle_sizes(network: Network, subjects: DataFrame) -> DataFrame:
+def circle_sizes(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, contact, circle_size, n_common)``: each contact's whole circle at the subject's cut-off."""
-    overlaps = store(contact_overlaps(network, _stored_contacts(network, subjects)))
-    counts = contact_counts(network, overlaps.rows.select(F.col("contact").alias("phone"), "cutoff"))
-    sizes = counts.select(F.col("phone").alias("contact"), "cutoff", (F.col("n_contacts") + 1).alias("circle_size"))
+    overlaps = store(_count_per_contact(_shared_at_own_cutoff(network, subjects, registered), "cutoff"))
+    counted = network.with_edges(network.edges_touching(as_vertices(registered)))
+    counts = contact_counts(counted, overlaps.rows.selectExpr("contact AS phone", "cutoff"))
+    sizes = counts.selectExpr("phone AS contact", "cutoff", "n_contacts + 1 AS circle_size")
     sized = lookup_join(overlaps.rows, sizes, ["contact", "cutoff"], n_rows=overlaps.n_rows)
     return sized.select("phone", "contact", "circle_size", "n_common")
 
 
-def evidence(network: Network, subjects: DataFrame) -> DataFrame:
+def evidence(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, best_contact, shared, score)``: who gives a subject its own-cut-off score, and through whom.
 
     Of equally good contacts the first by code point is named. Only the winner's list is ever gathered.
     """
-    shared = store(_shared_before_cutoff(network, _stored_contacts(network, subjects)).drop("knew_both", "since"))
+    shared = store(_shared_at_own_cutoff(network, subjects, registered).select("phone", "contact", "other"))
     ranking = F.struct(-F.col("n_common"), "contact")
     best = (
         _count_per_contact(shared.rows)
@@ -111,19 +147,15 @@ def evidence(network: Network, subjects: DataFrame) -> DataFrame:
         lookup_join(shared.rows, best, ["phone", "contact"], n_rows=shared.n_rows)
         .groupBy("phone", "contact", "score")
         .agg(F.sort_array(F.collect_list("other")).alias("shared"))
-        .select("phone", F.col("contact").alias("best_contact"), "shared", "score")
+        .selectExpr("phone", "contact AS best_contact", "shared", "score")
     )
 
 
-def _pooled_cutoffs(contacts: DataFrame, registered: DataFrame) -> DataFrame:
-    """Each registered contact, as a subject at the latest cut-off of the subjects that have it."""
-    latest = contacts.groupBy(F.col("contact").alias("phone")).agg(F.max("cutoff").alias("cutoff"))
-    return latest.join(registered, "phone", "left_semi")
-
-
 def pooled_circles(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(contact, other, pooled_cutoff)``: the circle of every registered contact of the subjects."""
-    pooled = materialize(_pooled_cutoffs(subject_contacts(network, subjects), registered))
+    contacts = subject_contacts(network, subjects)
+    latest = contacts.groupBy(F.col("contact").alias("phone")).agg(F.max("cutoff").alias("cutoff"))
+    pooled = materialize(latest.join(registered, "phone", "left_semi"))
     members = subject_contacts(network, pooled).select("phone", "contact", "cutoff")
     return members.union(pooled.select("phone", "phone", "cutoff")).toDF("contact", "other", "pooled_cutoff")
 
@@ -134,13 +166,13 @@ def pooled_overlaps(network: Network, subjects: DataFrame, registered: DataFrame
     ``n_common`` cuts the circle at the latest cut-off of all subjects that have the contact, which lets
     later calls count for earlier subjects. ``n_common_own`` cuts it at the subject's own.
     """
-    contacts = _stored_contacts(network, subjects)
-    pooled = as_vertices(_pooled_cutoffs(contacts, registered))
-    shared = network.hubs.attach(shared_contacts(network, contacts), pooled, "contact", how="left")
-    in_pooled_circle = F.col("since") < F.col("cutoff_contact")
-    return shared.groupBy("phone", "contact").agg(
-        F.count_if(in_pooled_circle).alias("n_common"),
-        F.count_if(in_pooled_circle & (F.col("since") < F.col("cutoff"))).alias("n_common_own"),
+    return (
+        shared_contacts(surroundings(network, subjects, registered))
+        .groupBy("phone", "contact")
+        .agg(
+            F.expr("count_if(registered AND since < pooled_cutoff) AS n_common"),
+            F.expr("count_if(registered AND since < cutoff) AS n_common_own"),
+        )
     )
 
 
@@ -156,22 +188,18 @@ def request_scores(network: Network, requests: DataFrame, registered: DataFrame)
     to its latest cut-off, and every request reads its figures off that history.
     """
     subjects = requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
-    contacts = _stored_contacts(network, subjects)
-    shared = network.hubs.attach(
-        _shared_before_cutoff(network, contacts), as_vertices(registered), "contact", how="left_semi"
+    shared = shared_contacts(surroundings(network, subjects, registered))
+    gains = shared.where("since < cutoff AND (registered OR contact = other)").selectExpr(
+        "phone", "contact", "greatest(knew_both, since) AS at", "if(registered, 1, 0) AS overlap", "at AS met_at"
     )
-    gains = shared.select("phone", "contact", F.greatest("knew_both", "since").alias("at"), F.lit(1).alias("overlap"))
-    overlaps = running_totals(gains, ["phone", "contact"], "at", {"overlap": F.sum})
-    arrivals = contacts.select("phone", F.col("since").alias("at"), F.lit(1).alias("n_contacts"))
-    history = arrivals.unionByName(overlaps.drop("contact"), allowMissingColumns=True)
+    overlaps = running_totals(gains, ["phone", "contact"], "at", {"overlap": F.sum, "met_at": F.min})
+    history = overlaps.selectExpr("phone", "at", "overlap", "if(at = met_at, 1, 0) AS n_contacts")
     figures = totals_before(
         history, requests.withColumnRenamed("cutoff", "at"), ["phone"], "at", {"n_contacts": F.sum, "overlap": F.max}
     )
-    score = F.col("overlap") / F.col("n_contacts")
-    return figures.select("phone", F.col("at").alias("cutoff"), "n_contacts", score.alias("score")).fillna(0)
+    return figures.selectExpr("phone", "at AS cutoff", "n_contacts", "overlap / n_contacts AS score").fillna(0)
 
 
 def network_scores(network: Network) -> DataFrame:
     """``(phone, n_contacts, best_overlap, score)`` for every phone, without cut-off or account condition."""
-    support = both_ways(edge_support(network))
-    return best_overlaps(support.select(F.col("id").alias("phone"), (F.col("n_common") + 1).alias("n_common")))
+    return best_overlaps(both_ways(edge_support(network)).selectExpr("id AS phone", "n_common + 1 AS n_common"))

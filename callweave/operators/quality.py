@@ -69,5 +69,5 @@ def _states(table: DataFrame, name: str, rules: Mapping[str, Rule]) -> DataFrame
         for column, rule in rules.items()
     ]
     combinations = table.groupBy(*states).agg(F.count("*").alias("n_rows"))
-    per_column = fan_out(("column_name", "state"), *((F.lit(column), column) for column in rules))
+    per_column = fan_out(("column_name", "state"), *((f"'{column}'", column) for column in rules))
     return combinations.select(F.lit(name).alias("table_name"), per_column, "n_rows")

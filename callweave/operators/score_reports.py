@@ -52,7 +52,7 @@ def threshold_report(scores: DataFrame) -> DataFrame:
         *(F.count_if(~flagged & (pct >= level)).alias(f"clean_{level}") for level in THRESHOLDS_PCT),
         F.count_if(flagged).alias("all_flagged"),
     )
-    levels = [(F.lit(level), f"flagged_{level}", f"clean_{level}") for level in THRESHOLDS_PCT]
+    levels = [(str(level), f"flagged_{level}", f"clean_{level}") for level in THRESHOLDS_PCT]
     rejected = totals.select(fan_out(("threshold_pct", "n_flagged", "n_clean"), *levels), "all_flagged")
     return rejected.withColumns(
         {

@@ -1,12 +1,11 @@
 """Estimates from small mergeable summaries, where exact answers would need far larger shuffles."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_zero
 from callweave.operators.iteration import messenger, with_loops
 from callweave.operators.network import Network
-from callweave.operators.triangles import meeting_lists
 from callweave.sources.scratch import store
 
 PERCENTILES = 1, 5, 10, 25, 50, 75, 90, 95, 99
@@ -67,13 +66,13 @@ def hop_profile(network: Network, max_hops: int = 8) -> DataFrame:
             balls = grown
             profile.append((hops, max(balls.metrics["n_pairs"], profile[-1][1])))
     balls.discard()
-    rows = [(F.lit(hops), F.lit(pairs)) for hops, pairs in profile]
+    rows = [(str(hops), f"{pairs}D") for hops, pairs in profile]
     return network.edges.sparkSession.range(0, 1, 1, 1).select(fan_out(("hops", "n_pairs"), *rows))
 
 
 def figure_quantiles(relation: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Per snapshot, percentiles of the non-negative talk times and call counts, within a rank error of 0.001."""
-    figures = [(F.lit(name), name) for name in ("durations_time", "total_num")]
+    figures = [(f"'{name}'", name) for name in ("durations_time", "total_num")]
     merged = (
         relation.select("dt", _merge_group(), fan_out(("column_name", "value"), *figures))
         .where(F.col("value") >= 0)
@@ -82,7 +81,7 @@ def figure_quantiles(relation: DataFrame, percentiles: tuple[int, ...] = PERCENT
         .groupBy("dt", "column_name")
         .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    estimates = [(F.lit(pct), F.kll_sketch_get_quantile_bigint("sketch", F.lit(pct / 100))) for pct in percentiles]
+    estimates = [(str(pct), f"kll_sketch_get_quantile_bigint(sketch, {pct / 100}D)") for pct in percentiles]
     n_values = F.kll_sketch_get_n_bigint("sketch").alias("n_values")
     return merged.select("dt", "column_name", fan_out(("pct", "estimate"), *estimates), n_values)
 

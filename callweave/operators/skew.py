@@ -85,16 +85,17 @@ class HotKeys:
         # A retried task draws the same salts. The partition id tells exact copies of a row apart.
         scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
         drawn = F.pmod(F.hash(*scalars, F.spark_partition_id()), F.lit(self.slices))
-        return rows.withColumn(salt, F.when(self._is_hot(key), drawn).otherwise(0))
+        return rows.withColumn(salt, F.when(self.holds(key), drawn).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: Key, salt: str = _SALT) -> DataFrame:
         """Copy each row of a hot key to all of the slices."""
         if not self.hashes:
             return rows
-        last = F.when(self._is_hot(key), self.slices - 1).otherwise(0)
+        last = F.when(self.holds(key), self.slices - 1).otherwise(0)
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
-    def _is_hot(self, key: Key) -> Column:
+    def holds(self, key: Key) -> Column:
+        """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*_names(key)).isin(*self.hashes)
 
 

@@ -6,73 +6,119 @@ and a hub's is almost empty. A triangle is found where the lists of its two lowe
 (Schank and Wagner, "Finding, counting and listing all triangles in large graphs", 2005).
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out
 from callweave.operators.network import Network
+from callweave.operators.skew import HotKeys
 from callweave.sources.scratch import materialize
 
 
-def find_triangles(network: Network) -> DataFrame:
-    """Every triangle once, as ``(a, b, c)`` in no particular order of the three."""
-    return meeting_lists(network).select("a", "b", F.explode(F.array_intersect("ids", "ids_b")).alias("c"))
-
+@dataclass(frozen=True)
+class UpwardLists:
+    """Every edge once, stored in the list of its lower-ranked end.
 
-def find_triangles_with(network: Network, attribute: str) -> DataFrame:
-    """Every triangle once, with a non-null attribute of its edges as ``ab``, ``ac`` and ``bc``."""
-    third_corners = F.map_zip_with(
-        F.map_from_arrays("ids", "values"),
-        F.map_from_arrays("ids_b", "values_b"),
-        lambda _, ac, bc: F.struct(ac.alias("ac"), bc.alias("bc")),
-    )
-    return (
-        meeting_lists(network, attribute)
-        .where(F.arrays_overlap("ids", "ids_b"))
-        .select("a", "b", "ab", F.explode(third_corners).alias("c", "sides"))
-        .select("a", "b", "c", "ab", "sides.*")
-        .where(F.col("ac").isNotNull() & F.col("bc").isNotNull())
-    )
-
-
-def meeting_lists(network: Network, attribute: str | None = None) -> DataFrame:
-    """Per edge from ``a`` up to ``b``, the neighbours of ``a`` (``ids``) and ``b`` (``ids_b``) ranked above both.
-
-    An edge ``attribute`` comes along as ``ab`` and in the parallel arrays ``values`` and ``values_b``.
+    A row holds a vertex's ``id`` and values, its higher neighbours ``ids``, and a parallel array ``x_list``
+    for each value ``x`` of those neighbours or of the edges to them. Because values ride along, triangles,
+    which can far outnumber the edges, never have to be joined to anything.
     """
-    arrays = {"ids": "higher.id", "values": "higher.value"} if attribute else {"ids": "higher.id"}
-    lists = materialize(
-        _upward_arcs(network, attribute)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("higher")).alias("higher"))
-        .select("id", *(F.col(field).alias(name) for name, field in arrays.items()))
-    )
-    own_value = [F.get("values", "at").alias("ab")] if attribute else []
-    above_b = [F.slice(name, F.col("at") + 2, F.size("ids")).alias(name) for name in arrays]
-    probes = (
-        lists.select(F.col("id").alias("a"), F.posexplode("ids").alias("at", "b"), *arrays)
-        .where(F.col("at") < F.size("ids") - 1)
-        .select("a", "b", *own_value, *above_b)
-    )
-    return network.hubs.attach(probes, lists, "b")
-
-
-def _upward_arcs(network: Network, attribute: str | None) -> DataFrame:
-    def entry(end: str) -> Column:
-        value = [F.col(attribute).alias("value")] if attribute else []
-        return F.struct(F.col(f"degree_{end}").alias("degree"), F.col(end).alias("id"), *value)
 
-    a_is_lower = F.col("degree_a") <= F.col("degree_b")
-    return network.with_ends(network.degrees()).select(
-        F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("id"),
-        F.when(a_is_lower, entry("b")).otherwise(entry("a")).alias("higher"),
-    )
+    rows: DataFrame
+    hubs: HotKeys
+    vertex_values: Sequence[str]
+    edge_values: Sequence[str]
+
+    @classmethod
+    def build(
+        cls,
+        network: Network,
+        vertices: DataFrame | None = None,
+        edge_values: Sequence[str] = (),
+        where: Column | None = None,
+    ) -> "UpwardLists":
+        """List the edges among ``vertices (id, degree, values...)``, by default all.
+
+        ``where`` narrows the edges further; it sees a vertex value ``x`` as ``x_a`` and ``x_b``.
+        """
+        vertices = network.degrees() if vertices is None else vertices
+        values = ["degree", *(name for name in vertices.columns if name not in ("id", "degree"))]
+        fields = ["degree", "id", *values[1:]]
+        end_a, end_b = (f"struct({', '.join(f'{_at(end, name)} AS {name}' for name in fields)})" for end in "ab")
+        edges = network.with_ends(vertices)
+        upward = (edges if where is None else edges.where(where)).selectExpr(
+            f"if(degree_a <= degree_b, {end_a}, {end_b}) AS low",
+            f"if(degree_a <= degree_b, {end_b}, {end_a}) AS high",
+            *edge_values,
+        )
+        higher = F.sort_array(F.collect_list(F.struct("high.*", *edge_values))).alias("higher")
+        arrays = [f"higher.{name} AS {name}_list" for name in (*values, *edge_values)]
+        lists = upward.groupBy(*(f"low.{name}" for name in fields)).agg(higher)
+        rows = materialize(lists.selectExpr(*fields, "higher.id AS ids", *arrays))
+        return cls(rows, network.hubs, values, edge_values)
+
+    def edges(self) -> DataFrame:
+        """Every edge once, from ``a`` up to ``b``, with vertex values as ``x_a``, ``x_b`` and its own as ``y_ab``."""
+        values_b = [f"{name}_list[at] AS {name}_b" for name in self.vertex_values]
+        return self._entries().selectExpr(*self._lower_edge(), *values_b)
+
+    def meetings(self) -> DataFrame:
+        """Per edge from ``a`` up to ``b``, the neighbours ranked above both: ``ids_a`` and ``ids_b``."""
+        arrays = ["ids", *(f"{name}_list" for name in self.edge_values)]
+        above_b = [f"slice({name}, at + 2, size(ids)) AS {name}_a" for name in arrays]
+        probes = self._entries().where("at < size(ids) - 1").selectExpr(*self._lower_edge(), *above_b)
+        return self.hubs.attach(probes, self.rows, "b")
+
+    def triangles(self) -> DataFrame:
+        """Every triangle ``(a, b, c)`` once, in no particular order of the three.
+
+        A vertex value comes as ``x_a``, ``x_b`` and ``x_c``, an edge value as ``y_ab``, ``y_ac`` and ``y_bc``.
+        """
+
+        def towards_c(name: str, end: str) -> str:
+            return f"{name}_list_{end}[array_position(ids_{end}, c) - 1]"
+
+        columns = ["a", "b", "c"]
+        for name in self.vertex_values:
+            columns += [f"{name}_a", f"{name}_b", f"{towards_c(name, 'b')} AS {name}_c"]
+        for name in self.edge_values:
+            columns += [f"{name}_ab", *(f"{towards_c(name, end)} AS {name}_{end}c" for end in "ab")]
+        return self.meetings().withColumn("c", F.explode(F.array_intersect("ids_a", "ids_b"))).selectExpr(*columns)
+
+    def _entries(self) -> DataFrame:
+        return self.rows.selectExpr("*", "posexplode(ids) AS (at, b)")
+
+    def _lower_edge(self) -> list[str]:
+        return [
+            "id AS a",
+            "b",
+            *(f"{name} AS {name}_a" for name in self.vertex_values),
+            *(f"{name}_list[at] AS {name}_ab" for name in self.edge_values),
+        ]
+
+
+def _at(end: str, name: str) -> str:
+    return end if name == "id" else f"{name}_{end}"
+
+
+def on_sides(name: str) -> list[str]:
+    """The three columns in which a triangle holds the edge value ``name``."""
+    return [f"{name}_{side}" for side in ("ab", "ac", "bc")]
+
+
+def find_triangles(network: Network, *edge_values: str) -> DataFrame:
+    """Every triangle once, as ``(a, b, c)`` in no particular order, with ``edge_values`` on its sides."""
+    triangles = UpwardLists.build(network, edge_values=edge_values).triangles()
+    return triangles.drop("degree_a", "degree_b", "degree_c")
 
 
 def in_id_order(triangles: DataFrame, *others: Column | str) -> DataFrame:
     """The triangles with ``a < b < c``, followed by the columns ``others``."""
-    ordered = F.sort_array(F.array("a", "b", "c"))
-    return triangles.select(*(ordered[index].alias(name) for index, name in enumerate("abc")), *others)
+    middle = F.greatest(F.least("a", "b"), F.least(F.greatest("a", "b"), "c"))
+    return triangles.select(F.least(*"abc").alias("a"), middle.alias("b"), F.greatest(*"abc").alias("c"), *others)
 
 
 def corners(triangles: DataFrame) -> DataFrame:
@@ -85,13 +131,17 @@ def sides(triangles: DataFrame) -> DataFrame:
     return in_id_order(triangles).select(fan_out(("a", "b"), "ab", "ac", "bc"))
 
 
+def tally_vertices(edges: DataFrame, triangles: DataFrame) -> DataFrame:
+    """``(id, degree, n_triangles)``: how many of the edges and triangles each end of an edge is on."""
+    ends = edges.selectExpr("explode(array(a, b)) AS id", "false AS closes")
+    closings = triangles.selectExpr("explode(array(a, b, c))", "true")
+    counts = F.count_if(~F.col("closes")).alias("degree"), F.count_if("closes").alias("n_triangles")
+    return ends.union(closings).groupBy("id").agg(*counts)
+
+
 def vertex_triangles(network: Network) -> DataFrame:
     """Every vertex with its ``degree``, ``n_triangles`` and local ``clustering`` (null for degree 1)."""
-    ends = network.arcs().select("id", F.lit(False).alias("closes"))
-    closings = find_triangles(network).select(F.explode(F.array("a", "b", "c")).alias("id"), F.lit(True))
-    counts = ends.union(closings).groupBy("id").agg(
-        F.count_if(~F.col("closes")).alias("degree"), F.count_if("closes").alias("n_triangles")
-    )
+    counts = tally_vertices(network.edges, find_triangles(network))
     return counts.withColumn("clustering", F.try_divide("n_triangles", neighbour_pairs("degree")))
 
 
@@ -101,9 +151,11 @@ def neighbour_pairs(degree: str) -> Column:
 
 
 def edge_support(network: Network) -> DataFrame:
-    """Every edge ``(a, b)`` with ``n_common``, the number of triangles it lies in."""
-    occurrences = network.edges.select("a", "b").union(sides(find_triangles(network)))
-    return occurrences.groupBy("a", "b").agg((F.count("*") - 1).alias("n_common"))
+    """Every edge ``a < b`` with ``n_common``, the triangles it lies in, and the sum of its ends' ``degrees``."""
+    lists = UpwardLists.build(network)
+    edges = lists.edges().selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "degree_a + degree_b AS degrees")
+    occurrences = edges.unionByName(sides(lists.triangles()), allowMissingColumns=True)
+    return occurrences.groupBy("a", "b").agg((F.count("*") - 1).alias("n_common"), F.max("degrees").alias("degrees"))
 
 
 def opposite_edges(network: Network) -> DataFrame:
@@ -111,10 +163,9 @@ def opposite_edges(network: Network) -> DataFrame:
 
     A list has to fit into one row; ``corners`` gives the same information without that limit.
     """
-    no_triangle = network.vertices()
     rows = corners(find_triangles(network)).select("id", F.struct("u", "w").alias("edge"))
     return (
-        rows.unionByName(no_triangle, allowMissingColumns=True)
+        rows.unionByName(network.vertices(), allowMissingColumns=True)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("edge")).alias("opposite"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from callweave import defaults
 from callweave.operators import call_graph, cohorts, contacts, overlap
-from callweave.operators.network import Network, ends_of
+from callweave.operators.network import Network
 from callweave.sources.scratch import materialize
 from callweave.sources.tables import Tables
 
@@ -44,13 +44,18 @@ class Inputs(Tables):
         """The latest contacts, timed by their first calls."""
         return contacts.first_call_network(self.latest())
 
-    def settled_network(self) -> Network:
-        """The latest contacts with a registered end, timed by their last calls."""
-        return contacts.settled_network(self.latest(), self.registered())
+    def last_call_network(self) -> Network:
+        """The latest contacts, timed by their last calls."""
+        return contacts.last_call_network(self.latest())
+
+    def cohort_scoring(self) -> tuple[Network, DataFrame, DataFrame]:
+        """The network, subjects and registered phones with which the cohort is scored."""
+        return self.last_call_network(), self.cohort_subjects(), self.registered()
 
     def registration_scores(self) -> DataFrame:
         """Every phone's overlap score as of its first registration, and whether it is ``flagged``."""
-        scores = overlap.own_cutoff_scores(self.settled_network(), cohorts.all_subjects(self.accounts))
+        subjects = cohorts.all_subjects(self.accounts)
+        scores = overlap.own_cutoff_scores(self.last_call_network(), subjects, self.registered())
         return cohorts.with_flag(scores, self.flagged)
 
     def call_edges(self, dt: str = defaults.GRAPH_SNAPSHOT) -> DataFrame:

@@ -49,27 +49,22 @@ def overlap_own_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def second_hop_own_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort phone and contact, the size of the contact's circle and their overlap at the phone's registration."""
-    inputs = Inputs(spark, folder)
-    return overlap.circle_sizes(inputs.settled_network(), inputs.cohort_subjects())
+    return overlap.circle_sizes(*Inputs(spark, folder).cohort_scoring())
 
 
 def overlap_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Why each cohort phone scores as it does: the contact that gives the score, and whom the two share."""
-    inputs = Inputs(spark, folder)
-    return overlap.evidence(inputs.settled_network(), inputs.cohort_subjects())
+    return overlap.evidence(*Inputs(spark, folder).cohort_scoring())
 
 
 def overlap_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
     """The flagged and clean cohorts compared at each score threshold, to choose a rejection rule."""
-    inputs = Inputs(spark, folder)
-    return score_reports.threshold_report(overlap.own_cutoff_scores(inputs.settled_network(), inputs.cohort_subjects()))
+    return score_reports.threshold_report(overlap.own_cutoff_scores(*Inputs(spark, folder).cohort_scoring()))
 
 
 def overlap_without_hubs(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort's scores without diallers and service numbers, which make strangers look connected."""
-    inputs = Inputs(spark, folder)
-    hubs = contacts.busy_phones(inputs.latest(), defaults.MAX_PERSONAL_CONTACTS)
-    scores = overlap.scores_without_hubs(inputs.settled_network(), inputs.cohort_subjects(), hubs)
+    scores = overlap.scores_without_hubs(*Inputs(spark, folder).cohort_scoring())
     return scores.select("phone", "n_contacts", "n_hubs", "score")
 
 

@@ -69,8 +69,7 @@ class DiallingBursts(StreamJob):
         calls = contact_calls(calls)
         late = F.col("received_at") > F.col("called_at") + F.lit(max_delay)
         hours = calls.where(~late).withColumn("window_start", F.window("called_at", "1 hour", "30 minutes")["start"])
-        no_call, no_receiver = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-        marks = fan_out(("call_id", "receiver"), ("call_id", no_receiver), (no_call, "receiverphone"))
+        marks = fan_out(("call_id", "receiver"), ("call_id", "null"), ("null", "receiverphone"))
         counts = (
             hours.select("phone", "window_start", marks)
             .dropDuplicates()

@@ -15,7 +15,7 @@ from callweave.operators.calls import PAIR, contact_calls, talk_edges
 from callweave.operators.changes import completed_triangles
 from callweave.operators.contacts import as_vertices, contact_pairs
 from callweave.operators.network import Network, both_ways
-from callweave.operators.triangles import in_id_order, sides
+from callweave.operators.triangles import in_id_order, on_sides, sides
 from callweave.sources import scratch
 from callweave.sources.scratch import Stored
 from callweave.sources.versioned import VersionedTable
@@ -45,7 +45,7 @@ class NewTriangles(StreamJob):
     def start(self, calls: DataFrame, snapshot: DataFrame, min_duration: int = defaults.MIN_DURATION) -> list[StreamingQuery]:
         """Follow a stream of call records. The snapshot is read on the very first start only."""
         _add_unseen(self.edges, canonical(call_edges(snapshot, min_duration)), START)
-        n_new_edges = sum((F.col(side) > 0).cast("int") for side in ("ab", "ac", "bc")).alias("n_new_edges")
+        n_new_edges = sum((F.col(side) > 0).cast("int") for side in on_sides("batch")).alias("n_new_edges")
 
         def apply(batch: Stored, version: str) -> None:
             added = _add_unseen(self.edges, talk_edges(batch.rows, min_duration), version)
