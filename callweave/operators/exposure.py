@@ -32,7 +32,8 @@ def _first_exposures(network: Network, listings: DataFrame) -> DataFrame:
 
     Two are enough to answer for any subject and time, which spares the second hop.
     """
-    flagged_contacts = network.hubs.join(contact_lists(network), listings.withColumnRenamed("phone", "contact"), "contact")
+    timed = contact_lists(network).where(F.col("since").isNotNull())
+    flagged_contacts = network.hubs.join(timed, listings.withColumnRenamed("phone", "contact"), "contact")
     exposures = flagged_contacts.select("phone", "contact", F.greatest("since", "flagged_at").alias("at"))
     # Spark applies the limit on the row number before the shuffle too, so a hub stays spread out.
     place = F.row_number().over(Window.partitionBy("phone").orderBy("at", "contact"))
