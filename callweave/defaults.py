@@ -21,3 +21,7 @@ MIN_DURATION = 10
 
 # A phone with more contacts than this is a dialler or service number, not a personal tie.
 MAX_PERSONAL_CONTACTS = 100
+
+# How many registrations of each cohort make a review batch, and how many vertices a graph's summary shows.
+REVIEW_BATCH_SIZE = 500
+TOP_VERTICES = 10

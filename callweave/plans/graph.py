@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callweave import defaults
 from callweave.jobs import graph_export
 from callweave.operators import call_graph, neighbourhoods
 from callweave.operators.network import ends_of
 from callweave.plans.inputs import Inputs
 from callweave.sources import scratch
 
-TOP_VERTICES = 10
-
 
 def labelled_subgraph_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the labelled subgraph of the members, and report its ten highest vertices."""
     sources = map(Inputs(spark, folder).path, ("phone_relations", "accounts", "flagged_phones"))
     subgraph = graph_export.labelled_subgraph(spark, *sources)
     graph_export.write_graph(subgraph, scratch.new_path(spark, "subgraph"))
-    return subgraph.top_vertices(TOP_VERTICES)
+    return subgraph.top_vertices(defaults.TOP_VERTICES)
 
 
 def labelled_vertices(spark: SparkSession, folder: str) -> DataFrame:

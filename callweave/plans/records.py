@@ -7,8 +7,6 @@ from callweave.operators import cohorts, contacts
 from callweave.operators.quality import quality_report
 from callweave.plans.inputs import Inputs
 
-REVIEW_BATCH_SIZE = 500
-
 _ACCOUNT = "created_at", "uuid", "phone_no"
 
 
@@ -33,7 +31,7 @@ def clean_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_first_500(spark: SparkSession, folder: str) -> DataFrame:
     """A review batch: the month's first 500 flagged and first 500 clean registrations."""
     inputs = Inputs(spark, folder)
-    return cohorts.review_batch(inputs.cohort(), inputs.flagged, REVIEW_BATCH_SIZE)
+    return cohorts.review_batch(inputs.cohort(), inputs.flagged, defaults.REVIEW_BATCH_SIZE)
 
 
 def cohort_relation(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ _COHORT = f"{CONTACTS}, {_COHORT_SUBJECTS}, {own_cutoff_overlaps('by_last_call')
 
 REGISTRATION_SCORES = f"{CONTACTS}, {_ALL_SUBJECTS}, {own_cutoff_overlaps('by_last_call')}"
 
-_POOLED = f"""{CONTACTS}, {REVIEWS}, {_REVIEW_SUBJECTS}, {own_cutoff_overlaps("by_first_call")},
+POOLED_OVERLAPS = f"""{CONTACTS}, {REVIEWS}, {_REVIEW_SUBJECTS}, {own_cutoff_overlaps("by_first_call")},
 pooled AS (
     SELECT contact, max(cutoff) AS pooled_cutoff FROM known WHERE contact IN (FROM established) GROUP BY contact
 ),
@@ -62,12 +62,10 @@ pooled_scores AS (
     FROM known LEFT JOIN pooled_common USING (phone, contact) GROUP BY phone
 )"""
 
-POOLED_SCORES = f"WITH {_POOLED} SELECT *, best_overlap / n_contacts AS score FROM pooled_scores"
-
-SECOND_HOP_POOLED = f"WITH {_POOLED} FROM circles"
+SECOND_HOP_POOLED = f"WITH {POOLED_OVERLAPS} FROM circles"
 
 OVERLAP_LEAKAGE_AUDIT = f"""
-WITH {_POOLED},
+WITH {POOLED_OVERLAPS},
 own AS (SELECT phone, max(n_common) AS best FROM common WHERE contact IN (FROM established) GROUP BY phone)
 SELECT phone, n_contacts, coalesce(best, 0) AS own_overlap, best_overlap AS pooled_overlap,
        pooled_overlap > own_overlap AS leaked
@@ -140,7 +138,7 @@ FROM dated LEFT JOIN duels USING (month) JOIN (SELECT month, max(gap) AS ks FROM
 GROUP BY ALL
 """
 
-NETWORK_SCORES = f"""
+OVERLAP_SCORES = f"""
 WITH {CONTACTS},
 common AS (
     SELECT k.phone, count(*) AS n

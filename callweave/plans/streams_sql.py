@@ -1,7 +1,6 @@
 """What the streaming jobs end up with once all rows have arrived, as DuckDB SQL."""
 
-from callweave.plans.inputs_sql import ACCOUNTS, CALLS, CONTACTS, GRAPH, REVIEWS, phone_id
-from callweave.plans.scores_sql import own_cutoff_overlaps
+from callweave.plans.inputs_sql import ACCOUNTS, CALLS, CONTACTS, GRAPH, phone_id
 
 PAIR_TOTALS = f"""
 WITH {CALLS}
@@ -57,7 +56,7 @@ SELECT x.a, x.b, y.b AS c, x.fresh + y.fresh + z.fresh AS n_new_edges
 FROM grown x JOIN grown y ON y.a = x.b JOIN grown z ON z.a = x.a AND z.b = y.b WHERE n_new_edges > 0
 """
 
-CURRENT_OVERLAP_SCORES = f"""
+OVERLAP_REFRESH = f"""
 WITH {CONTACTS}, {CALLS},
 known AS (
     FROM (FROM contacts
@@ -82,10 +81,3 @@ FROM (SELECT id, min(t) AS registered_at FROM registrations GROUP BY id)
 LEFT JOIN (SELECT id, min(t) AS flagged_at FROM listings GROUP BY id) USING (id)
 WHERE id IS NOT NULL AND registered_at IS NOT NULL
 """
-
-REQUEST_SCORES = f"""
-WITH {CONTACTS}, {REVIEWS}, {own_cutoff_overlaps("by_first_call", "requests")}
-SELECT phone, cutoff, count(contact) AS n_contacts,
-       coalesce(max(n_common) FILTER (contact IN (FROM established)) / count(contact), 0) AS score
-FROM requests LEFT JOIN common USING (phone, cutoff) GROUP BY phone, cutoff
-"""

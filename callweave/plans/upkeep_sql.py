@@ -1,19 +1,8 @@
 """What the jobs for keeping stored tables end up with, as DuckDB SQL."""
 
-from callweave.plans.inputs_sql import ACCOUNTS, CALLS, CONTACTS, GRAPH, REVIEWS, text_time, triangles_of
+from callweave.plans.inputs_sql import ACCOUNTS, CALLS, CONTACTS, GRAPH, triangles_of
 from callweave.plans.scores_sql import REGISTRATION_SCORES
 
-PARSED_REVIEW_LINES = f"""
-WITH {REVIEWS}
-SELECT line,
-       CASE WHEN len(field) < 5 THEN 'short' WHEN field[5] = '' THEN 'no_phone'
-            WHEN {text_time("field[2]")} IS NULL THEN 'bad_time' ELSE 'ok' END AS status,
-       CASE WHEN status = 'ok' THEN field[1] END AS uuid,
-       CASE WHEN status = 'ok' THEN {text_time("field[2]")} END AS cutoff,
-       CASE WHEN status = 'ok' THEN field[5] END AS phone
-FROM fields
-"""
-
 RELATION_SNAPSHOT_LOAD = f"""
 WITH {CONTACTS}
 SELECT phone, receiverphone, CAST(first_call AS VARCHAR) AS first_call, CAST(last_call AS VARCHAR) AS last_call,
