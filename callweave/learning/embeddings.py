@@ -1,41 +1,37 @@
 """Vectors that place phones with similar surroundings close together."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.iteration import messenger, with_loops
+from callweave.operators.iteration import messenger, repeat, with_loops
 from callweave.operators.network import Network
-from callweave.sources.scratch import read_together, store
 
 
-def embed(weighted: Network, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
+def embed(
+    weighted: Network, dimensions: int = 32, hops: int = 4, hub_penalty: float = 0.25, seed: int = 0
+) -> DataFrame:
     """``(id, embedding)``: a unit vector per vertex, to be compared by dot product.
 
-    Every vertex starts with a random signature and repeatedly takes the mean over itself and its
-    neighbours; the results of all hops are added up (Chen et al., "Fast and accurate network embeddings
-    via very sparse random projection", 2019). A neighbour counts more the more calls the two have made,
-    and less the more neighbours it has, so that a shared dialler does not make strangers look alike.
+    Every vertex starts with a random signature and repeatedly takes the mean direction of itself and its
+    neighbours (Chen et al., "Fast and accurate network embeddings via very sparse random projection",
+    2019). A neighbour counts more the more calls the two have made, and less by the power ``hub_penalty``
+    of its degree, so that a shared dialler does not make strangers look alike.
     """
     axes = [f"x{index}" for index in range(dimensions)]
+    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30) AS length"
+    sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
+
+    def mean_direction(heard: DataFrame) -> DataFrame:
+        summed = heard.groupBy("id").agg(*sums).selectExpr("*", length)
+        return summed.selectExpr("id", *(f"float({axis} / length) AS {axis}" for axis in axes))
+
     degrees = weighted.degrees()
-    arcs = weighted.hubs.join(with_loops(weighted.arcs(), degrees.select("id", F.lit(1.0).alias("weight"))), degrees, "id")
-    pull = F.log1p("weight") / F.sqrt("degree")
-    signs = [F.signum(F.hash("id", F.lit(seed), F.lit(axis)) + 0.5).alias(axis) for axis in axes]
-    sums = [F.sum(F.col("pull") * F.col(axis)).alias(axis) for axis in axes]
-    unit = _unit_length(axes)
-
-    vectors, by_hop = degrees.select("id", *signs), []
-    with messenger(weighted, arcs.select("id", "other", pull.alias("pull"))) as send:
-        for _ in range(hops):
-            by_hop.append(store(send(vectors).groupBy("id").agg(*sums).transform(unit)))
-            vectors = by_hop[-1].rows
-    total = read_together(by_hop).groupBy("id").agg(*(F.sum(axis).alias(axis) for axis in axes))
-    return total.transform(unit).select("id", F.array(*axes).alias("embedding"))
-
-
-def _unit_length(axes: Sequence[str]):
-    length = F.greatest(F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))), F.lit(1e-30))
-    scaled = [(F.col(axis) / F.col("length")).cast("float").alias(axis) for axis in axes]
-    return lambda vectors: vectors.withColumn("length", length).select("id", *scaled)
+    arcs = weighted.hubs.join(with_loops(weighted.arcs(), degrees.selectExpr("id", "1D AS weight")), degrees, "id")
+    arcs = arcs.selectExpr("id", "other", f"log1p(weight) / pow(degree, {hub_penalty}D) AS pull")
+
+    # A signature is a function of the id, so the first hop needs no vectors to be sent.
+    signs = [f"signum(hash(sender, {seed}, '{axis}') + 0.5D) AS {axis}" for axis in axes]
+    start = mean_direction(arcs.toDF("sender", "id", "pull").selectExpr("id", "pull", *signs))
+    with messenger(weighted, arcs) as send:
+        vectors = repeat(start, lambda state, _: mean_direction(send(state)), hops - 1)
+    return vectors.select("id", F.array(*axes).alias("embedding"))

@@ -10,7 +10,7 @@ from callweave.operators import cohorts
 from callweave.operators.contacts import subject_contacts
 from callweave.operators.exposure import exposure_counts
 from callweave.operators.network import Network
-from callweave.operators.overlap import shared_contacts, surroundings, with_figures
+from callweave.operators.overlap import shared_contacts, with_figures
 from callweave.sources.scratch import materialize
 
 RECENT_DAYS = 30
@@ -22,11 +22,12 @@ def registration_features(network: Network, accounts: DataFrame, flagged: DataFr
     ``network`` must be timed by first calls. The figures use only what came before the registration, and
     never the phone's own listings.
     """
-    subjects = cohorts.all_subjects(accounts)
+    subjects = materialize(cohorts.all_subjects(accounts))
     contacts = materialize(subject_contacts(network, subjects))
-    exposure = exposure_counts(network, contacts, cohorts.first_registrations(accounts), cohorts.first_listings(flagged))
+    registrations = subjects.withColumnRenamed("cutoff", "registered_at")
+    exposure = exposure_counts(network, contacts, registrations, cohorts.first_listings(flagged))
     overlap = (
-        shared_contacts(surroundings(network, subjects, subjects.select("phone")))
+        shared_contacts(network, subjects)
         .where("since < cutoff")
         .groupBy("phone", "contact")
         .agg(F.count("*").alias("n_common"))

@@ -10,9 +10,8 @@ from callweave.functions.columns import fan_out, non_negative, or_false
 from callweave.functions.phones import phone_id
 from callweave.functions.times import Moment, moment, parse_call_time, parse_text_time
 from callweave.operators.network import Network, ends_of, undirected
-from callweave.operators.skew import HotKeys
+from callweave.operators.skew import HotKeys, Lookup
 from callweave.operators.triangles import opposite_edges
-from callweave.sources.scratch import materialize
 
 OUTSIDER, FLAGGED, CLEAN = 0, 1, 2
 
@@ -62,7 +61,8 @@ def call_arcs(two_way_edges: DataFrame) -> DataFrame:
 
 def registrations(accounts: DataFrame) -> DataFrame:
     """Account rows as ``(id, registered_at)``; those without an id or a valid time are left out."""
-    return accounts.select(phone_id("phone_no").alias("id"), parse_text_time("created_at").alias("registered_at")).dropna()
+    registered_at = parse_text_time("created_at").alias("registered_at")
+    return accounts.select(phone_id("phone_no").alias("id"), registered_at).dropna()
 
 
 def listings(flagged: DataFrame) -> DataFrame:
@@ -100,8 +100,7 @@ def with_end_labels(rows: DataFrame, labels: DataFrame, hubs: HotKeys, *ends: st
 
 def mark_subgraph(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``in_subgraph`` to directed edges: whether both ends are among ``members``."""
-    members = members.select("id", F.lit(True).alias("member"))
-    marked = HotKeys.find(edges, "src", "dst").attach(edges, members, "src", "dst", how="left")
+    marked = Lookup.of(members.selectExpr("id", "true AS member")).attach(edges, "src", "dst", how="left")
     return marked.select(*edges.columns, or_false(F.col("member_src") & F.col("member_dst")).alias("in_subgraph"))
 
 
@@ -122,11 +121,13 @@ class CallGraph(NamedTuple):
 
     def subgraph(self, keep: Column) -> "CallGraph":
         """The vertices that meet a condition, even if left without edges, and the edges between them."""
-        return self._on(self.vertices.where(keep))
+        kept = Lookup.of(self.vertices.where(keep))
+        return CallGraph(kept.rows, self._edges_within(kept))
 
     def restricted_to(self, ids: DataFrame) -> "CallGraph":
         """The vertices that are among ``ids``, even if left without edges, and the edges between them."""
-        return self._on(self.vertices.join(ids, "id", "left_semi"))
+        kept = Lookup.of(ids.select("id"))
+        return CallGraph(self.vertices.join(kept.rows, "id", "left_semi"), self._edges_within(kept))
 
     def top_vertices(self, n: int) -> DataFrame:
         """The ``n`` vertices with the greatest ids."""
@@ -142,8 +143,5 @@ class CallGraph(NamedTuple):
         lists = lists.select("id", F.size("opposite").cast("bigint").alias("n_triangles"), "opposite")
         return self._replace(vertices=self.vertices.join(lists, "id", "left"))
 
-    def _on(self, vertices: DataFrame) -> "CallGraph":
-        vertices = materialize(vertices)
-        hubs = HotKeys.find(self.edges, "src", "dst")
-        edges = hubs.attach(self.edges, vertices.select("id"), "src", "dst", how="left_semi")
-        return CallGraph(vertices, edges.select(*self.edges.columns))
+    def _edges_within(self, ids: Lookup) -> DataFrame:
+        return ids.attach(self.edges, "src", "dst", how="left_semi").select(*self.edges.columns)

@@ -13,6 +13,7 @@ from callweave.operators.triangles import (
     find_triangles,
     neighbour_pairs,
     on_sides,
+    ranked_edges,
     tally_vertices,
     vertex_triangles,
 )
@@ -21,8 +22,14 @@ from callweave.sources.scratch import materialize
 
 def edge_overlap(network: Network) -> DataFrame:
     """Per edge, the neighbours of both ends, of either end, and their ratio: low for a bridge."""
-    edges = edge_support(network).selectExpr("a", "b", "n_common", "degrees - 2 - n_common AS n_either")
-    return edges.withColumn("overlap", F.try_divide("n_common", "n_either"))
+    edges = network.with_ends(network.degrees()).join(edge_support(find_triangles(network)), ["a", "b"], "left")
+    return edges.selectExpr(
+        "a",
+        "b",
+        "coalesce(support, 0) AS n_common",
+        "degree_a + degree_b - 2 - n_common AS n_either",
+        "try_divide(n_common, n_either) AS overlap",
+    )
 
 
 def degree_profile(network: Network, labels: DataFrame) -> DataFrame:
@@ -37,7 +44,8 @@ def degree_profile(network: Network, labels: DataFrame) -> DataFrame:
 
 
 def _labelled_lists(network: Network, labels: DataFrame) -> UpwardLists:
-    return UpwardLists.build(network, network.degrees(labels).fillna({"label": OUTSIDER}))
+    edges = ranked_edges(network, labels).fillna(OUTSIDER, ["label_a", "label_b"])
+    return UpwardLists.build(edges, network.hubs, ["label"])
 
 
 def label_census(network: Network, labels: DataFrame) -> DataFrame:
@@ -93,7 +101,8 @@ def later_flag_rates(network: Network, labels: DataFrame, flagged_later: DataFra
     """How often clean members are among the ids ``flagged_later``, by their flagged neighbours and triangles."""
     vertices = network.degrees(labels, flagged_later.selectExpr("id", "true AS later"))
     members = materialize(vertices.where("label IS NOT NULL"))
-    lists = UpwardLists.build(network, members.drop("later"), where=F.expr(f"{FLAGGED} IN (label_a, label_b)"))
+    edges = ranked_edges(network, members.select("id", "label"), among="label IS NOT NULL")
+    lists = UpwardLists.build(edges.where(f"{FLAGGED} IN (label_a, label_b)"), network.hubs)
     # Here a clean member's neighbours are all flagged, so any triangle of its own has two flagged corners.
     exposure = tally_vertices(lists.edges(), lists.triangles())
     clean = members.where(F.col("label") == CLEAN).select("id", "later").join(exposure, "id", "left")
@@ -124,10 +133,10 @@ def snapshot_totals(edges: DataFrame) -> DataFrame:
     per_day = edges.select("dt", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     ends = F.xxhash64("dt", "a"), F.xxhash64("dt", "b")
     network = Network.build(per_day.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "dt"))
-    closed = F.size(F.array_intersect("ids_a", "ids_b"))
-    counts = UpwardLists.build(network, edge_values=["dt"]).meetings().select(F.col("dt_ab").alias("dt"), F.lit(0).alias("edges"), closed.alias("closed"))
+    lists = UpwardLists.build(ranked_edges(network), network.hubs, edge_values=["dt"])
+    counts = lists.meetings().selectExpr("dt_ab AS dt", "0 AS edges", "size(array_intersect(ids_a, ids_b)) AS closed")
     return (
-        counts.union(network.edges.select("dt", F.lit(1), F.lit(0)))
+        counts.union(network.edges.selectExpr("dt", "1", "0"))
         .groupBy("dt")
         .agg(F.sum("edges").alias("n_edges"), F.sum("closed").alias("n_triangles"))
     )

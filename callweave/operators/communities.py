@@ -29,7 +29,7 @@ def vote_communities(network: Network, vertices: DataFrame, steps: int = 10) ->
         return repeat(vertices.withColumn("community", F.col("id")), step, steps)
 
 
-def modularity_communities(weighted: Network, sweeps: int = 5, min_gain: float = 0.002) -> DataFrame:
+def modularity_communities(weighted: Network, sweeps: int = 2, min_gain: float = 0.005) -> DataFrame:
     """``(id, community)`` for a division of high modularity; a community is named after its smallest id.
 
     Vertices move to the neighbouring community that raises modularity most. Communities then become the
@@ -42,12 +42,12 @@ def modularity_communities(weighted: Network, sweeps: int = 5, min_gain: float =
     total = nodes.metrics["volume"]
     merges, quality = [], -nodes.metrics["squares"] / total**2 if total else 0.0
     while weighted.max_edges != 0:
-        moved = _move_vertices(weighted, nodes, total, sweeps, level=len(merges))
-        merge = store(moved.select("id", F.col("community").alias("leader")))
-        nodes = _store_volumes(moved.select(F.col("community").alias("id"), "volume"))
-        weighted = Network.build(undirected(weighted.with_ends(merge.rows), "leader_a", "leader_b", weight=F.sum("weight")))
-        between = weighted.edges.agg(or_zero(F.sum("weight"))).first()[0]
-        gain = 1 - 2 * between / total - nodes.metrics["squares"] / total**2 - quality
+        merge = _move_vertices(weighted, nodes, total, sweeps)
+        nodes = _store_volumes(merge.rows.selectExpr("leader AS id", "volume"))
+        ties = undirected(weighted.with_ends(merge.rows), "leader_a", "leader_b", weight=F.sum("weight"))
+        between = store(ties, weight=or_zero(F.sum("weight")))
+        weighted = Network.from_stored(between)
+        gain = 1 - 2 * between.metrics["weight"] / total - nodes.metrics["squares"] / total**2 - quality
         if gain > 0:
             merges.append(merge)
         if gain < min_gain:
@@ -63,31 +63,27 @@ def _store_volumes(rows: DataFrame) -> Stored:
     return store(volumes, volume=F.sum("volume"), squares=F.sum(F.col("volume") ** 2))
 
 
-def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int, level: int) -> DataFrame:
-    """``(id, volume, community)`` after some sweeps of moves.
+def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int) -> Stored:
+    """``(id, volume, leader)`` after some sweeps of moves, in which a community goes by the name of a leader.
 
-    Only a random half of the vertices may move in a sweep, or neighbours would keep swapping places.
+    All vertices move at once, but only into a community of greater volume than their own. Neighbours
+    would otherwise keep swapping places.
     """
-    own = F.col("own")
-    offers = (
-        or_zero(F.sum("weight")).alias("tie"),
-        F.max("community_volume").alias("community_volume"),
-        F.bool_or(own).alias("own"),
-    )
-    volume = F.col("volume_other")
-    gain = F.col("tie") - volume * (F.col("community_volume") - F.when(own, volume).otherwise(0)) / total
-    best = F.max(F.struct(gain, own, "community"))["community"].alias("community")
+    tie, own = or_zero(F.sum("weight")).alias("tie"), F.bool_or("own").alias("own")
+    gain = f"tie - volume_other * (pooled - if(own, volume_other, 0)) / {total}D"
+    best = f"max_by(struct(pooled, leader), struct({gain}, own, leader))"
+    choice = F.expr(f"greatest({best}, max(if(own, struct(pooled, leader), null))).leader").alias("leader")
+
     arcs = weighted.hubs.attach(with_loops(weighted.arcs(), nodes.rows.select("id")), nodes.rows, "other")
+    state = nodes.rows.selectExpr("id", "id AS leader", "volume AS pooled")
     with messenger(weighted, arcs) as send:
-
-        def sweep(state: DataFrame, number: int) -> DataFrame:
-            volumes = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-            heard = send(lookup_join(state, volumes, "community", n_rows=nodes.n_rows))
-            may_move = F.pmod(F.xxhash64("id", F.lit(level), F.lit((number + 1) // 2)) % 2 + number, F.lit(2)) == 0
-            choices = heard.where(own | may_move).groupBy("id", volume, "community").agg(*offers)
-            return choices.groupBy("id", volume.alias("volume")).agg(best)
-
-        return repeat(nodes.rows.withColumn("community", F.col("id")), sweep, sweeps, steps_per_table=1)
+        for sweep in range(1, sweeps + 1):
+            offers = send(state).groupBy("id", "volume_other", "leader", "pooled").agg(tie, own)
+            moved = store(offers.groupBy("id", F.col("volume_other").alias("volume")).agg(choice))
+            if sweep < sweeps:
+                pooled = moved.rows.groupBy("leader").agg(F.sum("volume").alias("pooled"))
+                state = lookup_join(moved.rows, pooled, "leader", n_rows=moved.n_rows)
+    return moved
 
 
 def describe_communities(members: DataFrame, labels: DataFrame, ranked: bool = False) -> DataFrame:
@@ -101,6 +97,7 @@ def describe_communities(members: DataFrame, labels: DataFrame, ranked: bool = F
     )
     if ranked:
         order = F.desc("flagged_share"), F.desc("community_size"), "community"
-        communities = with_position(communities, [], order).withColumn("community_rank", F.col("position") + 1).drop("position")
+        placed = with_position(communities, [], order)
+        communities = placed.withColumn("community_rank", F.col("position") + 1).drop("position")
     described = lookup_join(labelled.rows, communities, "community", n_rows=labelled.n_rows)
     return described.select("id", *communities.columns)

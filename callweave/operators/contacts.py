@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_false
 from callweave.functions.times import format_time, parse_call_time
-from callweave.operators.network import Network, both_ways, undirected
+from callweave.operators.network import Network, undirected
 from callweave.operators.ordering import totals_before
-from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join
+from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
 
 _ENDS = "phone", "receiverphone"
 
@@ -67,8 +67,7 @@ def mirror(relation: DataFrame) -> DataFrame:
 
 def touching_accounts(relation: DataFrame, registered: DataFrame) -> DataFrame:
     """The rows with a ``registered`` phone at either end, and which ends those are."""
-    known = as_vertices(registered, mark="known")
-    marked = HotKeys.find(relation, *_ENDS).attach(relation, known, *_ENDS, how="left")
+    marked = Lookup.of(as_vertices(registered, mark="known")).attach(relation, *_ENDS, how="left")
     return marked.where(F.col("known_phone") | F.col("known_receiverphone")).select(
         *relation.columns,
         or_false("known_phone").alias("caller_registered"),
@@ -78,18 +77,18 @@ def touching_accounts(relation: DataFrame, registered: DataFrame) -> DataFrame:
 
 def outgoing_rows(relation: DataFrame, phones: DataFrame) -> DataFrame:
     """The rows whose caller is one of ``phones``."""
-    return lookup_join(relation, phones, "phone", "left_semi")
+    return Lookup.of(phones).join(relation, "phone", "left_semi")
 
 
 def subject_contacts(network: Network, subjects: DataFrame) -> DataFrame:
     """Each subject's row once per ``contact`` that it had, ``since`` some time strictly before its cut-off."""
-    return network.hubs.join(contact_lists(network), subjects, "phone").where(F.col("since") < F.col("cutoff"))
+    return Lookup.of(subjects).join(contact_lists(network), "phone", hot=network.hubs).where("since < cutoff")
 
 
 def request_contacts(network: Network, requests: DataFrame) -> DataFrame:
     """Like ``subject_contacts``, but a phone may be asked for at any number of cut-offs."""
     met = many_to_many_join(contact_lists(network), requests, "phone", network.hubs, HotKeys.find(requests, "phone"))
-    return met.where(F.col("since") < F.col("cutoff"))
+    return met.where("since < cutoff")
 
 
 def contact_counts(network: Network, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from callweave.operators.components import connected_components
 from callweave.operators.iteration import messenger, settle, with_loops
 from callweave.operators.network import Network
 from callweave.operators.skew import HotKeys
-from callweave.operators.triangles import find_triangles, in_id_order, sides
+from callweave.operators.triangles import edge_support, find_triangles, in_id_order
 from callweave.sources.scratch import materialize, store
 
 _SIDES = ("a", "b"), ("a", "c"), ("b", "c")
@@ -48,7 +48,7 @@ def truss_edges(network: Network, min_support: int = 2) -> DataFrame:
     triangles = store(in_id_order(find_triangles(network)))
     hot_sides = HotKeys.find(triangles.rows, *_SIDES, n_rows=triangles.n_rows)
     while True:
-        support = sides(triangles.rows).groupBy("a", "b").agg(F.count("*").alias("support"))
+        support = edge_support(triangles.rows)
         weak = support.where(F.col("support") < min_support).select("a", "b")
         kept = triangles.rows
         for side in _SIDES:
@@ -64,5 +64,5 @@ def truss_edges(network: Network, min_support: int = 2) -> DataFrame:
 def truss_groups(network: Network, min_support: int = 2) -> DataFrame:
     """The truss's edges with ``group_id``, the smallest id that they connect to."""
     truss = Network.build(truss_edges(network, min_support))
-    groups = connected_components(truss, truss.vertices()).select(F.col("id").alias("a"), F.col("component").alias("group_id"))
+    groups = connected_components(truss, truss.vertices()).selectExpr("id AS a", "component AS group_id")
     return truss.hubs.join(truss.edges, groups, "a")

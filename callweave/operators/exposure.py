@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.operators.contacts import as_vertices, contact_lists
-from callweave.operators.network import Network
+from callweave.operators.contacts import as_vertices
+from callweave.operators.network import Network, stack
+from callweave.operators.skew import Lookup
 from callweave.sources.scratch import materialize
 
 
@@ -15,10 +16,11 @@ def exposure_counts(network: Network, contacts: DataFrame, registrations: DataFr
     A contact is exposed once it has a flagged contact other than the subject. ``registrations`` and
     ``listings`` give each phone's earliest ``registered_at`` and ``flagged_at``.
     """
-    history = registrations.join(listings, "phone", "full").join(_first_exposures(network, listings), "phone", "full")
-    known = network.hubs.join(contacts, history.withColumnRenamed("phone", "contact"), "contact", "left")
-    cutoff = F.col("cutoff")
-    exposed_at = F.when(F.col("exposed_by") == F.col("phone"), F.col("exposed_again_at")).otherwise(F.col("exposed_at"))
+    listed = Lookup.of(as_vertices(listings))
+    events = stack(as_vertices(registrations), listed.rows, _first_exposures(network, listed))
+    history = events.groupBy("id").agg(*(F.min(name).alias(name) for name in events.drop("id").columns))
+    known = network.hubs.join(contacts, history.withColumnRenamed("id", "contact"), "contact", "left")
+    cutoff, exposed_at = F.col("cutoff"), F.expr("if(exposed_by = phone, exposed_again_at, exposed_at)")
     return known.groupBy("phone").agg(
         F.count("*").alias("n_contacts"),
         F.count_if(F.col("registered_at") < cutoff).alias("n_registered"),
@@ -27,26 +29,20 @@ def exposure_counts(network: Network, contacts: DataFrame, registrations: DataFr
     )
 
 
-def _first_exposures(network: Network, listings: DataFrame) -> DataFrame:
+def _first_exposures(network: Network, listed: Lookup) -> DataFrame:
     """When each phone first had a flagged contact, who that was, and when it had a second.
 
     Two are enough to answer for any subject and time, which spares the second hop.
     """
-    timed = contact_lists(network).where(F.col("since").isNotNull())
-    flagged_contacts = network.hubs.join(timed, listings.withColumnRenamed("phone", "contact"), "contact")
-    exposures = flagged_contacts.select("phone", "contact", F.greatest("since", "flagged_at").alias("at"))
+    flagged_contacts = listed.attach(network.arcs().dropna(subset="since"), "other", hot=network.hubs)
+    exposures = flagged_contacts.selectExpr("id", "other", "greatest(since, flagged_at_other) AS at")
     # Spark applies the limit on the row number before the shuffle too, so a hub stays spread out.
-    place = F.row_number().over(Window.partitionBy("phone").orderBy("at", "contact"))
-    first = F.col("place") == 1
-    return (
-        exposures.withColumn("place", place)
-        .where(F.col("place") <= 2)
-        .groupBy("phone")
-        .agg(
-            F.min("at").alias("exposed_at"),
-            F.min(F.when(first, F.col("contact"))).alias("exposed_by"),
-            F.min(F.when(~first, F.col("at"))).alias("exposed_again_at"),
-        )
+    place = F.row_number().over(Window.partitionBy("id").orderBy("at", "other"))
+    return exposures.withColumn("place", place).where("place <= 2").selectExpr(
+        "id",
+        "if(place = 1, at, null) AS exposed_at",
+        "if(place = 1, other, null) AS exposed_by",
+        "if(place = 2, at, null) AS exposed_again_at",
     )
 
 

@@ -1,7 +1,5 @@
 """Importance and risk as they flow through the network."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from callweave.functions.times import parse_call_time
 from callweave.operators.call_graph import FLAGGED, call_arcs, with_labels
 from callweave.operators.contacts import as_vertices
 from callweave.operators.iteration import messenger, repeat, settle, with_loops
-from callweave.operators.network import Network
+from callweave.operators.network import Network, stack
 from callweave.sources.scratch import materialize, read_together, store
 
 
@@ -20,26 +18,32 @@ def pagerank(two_way: Network, damping: float = 0.85, tolerance: float = 0.01) -
     What phones without outgoing calls hold is shared by all, so it only scales the solution. It is thus
     enough to solve ``x = 1 + damping * inflow(x)`` and divide by the sum. After step k, gains of at most
     ``p + q * x / (k + 1)`` everywhere prove that no value is short by more than the share ``p + q``.
+    Phones that call nobody pass nothing on, so they take part in the last step only.
     """
     arcs = call_arcs(two_way.edges)
-    vertices = materialize(arcs.groupBy("id").agg(F.count("calls_out").alias("out_degree")))
-    calls = two_way.hubs.join(arcs.where(F.col("calls_out").isNotNull()), vertices, "id")
+    out_degrees = arcs.groupBy("id").agg(F.count("calls_out").alias("out_degree"))
+    callers = materialize(out_degrees.where("out_degree > 0"))
+    calls = two_way.hubs.join(arcs.where("calls_out IS NOT NULL"), callers, "id")
     shares = calls.select("id", "other", (damping / F.col("out_degree")).alias("share"))
-    with messenger(two_way, with_loops(shares, vertices.select("id"))) as send:
-        value = 1 + or_zero(F.sum(F.col("share") * F.col("value")))
-        gain = value - F.max(F.when(F.col("own"), F.col("value")))
+    value = 1 + or_zero(F.sum(F.col("share") * F.col("value")))
+    gain = value - F.max(F.when(F.col("own"), F.col("value")))
+
+    onward = two_way.hubs.attach(shares, callers, "other", how="left_semi")
+    with messenger(two_way, with_loops(onward, callers.select("id"))) as send:
 
         def step(state: DataFrame, number: int) -> DataFrame:
             changed = gain > value * (0.1 * tolerance / (number + 1)) + 0.9 * tolerance
             return send(state).groupBy("id").agg(value.alias("value"), changed.alias("changed"))
 
-        values = settle(vertices.select("id", F.lit(1.0).alias("value")), step, steps_per_table=6)
-    total = values.agg(F.sum("value")).first()[0]
-    return values.select("id", (F.col("value") / F.lit(total)).alias("pagerank"))
+        settled = settle(callers.selectExpr("id", "1D AS value"), step, steps_per_table=6)
+
+    inflow = two_way.hubs.join(shares, settled, "id").selectExpr("other AS id", "share", "value")
+    values = store(stack(inflow, callers).groupBy("id").agg(value.alias("value")), total=F.sum("value"))
+    return values.rows.select("id", (F.col("value") / F.lit(values.metrics["total"])).alias("pagerank"))
 
 
 def spread_risk(weighted: Network, labels: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
-    """``(id, label, risk)``: flagged members hold risk 1, the others the damped weighted mean of their neighbours'."""
+    """``(id, label, risk)``: flagged members hold 1, the others the damped weighted mean of their neighbours."""
     strengths = weighted.arcs().groupBy("id").agg(F.sum("weight").alias("strength"))
     vertices = materialize(with_labels(strengths, labels))
     flagged = vertices.where(F.col("label") == FLAGGED).select("id")
@@ -48,7 +52,8 @@ def spread_risk(weighted: Network, labels: DataFrame, damping: float = 0.85, ste
     # A flagged member listens only to itself, and a vertex that risk has not reached needs no row.
     with messenger(weighted, with_loops(shares, flagged.withColumn("share", F.lit(1.0)))) as send:
         risk = F.sum(F.col("share") * F.col("risk")).alias("risk")
-        risks = repeat(flagged.withColumn("risk", F.lit(1.0)), lambda state, _: send(state).groupBy("id").agg(risk), steps)
+        start = flagged.withColumn("risk", F.lit(1.0))
+        risks = repeat(start, lambda state, _: send(state).groupBy("id").agg(risk), steps)
     return vertices.join(risks, "id", "left").select("id", "label", or_zero("risk").alias("risk"))
 
 
@@ -96,5 +101,5 @@ def time_ordered_exposure(relation: DataFrame, listings: DataFrame) -> DataFrame
         update = earliest.alias("exposed_at"), (~earliest.eqNullSafe(F.min(F.when(own, exposed_at)))).alias("changed")
         start = listed.select("id", F.col("flagged_at").alias("exposed_at"), F.lit(True).alias("changed"))
         exposed = settle(start, lambda state, _: send(state).where(passes_on).groupBy("id").agg(*update))
-    by_listing = or_false(F.col("flagged_at") == exposed_at)
-    return exposed.join(listed, "id", "left").select(F.col("id").alias("phone"), exposed_at, by_listing.alias("by_listing"))
+    by_listing = or_false(F.col("flagged_at") == exposed_at).alias("by_listing")
+    return exposed.join(listed, "id", "left").select(F.col("id").alias("phone"), exposed_at, by_listing)

@@ -34,11 +34,11 @@ def messenger(network: Network, arcs: DataFrame) -> Iterator[Send]:
     It returns a row per arc with the receiver as ``id``, the arc's attributes and the sender's state.
     The arcs are shuffled and sorted only once, and a hub's are spread over many partitions.
     """
-    partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if network.max_edges is not None:
-        partitions = min(partitions, math.ceil((2 * network.max_edges + 1) / _ARCS_PER_TASK))
-    key = network.hubs.salted("id")
-    laid_out = network.hubs.scatter(arcs, "id").repartition(partitions, *key).sortWithinPartitions(*key).persist()
+    key, scattered = network.hubs.salted("id"), network.hubs.scatter(arcs, "id")
+    tasks = math.inf if network.max_edges is None else 2 * network.max_edges // _ARCS_PER_TASK + 1
+    few_tasks = tasks < int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = scattered.repartition(tasks, *key) if few_tasks else scattered.repartition(*key)
+    laid_out = spread.sortWithinPartitions(*key).persist()
 
     def send(state: DataFrame) -> DataFrame:
         return laid_out.join(network.hubs.replicate(state, "id"), key).drop(*key).withColumnRenamed("other", "id")

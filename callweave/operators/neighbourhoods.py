@@ -7,7 +7,7 @@ from callweave.functions.columns import or_zero
 from callweave.operators.call_graph import call_arcs, with_end_labels
 from callweave.operators.network import Network
 from callweave.operators.ordering import with_position
-from callweave.sources.scratch import materialize
+from callweave.operators.skew import Lookup
 
 
 def adjacency_blocks(network: Network, block_size: int = 1_000) -> DataFrame:
@@ -15,15 +15,17 @@ def adjacency_blocks(network: Network, block_size: int = 1_000) -> DataFrame:
 
     Only vertices with more than one block pay for a sort across tasks.
     """
-    long_lists = materialize(network.degrees().where(F.col("degree") > block_size))
+    long_lists = Lookup.of(network.degrees().where(F.col("degree") > block_size))
     arcs = network.arcs().select("id", "other")
     neighbours = F.sort_array(F.collect_list("other")).alias("neighbours")
 
-    single = network.hubs.join(arcs, long_lists, "id", "left_anti").groupBy("id").agg(neighbours)
-    single = single.select("id", F.lit(0).alias("block_no"), F.size("neighbours").cast("bigint").alias("degree"), "neighbours")
+    single = long_lists.join(arcs, "id", "left_anti", network.hubs).groupBy("id").agg(neighbours)
+    single = single.selectExpr("id", "0 AS block_no", "bigint(size(neighbours)) AS degree", "neighbours")
+    if not long_lists.n_rows:
+        return single
 
-    numbered = with_position(network.hubs.join(arcs, long_lists, "id"), ["id"], ["other"])
-    block_no = F.call_function("div", F.col("position"), F.lit(block_size)).cast("int").alias("block_no")
+    numbered = with_position(long_lists.join(arcs, "id", hot=network.hubs), ["id"], ["other"])
+    block_no = F.expr(f"int(position div {block_size})").alias("block_no")
     return single.union(numbered.groupBy("id", block_no, "degree").agg(neighbours))
 
 
@@ -60,5 +62,6 @@ def label_mixing(two_way: Network, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("label_id").alias("src_label"), F.col("label_other").alias("dst_label"))
         .agg(F.count("*").alias("n_edges"), F.sum("calls_out").alias("calls"))
     )
-    total, from_src, to_dst = (F.sum("n_edges").over(Window.partitionBy(*by)) for by in ([], ["src_label"], ["dst_label"]))
+    windows = Window.partitionBy(), Window.partitionBy("src_label"), Window.partitionBy("dst_label")
+    total, from_src, to_dst = map(F.sum("n_edges").over, windows)
     return mixes.withColumn("lift", F.col("n_edges") / from_src * total / to_dst)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out
 from callweave.operators.skew import HotKeys
-from callweave.sources.scratch import store
+from callweave.sources.scratch import Stored, store
 
 
 def undirected(rows: DataFrame, one: str, other: str, **attributes: Column) -> DataFrame:
@@ -52,8 +52,12 @@ class Network:
     @classmethod
     def build(cls, edges: DataFrame) -> "Network":
         """Compute the edges once, keep them in scratch and find their hubs."""
-        stored = store(edges)
-        return cls(stored.rows, HotKeys.find(stored.rows, "a", "b", n_rows=stored.n_rows), stored.n_rows)
+        return cls.from_stored(store(edges))
+
+    @classmethod
+    def from_stored(cls, edges: Stored) -> "Network":
+        """The network of edges that lie in scratch already."""
+        return cls(edges.rows, HotKeys.find(edges.rows, "a", "b", n_rows=edges.n_rows), edges.n_rows)
 
     @classmethod
     def from_canonical(cls, edges: DataFrame) -> "Network":

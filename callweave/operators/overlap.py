@@ -10,6 +10,7 @@ A phone that a subject and a contact share closes a triangle with them. The scor
 counted from the triangles around the subjects, and a hub's circle is never expanded per subject.
 """
 
+from collections.abc import Sequence
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -21,36 +22,27 @@ from callweave.operators.contacts import as_vertices, contact_counts, subject_co
 from callweave.operators.network import Network, both_ways
 from callweave.operators.ordering import running_totals, totals_before
 from callweave.operators.skew import lookup_join
-from callweave.operators.triangles import UpwardLists, edge_support
+from callweave.operators.triangles import UpwardLists, edge_support, find_triangles, ranked_edges
 from callweave.sources.scratch import materialize, store
 
 
-def surroundings(
-    network: Network, subjects: DataFrame, registered: DataFrame, registered_end: bool = False
-) -> UpwardLists:
-    """The timed pairs among the subjects and their contacts; with ``registered_end``, only those that have one.
-
-    A vertex carries its ``cutoff`` as a subject, its ``pooled_cutoff`` as a contact (the latest cut-off of
-    the subjects that have it), and whether it is ``registered``.
-    """
-    subjects = subjects.select("phone", "cutoff")
-    reached = subject_contacts(network, subjects).selectExpr("contact AS id", "cutoff AS pooled_cutoff")
-    vertices = network.degrees(as_vertices(subjects), reached, as_vertices(registered, mark="registered"))
-    counts = F.col("since").isNotNull()
-    if registered_end:
-        counts &= F.col("registered_a") | F.col("registered_b")
-    nearby = vertices.where("cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL")
-    return UpwardLists.build(network, nearby, ["since"], counts)
-
-
-def shared_contacts(lists: UpwardLists) -> DataFrame:
-    """What the contacts of each subject in its ``surroundings`` know of each other.
+def shared_contacts(
+    network: Network, subjects: DataFrame, *marks: DataFrame, where: str = "true", carry: Sequence[str] = ()
+) -> DataFrame:
+    """What the contacts of each subject know of each other.
 
     A row says that the subject ``phone`` had ``contact`` and ``other`` from ``knew_both`` on, before its
     ``cutoff``, and that ``other`` has been in the circle of ``contact`` ``since`` a time that may lie after
-    the cut-off. Every contact comes at least once, with itself as ``other``. ``registered`` and
-    ``pooled_cutoff`` are the contact's.
+    the cut-off. Every contact comes at least once, with itself as ``other``.
+
+    Phones have the values of the tables ``marks``, and as contacts a ``pooled_cutoff``: the latest cut-off
+    of the subjects that have them. ``where`` narrows the pairs by the values ``x_a`` and ``x_b`` of their
+    ends. A value named in ``carry`` is added as ``x_contact`` and ``x_other``.
     """
+    roles = fan_out(("id", "cutoff", "pooled_cutoff"), ("phone", "cutoff", "null"), ("contact", "null", "cutoff"))
+    nearby = subject_contacts(network, subjects.select("phone", "cutoff")).select(roles)
+    pairs = ranked_edges(network, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL")
+    lists = UpwardLists.build(pairs.dropna(subset="since").where(where), network.hubs, ["cutoff", *carry], ["since"])
 
     def since(*ends: str) -> str:
         return f"since_{''.join(sorted(ends))}"
@@ -63,10 +55,8 @@ def shared_contacts(lists: UpwardLists) -> DataFrame:
             "other": other,
             "knew_both": f"greatest({since(subject, contact)}, {since(subject, other)})",
             "since": since(contact, subject if other == contact else other),
-            "registered": f"registered_{contact}",
-            "pooled_cutoff": f"pooled_cutoff_{contact}",
-            "contact_degree": f"degree_{contact}",
-            "other_degree": f"degree_{other}",
+            **{f"{name}_contact": f"{name}_{contact}" for name in carry},
+            **{f"{name}_other": f"{name}_{other}" for name in carry},
         }
 
     def seen(rows: DataFrame, views: list[dict[str, str]]) -> DataFrame:
@@ -77,8 +67,12 @@ def shared_contacts(lists: UpwardLists) -> DataFrame:
     return itself.union(others).where("knew_both < cutoff")
 
 
-def _shared_at_own_cutoff(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
-    return shared_contacts(surroundings(network, subjects, registered, registered_end=True)).where("since < cutoff")
+def _shared_at_own_cutoff(
+    network: Network, subjects: DataFrame, registered: DataFrame, *marks: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    members = as_vertices(registered, mark="registered")
+    shared = shared_contacts(network, subjects, members, *marks, where="registered_a OR registered_b", carry=carry)
+    return shared.where("since < cutoff")
 
 
 def _count_per_contact(shared: DataFrame, *kept: str) -> DataFrame:
@@ -106,11 +100,11 @@ def scores_without_hubs(
     network: Network, subjects: DataFrame, registered: DataFrame, max_contacts: int = defaults.MAX_PERSONAL_CONTACTS
 ) -> DataFrame:
     """Own-cut-off scores without the phones that have over ``max_contacts`` contacts; ``n_hubs`` counts those."""
-    hub = F.col("hub")
+    hubs, hub = network.degrees().where(F.col("degree") > max_contacts).selectExpr("id", "true AS hub"), F.col("hub")
     figures = (
-        _shared_at_own_cutoff(network, subjects, registered)
-        .groupBy("phone", "contact", (F.col("contact_degree") > max_contacts).alias("hub"))
-        .agg(F.count_if(F.col("other_degree") <= max_contacts).alias("n_common"))
+        _shared_at_own_cutoff(network, subjects, registered, hubs, carry=["hub"])
+        .groupBy("phone", "contact", F.isnotnull("hub_contact").alias("hub"))
+        .agg(F.count_if(F.isnull("hub_other")).alias("n_common"))
         .groupBy("phone")
         .agg(
             F.count_if(~hub).alias("n_contacts"),
@@ -166,12 +160,13 @@ def pooled_overlaps(network: Network, subjects: DataFrame, registered: DataFrame
     ``n_common`` cuts the circle at the latest cut-off of all subjects that have the contact, which lets
     later calls count for earlier subjects. ``n_common_own`` cuts it at the subject's own.
     """
+    members = as_vertices(registered, mark="registered")
     return (
-        shared_contacts(surroundings(network, subjects, registered))
+        shared_contacts(network, subjects, members, carry=["registered", "pooled_cutoff"])
         .groupBy("phone", "contact")
         .agg(
-            F.expr("count_if(registered AND since < pooled_cutoff) AS n_common"),
-            F.expr("count_if(registered AND since < cutoff) AS n_common_own"),
+            F.expr("count_if(registered_contact AND since < pooled_cutoff_contact) AS n_common"),
+            F.expr("count_if(registered_contact AND since < cutoff) AS n_common_own"),
         )
     )
 
@@ -188,9 +183,9 @@ def request_scores(network: Network, requests: DataFrame, registered: DataFrame)
     to its latest cut-off, and every request reads its figures off that history.
     """
     subjects = requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
-    shared = shared_contacts(surroundings(network, subjects, registered))
-    gains = shared.where("since < cutoff AND (registered OR contact = other)").selectExpr(
-        "phone", "contact", "greatest(knew_both, since) AS at", "if(registered, 1, 0) AS overlap", "at AS met_at"
+    shared = shared_contacts(network, subjects, as_vertices(registered, mark="member"), carry=["member"])
+    gains = shared.where("since < cutoff AND (member_contact OR contact = other)").selectExpr(
+        "phone", "contact", "greatest(knew_both, since) AS at", "if(member_contact, 1, 0) AS overlap", "at AS met_at"
     )
     overlaps = running_totals(gains, ["phone", "contact"], "at", {"overlap": F.sum, "met_at": F.min})
     history = overlaps.selectExpr("phone", "at", "overlap", "if(at = met_at, 1, 0) AS n_contacts")
@@ -202,4 +197,9 @@ def request_scores(network: Network, requests: DataFrame, registered: DataFrame)
 
 def network_scores(network: Network) -> DataFrame:
     """``(phone, n_contacts, best_overlap, score)`` for every phone, without cut-off or account condition."""
-    return best_overlaps(both_ways(edge_support(network)).selectExpr("id AS phone", "n_common + 1 AS n_common"))
+    return network.degrees(both_ways(edge_support(find_triangles(network))).drop("other")).selectExpr(
+        "id AS phone",
+        "degree AS n_contacts",
+        "coalesce(support, 0) + 1 AS best_overlap",
+        "best_overlap / degree AS score",
+    )

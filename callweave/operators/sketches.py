@@ -32,7 +32,8 @@ def contact_sketches(relation: DataFrame) -> DataFrame:
         fan_out(("phone", "contact"), ("phone", "receiverphone"), ("receiverphone", "phone")), "dt"
     )
     # The sketch would skip an empty string, which is a contact like any other.
-    return contacts.groupBy("phone", "dt").agg(F.hll_sketch_agg(F.xxhash64("contact"), _CONTACTS_PRECISION).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("contact"), _CONTACTS_PRECISION)
+    return contacts.groupBy("phone", "dt").agg(sketch.alias("sketch"))
 
 
 def estimate_contacts(sketches: DataFrame) -> DataFrame:
@@ -46,25 +47,33 @@ def two_hop_reach(network: Network) -> DataFrame:
     circles = nearby.groupBy("id").agg(F.hll_sketch_agg("other", _REACH_PRECISION).alias("circle"))
     degree = F.count("*")
     reach = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("circle_other")), degree + 1)
-    return network.hubs.attach(network.arcs(), circles, "other").groupBy("id").agg(degree.alias("degree"), reach.alias("reach"))
+    heard = network.hubs.attach(network.arcs(), circles, "other")
+    return heard.groupBy("id").agg(degree.alias("degree"), reach.alias("reach"))
 
 
 def hop_profile(network: Network, max_hops: int = 8) -> DataFrame:
     """``(hops, n_pairs)``, estimating the ordered pairs of different vertices within each distance.
 
     Every vertex keeps a sketch of those it reaches and merges its neighbours' into it once per hop
-    (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    (Boldi, Rosa and Vigna, "HyperANF", 2011). A leaf, as most of a dialler's receivers are, needs no
+    sketch: it reaches what its only neighbour reached one hop earlier.
     """
-    arcs = with_loops(network.arcs().select("id", "other"), network.vertices())
-    n_pairs = or_zero(F.sum((F.hll_sketch_estimate("ball") - 1).cast("double")))
-    balls = store(arcs.groupBy("id").agg(F.hll_sketch_agg("other", _HOPS_PRECISION).alias("ball")), n_pairs=n_pairs)
-    profile = [(1, balls.metrics["n_pairs"])]
-    with messenger(network, arcs) as send:
+    degrees = store(network.degrees(), n_arcs=or_zero(F.sum("degree")), n_leaves=F.count_if(F.col("degree") == 1))
+    inner = degrees.rows.where("degree > 1")
+    arcs = network.hubs.join(network.arcs().select("id", "other"), inner, "id", "left_semi")
+    balls = store(with_loops(arcs, inner).groupBy("id").agg(F.hll_sketch_agg("other", _HOPS_PRECISION).alias("ball")))
+
+    ball = F.hll_union_agg("ball")
+    leaves, earlier_size = F.max("degree") - F.count_if(~F.col("own")), F.max(F.when(F.col("own"), F.col("size")))
+    reached = F.hll_sketch_estimate(ball) - 1 + leaves * (earlier_size.cast("double") - 2)
+    profile = [(1, float(degrees.metrics["n_arcs"]))]
+    with messenger(network, with_loops(network.hubs.attach(arcs, inner, "other", how="left_semi"), inner)) as send:
         for hops in range(2, max_hops + 1):
-            grown = store(send(balls.rows).groupBy("id").agg(F.hll_union_agg("ball").alias("ball")), n_pairs=n_pairs)
+            heard = send(balls.rows.select("id", "ball", F.hll_sketch_estimate("ball").alias("size")))
+            grown = store(heard.groupBy("id").agg(ball.alias("ball"), reached.alias("n")), n=or_zero(F.sum("n")))
             balls.discard()
             balls = grown
-            profile.append((hops, max(balls.metrics["n_pairs"], profile[-1][1])))
+            profile.append((hops, max(balls.metrics["n"] + degrees.metrics["n_leaves"], profile[-1][1])))
     balls.discard()
     rows = [(str(hops), f"{pairs}D") for hops, pairs in profile]
     return network.edges.sparkSession.range(0, 1, 1, 1).select(fan_out(("hops", "n_pairs"), *rows))
@@ -91,15 +100,15 @@ def hub_phones(relation: DataFrame, share: float = 0.001) -> DataFrame:
 
     One pass fills frequent-item sketches whose error is about a tenth of ``share``; no phone is shuffled.
     """
-    tracked, reported = F.lit(round(20 / share)), F.lit(round(2 / share))
+    tracked, reported = round(20 / share), round(2 / share)
     merged = (
         relation.select("dt", _merge_group(), F.explode(F.array("phone", "receiverphone")).alias("phone"))
         .where(F.col("phone").isNotNull())
         .groupBy("dt", "merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("phone"), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_accumulate(phone, {tracked}) AS sketch"), F.count("*").alias("n"))
         .groupBy("dt")
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+    top = F.expr(f"approx_top_k_estimate(sketch, {reported})")
     frequent = merged.select("dt", "n", F.inline(top).alias("phone", "n_occurrences"))
     return frequent.where(F.col("n_occurrences") >= 0.75 * share * F.col("n")).drop("n")

@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from callweave.functions.columns import or_zero
+from callweave.sources.scratch import store
+
 HOT_ROWS_SETTING = "spark.callweave.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 1_000
 _MAX_SLICES = 65_536
 _SAMPLES_PER_HOT_KEY = 40
@@ -99,10 +103,49 @@ class HotKeys:
         return F.xxhash64(*_names(key)).isin(*self.hashes)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table with one row per key, whose size was measured while it was written.
+
+    A ``small`` one is broadcast, which spares the other side its shuffle and the search for its hot
+    keys. A larger one goes through a salted join.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Compute and measure the table. Nothing is small in a session that has turned broadcasts off."""
+        lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+        row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 2)))
+        stored = store(table, n_bytes=or_zero(F.sum(row_bytes)))
+        measurable = all(isinstance(field.dataType, AtomicType) for field in table.schema)
+        allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        small = measurable and allowed and stored.metrics["n_bytes"] <= _MAX_BROADCAST_BYTES
+        return cls(stored.rows, stored.n_rows, small)
+
+    def join(self, rows: DataFrame, on: Key, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """Like ``HotKeys.join``. Give the ``hot`` keys of ``rows`` where they are known."""
+        hot, table = self._sides(rows, [on], hot)
+        return hot.join(rows, table, on, how)
+
+    def attach(self, rows: DataFrame, *ends: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+        """Like ``HotKeys.attach``. Give the ``hot`` keys of ``rows`` where they are known."""
+        hot, table = self._sides(rows, ends, hot)
+        return hot.attach(rows, table, *ends, how=how)
+
+    def _sides(self, rows: DataFrame, keys: Sequence[Key], hot: HotKeys | None) -> tuple[HotKeys, DataFrame]:
+        if self.small:
+            return HotKeys(), F.broadcast(self.rows)
+        return hot or HotKeys.find(rows, *keys), self.rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner", n_rows: int | None = None
 ) -> DataFrame:
-    """Join possibly skewed ``rows``, which should be cheap to scan, to one ``lookup`` row per key."""
+    """Join stored and possibly skewed ``rows`` to one ``lookup`` row per key, without storing the lookup."""
     return HotKeys.find(rows, on, n_rows=n_rows).join(rows, lookup, on, how)
 
 

@@ -1,9 +1,12 @@
 """Triangle listing, on which the overlap scores and all measures of cohesion rest.
 
 Vertices are ranked by degree, and each lists only its higher-ranked neighbours. A list of k such
-neighbours implies k * k / 2 edges, so no list is longer than the square root of twice the edge count,
-and a hub's is almost empty. A triangle is found where the lists of its two lower vertices meet
+neighbours implies k * k / 2 edges, so no list is much longer than the square root of twice the edge
+count, and a hub's is almost empty. A triangle is found where the lists of its two lower vertices meet
 (Schank and Wagner, "Finding, counting and listing all triangles in large graphs", 2005).
+
+Every ranking finds every triangle exactly once; a good one only keeps the lists short. It is therefore
+enough to estimate the degrees of the few busy vertices and to rank all others below them by id.
 """
 
 from collections.abc import Sequence
@@ -13,10 +16,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out
-from callweave.operators.network import Network
-from callweave.operators.skew import HotKeys
+from callweave.operators.network import Network, stack
+from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources.scratch import materialize
 
+# A vertex is busy from about this degree on, as estimated from this share of the edges.
+_BUSY_DEGREE = 64
+_RANKING_SAMPLE = 1 / 16
+
+
+def ranked_edges(network: Network, *values: DataFrame, among: str | None = None) -> DataFrame:
+    """The edges with the ``rank`` and each vertex value ``x`` of their ends, as ``x_a`` and ``x_b``.
+
+    The tables ``values`` are keyed by ``id``; where one repeats an id, the greatest value counts.
+    ``among`` is a condition on the values that both ends of an edge must meet.
+    """
+    sightings = network.edges.sample(_RANKING_SAMPLE, seed=0).selectExpr("explode(array(a, b)) AS id", "1 AS rank")
+    rows = stack(sightings, *values)
+    rank = F.when(F.count("rank") >= _BUSY_DEGREE * _RANKING_SAMPLE, F.count("rank")).alias("rank")
+    vertices = rows.groupBy("id").agg(rank, *(F.max(name).alias(name) for name in rows.columns[2:]))
+    known = Lookup.of(vertices.where(among) if among else vertices.dropna(how="all", subset=rows.columns[1:]))
+    return known.attach(network.edges, "a", "b", how="inner" if among else "left", hot=network.hubs)
+
 
 @dataclass(frozen=True)
 class UpwardLists:
@@ -34,31 +55,20 @@ class UpwardLists:
 
     @classmethod
     def build(
-        cls,
-        network: Network,
-        vertices: DataFrame | None = None,
-        edge_values: Sequence[str] = (),
-        where: Column | None = None,
+        cls, edges: DataFrame, hubs: HotKeys, vertex_values: Sequence[str] = (), edge_values: Sequence[str] = ()
     ) -> "UpwardLists":
-        """List the edges among ``vertices (id, degree, values...)``, by default all.
-
-        ``where`` narrows the edges further; it sees a vertex value ``x`` as ``x_a`` and ``x_b``.
-        """
-        vertices = network.degrees() if vertices is None else vertices
-        values = ["degree", *(name for name in vertices.columns if name not in ("id", "degree"))]
-        fields = ["degree", "id", *values[1:]]
+        """List all or some of a network's ``ranked_edges``, with the named values."""
+        fields = ["rank", "id", *vertex_values]
         end_a, end_b = (f"struct({', '.join(f'{_at(end, name)} AS {name}' for name in fields)})" for end in "ab")
-        edges = network.with_ends(vertices)
-        upward = (edges if where is None else edges.where(where)).selectExpr(
-            f"if(degree_a <= degree_b, {end_a}, {end_b}) AS low",
-            f"if(degree_a <= degree_b, {end_b}, {end_a}) AS high",
-            *edge_values,
+        a_is_lower = "coalesce(rank_a, 0) <= coalesce(rank_b, 0)"
+        upward = edges.selectExpr(
+            f"if({a_is_lower}, {end_a}, {end_b}) AS low", f"if({a_is_lower}, {end_b}, {end_a}) AS high", *edge_values
         )
         higher = F.sort_array(F.collect_list(F.struct("high.*", *edge_values))).alias("higher")
-        arrays = [f"higher.{name} AS {name}_list" for name in (*values, *edge_values)]
-        lists = upward.groupBy(*(f"low.{name}" for name in fields)).agg(higher)
-        rows = materialize(lists.selectExpr(*fields, "higher.id AS ids", *arrays))
-        return cls(rows, network.hubs, values, edge_values)
+        arrays = [f"higher.{name} AS {name}_list" for name in (*vertex_values, *edge_values)]
+        lists = upward.groupBy(*(f"low.{name}" for name in ("id", *vertex_values))).agg(higher)
+        rows = materialize(lists.selectExpr("id", *vertex_values, "higher.id AS ids", *arrays))
+        return cls(rows, hubs, vertex_values, edge_values)
 
     def edges(self) -> DataFrame:
         """Every edge once, from ``a`` up to ``b``, with vertex values as ``x_a``, ``x_b`` and its own as ``y_ab``."""
@@ -111,8 +121,7 @@ def on_sides(name: str) -> list[str]:
 
 def find_triangles(network: Network, *edge_values: str) -> DataFrame:
     """Every triangle once, as ``(a, b, c)`` in no particular order, with ``edge_values`` on its sides."""
-    triangles = UpwardLists.build(network, edge_values=edge_values).triangles()
-    return triangles.drop("degree_a", "degree_b", "degree_c")
+    return UpwardLists.build(ranked_edges(network), network.hubs, edge_values=edge_values).triangles()
 
 
 def in_id_order(triangles: DataFrame, *others: Column | str) -> DataFrame:
@@ -150,12 +159,9 @@ def neighbour_pairs(degree: str) -> Column:
     return F.col(degree) / 2 * (F.col(degree) - 1)
 
 
-def edge_support(network: Network) -> DataFrame:
-    """Every edge ``a < b`` with ``n_common``, the triangles it lies in, and the sum of its ends' ``degrees``."""
-    lists = UpwardLists.build(network)
-    edges = lists.edges().selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "degree_a + degree_b AS degrees")
-    occurrences = edges.unionByName(sides(lists.triangles()), allowMissingColumns=True)
-    return occurrences.groupBy("a", "b").agg((F.count("*") - 1).alias("n_common"), F.max("degrees").alias("degrees"))
+def edge_support(triangles: DataFrame) -> DataFrame:
+    """``(a, b, support)``: the edges ``a < b`` of the triangles, each with the number of them it lies in."""
+    return sides(triangles).groupBy("a", "b").agg(F.count("*").alias("support"))
 
 
 def opposite_edges(network: Network) -> DataFrame:
