@@ -43,7 +43,8 @@ def backfill_scores(
     redo: Collection[str] = (),
 ) -> None:
     """Score all registrations into a table by month, skipping finished months other than those to redo."""
-    scoring.backfill_scores(read_snapshot(spark, relation, snapshot), read_table(spark, accounts, ACCOUNTS), table, redo)
+    inputs = read_snapshot(spark, relation, snapshot), read_table(spark, accounts, ACCOUNTS)
+    scoring.backfill_scores(*inputs, table, redo)
 
 
 def build_subgraph(

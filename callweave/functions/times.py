@@ -39,6 +39,11 @@ def parse_call_time(number: ColumnOrName) -> Column:
     return F.when(well_formed, F.try_make_timestamp_ntz(year, *(field % 100 for field in rest), second))
 
 
+def valid_call_time(number: ColumnOrName) -> Column:
+    """The number itself if it is a valid call time, else null. Valid call times sort as numbers."""
+    return F.when(parse_call_time(number).isNotNull(), as_column(number))
+
+
 def format_time(time: ColumnOrName) -> Column:
     """A time of whole seconds as ``yyyy-MM-dd HH:mm:ss``."""
     return as_column(time).cast("string")

@@ -31,7 +31,8 @@ class FlagRegister:
         """The register; ``merge_action`` tells whether the latest delivery inserted, updated or kept a row."""
         latest = F.lit(max(self._register.versions(), default=None))
         action = F.when(F.col("inserted_by") == latest, "inserted").when(F.col("changed_by") == latest, "updated")
-        return self._register.read().withColumn("merge_action", action.otherwise("kept")).drop("inserted_by", "changed_by")
+        register = self._register.read().withColumn("merge_action", action.otherwise("kept"))
+        return register.drop("inserted_by", "changed_by")
 
     def upsert(self, flagged: DataFrame, delivery: str) -> None:
         """Merge risk-list rows in; those without an id or a valid time go to ``rejected``.

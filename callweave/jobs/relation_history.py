@@ -42,7 +42,8 @@ class RelationHistory:
         """Merge the snapshot of day ``dt``. A day that is merged already changes nothing."""
         if dt in self.snapshots():
             return
-        state = snapshot.dropna(subset=PAIR).groupBy(*PAIR).agg(F.struct(*(F.max(name).alias(name) for name in _FIGURES)).alias("now"))
+        now = F.struct(*(F.max(name).alias(name) for name in _FIGURES)).alias("now")
+        state = snapshot.dropna(subset=PAIR).groupBy(*PAIR).agg(now)
         was_open = F.col("valid_from").isNotNull()
         goes_on = was_open & F.struct(*_FIGURES).eqNullSafe(F.col("now"))
         with scratch.scope(self._spark):

@@ -11,6 +11,8 @@ from callweave.operators.triangles import find_triangles
 from callweave.sources import scratch
 from callweave.sources.versioned import VersionedTable
 
+_COUNTS = "id bigint, n_before bigint, n_gained bigint, n_lost bigint, n_after bigint"
+
 
 class TriangleCounts:
     """Per vertex, its triangles before and after the latest refresh, and those gained and lost in it."""
@@ -18,7 +20,7 @@ class TriangleCounts:
     def __init__(self, spark: SparkSession, path: str, min_duration: int = defaults.MIN_DURATION) -> None:
         self._spark = spark
         self._min_duration = min_duration
-        self._counts = VersionedTable(spark, path, "id bigint, n_before bigint, n_gained bigint, n_lost bigint, n_after bigint")
+        self._counts = VersionedTable(spark, path, _COUNTS)
 
     def read(self) -> DataFrame:
         """The vertices that lie on a triangle of the latest snapshot or of the one before."""

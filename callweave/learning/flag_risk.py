@@ -17,7 +17,7 @@ RECENT_DAYS = 30
 
 
 def registration_features(network: Network, accounts: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per registered ``phone``, its first registration (``cutoff``), the outcome ``flagged``, and its contacts' figures.
+    """Per ``phone``, its first registration (``cutoff``), the outcome ``flagged``, and its contacts' figures.
 
     ``network`` must be timed by first calls. The figures use only what came before the registration, and
     never the phone's own listings.

@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import fan_out
 from callweave.sources.scratch import materialize
 
 
@@ -28,5 +27,6 @@ def fit(examples: DataFrame, predictors: Sequence[Column], outcome: str) -> Logi
 
 def probability(model: LogisticRegressionModel, predictors: Sequence[Column]) -> Column:
     """The model's prediction as a plain expression, which stays inside generated code."""
-    terms = (float(weight) * predictor for weight, predictor in zip(model.coefficients.toArray(), predictors, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * predictor for weight, predictor in zip(weights, predictors, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -20,7 +20,7 @@ def open_pairs(weighted: Network, max_degree: int = defaults.MAX_PERSONAL_CONTAC
     ties = weighted.hubs.join(weighted.arcs(), degrees.where(F.col("degree").between(2, max_degree)), "id")
     ties = materialize(weighted.hubs.attach(ties, degrees, "other"))
     to_a, to_b = (
-        ties.select("id", "degree", "other", "weight", "degree_other").toDF("id", "degree", end, f"weight_{end}", f"degree_{end}")
+        ties.withColumnsRenamed({"other": end, "weight": f"weight_{end}", "degree_other": f"degree_{end}"})
         for end in "ab"
     )
     pairs = (

@@ -31,7 +31,8 @@ def calling_segments(two_way: Network, k: int = 5, max_unexplained: float = 0.3,
     vectors = points.rows.withColumn("features", array_to_vector(F.array(*axes)))
     models = []
     for seed in range(max_starts):
-        models.append(KMeans(k=k, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed).fit(vectors))
+        kmeans = KMeans(k=k, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
+        models.append(kmeans.fit(vectors))
         if models[-1].summary.trainingCost <= max_unexplained * points.metrics["spread"]:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -30,13 +30,14 @@ def _filed(calls: DataFrame, max_wait: int) -> DataFrame:
     return timed.select(roles, "second").dropna(how="all", subset=["call_id", "reply_id"])
 
 
-def call_backs(calls: DataFrame, near: DataFrame, max_wait: int = 3_600) -> DataFrame:
-    """The earliest call back within ``max_wait`` seconds, for the unanswered ``calls`` that ``near`` can affect.
+def call_backs(arrived: DataFrame, earlier: DataFrame, max_wait: int = 3_600) -> DataFrame:
+    """The earliest call back within ``max_wait`` seconds, for the unanswered calls that ``arrived`` can affect.
 
-    Both hold contact calls, possibly repeated, and ``near`` is part of ``calls``. Ties go to the smaller call id.
+    Both tables hold contact calls, possibly repeated. Ties go to the smaller call id.
     """
-    touched = _filed(near, max_wait).select(*_SLOT).distinct()
-    filed = store(lookup_join(_filed(calls, max_wait), touched, _SLOT, "left_semi"))
+    fresh = _filed(arrived, max_wait)
+    affected = lookup_join(_filed(earlier, max_wait), fresh.select(*_SLOT).distinct(), _SLOT, "left_semi")
+    filed = store(fresh.unionByName(affected))
 
     seconds = filed.rows.groupBy(*_SLOT, "second").agg(F.min("reply_id").alias("reply_id"))
     later = Window.partitionBy(*_SLOT).orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,5 +49,6 @@ def call_backs(calls: DataFrame, near: DataFrame, max_wait: int = 3_600) -> Data
         (F.col("reply.second") - F.col("second")).alias("wait_seconds"),
     )
     unanswered = filed.rows.where(F.col("call_id").isNotNull())
-    matches = lookup_join(unanswered, replies.where(F.col("wait_seconds") <= max_wait), [*_SLOT, "second"], n_rows=filed.n_rows)
+    in_time = replies.where(F.col("wait_seconds") <= max_wait)
+    matches = lookup_join(unanswered, in_time, [*_SLOT, "second"], n_rows=filed.n_rows)
     return matches.select("call_id", *PAIR, "return_call_id", "wait_seconds").distinct()

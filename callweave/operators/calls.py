@@ -1,13 +1,12 @@
 """Single calls of the feed. The row-wise steps work on streams and tables alike."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import fan_out, non_negative, or_false, or_zero
+from callweave.functions.columns import non_negative, or_false
 from callweave.functions.phones import phone_id
-from callweave.functions.times import moment, parse_call_time, seconds_between
+from callweave.functions.times import parse_call_time, valid_call_time
 from callweave.operators.network import undirected
-from callweave.operators.skew import HotKeys, lookup_join
 
 PAIR = "phone", "receiverphone"
 
@@ -58,12 +57,10 @@ def add_to_relation(snapshot: DataFrame, calls: DataFrame) -> DataFrame:
 
     A pair that the snapshot holds several times counts with its greatest figures, not their sum.
     """
-    times = [
-        F.when(parse_call_time(name).isNotNull(), F.col(name)).alias(name) for name in ("first_call_time", "last_call_time")
-    ]
+    times = [valid_call_time(name).alias(name) for name in ("first_call_time", "last_call_time")]
     known = snapshot.dropna(subset=PAIR).select(*PAIR, *times, "total_num", "durations_time")
-    made = calls.select(
-        *PAIR, F.col("call_time").alias("first_call_time"), F.col("call_time").alias("last_call_time"), "call_id", "talk_seconds"
+    made = calls.selectExpr(
+        *PAIR, "call_time AS first_call_time", "call_time AS last_call_time", "call_id", "talk_seconds"
     )
     return known.unionByName(made, allowMissingColumns=True).groupBy(*PAIR).agg(
         F.min("first_call_time").alias("first_call_time"),
@@ -73,10 +70,10 @@ def add_to_relation(snapshot: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def flagged_call_alerts(calls: DataFrame, standing: DataFrame, hot: HotKeys) -> DataFrame:
+def flagged_call_alerts(calls: DataFrame) -> DataFrame:
     """The contact calls between a phone that was flagged by then and a member that was not.
 
-    ``standing`` gives each ``phone``'s earliest ``registered_at`` and ``flagged_at``.
+    The calls carry the earliest ``registered_at_<end>`` and ``flagged_at_<end>`` of both their ends.
     """
 
     def was(state: str, end: str) -> Column:
@@ -87,14 +84,10 @@ def flagged_call_alerts(calls: DataFrame, standing: DataFrame, hot: HotKeys) ->
 
     caller, receiver = PAIR
     outgoing = alerts(caller, receiver)
-    return (
-        hot.attach(calls, standing.withColumnRenamed("phone", "id"), *PAIR, how="left")
-        .where(outgoing | alerts(receiver, caller))
-        .select(
-            "call_id",
-            F.when(outgoing, F.col(caller)).otherwise(F.col(receiver)).alias("member_phone"),
-            F.when(outgoing, F.col(receiver)).otherwise(F.col(caller)).alias("flagged_phone"),
-            "called_at",
-            outgoing.alias("outgoing"),
-        )
+    return calls.where(outgoing | alerts(receiver, caller)).select(
+        "call_id",
+        F.when(outgoing, F.col(caller)).otherwise(F.col(receiver)).alias("member_phone"),
+        F.when(outgoing, F.col(receiver)).otherwise(F.col(caller)).alias("flagged_phone"),
+        "called_at",
+        outgoing.alias("outgoing"),
     )

@@ -1,12 +1,14 @@
 """Measures of how tightly phones are knit, and of how triangles and risk labels go together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_false, or_zero
 from callweave.functions.times import SECONDS_PER_DAY, month_of, seconds_between
 from callweave.operators.call_graph import CLEAN, FLAGGED, OUTSIDER, with_labels
-from callweave.operators.network import Network
+from callweave.operators.network import Network, stack, undirected
 from callweave.operators.triangles import (
     UpwardLists,
     edge_support,
@@ -140,3 +142,24 @@ def snapshot_totals(edges: DataFrame) -> DataFrame:
         .groupBy("dt")
         .agg(F.sum("edges").alias("n_edges"), F.sum("closed").alias("n_triangles"))
     )
+
+
+def threshold_sweep(edges: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """The size of the graph that directed ``edges`` give under each bound on talk time, from one triangle listing.
+
+    A vertex lasts as long as its longest edge and a triangle as long as its shortest. A bound that leaves
+    no edge gives no row.
+    """
+    network = Network.build(undirected(edges, "src", "dst", talk=F.max("durations_time")))
+    parts = {
+        "n_vertices": network.arcs().groupBy("id").agg(F.max("talk").alias("talk")),
+        "n_edges": network.edges,
+        "n_triangles": find_triangles(network, "talk").withColumn("talk", F.least(*on_sides("talk"))),
+    }
+    return (
+        stack(*(rows.select("talk", F.lit(True).alias(name)) for name, rows in parts.items()))
+        .withColumn("min_duration", F.explode(F.lit(list(bounds))))
+        .where("talk > min_duration")
+        .groupBy("min_duration")
+        .agg(*(F.count(name).alias(name) for name in parts))
+    )

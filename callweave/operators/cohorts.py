@@ -3,14 +3,13 @@
 Phones compare as exact text here. A table of subjects holds each ``phone`` once, with its ``cutoff``.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import or_false
 from callweave.functions.phones import phone_id, trim_phone
 from callweave.functions.times import Moment, moment, parse_text_time
+from callweave.operators.network import stack
 from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join
 
 
@@ -110,7 +109,7 @@ def review_batch(accounts: DataFrame, flagged: DataFrame, size: int) -> DataFram
         for cohort, how in (("flagged", "left_semi"), ("clean", "left_anti"))
     ]
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(*order))
-    return reduce(DataFrame.unionByName, firsts).select("cohort", place.alias("place"), "created_at", "uuid", "phone_no")
+    return stack(*firsts).select("cohort", place.alias("place"), "created_at", "uuid", "phone_no")
 
 
 def shared_phones(accounts: DataFrame, flagged: DataFrame) -> DataFrame:

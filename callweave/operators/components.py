@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.times import SECONDS_PER_DAY, seconds_between
 from callweave.operators.call_graph import CLEAN, FLAGGED, call_arcs, two_way
 from callweave.operators.iteration import messenger, settle, with_loops
 from callweave.operators.network import Network, stack, undirected
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import Lookup, lookup_join
 from callweave.sources.scratch import Stored, materialize, store
 
 _HOPS_PER_CONTRACTION = 4
@@ -119,10 +120,9 @@ def _draw_up_and_downstream(network: Network, seed: int) -> DataFrame:
                 name: _draw(F.when(own | F.col(arc).isNotNull(), F.col(name)), seed)
                 for name, arc in (("upstream", "calls_out"), ("downstream", "calls_in"))
             }
-            upstream_changed, downstream_changed = (drawn != F.max(F.when(own, F.col(name))) for name, drawn in draws.items())
-            return send(state).groupBy("id").agg(
-                *(drawn.alias(name) for name, drawn in draws.items()), (upstream_changed | downstream_changed).alias("changed")
-            )
+            up, down = (drawn != F.max(F.when(own, F.col(name))) for name, drawn in draws.items())
+            update = [drawn.alias(name) for name, drawn in draws.items()]
+            return send(state).groupBy("id").agg(*update, (up | down).alias("changed"))
 
         start = vertices.withColumns({"upstream": F.col("id"), "downstream": F.col("id")})
         return settle(start, step, _STEPS_BETWEEN_SHORTCUTS)
@@ -152,3 +152,22 @@ def flagged_rings(network: Network, labels: DataFrame, min_members: int = 3) ->
     )
     density = 2 * F.col("n_edges") / F.col("n_members") / (F.col("n_members") - 1)
     return rings.select("ring", "n_members", "n_edges", density.alias("density"), "n_suspects")
+
+
+def registration_waves(network: Network, events: DataFrame, max_gap_days: int = 3, min_members: int = 3) -> DataFrame:
+    """Groups of members tied by edges whose ends first registered at most ``max_gap_days`` apart.
+
+    People who know each other and sign up together may have been recruited together. ``events`` gives
+    each ``id``'s earliest ``registered_at`` and ``flagged_at``. A wave is named after its smallest id.
+    """
+    members = Lookup.of(events.dropna(subset="registered_at"))
+    gap = F.abs(seconds_between("registered_at_a", "registered_at_b"))
+    ties = members.attach(network.edges, "a", "b", hot=network.hubs).where(gap <= max_gap_days * SECONDS_PER_DAY)
+    close = network.stored_view(ties.select("a", "b"))
+    groups = connected_components(close, close.vertices()).where(F.col("component_size") >= min_members)
+    return groups.join(members.rows, "id").groupBy(F.col("component").alias("wave")).agg(
+        F.count("*").alias("n_members"),
+        F.min("registered_at").alias("first_registered"),
+        F.max("registered_at").alias("last_registered"),
+        F.count("flagged_at").alias("n_flagged"),
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_false
+from callweave.functions.phones import phone_id
 from callweave.functions.times import format_time, parse_call_time
 from callweave.operators.network import Network, undirected
 from callweave.operators.ordering import totals_before
@@ -18,6 +19,11 @@ def as_vertices(phones: DataFrame, mark: str | None = None) -> DataFrame:
     return vertices.withColumn(mark, F.lit(True)) if mark else vertices
 
 
+def by_number(table: DataFrame, *phones: str) -> DataFrame:
+    """The table with the named phones spelled as their ids, so that all spellings of a number compare as equal."""
+    return table.withColumns({name: phone_id(name).cast("string") for name in phones})
+
+
 def contact_pairs(relation: DataFrame) -> DataFrame:
     """The distinct pairs ``a < b`` of phones in contact, whatever the times."""
     return undirected(relation, *_ENDS)

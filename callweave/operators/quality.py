@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callweave.functions.columns import fan_out
 from callweave.functions.phones import phone_id
 from callweave.functions.times import parse_call_time, parse_text_time
+from callweave.operators.calls import PAIR
 from callweave.sources import schemas
 
 Rule = Callable[[Column], Column]
@@ -71,3 +72,34 @@ def _states(table: DataFrame, name: str, rules: Mapping[str, Rule]) -> DataFrame
     combinations = table.groupBy(*states).agg(F.count("*").alias("n_rows"))
     per_column = fan_out(("column_name", "state"), *((f"'{column}'", column) for column in rules))
     return combinations.select(F.lit(name).alias("table_name"), per_column, "n_rows")
+
+
+def snapshot_regressions(relation: DataFrame) -> DataFrame:
+    """Per snapshot after the first, the directed pairs that are kept, new or gone, and those that went backwards.
+
+    Snapshots are cumulative, so no pair should vanish, no figure fall and no first call move.
+    """
+    days = sorted(row.dt for row in relation.select("dt").distinct().collect())
+    calendar = F.lit(days).cast("array<string>")
+    next_day = F.get(calendar, F.array_position(calendar, F.col("dt")).cast("int"))
+    # A row speaks for the state after its own snapshot and for the state before the next.
+    roles = fan_out(("dt", "is_after"), ("dt", "true"), ("next_dt", "false"))
+    rows = relation.dropna(subset=PAIR).withColumn("next_dt", next_day)
+    rows = rows.select(*PAIR, roles, "total_num", "durations_time", parse_call_time("first_call_time").alias("began"))
+
+    def before(name: str) -> Column:
+        return F.when(~F.col("is_after"), F.col(name))
+
+    def after(name: str) -> Column:
+        return F.when(F.col("is_after"), F.col(name))
+
+    pairs = rows.where(F.col("dt").isin(*days[1:])).groupBy("dt", *PAIR)
+    verdicts = pairs.agg(
+        (F.bool_or("is_after") & ~F.bool_and("is_after")).alias("kept"),
+        F.bool_and("is_after").alias("new"),
+        (~F.bool_or("is_after")).alias("vanished"),
+        (F.max(after("total_num")) < F.max(before("total_num"))).alias("calls_fell"),
+        (F.max(after("durations_time")) < F.max(before("durations_time"))).alias("talk_fell"),
+        (F.min(after("began")) != F.min(before("began"))).alias("first_call_moved"),
+    ).drop(*PAIR)
+    return verdicts.groupBy("dt").agg(*(F.count_if(name).alias(f"n_{name}") for name in verdicts.columns[1:]))

@@ -55,3 +55,8 @@ def label_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Whether flagged members call each other more than chance would give."""
     inputs = Inputs(spark, folder)
     return neighbourhoods.label_mixing(inputs.two_way_graph(), inputs.labels())
+
+
+def member_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member, on the call graph or not, labelled as flagged (1) or clean (2)."""
+    return Inputs(spark, folder).labels()

@@ -16,7 +16,9 @@ CANONICAL_EDGES = f"WITH {GRAPH} FROM edges"
 
 ADJACENCY_LISTS = f"""
 WITH {GRAPH},
-blocks AS (SELECT *, CAST((row_number() OVER (PARTITION BY id ORDER BY other) - 1) // 1000 AS INT) AS block_no FROM arcs)
+blocks AS (
+    SELECT *, CAST((row_number() OVER (PARTITION BY id ORDER BY other) - 1) // 1000 AS INT) AS block_no FROM arcs
+)
 SELECT id, block_no, degree, list(other ORDER BY other) AS neighbours FROM blocks JOIN vertices USING (id) GROUP BY ALL
 """
 
@@ -53,3 +55,9 @@ SELECT *, n_edges * sum(n_edges) OVER ()
           / (sum(n_edges) OVER (PARTITION BY src_label) * sum(n_edges) OVER (PARTITION BY dst_label)) AS lift
 FROM mixes
 """
+
+MEMBER_LABELS = f"""
+WITH {GRAPH}
+SELECT DISTINCT id, CASE WHEN id IN (SELECT id FROM listings WHERE t < '2017-06-07') THEN 1 ELSE 2 END AS label
+FROM registrations WHERE t < '2017-06-07' AND id IS NOT NULL
+"""

@@ -62,9 +62,9 @@ class Inputs(Tables):
         """The directed edges of a snapshot's call graph."""
         return call_graph.call_edges(self.snapshot(dt))
 
-    def graph(self) -> Network:
-        """The call graph without directions."""
-        return Network.build(call_graph.canonical(self.call_edges()))
+    def graph(self, dt: str = defaults.GRAPH_SNAPSHOT) -> Network:
+        """A snapshot's call graph without directions."""
+        return Network.build(call_graph.canonical(self.call_edges(dt)))
 
     def two_way_graph(self) -> Network:
         """The call graph with the calls of either direction."""

@@ -20,7 +20,9 @@ def call_time(number: str) -> str:
 
 def triangles_of(edges: str) -> str:
     """The triangles ``a < b < c`` of a canonical edge table."""
-    return f"SELECT x.a, x.b, y.b AS c FROM {edges} x JOIN {edges} y ON y.a = x.b JOIN {edges} z ON z.a = x.a AND z.b = y.b"
+    return f"""
+    SELECT x.a, x.b, y.b AS c
+    FROM {edges} x JOIN {edges} y ON y.a = x.b JOIN {edges} z ON z.a = x.a AND z.b = y.b"""
 
 
 ACCOUNTS = f"""
@@ -32,6 +34,13 @@ cohort AS (
 ),
 established AS (SELECT DISTINCT phone_no FROM registrations WHERE t < '2017-08-01')"""
 
+COHORT_PHONES = r"""
+subjects AS (
+    SELECT regexp_replace(phone_no, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone, flagged, t AS cutoff
+    FROM cohort WHERE phone_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY phone ORDER BY flagged DESC, t DESC) = 1
+)"""
+
 CONTACTS = f"""{ACCOUNTS},
 latest AS (
     SELECT *, {call_time("first_call_time")} AS first_call, {call_time("last_call_time")} AS last_call

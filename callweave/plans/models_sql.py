@@ -16,7 +16,9 @@ spans AS (
     FROM levels x JOIN levels lo ON lo.score_pct <= x.score_pct JOIN levels hi ON x.score_pct <= hi.score_pct
     GROUP BY ALL
 ),
-starts AS (SELECT levels.*, low, min(rate) AS rate FROM levels JOIN spans ON score_pct BETWEEN low AND high GROUP BY ALL)
+starts AS (
+    SELECT levels.*, low, min(rate) AS rate FROM levels JOIN spans ON score_pct BETWEEN low AND high GROUP BY ALL
+)
 SELECT score_pct, n_subjects, n_flagged, max(rate) AS probability FROM starts GROUP BY ALL
 """
 

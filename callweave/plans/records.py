@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callweave import defaults
 from callweave.operators import cohorts, contacts
-from callweave.operators.quality import quality_report
+from callweave.operators.quality import quality_report, snapshot_regressions
 from callweave.plans.inputs import Inputs
 
 _ACCOUNT = "created_at", "uuid", "phone_no"
@@ -64,3 +64,13 @@ def contact_churn(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     old = inputs.snapshot(defaults.GRAPH_SNAPSHOT)
     return contacts.contact_churn(old, inputs.latest(), inputs.registered(), inputs.listed())
+
+
+def cohort_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom a month's scoring run covers: each trimmed phone once, flagged or clean, with its cut-off."""
+    return Inputs(spark, folder).cohort_subjects()
+
+
+def snapshot_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cumulative snapshot, the pairs that vanished or whose figures went backwards since the one before."""
+    return snapshot_regressions(Inputs(spark, folder).relation)

@@ -1,6 +1,6 @@
 """The reports of ``records`` as DuckDB SQL."""
 
-from callweave.plans.inputs_sql import ACCOUNTS, CONTACTS, call_time, phone_id, text_time
+from callweave.plans.inputs_sql import ACCOUNTS, COHORT_PHONES, CONTACTS, call_time, phone_id, text_time
 
 INPUT_QUALITY_REPORT = f"""
 WITH phones(table_name, column_name, value) AS (
@@ -25,12 +25,15 @@ checks(table_name, column_name, missing, usable, tidy) AS (
               FROM flagged_phones
 )
 SELECT table_name, column_name,
-       CASE WHEN missing THEN 'missing' WHEN NOT usable THEN 'invalid' WHEN tidy THEN 'valid' ELSE 'repairable' END AS state,
+       CASE WHEN missing THEN 'missing' WHEN NOT usable THEN 'invalid'
+            WHEN tidy THEN 'valid' ELSE 'repairable' END AS state,
        count(*) AS n_rows
 FROM checks GROUP BY ALL
 """
 
-FLAGGED_COHORT = f"WITH {ACCOUNTS} SELECT created_at, uuid, phone_no FROM cohort JOIN flagged_phones ON phone = phone_no"
+FLAGGED_COHORT = f"""
+WITH {ACCOUNTS} SELECT created_at, uuid, phone_no FROM cohort JOIN flagged_phones ON phone = phone_no
+"""
 
 CLEAN_COHORT = f"WITH {ACCOUNTS} SELECT created_at, uuid, phone_no FROM cohort WHERE NOT flagged"
 
@@ -69,7 +72,9 @@ FROM (
 ) WHERE caller_registered OR receiver_registered
 """
 
-MIRRORED_CONTACTS = f"WITH {CONTACTS} SELECT phone, contact, first_call, outgoing FROM mirrored WHERE first_call IS NOT NULL"
+MIRRORED_CONTACTS = f"""
+WITH {CONTACTS} SELECT phone, contact, first_call, outgoing FROM mirrored WHERE first_call IS NOT NULL
+"""
 
 CONTACT_CHURN = """
 WITH ends AS (
@@ -85,3 +90,20 @@ SELECT phone, count(*) FILTER (in_old AND in_new) AS n_kept, count(*) FILTER (NO
        count(*) FILTER (NOT in_old AND contact IN (SELECT f.phone FROM flagged_phones f)) AS n_gained_flagged
 FROM pairs WHERE phone IN (SELECT phone_no FROM accounts) GROUP BY phone
 """
+
+COHORT_SUBJECTS = f"WITH {ACCOUNTS}, {COHORT_PHONES} FROM subjects"
+
+SNAPSHOT_CONSISTENCY_AUDIT = f"""
+WITH days AS (SELECT dt, lead(dt) OVER (ORDER BY dt) AS next_dt FROM (SELECT DISTINCT dt FROM phone_relations)),
+states AS (
+    SELECT phone, receiverphone, dt, true AS present, max(total_num) AS calls, max(durations_time) AS talk,
+           min({call_time("first_call_time")}) AS began
+    FROM phone_relations WHERE phone IS NOT NULL AND receiverphone IS NOT NULL GROUP BY ALL
+),
+carried AS (SELECT states.* REPLACE (next_dt AS dt) FROM states JOIN days USING (dt))
+SELECT dt, count(*) FILTER (o.present AND n.present) AS n_kept, count(*) - count(o.present) AS n_new,
+       count(*) - count(n.present) AS n_vanished, count(*) FILTER (n.calls < o.calls) AS n_calls_fell,
+       count(*) FILTER (n.talk < o.talk) AS n_talk_fell, count(*) FILTER (n.began <> o.began) AS n_first_call_moved
+FROM carried o FULL JOIN states n USING (phone, receiverphone, dt)
+WHERE dt IN (SELECT next_dt FROM days) GROUP BY ALL
+"""

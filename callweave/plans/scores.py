@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import defaults
 from callweave.functions.times import month_of
 from callweave.jobs import scoring
 from callweave.operators import cohorts, contacts, exposure, overlap, score_reports, similarity
+from callweave.operators.contacts import by_number
 from callweave.plans.inputs import Inputs
 from callweave.sources import scratch
 from callweave.sources.review_file import review_requests, review_subjects
@@ -35,9 +35,14 @@ def overlap_run_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlap_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where pooled cut-offs let later calls raise a reviewed phone's overlap."""
+    return score_reports.leakage(overlap_by_contact(spark, folder))
+
+
+def overlap_by_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures behind a review file's scores: each phone's overlap with each contact, pooled and at its own time."""
     inputs = Inputs(spark, folder)
     subjects = review_subjects(inputs.review_lines)
-    return score_reports.leakage(overlap.pooled_overlaps(inputs.first_call_network(), subjects, inputs.established()))
+    return overlap.pooled_overlaps(inputs.first_call_network(), subjects, inputs.established())
 
 
 def overlap_own_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +73,15 @@ def overlap_without_hubs(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("phone", "n_contacts", "n_hubs", "score")
 
 
+def overlap_by_number(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's scores with all spellings of a number as one phone, so that retyping a copied list hides nothing."""
+    inputs = Inputs(spark, folder)
+    network = contacts.last_call_network(by_number(inputs.latest(), "phone", "receiverphone"))
+    subjects = cohorts.cohort_subjects(by_number(inputs.cohort(), "phone_no"), by_number(inputs.flagged, "phone"))
+    registered = cohorts.registered_phones(by_number(inputs.accounts, "phone_no"))
+    return overlap.own_cutoff_scores(network, subjects, registered).drop("cutoff")
+
+
 def overlap_separation_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How well the score separates flagged from clean phones, for every month of registration."""
     scores = Inputs(spark, folder).registration_scores()

@@ -1,16 +1,9 @@
 """The reports of ``scores`` as DuckDB SQL."""
 
-from callweave.plans.inputs_sql import CONTACTS, REVIEWS
+from callweave.plans.inputs_sql import COHORT_PHONES, CONTACTS, REVIEWS, phone_id
 
 _REVIEW_SUBJECTS = "subjects AS (SELECT phone, max(cutoff) AS cutoff FROM requests GROUP BY phone)"
 
-_COHORT_SUBJECTS = r"""
-subjects AS (
-    SELECT regexp_replace(phone_no, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS phone, flagged, t AS cutoff
-    FROM cohort WHERE phone_no IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY phone ORDER BY flagged DESC, t DESC) = 1
-)"""
-
 _ALL_SUBJECTS = """
 subjects AS (
     SELECT phone_no AS phone, EXISTS (FROM flagged_phones f WHERE f.phone = phone_no) AS flagged, min(t) AS cutoff
@@ -38,7 +31,7 @@ scores AS (
 )"""
 
 
-_COHORT = f"{CONTACTS}, {_COHORT_SUBJECTS}, {own_cutoff_overlaps('by_last_call')}"
+_COHORT = f"{CONTACTS}, {COHORT_PHONES}, {own_cutoff_overlaps('by_last_call')}"
 
 REGISTRATION_SCORES = f"{CONTACTS}, {_ALL_SUBJECTS}, {own_cutoff_overlaps('by_last_call')}"
 
@@ -72,9 +65,17 @@ SELECT phone, n_contacts, coalesce(best, 0) AS own_overlap, best_overlap AS pool
 FROM pooled_scores LEFT JOIN own USING (phone)
 """
 
+OVERLAP_BY_CONTACT = f"""
+WITH {POOLED_OVERLAPS}
+SELECT phone, contact, coalesce(p.n_common, 0) AS n_common,
+       CASE WHEN contact IN (FROM established) THEN c.n_common ELSE 0 END AS n_common_own
+FROM common c LEFT JOIN pooled_common p USING (phone, contact)
+"""
+
 CONTACTS_AS_OF = f"""
 WITH {CONTACTS}, {REVIEWS}
-SELECT phone, cutoff, contact, since AS first_contact FROM requests JOIN by_first_call USING (phone) WHERE since < cutoff
+SELECT phone, cutoff, contact, since AS first_contact
+FROM requests JOIN by_first_call USING (phone) WHERE since < cutoff
 """
 
 OVERLAP_RUN_COUNTS = f"""
@@ -105,7 +106,8 @@ QUALIFY row_number() OVER (PARTITION BY phone ORDER BY len(members) DESC, contac
 
 OVERLAP_THRESHOLD_REPORT = f"""
 WITH {_COHORT}
-SELECT CAST(pct AS INT) AS threshold_pct, count(*) FILTER (flagged) AS n_flagged, count(*) FILTER (NOT flagged) AS n_clean,
+SELECT CAST(pct AS INT) AS threshold_pct,
+       count(*) FILTER (flagged) AS n_flagged, count(*) FILTER (NOT flagged) AS n_clean,
        n_flagged / nullif(n_flagged + n_clean, 0) AS hit_rate,
        n_flagged / nullif((SELECT count(*) FROM scores WHERE flagged), 0) AS recall
 FROM range(0, 101, 10) levels(pct) LEFT JOIN scores ON 100 * best_overlap >= pct * greatest(n_contacts, 1)
@@ -113,7 +115,7 @@ GROUP BY pct
 """
 
 OVERLAP_WITHOUT_HUBS = f"""
-WITH {CONTACTS}, {_COHORT_SUBJECTS},
+WITH {CONTACTS}, {COHORT_PHONES},
 personal AS (FROM by_last_call WHERE contact IN (SELECT phone FROM sizes WHERE size <= 100)),
 {own_cutoff_overlaps("personal")}
 SELECT phone, n_contacts,
@@ -121,6 +123,22 @@ SELECT phone, n_contacts,
 FROM scores s
 """
 
+OVERLAP_BY_NUMBER = f"""
+WITH {CONTACTS},
+subjects AS (
+    SELECT id AS phone, EXISTS (FROM listings l WHERE l.id = c.id) AS flagged, max(t) AS cutoff
+    FROM cohort c WHERE id IS NOT NULL GROUP BY id
+),
+numbers AS (
+    SELECT one AS phone, two AS contact, min(last_call) AS since
+    FROM (SELECT {phone_id("phone")} AS one, {phone_id("contact")} AS two, last_call FROM mirrored)
+    WHERE one <> two AND (one IN (SELECT id FROM registrations) OR two IN (SELECT id FROM registrations))
+    GROUP BY ALL
+),
+{own_cutoff_overlaps("numbers")}
+SELECT CAST(phone AS VARCHAR) AS phone, flagged, n_contacts, best_overlap, score FROM scores
+"""
+
 OVERLAP_SEPARATION_BY_MONTH = f"""
 WITH {REGISTRATION_SCORES},
 dated AS (SELECT strftime(cutoff, '%Y-%m') AS month, flagged, score FROM scores),
@@ -158,7 +176,8 @@ marked AS (
            EXISTS (FROM registrations r WHERE r.phone_no = k.contact AND r.t < k.cutoff) AS is_registered,
            EXISTS (FROM listings l WHERE l.phone = k.contact AND l.t < k.cutoff) AS is_flagged,
            EXISTS (FROM by_first_call n JOIN listings l ON l.phone = n.contact
-                   WHERE n.phone = k.contact AND n.contact <> k.phone AND n.since < k.cutoff AND l.t < k.cutoff) AS is_exposed
+                   WHERE n.phone = k.contact AND n.contact <> k.phone
+                     AND n.since < k.cutoff AND l.t < k.cutoff) AS is_exposed
     FROM known k
 )
 SELECT phone, count(contact) AS n_contacts, count(*) FILTER (is_registered) AS n_registered,
@@ -187,7 +206,8 @@ DUPLICATE_IDENTITY_PAIRS = f"""
 WITH {CONTACTS},
 firsts AS (FROM contacts JOIN sizes USING (phone) WHERE phone IN (SELECT phone_no FROM accounts)),
 others AS (FROM firsts), {_SIMILAR}
-SELECT one AS phone_a, two AS phone_b, n_common, jaccard, EXISTS (FROM contacts WHERE phone = one AND contact = two) AS in_contact
+SELECT one AS phone_a, two AS phone_b, n_common, jaccard,
+       EXISTS (FROM contacts WHERE phone = one AND contact = two) AS in_contact
 FROM similar_pairs WHERE one < two AND n_common >= 5
 """
 

@@ -23,7 +23,8 @@ GROUP BY ALL HAVING n_receivers >= 10
 FLAGGED_CALL_ALERTS = f"""
 WITH {ACCOUNTS}, {CALLS}
 FROM (
-    SELECT call_id, phone AS member_phone, receiverphone AS flagged_phone, called_at, true AS outgoing FROM contact_calls
+    SELECT call_id, phone AS member_phone, receiverphone AS flagged_phone, called_at, true AS outgoing
+    FROM contact_calls
     UNION ALL SELECT call_id, receiverphone, phone, called_at, false FROM contact_calls
 )
 WHERE EXISTS (FROM listings WHERE phone = flagged_phone AND t < called_at)

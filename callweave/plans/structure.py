@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave import defaults
 from callweave.operators import cohorts, communities, components, dense_regions, influence
-from callweave.operators.call_graph import FLAGGED
+from callweave.operators.call_graph import FLAGGED, first_events
 from callweave.plans.inputs import Inputs
 
 
@@ -26,6 +27,13 @@ def flagged_rings(spark: SparkSession, folder: str) -> DataFrame:
     return components.flagged_rings(inputs.graph(), inputs.labels())
 
 
+def registration_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of acquainted phones that registered within days of each other, and how many of them are flagged."""
+    inputs = Inputs(spark, folder)
+    events = first_events(inputs.accounts, inputs.flagged)
+    return components.registration_waves(inputs.graph(defaults.LATEST_SNAPSHOT), events)
+
+
 def phone_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Every phone's importance in the directed call graph."""
     return influence.pagerank(Inputs(spark, folder).two_way_graph())

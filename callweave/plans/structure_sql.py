@@ -27,7 +27,8 @@ WITH RECURSIVE {GRAPH},
 kept AS (FROM directed WHERE src IN (SELECT id FROM members) AND dst IN (SELECT id FROM members)),
 reached(origin, id) AS (SELECT id, id FROM members UNION SELECT origin, dst FROM reached JOIN kept ON src = id),
 components AS (
-    SELECT x.id, min(x.origin) AS component FROM reached x JOIN reached y ON y.origin = x.id AND y.id = x.origin GROUP BY x.id
+    SELECT x.id, min(x.origin) AS component
+    FROM reached x JOIN reached y ON y.origin = x.id AND y.id = x.origin GROUP BY x.id
 )
 SELECT *, count(*) OVER (PARTITION BY component) AS component_size FROM components
 """
@@ -46,6 +47,19 @@ SELECT component AS ring, count(DISTINCT id) AS n_members, count(*) // 2 AS n_ed
 FROM components c JOIN inside USING (id) GROUP BY component HAVING n_members >= 3
 """
 
+REGISTRATION_WAVES = f"""
+WITH RECURSIVE {GRAPH},
+joined AS (SELECT id, min(t) AS t FROM registrations WHERE id IS NOT NULL GROUP BY id),
+ties AS (
+    SELECT a, b FROM talks JOIN joined x ON x.id = a JOIN joined y ON y.id = b
+    WHERE dt = '20171008' AND abs(date_diff('second', x.t, y.t)) <= 3 * 86400
+),
+close_arcs AS (SELECT a AS id, b AS other FROM ties UNION SELECT b, a FROM ties), {_components("joined", "close_arcs")}
+SELECT component AS wave, count(*) AS n_members, min(t) AS first_registered, max(t) AS last_registered,
+       count(*) FILTER (id IN (SELECT id FROM listings WHERE t IS NOT NULL)) AS n_flagged
+FROM components JOIN joined USING (id) GROUP BY component HAVING n_members >= 3
+"""
+
 _SPREAD = """
     SELECT v.id, v.label, CASE WHEN v.label = 1 THEN 1 ELSE 0.85 * sum(weight * p.risk) / sum(weight) END AS risk
     FROM vertices v JOIN weights w USING (id) JOIN {previous} p ON p.id = w.other GROUP BY v.id, v.label"""
@@ -63,7 +77,8 @@ FROM step10
 
 _VOTE = """
     SELECT id, first(community ORDER BY votes DESC, community) AS community
-    FROM (SELECT other AS id, community, count(*) AS votes FROM voters JOIN {previous} USING (id) GROUP BY other, community)
+    FROM (SELECT other AS id, community, count(*) AS votes
+          FROM voters JOIN {previous} USING (id) GROUP BY other, community)
     GROUP BY id"""
 
 PROPAGATED_COMMUNITIES = f"""

@@ -9,11 +9,13 @@ from callweave.jobs import graph_export
 from callweave.operators import call_graph, cohesion
 from callweave.operators.call_graph import CallGraph
 from callweave.operators.network import Network
-from callweave.operators.triangles import vertex_triangles
+from callweave.operators.triangles import corners, find_triangles, vertex_triangles
 from callweave.plans.inputs import Inputs
 from callweave.sources import scratch
 from callweave.sources.text_files import read_lines
 
+DURATION_BOUNDS = 0, 10, 30, 60, 300, 1_800
+
 
 def _member_graph(inputs: Inputs) -> CallGraph:
     return CallGraph.from_edges(inputs.call_edges()).restricted_to(inputs.members())
@@ -89,3 +91,14 @@ def triangle_closure_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def approx_triangle_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot's number of edges and triangles. They are counted, without being listed, and so are exact."""
     return cohesion.snapshot_totals(call_graph.call_edges(Inputs(spark, folder).relation))
+
+
+def triangle_corners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex with the opposite edge of each of its triangles, as flat rows that hold even a hub's share."""
+    return corners(find_triangles(Inputs(spark, folder).graph()))
+
+
+def edge_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vertices, edges and triangles the call graph keeps under other bounds on talk time."""
+    edges = call_graph.call_edges(Inputs(spark, folder).snapshot(defaults.GRAPH_SNAPSHOT), min(DURATION_BOUNDS))
+    return cohesion.threshold_sweep(edges, DURATION_BOUNDS)

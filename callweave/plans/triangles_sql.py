@@ -1,6 +1,6 @@
 """The reports of ``triangles`` as DuckDB SQL."""
 
-from callweave.plans.inputs_sql import GRAPH, call_time
+from callweave.plans.inputs_sql import GRAPH, call_time, phone_id
 
 _SEATS = """
 seats AS (
@@ -32,7 +32,8 @@ WITH {GRAPH} SELECT id, degree, n_triangles, 2 * n_triangles / nullif(degree * (
 
 EDGE_OVERLAP = f"""
 WITH {GRAPH}
-SELECT a, b, count(u) AS n_common, x.degree + y.degree - 2 - n_common AS n_either, n_common / nullif(n_either, 0) AS overlap
+SELECT a, b, count(u) AS n_common, x.degree + y.degree - 2 - n_common AS n_either,
+       n_common / nullif(n_either, 0) AS overlap
 FROM edges JOIN vertices x ON x.id = a JOIN vertices y ON y.id = b LEFT JOIN corners ON u = a AND w = b
 GROUP BY a, b, x.degree, y.degree
 """
@@ -77,7 +78,8 @@ FROM paired GROUP BY ALL
 LATER_FLAG_RATE_BY_EXPOSURE = f"""
 WITH {GRAPH}, {_SEATS},
 exposure AS (
-    SELECT (SELECT count(*) FROM arcs n JOIN members f ON f.id = n.other WHERE n.id = m.id AND f.label = 1) AS flagged_neighbours,
+    SELECT (SELECT count(*) FROM arcs n JOIN members f ON f.id = n.other WHERE n.id = m.id AND f.label = 1)
+               AS flagged_neighbours,
            EXISTS (FROM seats s WHERE s.id = m.id AND label_u = 1 AND label_w = 1) AS in_flagged_triangle,
            EXISTS (FROM listings l WHERE l.id = m.id AND t >= '2017-06-07') AS later
     FROM members m WHERE label = 2
@@ -94,7 +96,8 @@ begun AS (
     FROM talks WHERE dt = '20171008' GROUP BY a, b HAVING since IS NOT NULL
 ),
 closures AS (
-    SELECT greatest(x.since, y.since, z.since) AS closed, date_diff('second', least(x.since, y.since, z.since), closed) AS span
+    SELECT greatest(x.since, y.since, z.since) AS closed,
+           date_diff('second', least(x.since, y.since, z.since), closed) AS span
     FROM begun x JOIN begun y ON y.a = x.b JOIN begun z ON z.a = x.a AND z.b = y.b
 )
 SELECT strftime(closed, '%Y-%m') AS month, count(*) AS n_triangles, count(*) FILTER (span <= 2592000) AS n_fast,
@@ -112,3 +115,25 @@ closed AS (
 )
 SELECT dt, count(*) AS n_edges, coalesce(max(n), 0) AS n_triangles FROM daily LEFT JOIN closed USING (dt) GROUP BY dt
 """
+
+TRIANGLE_CORNERS = f"WITH {GRAPH} FROM corners"
+
+EDGE_THRESHOLD_SWEEP = f"""
+WITH ends AS (
+    SELECT {phone_id("phone")} AS src, {phone_id("receiverphone")} AS dst, durations_time,
+           unnest([0, 10, 30, 60, 300, 1800]) AS bound
+    FROM phone_relations WHERE dt = '20170606'
+),
+kept AS (
+    SELECT DISTINCT bound, least(src, dst) AS a, greatest(src, dst) AS b
+    FROM ends WHERE src <> dst AND durations_time > bound
+),
+closed AS (
+    SELECT x.bound, count(*) AS n FROM kept x
+    JOIN kept y ON y.bound = x.bound AND y.a = x.b JOIN kept z ON z.bound = x.bound AND z.a = x.a AND z.b = y.b
+    GROUP BY x.bound
+)
+SELECT bound AS min_duration, count(DISTINCT id) AS n_vertices, count(*) // 2 AS n_edges,
+       coalesce(max(n), 0) AS n_triangles
+FROM (SELECT bound, unnest([a, b]) AS id FROM kept) LEFT JOIN closed USING (bound) GROUP BY bound
+"""

@@ -50,7 +50,8 @@ FROM runs GROUP BY phone, receiverphone, total_num, durations_time, run
 FLAG_REGISTER_UPSERT = f"""
 WITH {ACCOUNTS}
 SELECT id, min(t) AS first_flagged, max(t) AS last_flagged, count(DISTINCT t) AS n_listings,
-       CASE WHEN max(t) < '2017-06-07' THEN 'kept' WHEN min(t) < '2017-06-07' THEN 'updated' ELSE 'inserted' END AS merge_action
+       CASE WHEN max(t) < '2017-06-07' THEN 'kept' WHEN min(t) < '2017-06-07' THEN 'updated'
+            ELSE 'inserted' END AS merge_action
 FROM listings WHERE id IS NOT NULL AND t IS NOT NULL GROUP BY id
 """
 
@@ -68,4 +69,6 @@ SELECT id, count(in_old) AS n_before, count(*) - count(in_old) AS n_gained, coun
 FROM seats GROUP BY id
 """
 
-OVERLAP_BACKFILL = f"WITH {REGISTRATION_SCORES} SELECT phone, strftime(cutoff, '%Y-%m') AS month, n_contacts, score FROM scores"
+OVERLAP_BACKFILL = f"""
+WITH {REGISTRATION_SCORES} SELECT phone, strftime(cutoff, '%Y-%m') AS month, n_contacts, score FROM scores
+"""

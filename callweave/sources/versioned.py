@@ -45,6 +45,12 @@ class VersionedTable:
         """The finished versions, oldest first."""
         return [write.version for write in self._writes()]
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a repeat of the latest write needs, for the table's owner to retire."""
+        writes = self._writes()
+        needed = [*self._parts(before=writes[-1].version), writes[-1]] if writes else []
+        return [write.path for write in writes if write not in needed]
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current content, or the content as it was just ahead of the version ``before``."""
         return self._merge([self._scan(part) for part in self._parts(before)])

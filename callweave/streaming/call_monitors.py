@@ -2,24 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callweave.functions.columns import fan_out
+from callweave.functions.times import format_time, moment
 from callweave.operators import calls as call_ops
 from callweave.operators import cohorts
 from callweave.operators.call_backs import call_backs
 from callweave.operators.calls import PAIR, contact_calls, once_per_call
-from callweave.operators.skew import HotKeys
+from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources import schemas
-from callweave.sources.scratch import Stored, materialize
+from callweave.sources.scratch import Stored
 from callweave.sources.versioned import VersionedTable
 from callweave.streaming.job import StreamJob
 
 _PAIR = "phone string, receiverphone string"
 
 
+def _time_span() -> dict[str, Column]:
+    return {"first": format_time(F.min("called_at")), "last": format_time(F.max("called_at"))}
+
+
+def _around(stored: DataFrame, batch: Stored, seconds: int = 0) -> DataFrame:
+    """The stored calls in or near a batch's time span. Parquet statistics let the scan skip all other history."""
+    margin = F.lit(timedelta(seconds=seconds))
+    first, last = moment(batch.metrics["first"]), moment(batch.metrics["last"])
+    return stored.where(F.col("called_at").between(first - margin, last + margin))
+
+
 class PairTotals(StreamJob):
     """Maintains relation rows from the feed, counting each call once however late it comes."""
 
@@ -96,14 +108,17 @@ class FlaggedCallAlerts(StreamJob):
 
         Calls delivered again are recognised in the stored alerts, so the many harmless ones leave no state.
         """
-        standing = materialize(cohorts.first_registrations(accounts).join(cohorts.first_listings(flagged), "phone", "full"))
+        events = cohorts.first_registrations(accounts).join(cohorts.first_listings(flagged), "phone", "full")
+        standing = Lookup.of(events.withColumnRenamed("phone", "id"))
 
         def apply(batch: Stored, version: str) -> None:
             hot = HotKeys.find(batch.rows, *PAIR, n_rows=batch.n_rows)
-            raised = call_ops.flagged_call_alerts(batch.rows, standing, hot).distinct()
-            self.alerts.add(raised.join(self.alerts.read(before=version), "call_id", "left_anti"), version)
+            raised = call_ops.flagged_call_alerts(standing.attach(batch.rows, *PAIR, hot=hot)).distinct()
+            known = _around(self.alerts.read(before=version), batch)
+            self.alerts.add(raised.join(known, "call_id", "left_anti"), version)
 
-        return [self._process("alerts", contact_calls(calls).select("call_id", *PAIR, "called_at"), apply)]
+        feed = contact_calls(calls).select("call_id", *PAIR, "called_at")
+        return [self._process("alerts", feed, apply, **_time_span())]
 
 
 class ReturnedCalls(StreamJob):
@@ -120,6 +135,8 @@ class ReturnedCalls(StreamJob):
 
         def apply(batch: Stored, version: str) -> None:
             log.add(batch.rows, version)
-            self.matches.add(call_backs(log.read(), batch.rows, max_wait), version)
+            earlier = _around(log.read(before=version), batch, seconds=2 * max_wait)
+            self.matches.add(call_backs(batch.rows, earlier, max_wait), version)
 
-        return [self._process("matches", contact_calls(calls).select("call_id", *PAIR, "called_at", "talk_seconds"), apply)]
+        feed = contact_calls(calls).select("call_id", *PAIR, "called_at", "talk_seconds")
+        return [self._process("matches", feed, apply, **_time_span())]

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from callweave.sources import folders
 
+# A backlog is worked off in batches of this size, which also bounds what one key can bring to one task.
+_BYTES_PER_BATCH = 16 * 2**30
+
 
 def parquet_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files at ``path``, as they arrive."""
@@ -19,7 +22,9 @@ def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -42,7 +42,9 @@ class NewTriangles(StreamJob):
         """The triangles ``a < b < c``, with how many of their edges the snapshot lacks."""
         return self._table("triangles", "a bigint, b bigint, c bigint, n_new_edges int")
 
-    def start(self, calls: DataFrame, snapshot: DataFrame, min_duration: int = defaults.MIN_DURATION) -> list[StreamingQuery]:
+    def start(
+        self, calls: DataFrame, snapshot: DataFrame, min_duration: int = defaults.MIN_DURATION
+    ) -> list[StreamingQuery]:
         """Follow a stream of call records. The snapshot is read on the very first start only."""
         _add_unseen(self.edges, canonical(call_edges(snapshot, min_duration)), START)
         n_new_edges = sum((F.col(side) > 0).cast("int") for side in on_sides("batch")).alias("n_new_edges")
@@ -77,7 +79,7 @@ class OverlapRefresh(StreamJob):
         return self._table("overlaps", "a string, b string, n_common bigint", "a", "b")
 
     def start(self, calls: DataFrame, snapshot: DataFrame, registered: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of call records. The snapshot and the ``registered`` phones are read on the very first start only."""
+        """Follow a stream of call records. The other two tables are read on the very first start only."""
         if START not in self.scores.versions():
             self._members.add(as_vertices(registered), START)
             with scratch.scope(self.spark):
@@ -96,7 +98,8 @@ class OverlapRefresh(StreamJob):
     def _raised_overlaps(self, added: DataFrame, version: str) -> DataFrame:
         """An edge counts 1 when it appears, and 1 more for each triangle that is completed on it."""
         completed = completed_triangles(self._edges.read(before=version), added, int(version))
-        gains = Network.build(added.select("a", "b").union(sides(completed)).groupBy("a", "b").agg(F.count("*").alias("gain")))
+        events = added.select("a", "b").union(sides(completed))
+        gains = Network.build(events.groupBy("a", "b").agg(F.count("*").alias("gain")))
         raised = gains.edges_within(self._members.read()).join(self._overlaps.read(before=version), ["a", "b"], "left")
         return raised.withColumn("n_common", or_zero("n_common") + F.col("gain"))
 

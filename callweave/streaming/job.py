@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callweave.sources import scratch
@@ -59,16 +59,18 @@ class StreamJob:
         """Keep the rows of a stream without state in ``table``, whose key absorbs copies from later batches."""
         return self._start(name, stream, lambda rows, version: table.add(rows.distinct(), version))
 
-    def _process(self, name: str, stream: DataFrame, apply: Callable[[Stored, str], None]) -> StreamingQuery:
+    def _process(
+        self, name: str, stream: DataFrame, apply: Callable[[Stored, str], None], **metrics: Column
+    ) -> StreamingQuery:
         """Call ``apply(batch, version)`` for each micro-batch, at least once.
 
-        The batch is stored and handed over in the job's own session. It can then be read many times, and
-        with adaptive execution, which the session of a stream turns off.
+        The batch is stored with its ``metrics`` and handed over in the job's own session. It can then be read
+        many times, and with adaptive execution, which the session of a stream turns off.
         """
 
         def process(rows: DataFrame, version: str) -> None:
             with scratch.scope(self.spark):
-                batch = scratch.store(rows).in_session(self.spark)
+                batch = scratch.store(rows, **metrics).in_session(self.spark)
                 if batch.n_rows:
                     apply(batch, version)
 

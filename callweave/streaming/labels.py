@@ -15,7 +15,8 @@ class AccountLabels(StreamJob):
     @property
     def labels(self) -> VersionedTable:
         """Per registered id, its label and its earliest registration and listing."""
-        return self._table("labels", "id bigint, label int, registered_at timestamp_ntz, flagged_at timestamp_ntz", "id")
+        schema = "id bigint, label int, registered_at timestamp_ntz, flagged_at timestamp_ntz"
+        return self._table("labels", schema, "id")
 
     def start(self, accounts: DataFrame, flagged: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of account rows and one of risk-list rows."""

@@ -17,7 +17,8 @@ class ReviewScoring(StreamJob):
     @property
     def scores(self) -> VersionedTable:
         """One row per phone and cut-off, however often it was asked for."""
-        return self._table("scores", "phone string, cutoff timestamp_ntz, n_contacts bigint, score double", "phone", "cutoff")
+        schema = "phone string, cutoff timestamp_ntz, n_contacts bigint, score double"
+        return self._table("scores", schema, "phone", "cutoff")
 
     def start(self, lines: DataFrame, snapshot: DataFrame, registered: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of review lines against a snapshot and the ``registered`` phones, prepared once."""

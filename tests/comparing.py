@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -75,3 +77,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
     assert frame.columns == columns
     assert_same_rows(frame.collect(), expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

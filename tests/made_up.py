@@ -49,10 +49,12 @@ def call_time(time: str | datetime) -> int:
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Write rows of one of the raw tables as a Parquet file."""
-    schema = to_arrow_schema(SCHEMAS[table])
+    """Write rows of one of the raw tables as a Parquet file, which a stream never sees half written."""
+    schema, hidden = to_arrow_schema(SCHEMAS[table]), path.with_name(f".{path.name}")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:

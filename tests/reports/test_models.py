@@ -59,5 +59,6 @@ def test_phones_that_get_in_touch_later_have_closer_vectors(rows, tables, kind):
     if kind == "sample":
         later = from_graph("SELECT a, b FROM talks WHERE dt = '20171008' EXCEPT FROM edges", tables)
         strangers = np.random.default_rng(0).choice(sorted(vectors), size=(5_000, 2))
-        pairs = [(True, a, b) for a, b in later if a in vectors and b in vectors] + [(False, *pair) for pair in strangers]
+        pairs = [(True, a, b) for a, b in later if a in vectors and b in vectors]
+        pairs += [(False, *pair) for pair in strangers]
         assert area_under_curve([(linked, vectors[a] @ vectors[b]) for linked, a, b in pairs]) >= 0.65
