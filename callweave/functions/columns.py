@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -35,3 +35,12 @@ def fan_out(names: Sequence[str], *rows: Sequence[str]) -> Column:
     """
     structs = (", ".join(f"{value} AS {name}" for name, value in zip(names, row, strict=True)) for row in rows)
     return F.expr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are costly to work out, and that later filters will test.
+
+    The optimizer copies a plain column's expression into every filter on it. What comes out of a
+    generator is computed once.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

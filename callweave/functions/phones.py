@@ -8,14 +8,16 @@ from callweave.functions.columns import ColumnOrName, as_column
 # The space and every control character below it.
 _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 _NON_DIGIT = "[^0-9]"
+_BARE_DIGITS = r"\A[0-9]{1,19}\z"
 
 
 def phone_id(phone: ColumnOrName) -> Column:
     """The phone's ASCII digits read as one bigint; null if there are none or they overflow."""
     phone = as_column(phone)
+    # A failing cast is slow, so placeholders and long dial tones become null ahead of it.
+    digits = F.regexp_substr(F.regexp_replace(phone, _NON_DIGIT, ""), F.lit("^0*[0-9]{1,19}$"))
     # Most phones are bare digits, and testing for that is far cheaper than rewriting them.
-    digits = F.when(phone.rlike(_NON_DIGIT), F.regexp_replace(phone, _NON_DIGIT, "")).otherwise(phone)
-    return digits.try_cast("bigint")
+    return F.when(phone.rlike(_BARE_DIGITS), phone).otherwise(digits).try_cast("bigint")
 
 
 def trim_phone(phone: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.functions.columns import fan_out, non_negative, or_false
+from callweave.functions.columns import fan_out, non_negative, or_false, with_parsed
 from callweave.functions.phones import phone_id
 from callweave.functions.times import Moment, moment, parse_call_time, parse_text_time
 from callweave.operators.network import Network, ends_of, undirected
@@ -22,12 +22,9 @@ def call_edges(relation: DataFrame, min_duration: int = defaults.MIN_DURATION) -
     Rows with at most ``min_duration`` seconds of talk, or with a phone that has no id, are skipped.
     Parallel edges stay, and so do the rows' other columns.
     """
-    return (
-        relation.where(F.col("durations_time") > min_duration)
-        .withColumns({"src": phone_id("phone"), "dst": phone_id("receiverphone")})
-        .where(F.col("src") != F.col("dst"))
-        .drop("phone", "receiverphone")
-    )
+    talks = relation.where(F.col("durations_time") > min_duration)
+    edges = with_parsed(talks, src=phone_id("phone"), dst=phone_id("receiverphone"))
+    return edges.where("src != dst").drop("phone", "receiverphone")
 
 
 def canonical(edges: DataFrame) -> DataFrame:
@@ -61,13 +58,14 @@ def call_arcs(two_way_edges: DataFrame) -> DataFrame:
 
 def registrations(accounts: DataFrame) -> DataFrame:
     """Account rows as ``(id, registered_at)``; those without an id or a valid time are left out."""
-    registered_at = parse_text_time("created_at").alias("registered_at")
-    return accounts.select(phone_id("phone_no").alias("id"), registered_at).dropna()
+    parsed = with_parsed(accounts, id=phone_id("phone_no"), registered_at=parse_text_time("created_at"))
+    return parsed.select("id", "registered_at").dropna()
 
 
 def listings(flagged: DataFrame) -> DataFrame:
     """Risk-list rows as ``(id, flagged_at)``; those without an id or a valid time are left out."""
-    return flagged.select(phone_id("phone").alias("id"), parse_text_time("createdate").alias("flagged_at")).dropna()
+    parsed = with_parsed(flagged, id=phone_id("phone"), flagged_at=parse_text_time("createdate"))
+    return parsed.select("id", "flagged_at").dropna()
 
 
 def member_ids(accounts: DataFrame, before: Moment) -> DataFrame:
@@ -93,9 +91,9 @@ def with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return vertices.join(labels, "id", "left").fillna({"label": OUTSIDER})
 
 
-def with_end_labels(rows: DataFrame, labels: DataFrame, hubs: HotKeys, *ends: str) -> DataFrame:
+def with_end_labels(rows: DataFrame, labels: Lookup, hubs: HotKeys, *ends: str) -> DataFrame:
     """Add ``label_<end>`` for each of the vertex columns ``ends``."""
-    return hubs.attach(rows, labels, *ends, how="left").fillna({f"label_{end}": OUTSIDER for end in ends})
+    return labels.attach(rows, *ends, how="left", hot=hubs).fillna({f"label_{end}": OUTSIDER for end in ends})
 
 
 def mark_subgraph(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import non_negative, or_false
-from callweave.functions.phones import phone_id
+from callweave.functions.columns import non_negative, or_false, with_parsed
 from callweave.functions.times import parse_call_time, valid_call_time
-from callweave.operators.network import undirected
+from callweave.operators.call_graph import call_edges, canonical
 
 PAIR = "phone", "receiverphone"
 
@@ -23,7 +22,7 @@ def once_per_call(calls: DataFrame) -> DataFrame:
 
 def usable_calls(calls: DataFrame) -> DataFrame:
     """The calls with both phones and a valid time, which is added as ``called_at``."""
-    return calls.withColumn("called_at", parse_call_time("call_time")).dropna(subset=[*PAIR, "called_at"])
+    return with_parsed(calls, called_at=parse_call_time("call_time")).dropna(subset=[*PAIR, "called_at"])
 
 
 def faulty_calls(calls: DataFrame) -> DataFrame:
@@ -38,8 +37,7 @@ def contact_calls(calls: DataFrame) -> DataFrame:
 
 def talk_edges(calls: DataFrame, min_duration: int) -> DataFrame:
     """The canonical graph edges that calls of more than ``min_duration`` seconds give, whatever their time."""
-    talks = calls.where(F.col("talk_seconds") > min_duration)
-    return undirected(talks.select(*(phone_id(end).alias(end) for end in PAIR)), *PAIR)
+    return canonical(call_edges(calls.withColumnRenamed("talk_seconds", "durations_time"), min_duration))
 
 
 def pair_totals(calls: DataFrame) -> DataFrame:

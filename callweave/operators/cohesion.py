@@ -57,6 +57,7 @@ def label_census(network: Network, labels: DataFrame) -> DataFrame:
         for name, label in (("n_flagged", FLAGGED), ("n_clean", CLEAN), ("n_outside", OUTSIDER))
     ]
     census = _labelled_lists(network, labels).triangles().groupBy(*mix).agg(F.count("*").alias("n_triangles"))
+    # There are ten mixes at most.
     return census.withColumn("share", F.col("n_triangles") / F.sum("n_triangles").over(Window.partitionBy()))
 
 

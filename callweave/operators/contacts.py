@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import fan_out, or_false
+from callweave.functions.columns import fan_out, or_false, with_parsed
 from callweave.functions.phones import phone_id
 from callweave.functions.times import format_time, parse_call_time
 from callweave.operators.network import Network, undirected
@@ -65,7 +65,7 @@ def mirror(relation: DataFrame) -> DataFrame:
     """Each validly timed row between two phones, once from the caller's and once from the receiver's side."""
     views = ("phone", "receiverphone", "first_call", "true"), ("receiverphone", "phone", "first_call", "false")
     return (
-        relation.withColumn("first_call", parse_call_time("first_call_time"))
+        with_parsed(relation, first_call=parse_call_time("first_call_time"))
         .where("phone != receiverphone AND first_call IS NOT NULL")
         .select(fan_out(("phone", "contact", "first_call", "outgoing"), *views))
     )
@@ -99,7 +99,7 @@ def request_contacts(network: Network, requests: DataFrame) -> DataFrame:
 
 def contact_counts(network: Network, requests: DataFrame) -> DataFrame:
     """``n_contacts`` per distinct ``(phone, cutoff)``, without listing a hub's contacts for each cut-off."""
-    asked = network.hubs.join(contact_lists(network), requests.select("phone").distinct(), "phone", "left_semi")
+    asked = Lookup.of(requests.select("phone").distinct()).join(contact_lists(network), "phone", hot=network.hubs)
     arrivals = asked.where("since IS NOT NULL").selectExpr("phone", "since AS cutoff", "1 AS n_contacts")
     return totals_before(arrivals, requests, ["phone"], "cutoff", {"n_contacts": F.sum}).fillna({"n_contacts": 0})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import or_false, or_zero
+from callweave.functions.columns import or_false, or_zero, with_parsed
 from callweave.functions.times import parse_call_time
 from callweave.operators.call_graph import FLAGGED, call_arcs, with_labels
 from callweave.operators.contacts import as_vertices
@@ -81,17 +81,9 @@ def time_ordered_exposure(relation: DataFrame, listings: DataFrame) -> DataFrame
     ``listings`` gives each phone's earliest ``flagged_at``. Every first call of a pair counts, since only
     a later one may come after the exposure.
     """
-    links = (
-        relation.where(F.col("phone") != F.col("receiverphone"))
-        .select(
-            F.least("phone", "receiverphone").alias("a"),
-            F.greatest("phone", "receiverphone").alias("b"),
-            parse_call_time("first_call_time").alias("at"),
-        )
-        .dropna()
-        .distinct()
-    )
-    network = Network.build(links)
+    timed = with_parsed(relation.where("phone != receiverphone"), at=parse_call_time("first_call_time"))
+    links = timed.selectExpr("least(phone, receiverphone) AS a", "greatest(phone, receiverphone) AS b", "at")
+    network = Network.build(links.dropna().distinct())
     listed = materialize(as_vertices(listings))
     phones = network.arcs().select("id").union(listed.select("id")).distinct()
     with messenger(network, with_loops(network.arcs(), phones)) as send:

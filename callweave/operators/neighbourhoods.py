@@ -19,7 +19,7 @@ def adjacency_blocks(network: Network, block_size: int = 1_000) -> DataFrame:
     arcs = network.arcs().select("id", "other")
     neighbours = F.sort_array(F.collect_list("other")).alias("neighbours")
 
-    single = long_lists.join(arcs, "id", "left_anti", network.hubs).groupBy("id").agg(neighbours)
+    single = long_lists.join(arcs, "id", "left_anti", network.hubs).repartition("id").groupBy("id").agg(neighbours)
     single = single.selectExpr("id", "0 AS block_no", "bigint(size(neighbours)) AS degree", "neighbours")
     if not long_lists.n_rows:
         return single
@@ -48,8 +48,9 @@ def strongest_contacts(two_way: Network, labels: DataFrame, n: int = 5) -> DataF
     ties = call_arcs(two_way.edges).select("id", F.col("other").alias("contact"), calls.alias("calls"))
     # Spark applies the limit on the row number before the shuffle too, so a hub stays spread out.
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("calls"), "contact"))
-    top = two_way.hubs.join(ties, labels, "id", "left_semi").withColumn("place", place).where(F.col("place") <= n)
-    return with_end_labels(top, labels, two_way.hubs, "contact").select(
+    members = Lookup.of(labels)
+    top = members.join(ties, "id", "left_semi", two_way.hubs).withColumn("place", place).where(F.col("place") <= n)
+    return with_end_labels(top, members, two_way.hubs, "contact").select(
         "id", "place", "contact", F.col("label_contact").alias("contact_label"), "calls"
     )
 
@@ -58,10 +59,11 @@ def label_mixing(two_way: Network, labels: DataFrame) -> DataFrame:
     """Directed edges and calls per pair of labels, and their ``lift`` over what chance would give."""
     edges = call_arcs(two_way.edges).where(F.col("calls_out").isNotNull())
     mixes = (
-        with_end_labels(edges, labels, two_way.hubs, "id", "other")
+        with_end_labels(edges, Lookup.of(labels), two_way.hubs, "id", "other")
         .groupBy(F.col("label_id").alias("src_label"), F.col("label_other").alias("dst_label"))
         .agg(F.count("*").alias("n_edges"), F.sum("calls_out").alias("calls"))
     )
+    # There are nine pairs of labels at most.
     windows = Window.partitionBy(), Window.partitionBy("src_label"), Window.partitionBy("dst_label")
     total, from_src, to_dst = map(F.sum("n_edges").over, windows)
     return mixes.withColumn("lift", F.col("n_edges") / from_src * total / to_dst)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out
-from callweave.operators.skew import HotKeys
+from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources.scratch import Stored, store
 
 
@@ -105,7 +105,8 @@ class Network:
 
     def edges_touching(self, vertices: DataFrame) -> DataFrame:
         """The edges with at least one end among ``vertices``."""
-        marked = self.with_ends(vertices.select("id", F.lit(True).alias("listed")), "left")
+        listed = Lookup.of(vertices.selectExpr("id", "true AS listed"))
+        marked = listed.attach(self.edges, "a", "b", how="left", hot=self.hubs)
         return marked.where(F.col("listed_a") | F.col("listed_b")).select(*self.edges.columns)
 
     def mark_adjacent(self, pairs: DataFrame, one: str, other: str) -> DataFrame:

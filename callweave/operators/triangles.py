@@ -63,10 +63,11 @@ class UpwardLists:
         a_is_lower = "coalesce(rank_a, 0) <= coalesce(rank_b, 0)"
         upward = edges.selectExpr(
             f"if({a_is_lower}, {end_a}, {end_b}) AS low", f"if({a_is_lower}, {end_b}, {end_a}) AS high", *edge_values
-        )
+        ).select("low.*", "high", *edge_values)
         higher = F.sort_array(F.collect_list(F.struct("high.*", *edge_values))).alias("higher")
         arrays = [f"higher.{name} AS {name}_list" for name in (*vertex_values, *edge_values)]
-        lists = upward.groupBy(*(f"low.{name}" for name in ("id", *vertex_values))).agg(higher)
+        # No list is long, and gathering parts of them ahead of the shuffle would not make it any smaller.
+        lists = upward.repartition("id").groupBy("id", *vertex_values).agg(higher)
         rows = materialize(lists.selectExpr("id", *vertex_values, "higher.id AS ids", *arrays))
         return cls(rows, hubs, vertex_values, edge_values)
 
