@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.jobs import graph_export, loading, scoring
+from callweave.jobs import graph_export, loading, risk_model, scoring
 from callweave.jobs.flag_register import FlagRegister
 from callweave.jobs.relation_history import RelationHistory
 from callweave.jobs.triangle_counts import TriangleCounts
+from callweave.learning.flag_risk import registration_features
 from callweave.operators.call_graph import call_edges
 from callweave.operators.cohorts import registered_phones
+from callweave.operators.contacts import first_call_network
 from callweave.plans.catalog import REPORTS
 from callweave.sources import folders
 from callweave.sources.partitioned import write_snapshots
@@ -47,6 +49,41 @@ def backfill_scores(
     scoring.backfill_scores(*inputs, table, redo)
 
 
+def train_risk_model(
+    spark: SparkSession,
+    relation: str,
+    accounts: str,
+    flagged: str,
+    model: str,
+    before: str = defaults.COHORT_START,
+    snapshot: str = defaults.LATEST_SNAPSHOT,
+) -> None:
+    """Learn from the registrations before a date which contact patterns lead to a flag, and store the model."""
+    folders.require_absent(spark, model)
+    risk_model.train_and_store(_risk_features(spark, relation, accounts, flagged, snapshot), model, before)
+
+
+def score_risk(
+    spark: SparkSession,
+    relation: str,
+    accounts: str,
+    flagged: str,
+    model: str,
+    output: str,
+    since: str = defaults.COHORT_START,
+    snapshot: str = defaults.LATEST_SNAPSHOT,
+) -> None:
+    """Write the risk that a stored model gives the registrations from a date on."""
+    folders.require_absent(spark, output)
+    features = _risk_features(spark, relation, accounts, flagged, snapshot)
+    risk_model.score_with_stored(features, model, since).write.parquet(output)
+
+
+def _risk_features(spark: SparkSession, relation: str, accounts: str, flagged: str, snapshot: str) -> DataFrame:
+    network = first_call_network(read_snapshot(spark, relation, snapshot))
+    return registration_features(network, read_table(spark, accounts, ACCOUNTS), read_table(spark, flagged, FLAGGED))
+
+
 def build_subgraph(
     spark: SparkSession,
     relation: str,
@@ -105,7 +142,9 @@ def _days(spark: SparkSession, relation: str, days: Collection[str]) -> DataFram
 
 
 def roll_forward(spark: SparkSession, table: str, calls: str, quarantine: str, snapshot: str, day: str) -> None:
-    """Add the reported calls to a snapshot of a table by day, and store the result there as a later day."""
+    """Add the calls that a snapshot does not hold yet to it, and store the result in its table as a later day."""
+    if day <= snapshot:
+        raise ValueError(f"the new day {day} must come after the snapshot {snapshot}")
     loading.roll_forward(read_snapshot(spark, table, snapshot), read_table(spark, calls, CALLS), day, table, quarantine)
 
 
@@ -124,14 +163,18 @@ def refresh_triangle_counts(spark: SparkSession, relation: str, table: str, snap
     TriangleCounts(spark, table).refresh(read_table(spark, relation, RELATION), snapshot)
 
 
-def stream_pair_totals(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
-    """Maintain relation rows from the call feed."""
-    await_all(PairTotals(spark, folder, interval).start(parquet_feed(spark, calls, CALLS)))
+def stream_pair_totals(
+    spark: SparkSession, calls: str, folder: str, interval: str | None = None, max_disorder_hours: int | None = None
+) -> None:
+    """Maintain relation rows from the call feed. A bound on how far files arrive out of order lets state expire."""
+    await_all(PairTotals(spark, folder, interval).start(parquet_feed(spark, calls, CALLS), max_disorder_hours))
 
 
-def stream_dialling_bursts(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
+def stream_dialling_bursts(
+    spark: SparkSession, calls: str, folder: str, interval: str | None = None, max_disorder_hours: int | None = None
+) -> None:
     """Watch the call feed for phones that dial many different numbers within an hour."""
-    await_all(DiallingBursts(spark, folder, interval).start(parquet_feed(spark, calls, CALLS)))
+    await_all(DiallingBursts(spark, folder, interval).start(parquet_feed(spark, calls, CALLS), max_disorder_hours))
 
 
 def stream_returned_calls(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
@@ -203,6 +246,8 @@ COMMANDS = (
     scoring.score_review_file,
     scoring.score_cohort,
     backfill_scores,
+    train_risk_model,
+    score_risk,
     build_subgraph,
     export_triangles,
     store_edges,

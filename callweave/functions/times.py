@@ -57,3 +57,8 @@ def month_of(time: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds on the wall clock from ``start`` to ``end``."""
     return (as_column(end) - as_column(start)).cast("bigint")
+
+
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds on the wall clock since the start of 1970."""
+    return seconds_between(moment("1970-01-01"), time)

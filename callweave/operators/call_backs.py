@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out
-from callweave.functions.times import moment, seconds_between
+from callweave.functions.times import epoch_seconds
 from callweave.operators.calls import PAIR
 from callweave.operators.skew import lookup_join
 from callweave.sources.scratch import store
@@ -19,7 +19,7 @@ _SLOT = [*PAIR, "slot"]
 
 def _filed(calls: DataFrame, max_wait: int) -> DataFrame:
     """Each call as a possible call back (``reply_id``) and, if unanswered, as one that awaits it (``call_id``)."""
-    timed = calls.withColumn("second", seconds_between(moment("1970-01-01"), "called_at"))
+    timed = calls.withColumn("second", epoch_seconds("called_at"))
     slot = f"floor(second / {max_wait})"
     roles = fan_out(
         (*_SLOT, "call_id", "reply_id"),

@@ -1,11 +1,9 @@
 """Reports that learn from the network and predict or describe with what they have learned."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.functions.times import moment
+from callweave.jobs import risk_model
 from callweave.learning import anomalies, calibration, embeddings, flag_risk, new_contacts, segments
 from callweave.operators.call_graph import canonical
 from callweave.plans.inputs import Inputs
@@ -14,13 +12,11 @@ from callweave.sources import scratch
 
 def flag_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the registrations before the cohort's month, store the model, and give the later ones a risk."""
-    inputs, model_path = Inputs(spark, folder), scratch.new_path(spark, "risk-model")
+    inputs, model = Inputs(spark, folder), scratch.new_path(spark, "risk-model")
     features = flag_risk.registration_features(inputs.first_call_network(), inputs.accounts, inputs.flagged)
     features = scratch.materialize(features)
-    earlier = F.col("cutoff") < moment(defaults.COHORT_START)
-    flag_risk.train(features.where(earlier)).save(model_path)
-    scored = flag_risk.score(LogisticRegressionModel.load(model_path), features.where(~earlier))
-    return scored.select("phone", "flagged", "risk")
+    risk_model.train_and_store(features, model, before=defaults.COHORT_START)
+    return risk_model.score_with_stored(features, model, since=defaults.COHORT_START)
 
 
 def overlap_calibration(spark: SparkSession, folder: str) -> DataFrame:

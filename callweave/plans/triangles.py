@@ -89,7 +89,7 @@ def triangle_closure_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_triangle_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot's number of edges and triangles. They are counted, without being listed, and so are exact."""
+    """Each snapshot's number of edges and triangles. Triangles are counted in full, without being listed."""
     return cohesion.snapshot_totals(call_graph.call_edges(Inputs(spark, folder).relation))
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callweave.functions.columns import fan_out
-from callweave.functions.times import format_time, moment
+from callweave.functions.times import epoch_seconds, format_time, moment
 from callweave.operators import calls as call_ops
 from callweave.operators import cohorts
 from callweave.operators.call_backs import call_backs
-from callweave.operators.calls import PAIR, contact_calls, once_per_call
+from callweave.operators.calls import PAIR, contact_calls
 from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources import schemas
 from callweave.sources.scratch import Stored
@@ -21,6 +21,14 @@ from callweave.streaming.job import StreamJob
 _PAIR = "phone string, receiverphone string"
 
 
+def _expiring(stream: DataFrame, time: str, hours: int | None) -> DataFrame:
+    """Add an ``event_time`` whose state expires once ``time`` has moved on by ``hours``, if that is given."""
+    if hours is None:
+        return stream
+    timed = stream.withColumn("event_time", F.timestamp_seconds(epoch_seconds(time)))
+    return timed.withWatermark("event_time", f"{hours} hours 1 second")
+
+
 def _time_span() -> dict[str, Column]:
     return {"first": format_time(F.min("called_at")), "last": format_time(F.max("called_at"))}
 
@@ -46,9 +54,15 @@ class PairTotals(StreamJob):
         """The calls that do not count, with the reason."""
         return self._table("quarantine", f"{schemas.CALLS.toDDL()}, reason string", "call_id")
 
-    def start(self, calls: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of call records."""
-        totals = call_ops.pair_totals(once_per_call(call_ops.usable_calls(calls)))
+    def start(self, calls: DataFrame, max_disorder_hours: int | None = None) -> list[StreamingQuery]:
+        """Follow a stream of call records.
+
+        If first deliveries keep to the order of ``received_at`` within ``max_disorder_hours``, any row that
+        lags further is a copy, and call ids need to be remembered no longer than that.
+        """
+        usable = _expiring(call_ops.usable_calls(calls), "received_at", max_disorder_hours)
+        identity = [name for name in ("call_id", "event_time") if name in usable.columns]
+        totals = call_ops.pair_totals(usable.dropDuplicates(identity))
         return [
             self._write("totals", totals, self.totals),
             self._set_aside("quarantine", call_ops.faulty_calls(calls), self.quarantine),
@@ -70,27 +84,39 @@ class DiallingBursts(StreamJob):
         return self._table("too_late", schemas.CALLS.toDDL(), "call_id")
 
     def start(
-        self, calls: DataFrame, min_receivers: int = 10, max_delay: timedelta = timedelta(hours=24)
+        self,
+        calls: DataFrame,
+        max_disorder_hours: int | None = None,
+        min_receivers: int = 10,
+        max_delay_hours: int = 24,
     ) -> list[StreamingQuery]:
         """Follow a stream of call records.
 
         A stream cannot count distinct values. Each call therefore leaves two marks in each of its hours,
         one for itself and one for its receiver; repeated marks are dropped and the rest are counted.
         No entry of the state grows with a dialler's number of receivers.
+
+        With ``max_disorder_hours``, as in ``PairTotals``, old hours expire. A call dated far ahead of its
+        report would make all others expire, so it is then set aside like one that is too late.
         """
-        calls = contact_calls(calls)
-        late = F.col("received_at") > F.col("called_at") + F.lit(max_delay)
-        hours = calls.where(~late).withColumn("window_start", F.window("called_at", "1 hour", "30 minutes")["start"])
-        marks = fan_out(("call_id", "receiver"), ("call_id", "null"), ("null", "receiverphone"))
+        calls, max_delay = contact_calls(calls), F.lit(timedelta(hours=max_delay_hours))
+        untimely, lifetime = F.col("received_at") > F.col("called_at") + max_delay, None
+        if max_disorder_hours is not None:
+            untimely |= F.col("called_at") > F.col("received_at") + max_delay
+            lifetime = max_disorder_hours + 2 * max_delay_hours + 1
+
+        window_start = F.window("called_at", "1 hour", "30 minutes")["start"]
+        hours = _expiring(calls.where(~untimely).withColumn("window_start", window_start), "window_start", lifetime)
+        key = [name for name in ("phone", "window_start", "event_time") if name in hours.columns]
         counts = (
-            hours.select("phone", "window_start", marks)
+            hours.select(*key, fan_out(("call_id", "receiver"), ("call_id", "null"), ("null", "receiverphone")))
             .dropDuplicates()
-            .groupBy("phone", "window_start")
+            .groupBy(*key)
             .agg(F.count("receiver").alias("n_receivers"), F.count("call_id").alias("n_calls"))
         )
         return [
             self._write("bursts", counts.where(F.col("n_receivers") >= min_receivers), self.bursts),
-            self._set_aside("too_late", calls.where(late), self.too_late),
+            self._set_aside("too_late", calls.where(untimely), self.too_late),
         ]
 
 

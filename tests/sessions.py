@@ -20,7 +20,11 @@ def local_session(folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

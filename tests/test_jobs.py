@@ -12,6 +12,7 @@ from callweave.jobs.triangle_counts import TriangleCounts
 from callweave.operators.sketches import estimate_contacts
 from callweave.plans import graph_sql, scores_sql, triangles_sql, upkeep_sql
 from callweave.plans.catalog import REPORTS
+from callweave.plans.inputs_sql import ACCOUNTS
 from callweave.sources.partitioned import read_stored_snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.made_up import write_tables
@@ -79,6 +80,18 @@ def test_a_batch_size_narrows_both_cohorts(tmp_path):
     assert sorted(_only_file(tmp_path / "out")) == ["(1,0.0)", "(4,0.0)"]
 
 
+def test_a_stored_model_gives_later_registrations_a_risk(spark, odd_tables, tmp_path, capsys):
+    options = {**sources(odd_tables, "relation", "accounts", "flagged"), "model": tmp_path / "model"}
+    run("train-risk-model", **options)
+    _refused(capsys, "already exists", "train-risk-model", **options)
+    run("score-risk", **options, output=tmp_path / "risks", since="2017-09-01")
+    risks = spark.read.parquet(f"{tmp_path}/risks").where("risk BETWEEN 0 AND 1")
+    later = f"""
+        WITH {ACCOUNTS} SELECT phone_no AS phone FROM registrations
+        WHERE phone_no IS NOT NULL GROUP BY phone_no HAVING min(t) >= '2017-09-01'"""
+    assert_matches_sql(risks.select("phone"), later, odd_tables)
+
+
 def test_the_subgraph_is_stored_whole_and_its_triangles_are_exported(spark, odd_tables, tmp_path, capsys):
     graph = tmp_path / "graph"
     run("build-subgraph", **sources(odd_tables, "relation", "accounts", "flagged"), output=graph)
@@ -114,9 +127,11 @@ def test_rolling_forward_twice_counts_no_call_twice_and_spares_earlier_days(spar
     table, quarantine = tmp_path / "relation", tmp_path / "quarantine"
     run("load-snapshots", **sources(odd_tables, "relation"), table=table)
     earlier = _files(table)
-    for _ in range(2):
-        days = {"snapshot": "20171008", "day": "20171019"}
-        run("roll-forward", **sources(odd_tables, "calls"), table=table, quarantine=quarantine, **days)
+    options = {**sources(odd_tables, "calls"), "table": table, "quarantine": quarantine, "snapshot": "20171008"}
+    run("roll-forward", **options, day="20171019")
+    run("roll-forward", **options, day="20171019")
+    with pytest.raises(ValueError, match="must come after"):
+        run("roll-forward", **options, day="20171008")
     assert earlier < _files(table)
     rolled = read_stored_snapshot(spark, str(table), "20171019")
     assert_matches_sql(rolled, upkeep_sql.RELATION_ROLL_FORWARD, odd_tables)

@@ -12,6 +12,7 @@ from callweave.sources import schemas
 from callweave.streaming.call_monitors import DiallingBursts, FlaggedCallAlerts, PairTotals, ReturnedCalls
 from callweave.streaming.feeds import parquet_feed
 from callweave.streaming.growing_network import NewTriangles, OverlapRefresh
+from callweave.streaming.job import await_all
 from callweave.streaming.labels import AccountLabels
 from callweave.streaming.reviews import ReviewScoring
 from tests.comparing import assert_matches_sql, rows_of
@@ -54,6 +55,23 @@ def test_dialling_bursts(spark, odd_tables, feed):
     assert_matches_sql(job.too_late.read().select("call_id"), late, odd_tables)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "sql"),
+    [(PairTotals, "totals", streams_sql.PAIR_TOTALS), (DiallingBursts, "bursts", streams_sql.DIALLING_BURSTS)],
+    ids=["totals", "bursts"],
+)
+def test_an_orderly_feed_lets_state_expire_and_loses_nothing(spark, odd_tables, tmp_path, job_type, table, sql):
+    calls = sorted(OddTables().draw()["call_records"], key=lambda call: call[-1])
+    job, n_expired = job_type(spark, f"{tmp_path}/job"), 0
+    for number, delivery in enumerate([calls[:300], calls[300:], calls[::3]]):
+        write_rows(tmp_path / "calls" / f"{number}.parquet", "call_records", delivery)
+        queries = job.start(parquet_feed(spark, f"{tmp_path}/calls", schemas.CALLS), max_disorder_hours=0)
+        await_all(queries)
+        n_expired += sum(batch.stateOperators[-1].numRowsRemoved for batch in queries[0].recentProgress)
+    assert n_expired > 300
+    assert_matches_sql(getattr(job, table).read(), sql, odd_tables)
+
+
 def test_flagged_call_alerts(spark, odd_tables, feed):
     job = FlaggedCallAlerts(spark, feed("stream-flagged-call-alerts", "accounts", "flagged"))
     assert_matches_sql(job.alerts.read(), streams_sql.FLAGGED_CALL_ALERTS, odd_tables)
