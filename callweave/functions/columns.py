@@ -38,9 +38,10 @@ def fan_out(names: Sequence[str], *rows: Sequence[str]) -> Column:
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are costly to work out, and that later filters will test.
+    """Like ``withColumns``, for columns that are costly to work out and that later filters will test.
 
     The optimizer copies a plain column's expression into every filter on it. What comes out of a
     generator is computed once.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    parsed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(parsed)))

@@ -14,15 +14,15 @@ def fit(examples: DataFrame, predictors: Sequence[Column], outcome: str) -> Logi
     """Learn the boolean column ``outcome`` from non-null ``predictors``.
 
     One neutral example of either outcome is added, as in Laplace's rule of succession, so that the
-    model stays finite when an outcome is rare or absent.
+    model stays finite when an outcome is rare or absent. Equal examples are merged into one with a
+    weight, which spares every pass of the solver most of the rows.
     """
-    observed = examples.select(
-        F.array(*predictors).cast("array<double>").alias("features"), F.col(outcome).cast("double").alias("label")
-    )
-    neutral = F.array_repeat(F.lit(0.0), len(predictors))
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(neutral, F.col("id").cast("double"))
-    training = materialize(observed.union(prior)).withColumn("features", array_to_vector(F.col("features")))
-    return LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    names = [f"x{index}" for index in range(len(predictors))]
+    observed = examples.select(*(column.cast("double") for column in (*predictors, F.col(outcome))))
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(*("0D" for _ in names), "double(id)")
+    merged = observed.union(prior).toDF(*names, "label").groupBy(*names, "label").count()
+    training = materialize(merged).withColumn("features", array_to_vector(F.array(*names)))
+    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
 
 
 def probability(model: LogisticRegressionModel, predictors: Sequence[Column]) -> Column:

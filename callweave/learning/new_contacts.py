@@ -5,10 +5,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.functions.columns import or_false
+from callweave.functions.columns import fan_out, or_false
 from callweave.learning import logistic
 from callweave.operators.network import Network
-from callweave.sources.scratch import materialize
 
 
 def open_pairs(weighted: Network, max_degree: int = defaults.MAX_PERSONAL_CONTACTS) -> DataFrame:
@@ -16,25 +15,26 @@ def open_pairs(weighted: Network, max_degree: int = defaults.MAX_PERSONAL_CONTAC
 
     Sharing only hubs is no evidence of acquaintance. That definition also bounds the pairs per go-between.
     """
-    degrees = weighted.degrees()
-    ties = weighted.hubs.join(weighted.arcs(), degrees.where(F.col("degree").between(2, max_degree)), "id")
-    ties = materialize(weighted.hubs.attach(ties, degrees, "other"))
-    to_a, to_b = (
-        ties.withColumnsRenamed({"other": end, "weight": f"weight_{end}", "degree_other": f"degree_{end}"})
-        for end in "ab"
+    views = ("a", "degree_a", "b", "degree_b"), ("b", "degree_b", "a", "degree_a")
+    ties = weighted.with_ends(weighted.degrees()).select(fan_out(("id", "degree", "end", "size"), *views), "weight")
+    circles = (
+        ties.where(F.col("degree").between(2, max_degree))
+        .repartition("id")
+        .groupBy("id", "degree")
+        .agg(F.sort_array(F.collect_list(F.struct("end", "size", "weight"))).alias("circle"))
     )
-    pairs = (
-        to_a.join(to_b, ["id", "degree"])
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("n_between"),
-            F.sum(1 / F.col("degree")).alias("attention"),
-            F.min("degree").alias("smallest_between"),
-            F.max(F.least("weight_a", "weight_b")).alias("strongest_path"),
-            F.max(F.least("degree_a", "degree_b")).alias("lower_degree"),
-            F.max(F.greatest("degree_a", "degree_b")).alias("higher_degree"),
-        )
+    paths = (
+        circles.selectExpr("degree", "circle", "posexplode(circle) AS (at, one)")
+        .selectExpr("degree", "one", "slice(circle, at + 2, size(circle)) AS rest")
+        .selectExpr("degree", "one", "explode(rest) AS two")
+    )
+    pairs = paths.groupBy(F.col("one.end").alias("a"), F.col("two.end").alias("b")).agg(
+        F.count("*").alias("n_between"),
+        F.sum(1 / F.col("degree")).alias("attention"),
+        F.min("degree").alias("smallest_between"),
+        F.max(F.least("one.weight", "two.weight")).alias("strongest_path"),
+        F.max(F.least("one.size", "two.size")).alias("lower_degree"),
+        F.max(F.greatest("one.size", "two.size")).alias("higher_degree"),
     )
     return pairs.join(weighted.edges, ["a", "b"], "left_anti")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.operators.components import connected_components
-from callweave.operators.iteration import messenger, settle, with_loops
-from callweave.operators.network import Network
+from callweave.operators.iteration import messenger, stored_states, with_loops
+from callweave.operators.network import Network, stack
 from callweave.operators.skew import HotKeys
 from callweave.operators.triangles import edge_support, find_triangles, in_id_order
 from callweave.sources.scratch import materialize, store
@@ -16,28 +16,42 @@ _SIDES = ("a", "b"), ("a", "c"), ("b", "c")
 def core_numbers(network: Network) -> DataFrame:
     """``(id, degree, core)``: the greatest k for which a vertex is in a set whose members have k neighbours there.
 
-    Starting from its degree, each vertex keeps taking the greatest k for which k neighbours claim at least
-    k (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Claims are counted
-    by value first, so a hub's window holds the few distinct values and not its neighbours.
+    Starting from its degree, each vertex keeps claiming the greatest k for which k neighbours claim at least
+    k (Montresor, De Pellegrini and Miorandi, "Distributed k-core decomposition", 2013). Once a step takes
+    no claim below some floor, none ever will. Claims at the floor are then final and lift nobody, so their
+    vertices leave, and the long tail of steps runs on the dense inside of the network alone.
     """
     degrees = materialize(network.degrees())
-    # A claim of 1 is final and lifts nobody above 1, so such vertices leave the exchange.
-    start = degrees.where(F.col("degree") > 1).select("id", F.col("degree").alias("core"))
+    claims, floor, proven = degrees.selectExpr("id", "degree AS core"), 1, [degrees]
+    while floor is not None:
+        proven.append(claims.select("id", F.least("core", F.lit(floor)).alias("core")))
+        claims = claims.where(F.col("core") > floor)
+        network = network.induced(claims)
+        claims, floor = _lower_claims(network, claims, floor)
+    bounds = stack(*proven, claims).groupBy("id")
+    return bounds.agg(F.max("degree").alias("degree"), F.max("core").cast("int").alias("core"))
+
+
+def _lower_claims(network: Network, claims: DataFrame, floor: int) -> tuple[DataFrame, int | None]:
+    """Exchange claims until the floor rises. Gives those left and the new floor, or None if all are final.
+
+    Claims are counted by value first, so a hub's window holds the few distinct values and not its neighbours.
+    """
     own, claim = F.col("own"), F.col("core")
     tallies = F.count_if(~own).alias("n"), F.bool_or(own).alias("own")
     at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    core = F.max(F.least(claim, "at_least"))
-    update = core.alias("core"), (core < F.max(F.when(own, claim))).alias("changed")
-    remains = F.col("changed").isNotNull()
-    arcs = network.with_edges(network.edges_within(start)).arcs().select("id", "other")
-    with messenger(network, with_loops(arcs, start.select("id"))) as send:
+    lowered = F.greatest(F.max(F.least(claim, "at_least")), F.lit(floor))
+    update = lowered.alias("core"), (lowered < F.max(F.when(own, claim))).alias("changed")
+
+    with messenger(network, with_loops(network.arcs().select("id", "other"), claims.select("id"))) as send:
 
         def step(state: DataFrame, _: int) -> DataFrame:
-            claims = send(state.where(claim > 1)).groupBy("id", "core").agg(*tallies)
-            return claims.withColumn("at_least", at_least).groupBy("id").agg(*update).where(remains)
+            heard = send(state.where(claim > floor)).groupBy("id", "core").agg(*tallies)
+            return heard.withColumn("at_least", at_least).groupBy("id").agg(*update).dropna(subset="changed")
 
-        cores = settle(start, step)
-    return degrees.join(cores, "id", "left").withColumn("core", F.greatest(claim, F.lit(1)).cast("int"))
+        states = stored_states(claims, step, floor=F.min(F.when(F.col("changed"), claim)))
+        last = next(state for state in states if state.metrics["floor"] != floor)
+    return last.rows.drop("changed"), last.metrics["floor"]
 
 
 def truss_edges(network: Network, min_support: int = 2) -> DataFrame:

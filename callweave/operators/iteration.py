@@ -5,11 +5,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.network import Network
-from callweave.sources.scratch import store
+from callweave.sources.scratch import Stored, store
 
 Send = Callable[[DataFrame], DataFrame]
 Step = Callable[[DataFrame, int], DataFrame]
@@ -49,29 +49,32 @@ def messenger(network: Network, arcs: DataFrame) -> Iterator[Send]:
         laid_out.unpersist()
 
 
-def repeat(state: DataFrame, step: Step, times: int, steps_per_table: int = 5) -> DataFrame:
-    """Apply ``step(state, number)`` a fixed number of times, storing the state now and then."""
-    numbers = iter(range(1, times + 1))
-    stored = None
+def stored_states(
+    state: DataFrame, step: Step, steps_per_table: int = 4, times: int | None = None, **metrics: Column
+) -> Iterator[Stored]:
+    """Apply ``step(state, number)`` so many ``times``, or without end, and yield the state every few steps.
+
+    Each state is stored with its ``metrics``, which cuts the lineage, and lasts until the next one is.
+    """
+    numbers, previous = islice(count(1), times), None
     while chunk := list(islice(numbers, steps_per_table)):
         for number in chunk:
             state = step(state, number)
-        previous, stored = stored, store(state)
-        state = stored.rows
+        stored = store(state, **metrics)
         if previous:
             previous.discard()
+        yield stored
+        state, previous = stored.rows, stored
+
+
+def repeat(state: DataFrame, step: Step, times: int, steps_per_table: int = 5) -> DataFrame:
+    """Apply ``step(state, number)`` a fixed number of times."""
+    for stored in stored_states(state, step, steps_per_table, times):
+        state = stored.rows
     return state
 
 
 def settle(state: DataFrame, step: Step, steps_per_table: int = 4) -> DataFrame:
     """Apply ``step(state, number)`` until no row of its result says ``changed``, however long that takes."""
-    numbers = count(1)
-    stored = None
-    while stored is None or stored.metrics["changed"]:
-        for number in islice(numbers, steps_per_table):
-            state = step(state, number)
-        previous, stored = stored, store(state, changed=F.bool_or("changed"))
-        state = stored.rows
-        if previous:
-            previous.discard()
-    return state.drop("changed")
+    states = stored_states(state, step, steps_per_table, changed=F.bool_or("changed"))
+    return next(stored for stored in states if not stored.metrics["changed"]).rows.drop("changed")

@@ -10,7 +10,7 @@ A phone that a subject and a contact share closes a triangle with them. The scor
 counted from the triangles around the subjects, and a hub's circle is never expanded per subject.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -43,12 +43,19 @@ def shared_contacts(
     nearby = subject_contacts(network, subjects.select("phone", "cutoff")).select(roles)
     pairs = ranked_edges(network, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL")
     lists = UpwardLists.build(pairs.dropna(subset="since").where(where), network.hubs, ["cutoff", *carry], ["since"])
+    itself = _cast_roles(lists.edges(), ["abb", "baa"], carry)
+    others = _cast_roles(lists.triangles(), permutations("abc"), carry)
+    return itself.union(others).where("knew_both < cutoff")
+
+
+def _cast_roles(rows: DataFrame, castings: Iterable[Sequence[str]], carry: Sequence[str]) -> DataFrame:
+    """Each edge or triangle once per casting, which names the corners that play subject, contact and other."""
 
     def since(*ends: str) -> str:
         return f"since_{''.join(sorted(ends))}"
 
-    def view(subject: str, contact: str, other: str) -> dict[str, str]:
-        return {
+    views = [
+        {
             "phone": subject,
             "cutoff": f"cutoff_{subject}",
             "contact": contact,
@@ -58,13 +65,9 @@ def shared_contacts(
             **{f"{name}_contact": f"{name}_{contact}" for name in carry},
             **{f"{name}_other": f"{name}_{other}" for name in carry},
         }
-
-    def seen(rows: DataFrame, views: list[dict[str, str]]) -> DataFrame:
-        return rows.select(fan_out(list(views[0]), *(list(view.values()) for view in views)))
-
-    itself = seen(lists.edges(), [view("a", "b", "b"), view("b", "a", "a")])
-    others = seen(lists.triangles(), [view(*roles) for roles in permutations("abc")])
-    return itself.union(others).where("knew_both < cutoff")
+        for subject, contact, other in castings
+    ]
+    return rows.select(fan_out(list(views[0]), *(list(view.values()) for view in views)))
 
 
 def _shared_at_own_cutoff(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, FractionalType
 
 from callweave.functions.columns import or_zero
 from callweave.sources.scratch import store
@@ -86,9 +86,14 @@ class HotKeys:
         """Send each row of a hot key to one of the slices."""
         if not self.hashes:
             return rows
-        # A retried task draws the same salts. The partition id tells exact copies of a row apart.
-        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        drawn = F.pmod(F.hash(*scalars, F.spark_partition_id()), F.lit(self.slices))
+        # A retried task must draw the same salts, so floating-point sums, whose last bits vary, are left out.
+        exact = [
+            field.name
+            for field in rows.schema
+            if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+        ]
+        # The partition id tells copies of a row apart.
+        drawn = F.pmod(F.hash(*exact, F.spark_partition_id()), F.lit(self.slices))
         return rows.withColumn(salt, F.when(self.holds(key), drawn).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: Key, salt: str = _SALT) -> DataFrame:

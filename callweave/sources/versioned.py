@@ -7,7 +7,6 @@ Nothing is ever overwritten or deleted.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -53,7 +52,9 @@ class VersionedTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current content, or the content as it was just ahead of the version ``before``."""
-        return self._merge([self._scan(part) for part in self._parts(before)])
+        parts = self._parts(before)
+        rows = self._scan(*parts)
+        return (self._latest(rows) if len(parts) > 1 else rows).drop("_version")
 
     def added_by(self, version: str) -> DataFrame:
         """The rows that one finished version added, or all its rows if it replaced the content."""
@@ -67,7 +68,7 @@ class VersionedTable:
         if len(parts) < self.max_parts:
             self._write(rows, version, _CHANGES)
         else:
-            self._write(self._latest([*map(self._scan, parts), rows]), version, _WHOLE)
+            self._write(self._latest(self._scan(*parts).unionByName(rows)), version, _WHOLE)
 
     def replace(self, rows: DataFrame, version: str) -> None:
         """Make ``rows`` the whole content, unless ``version`` is finished."""
@@ -100,17 +101,13 @@ class VersionedTable:
         start = max((index for index, write in enumerate(writes) if write.kind == _WHOLE), default=0)
         return writes[start:]
 
-    def _scan(self, write: _Write) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _version string").parquet(write.path)
+    def _scan(self, *writes: _Write) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, _version string").parquet(*(write.path for write in writes))
+        # The optimizer drops joins with a table only if it can tell that the table is empty.
+        return rows if writes else rows.limit(0)
 
-    def _merge(self, parts: list[DataFrame]) -> DataFrame:
-        if not parts:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
-        return self._latest(parts).drop("_version")
-
-    def _latest(self, parts: list[DataFrame]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, parts)
-        if not self.key or len(parts) == 1:
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
             return rows
         values = [name for name in rows.columns if name not in self.key]
         latest = rows.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))

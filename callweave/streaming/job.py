@@ -64,8 +64,8 @@ class StreamJob:
     ) -> StreamingQuery:
         """Call ``apply(batch, version)`` for each micro-batch, at least once.
 
-        The batch is stored with its ``metrics`` and handed over in the job's own session. It can then be read
-        many times, and with adaptive execution, which the session of a stream turns off.
+        The batch is stored with its ``metrics`` and handed over in the job's own session. It can then
+        be read many times, and with adaptive execution, which the session of a stream turns off.
         """
 
         def process(rows: DataFrame, version: str) -> None:

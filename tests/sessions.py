@@ -25,6 +25,7 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

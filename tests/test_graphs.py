@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callweave.operators import communities, components, dense_regions, influence
 from callweave.operators.brokers import estimate_betweenness
 from callweave.operators.call_graph import CallGraph, canonical, two_way, weighted
+from callweave.operators.iteration import messenger, repeat
 from callweave.operators.neighbourhoods import adjacency_blocks
 from callweave.operators.network import Network
 from callweave.operators.triangles import UpwardLists, corners, find_triangles, ranked_edges, vertex_triangles
@@ -92,6 +93,27 @@ def test_cores_are_peeled_along_tails_and_strips(network):
     assert dict(rows_of(found, "id", "core")) == brute_force.core_numbers(brute_force.neighbours_of(pairs))
 
 
+def test_cores_of_a_random_network_with_many_levels(network):
+    draw = random.Random(0)
+    ends = [int(400 * draw.random() ** 3) for _ in range(3_000)]
+    pairs = [(a, b) for a, b in zip(ends[::2], ends[1::2], strict=True) if a != b]
+    found = dense_regions.core_numbers(network(pairs))
+    assert dict(rows_of(found, "id", "core")) == brute_force.core_numbers(brute_force.neighbours_of(pairs))
+
+
+def test_a_loop_outlives_the_loss_of_all_cached_blocks(spark, network):
+    ring = network(_cycle(range(5)))
+    with messenger(ring, ring.arcs()) as send:
+
+        def step(state, number):
+            if number == 3:
+                spark.catalog.clearCache()
+            return send(state).groupBy("id").agg(F.sum("walks").alias("walks"))
+
+        walks = repeat(ring.vertices().withColumn("walks", F.lit(1)), step, times=5, steps_per_table=2)
+    assert rows_of(walks) == [(vertex, 2**5) for vertex in range(5)]
+
+
 def test_pagerank_copes_with_closed_cycles_fed_by_a_crowd(network):
     calls = [(caller, 0) for caller in range(100, 400)] + _cycle(range(4)) + [(100, 50), (60, 61)]
     ranks = dict(influence.pagerank(network(calls, two_way)).collect())

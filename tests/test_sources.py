@@ -8,10 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from callweave.operators.call_graph import call_edges, canonical
+from callweave.operators.cohorts import created_between
 from callweave.sources import folders, schemas, scratch
 from callweave.sources.partitioned import read_stored_snapshot, write_snapshots
 from callweave.sources.review_file import parse_lines
-from callweave.sources.tables import read_snapshot, read_table
+from callweave.sources.tables import Tables, read_snapshot, read_table
 from callweave.sources.versioned import VersionedTable
 from tests.comparing import plan_of, rows_of
 
@@ -41,6 +43,19 @@ def test_loading_a_day_again_replaces_only_that_day(spark, frame, tmp_path):
         assert "20171008" in pruning[0]
 
 
+def test_filters_and_column_choice_reach_the_scan(spark, sample_tables):
+    def scan(frame, entry):
+        (line,) = [line for line in plan_of(frame).splitlines() if line.startswith(entry)]
+        return line
+
+    tables = Tables(spark, sample_tables)
+    edges = canonical(call_edges(tables.snapshot("20170606")))
+    assert "EqualTo(dt,20170606), GreaterThan(durations_time,10)" in scan(edges, "PushedFilters")
+    assert "call_time" not in scan(edges, "ReadSchema")
+    cohort = created_between(tables.accounts, "2017-08-01", "2017-09-01")
+    assert "GreaterThanOrEqual(created_at,2017-08-01 00:00:00)" in scan(cohort, "PushedFilters")
+
+
 def test_review_lines_get_the_first_status_that_applies(frame):
     # The lines are made up.
     expected = {
