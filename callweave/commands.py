@@ -13,7 +13,6 @@ from callweave.jobs.triangle_counts import TriangleCounts
 from callweave.learning.flag_risk import registration_features
 from callweave.operators.call_graph import call_edges
 from callweave.operators.cohorts import registered_phones
-from callweave.operators.contacts import first_call_network
 from callweave.plans.catalog import REPORTS
 from callweave.sources import folders
 from callweave.sources.partitioned import write_snapshots
@@ -80,8 +79,8 @@ def score_risk(
 
 
 def _risk_features(spark: SparkSession, relation: str, accounts: str, flagged: str, snapshot: str) -> DataFrame:
-    network = first_call_network(read_snapshot(spark, relation, snapshot))
-    return registration_features(network, read_table(spark, accounts, ACCOUNTS), read_table(spark, flagged, FLAGGED))
+    tables = read_table(spark, accounts, ACCOUNTS), read_table(spark, flagged, FLAGGED)
+    return registration_features(read_snapshot(spark, relation, snapshot), *tables)
 
 
 def build_subgraph(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callweave import defaults
 from callweave.functions.times import Moment, month_of
 from callweave.operators import cohorts, overlap
-from callweave.operators.contacts import first_call_network, last_call_network
+from callweave.operators.contacts import first_calls, last_calls
 from callweave.sources import folders, schemas, scratch
 from callweave.sources.partitioned import replace_partitions
 from callweave.sources.review_file import review_subjects
@@ -36,8 +36,8 @@ def score_review_file(
     folders.require_absent(spark, output)
     subjects = review_subjects(read_lines(spark, review_file))
     registered = cohorts.registered_phones(read_table(spark, accounts, schemas.ACCOUNTS), registered_before)
-    network = first_call_network(read_snapshot(spark, relation, snapshot))
-    scores = scratch.materialize(overlap.pooled_scores(network, subjects, registered))
+    links = first_calls(read_snapshot(spark, relation, snapshot))
+    scores = scratch.materialize(overlap.pooled_scores(links, subjects, registered))
     write_scores(scores, output, single_file)
     return scores
 
@@ -65,9 +65,9 @@ def score_cohort(
     cohort = cohorts.created_between(account_rows, start, end)
     if batch_size is not None:
         cohort = cohorts.review_batch(cohort, listings, batch_size)
-    network = last_call_network(read_snapshot(spark, relation, snapshot))
+    links = last_calls(read_snapshot(spark, relation, snapshot))
     subjects, registered = cohorts.cohort_subjects(cohort, listings), cohorts.registered_phones(account_rows)
-    scores = overlap.own_cutoff_scores(network, subjects, registered)
+    scores = overlap.own_cutoff_scores(links, subjects, registered)
     scores = scratch.materialize(scores.drop("cutoff").withColumn("score_int", F.floor("score")))
     write_scores(scores, output, single_file)
     return scores
@@ -79,7 +79,7 @@ def backfill_scores(
     """Score every phone as of its first registration into a table by month. Returns the months written.
 
     A month is marked once it is stored, and a later run skips it unless it is named in ``redo``. Months
-    share a pass over the network in groups of ``months_per_write``; a stop loses one group at most.
+    share a pass over the snapshot in groups of ``months_per_write``; a stop loses one group at most.
     """
     spark = snapshot.sparkSession
     finished = {name.removeprefix("month=") for name in folders.finished_subfolders(spark, table)} - set(redo)
@@ -89,10 +89,10 @@ def backfill_scores(
         months = sorted(due.metrics["months"])
         if not months:
             return []
-        network, registered = last_call_network(snapshot), cohorts.registered_phones(accounts)
+        links, registered = last_calls(snapshot), cohorts.registered_phones(accounts)
         remaining = iter(months)
         while group := list(islice(remaining, months_per_write)):
-            scores = overlap.own_cutoff_scores(network, due.rows.where(F.col("month").isin(*group)), registered)
+            scores = overlap.own_cutoff_scores(links, due.rows.where(F.col("month").isin(*group)), registered)
             replace_partitions(scores.select("phone", "n_contacts", "score", "month"), table, "month")
             for month in group:
                 folders.mark_finished(spark, f"{table}/month={month}")

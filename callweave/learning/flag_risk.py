@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 from callweave.functions.times import SECONDS_PER_DAY, seconds_between
 from callweave.learning import logistic
 from callweave.operators import cohorts
-from callweave.operators.contacts import subject_contacts
+from callweave.operators.contacts import first_calls, subject_links, timed_network
 from callweave.operators.exposure import exposure_counts
-from callweave.operators.network import Network
 from callweave.operators.overlap import shared_contacts, with_figures
 from callweave.sources.scratch import materialize
 
 RECENT_DAYS = 30
 
 
-def registration_features(network: Network, accounts: DataFrame, flagged: DataFrame) -> DataFrame:
+def registration_features(snapshot: DataFrame, accounts: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per ``phone``, its first registration (``cutoff``), the outcome ``flagged``, and its contacts' figures.
 
-    ``network`` must be timed by first calls. The figures use only what came before the registration, and
+    The figures use only the first calls, registrations and listings that came before the registration, and
     never the phone's own listings.
     """
-    subjects = materialize(cohorts.all_subjects(accounts))
-    contacts = materialize(subject_contacts(network, subjects))
+    network, subjects = timed_network(first_calls(snapshot)), materialize(cohorts.all_subjects(accounts))
+    contacts = materialize(subject_links(network.edges, subjects, network.hubs))
     registrations = subjects.withColumnRenamed("cutoff", "registered_at")
     exposure = exposure_counts(network, contacts, registrations, cohorts.first_listings(flagged))
     overlap = (
-        shared_contacts(network, subjects)
+        shared_contacts(network.edges, subjects)
         .where("since < cutoff")
         .groupBy("phone", "contact")
         .agg(F.count("*").alias("n_common"))

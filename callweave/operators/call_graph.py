@@ -1,5 +1,6 @@
 """The call graph: phones as numeric ids, joined where they have really talked, and labelled."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -131,9 +132,9 @@ class CallGraph(NamedTuple):
         """The ``n`` vertices with the greatest ids."""
         return self.vertices.orderBy(F.desc("id")).limit(n)
 
-    def network(self) -> Network:
-        """The graph without directions, loops and parallel edges."""
-        return Network.build(canonical(self.edges))
+    def network(self, form: Callable[[DataFrame], DataFrame] = canonical) -> Network:
+        """The graph without loops and parallel edges, in the ``canonical``, ``weighted`` or ``two_way`` form."""
+        return Network.build(form(self.edges))
 
     def with_triangle_lists(self) -> "CallGraph":
         """Add ``n_triangles`` and ``opposite`` to the vertices; both are null for a vertex without edges."""

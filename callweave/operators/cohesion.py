@@ -46,8 +46,8 @@ def degree_profile(network: Network, labels: DataFrame) -> DataFrame:
 
 
 def _labelled_lists(network: Network, labels: DataFrame) -> UpwardLists:
-    edges = ranked_edges(network, labels).fillna(OUTSIDER, ["label_a", "label_b"])
-    return UpwardLists.build(edges, network.hubs, ["label"])
+    edges = ranked_edges(network.edges, labels, hubs=network.hubs).fillna(OUTSIDER, ["label_a", "label_b"])
+    return UpwardLists.build(edges, ["label"])
 
 
 def label_census(network: Network, labels: DataFrame) -> DataFrame:
@@ -101,11 +101,10 @@ def ego_networks(network: Network, labels: DataFrame) -> DataFrame:
 
 
 def later_flag_rates(network: Network, labels: DataFrame, flagged_later: DataFrame) -> DataFrame:
-    """How often clean members are among the ids ``flagged_later``, by their flagged neighbours and triangles."""
-    vertices = network.degrees(labels, flagged_later.selectExpr("id", "true AS later"))
-    members = materialize(vertices.where("label IS NOT NULL"))
-    edges = ranked_edges(network, members.select("id", "label"), among="label IS NOT NULL")
-    lists = UpwardLists.build(edges.where(f"{FLAGGED} IN (label_a, label_b)"), network.hubs)
+    """How often the clean members of ``labels`` are among ``flagged_later``, by flagged neighbours and triangles."""
+    members = materialize(labels.join(flagged_later.selectExpr("id", "true AS later").distinct(), "id", "left"))
+    edges = ranked_edges(network.edges, members.select("id", "label"), among="label IS NOT NULL", hubs=network.hubs)
+    lists = UpwardLists.build(edges.where(f"{FLAGGED} IN (label_a, label_b)"))
     # Here a clean member's neighbours are all flagged, so any triangle of its own has two flagged corners.
     exposure = tally_vertices(lists.edges(), lists.triangles())
     clean = members.where(F.col("label") == CLEAN).select("id", "later").join(exposure, "id", "left")
@@ -136,7 +135,7 @@ def snapshot_totals(edges: DataFrame) -> DataFrame:
     per_day = edges.select("dt", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     ends = F.xxhash64("dt", "a"), F.xxhash64("dt", "b")
     network = Network.build(per_day.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "dt"))
-    lists = UpwardLists.build(ranked_edges(network), network.hubs, edge_values=["dt"])
+    lists = UpwardLists.build(ranked_edges(network.edges, hubs=network.hubs), edge_values=["dt"])
     counts = lists.meetings().selectExpr("dt_ab AS dt", "0 AS edges", "size(array_intersect(ids_a, ids_b)) AS closed")
     return (
         counts.union(network.edges.selectExpr("dt", "1", "0"))

@@ -95,7 +95,7 @@ def strong_components(network: Network, vertices: DataFrame) -> DataFrame:
         network = network.stored_view(alike.select(*network.edges.columns))
     if cycles:
         merges.append(store(stack(*cycles)))
-    return _name_groups(vertices, merges)
+    return _name_groups(merges[0].rows, merges)
 
 
 def _without_dead_ends(network: Network) -> Network:
@@ -140,11 +140,10 @@ def _take_shortcuts(state: DataFrame, max_rows: int) -> DataFrame:
 def flagged_rings(network: Network, labels: DataFrame, min_members: int = 3) -> DataFrame:
     """Components of the flagged members, with their density and the clean members tied to two of them."""
     labels = materialize(labels)
-    among_members = network.induced(labels)
     flagged = labels.where(F.col("label") == FLAGGED)
-    components = connected_components(among_members.induced(flagged), flagged)
+    components = connected_components(network.induced(flagged), flagged)
     members = components.where(F.col("component_size") >= min_members)
-    ties = network.hubs.attach(network.hubs.join(among_members.arcs(), members, "id"), labels, "other")
+    ties = network.hubs.attach(network.hubs.join(network.arcs(), members, "id"), labels, "other")
     neighbours = ties.groupBy("component", "component_size", "other", "label_other").agg(F.count("*").alias("n_ties"))
     rings = neighbours.groupBy(F.col("component").alias("ring"), F.col("component_size").alias("n_members")).agg(
         (F.sum(F.when(F.col("label_other") == FLAGGED, F.col("n_ties"))) / 2).cast("bigint").alias("n_edges"),

@@ -1,4 +1,9 @@
-"""Contacts: phones, compared as exact text, that share a relation row in either direction."""
+"""Contacts: phones, compared as exact text, that share a relation row in either direction.
+
+A table of ``links (a, b, since)`` says from when on two phones ``a < b`` count as contacts. A pair may come
+any number of times, and its earliest time holds. Links can thus be read straight off a snapshot, and only
+those that concern the phones in question are ever shuffled to remove the repeats.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +11,10 @@ from pyspark.sql import functions as F
 from callweave.functions.columns import fan_out, or_false, with_parsed
 from callweave.functions.phones import phone_id
 from callweave.functions.times import format_time, parse_call_time
-from callweave.operators.network import Network, undirected
+from callweave.operators.network import Network, both_ways, undirected
 from callweave.operators.ordering import totals_before
 from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
+from callweave.sources.scratch import store
 
 _ENDS = "phone", "receiverphone"
 
@@ -34,24 +40,24 @@ def contact_network(relation: DataFrame) -> Network:
     return Network.build(contact_pairs(relation))
 
 
-def timed_network(relation: DataFrame, clock: str) -> Network:
-    """The network of contacts with ``since``: a pair's earliest valid call time ``clock``, null without one."""
-    return Network.build(undirected(relation, *_ENDS, since=F.min(parse_call_time(clock))))
+def _links(relation: DataFrame, clock: str) -> DataFrame:
+    timed = with_parsed(relation.where("phone != receiverphone"), since=parse_call_time(clock))
+    return timed.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"), "since")
 
 
-def first_call_network(relation: DataFrame) -> Network:
-    """Contacts that count from their first call on, as in the review of a file of phones."""
-    return timed_network(relation, "first_call_time")
+def first_calls(relation: DataFrame) -> DataFrame:
+    """Links that count from the first call on, as in the review of a file; ``since`` is null if that is invalid."""
+    return _links(relation, "first_call_time")
 
 
-def last_call_network(relation: DataFrame) -> Network:
-    """Contacts that count from their last call on, as in the scoring of registrations."""
-    return timed_network(relation, "last_call_time")
+def last_calls(relation: DataFrame) -> DataFrame:
+    """Links that count from the last call on, as in the scoring of registrations."""
+    return _links(relation, "last_call_time")
 
 
-def contact_lists(network: Network) -> DataFrame:
-    """The network from both ends: ``(phone, contact, attributes...)``."""
-    return network.arcs().withColumnsRenamed({"id": "phone", "other": "contact"})
+def timed_network(links: DataFrame) -> Network:
+    """The links without repeats, stored for work that needs most of them or reads them again and again."""
+    return Network.build(links.groupBy("a", "b").agg(F.min("since").alias("since")))
 
 
 def with_readable_times(relation: DataFrame) -> DataFrame:
@@ -86,21 +92,37 @@ def outgoing_rows(relation: DataFrame, phones: DataFrame) -> DataFrame:
     return Lookup.of(phones).join(relation, "phone", "left_semi")
 
 
-def subject_contacts(network: Network, subjects: DataFrame) -> DataFrame:
-    """Each subject's row once per ``contact`` that it had, ``since`` some time strictly before its cut-off."""
-    return Lookup.of(subjects).join(contact_lists(network), "phone", hot=network.hubs).where("since < cutoff")
+def latest_cutoffs(requests: DataFrame) -> DataFrame:
+    """Requests ``(phone, cutoff)`` as subjects: each phone once, at its latest cut-off."""
+    return requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
+
+
+def subject_links(links: DataFrame, subjects: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    """``(phone, cutoff, contact, since)`` for each link that a subject had strictly before its cut-off."""
+    arcs = both_ways(links).withColumnsRenamed({"id": "phone", "other": "contact"})
+    known = Lookup.of(subjects.select("phone", "cutoff")).join(arcs, "phone", hot=hubs)
+    return known.where("since < cutoff").select("phone", "cutoff", "contact", "since")
+
+
+def subject_contacts(links: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Like ``subject_links``, with each contact once."""
+    return subject_links(links, subjects).groupBy("phone", "cutoff", "contact").agg(F.min("since").alias("since"))
+
 
+def request_contacts(links: DataFrame, requests: DataFrame) -> DataFrame:
+    """Like ``subject_contacts``, but a phone may be asked for at any number of distinct cut-offs."""
+    asked = store(requests)
+    known = store(subject_contacts(links, latest_cutoffs(asked.rows)).drop("cutoff"))
+    hot_known, hot_asked = (HotKeys.find(side.rows, "phone", n_rows=side.n_rows) for side in (known, asked))
+    return many_to_many_join(known.rows, asked.rows, "phone", hot_known, hot_asked).where("since < cutoff")
 
-def request_contacts(network: Network, requests: DataFrame) -> DataFrame:
-    """Like ``subject_contacts``, but a phone may be asked for at any number of cut-offs."""
-    met = many_to_many_join(contact_lists(network), requests, "phone", network.hubs, HotKeys.find(requests, "phone"))
-    return met.where("since < cutoff")
 
+def contact_counts(contacts: DataFrame, requests: DataFrame) -> DataFrame:
+    """``n_contacts`` per distinct ``(phone, cutoff)``, given the ``subject_contacts`` at the latest cut-offs.
 
-def contact_counts(network: Network, requests: DataFrame) -> DataFrame:
-    """``n_contacts`` per distinct ``(phone, cutoff)``, without listing a hub's contacts for each cut-off."""
-    asked = Lookup.of(requests.select("phone").distinct()).join(contact_lists(network), "phone", hot=network.hubs)
-    arrivals = asked.where("since IS NOT NULL").selectExpr("phone", "since AS cutoff", "1 AS n_contacts")
+    A hub's contacts are not listed again for each of its cut-offs.
+    """
+    arrivals = contacts.selectExpr("phone", "since AS cutoff", "1 AS n_contacts")
     return totals_before(arrivals, requests, ["phone"], "cutoff", {"n_contacts": F.sum}).fillna({"n_contacts": 0})
 
 
@@ -108,12 +130,12 @@ def contact_churn(old: DataFrame, new: DataFrame, registered: DataFrame, flagged
     """Per registered phone, its contacts kept, gained and lost between two snapshots, and the flagged gains."""
     rows = old.select(*_ENDS, F.lit(False).alias("is_new")).union(new.select(*_ENDS, F.lit(True)))
     network = Network.build(undirected(rows, *_ENDS, before=~F.bool_and("is_new"), after=F.bool_or("is_new")))
-    contacts = network.hubs.join(contact_lists(network), registered, "phone", "left_semi")
-    contacts = network.hubs.attach(contacts, as_vertices(flagged, mark="flagged"), "contact", how="left")
+    contacts = network.hubs.join(network.arcs(), as_vertices(registered), "id", "left_semi")
+    contacts = network.hubs.attach(contacts, as_vertices(flagged, mark="flagged"), "other", how="left")
     before, after = F.col("before"), F.col("after")
-    return contacts.groupBy("phone").agg(
+    return contacts.groupBy(F.col("id").alias("phone")).agg(
         F.count_if(before & after).alias("n_kept"),
         F.count_if(~before).alias("n_gained"),
         F.count_if(~after).alias("n_lost"),
-        F.count_if(~before & F.col("flagged_contact")).alias("n_gained_flagged"),
+        F.count_if(~before & F.col("flagged_other")).alias("n_gained_flagged"),
     )

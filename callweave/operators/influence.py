@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import or_false, or_zero, with_parsed
-from callweave.functions.times import parse_call_time
+from callweave.functions.columns import or_false, or_zero
 from callweave.operators.call_graph import FLAGGED, call_arcs, with_labels
-from callweave.operators.contacts import as_vertices
+from callweave.operators.contacts import as_vertices, first_calls
 from callweave.operators.iteration import messenger, repeat, settle, with_loops
 from callweave.operators.network import Network, stack
 from callweave.sources.scratch import materialize, read_together, store
@@ -81,9 +80,7 @@ def time_ordered_exposure(relation: DataFrame, listings: DataFrame) -> DataFrame
     ``listings`` gives each phone's earliest ``flagged_at``. Every first call of a pair counts, since only
     a later one may come after the exposure.
     """
-    timed = with_parsed(relation.where("phone != receiverphone"), at=parse_call_time("first_call_time"))
-    links = timed.selectExpr("least(phone, receiverphone) AS a", "greatest(phone, receiverphone) AS b", "at")
-    network = Network.build(links.dropna().distinct())
+    network = Network.build(first_calls(relation).withColumnRenamed("since", "at").dropna().distinct())
     listed = materialize(as_vertices(listings))
     phones = network.arcs().select("id").union(listed.select("id")).distinct()
     with messenger(network, with_loops(network.arcs(), phones)) as send:

@@ -18,16 +18,23 @@ from pyspark.sql import functions as F
 
 from callweave import defaults
 from callweave.functions.columns import fan_out
-from callweave.operators.contacts import as_vertices, contact_counts, subject_contacts
+from callweave.operators.contacts import (
+    as_vertices,
+    contact_counts,
+    latest_cutoffs,
+    subject_contacts,
+    subject_links,
+    timed_network,
+)
 from callweave.operators.network import Network, both_ways
 from callweave.operators.ordering import running_totals, totals_before
-from callweave.operators.skew import lookup_join
+from callweave.operators.skew import Lookup, lookup_join
 from callweave.operators.triangles import UpwardLists, edge_support, find_triangles, ranked_edges
 from callweave.sources.scratch import materialize, store
 
 
 def shared_contacts(
-    network: Network, subjects: DataFrame, *marks: DataFrame, where: str = "true", carry: Sequence[str] = ()
+    links: DataFrame, subjects: DataFrame, *marks: DataFrame, where: str = "true", carry: Sequence[str] = ()
 ) -> DataFrame:
     """What the contacts of each subject know of each other.
 
@@ -40,9 +47,11 @@ def shared_contacts(
     ends. A value named in ``carry`` is added as ``x_contact`` and ``x_other``.
     """
     roles = fan_out(("id", "cutoff", "pooled_cutoff"), ("phone", "cutoff", "null"), ("contact", "null", "cutoff"))
-    nearby = subject_contacts(network, subjects.select("phone", "cutoff")).select(roles)
-    pairs = ranked_edges(network, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL")
-    lists = UpwardLists.build(pairs.dropna(subset="since").where(where), network.hubs, ["cutoff", *carry], ["since"])
+    nearby = subject_links(links, subjects).select(roles)
+    ranked = ranked_edges(links, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL").where(where)
+    values = [f"{name}_{end}" for name in ("rank", "cutoff", *carry) for end in "ab"]
+    pairs = ranked.groupBy("a", "b").agg(*(F.min(name).alias(name) for name in ("since", *values)))
+    lists = UpwardLists.build(pairs.dropna(subset="since"), ["cutoff", *carry], ["since"])
     itself = _cast_roles(lists.edges(), ["abb", "baa"], carry)
     others = _cast_roles(lists.triangles(), permutations("abc"), carry)
     return itself.union(others).where("knew_both < cutoff")
@@ -71,10 +80,10 @@ def _cast_roles(rows: DataFrame, castings: Iterable[Sequence[str]], carry: Seque
 
 
 def _shared_at_own_cutoff(
-    network: Network, subjects: DataFrame, registered: DataFrame, *marks: DataFrame, carry: Sequence[str] = ()
+    links: DataFrame, subjects: DataFrame, registered: DataFrame, *marks: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     members = as_vertices(registered, mark="registered")
-    shared = shared_contacts(network, subjects, members, *marks, where="registered_a OR registered_b", carry=carry)
+    shared = shared_contacts(links, subjects, members, *marks, where="registered_a OR registered_b", carry=carry)
     return shared.where("since < cutoff")
 
 
@@ -93,19 +102,20 @@ def with_figures(subjects: DataFrame, figures: DataFrame) -> DataFrame:
     return subjects.join(figures, "phone", "left").fillna(0, figures.drop("phone").columns)
 
 
-def own_cutoff_scores(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def own_cutoff_scores(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """Add ``n_contacts``, ``best_overlap`` and ``score`` to the subjects, both hops cut at each one's own time."""
-    overlaps = _count_per_contact(_shared_at_own_cutoff(network, subjects, registered))
+    overlaps = _count_per_contact(_shared_at_own_cutoff(links, subjects, registered))
     return with_figures(subjects, best_overlaps(overlaps))
 
 
 def scores_without_hubs(
-    network: Network, subjects: DataFrame, registered: DataFrame, max_contacts: int = defaults.MAX_PERSONAL_CONTACTS
+    links: DataFrame, subjects: DataFrame, registered: DataFrame, max_contacts: int = defaults.MAX_PERSONAL_CONTACTS
 ) -> DataFrame:
     """Own-cut-off scores without the phones that have over ``max_contacts`` contacts; ``n_hubs`` counts those."""
+    network = timed_network(links)
     hubs, hub = network.degrees().where(F.col("degree") > max_contacts).selectExpr("id", "true AS hub"), F.col("hub")
     figures = (
-        _shared_at_own_cutoff(network, subjects, registered, hubs, carry=["hub"])
+        _shared_at_own_cutoff(network.edges, subjects, registered, hubs, carry=["hub"])
         .groupBy("phone", "contact", F.isnotnull("hub_contact").alias("hub"))
         .agg(F.count_if(F.isnull("hub_other")).alias("n_common"))
         .groupBy("phone")
@@ -118,22 +128,26 @@ def scores_without_hubs(
     return with_figures(subjects, figures)
 
 
-def circle_sizes(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def circle_sizes(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, contact, circle_size, n_common)``: each contact's whole circle at the subject's cut-off."""
-    overlaps = store(_count_per_contact(_shared_at_own_cutoff(network, subjects, registered), "cutoff"))
-    counted = network.with_edges(network.edges_touching(as_vertices(registered)))
-    counts = contact_counts(counted, overlaps.rows.selectExpr("contact AS phone", "cutoff"))
+    overlaps = store(_count_per_contact(_shared_at_own_cutoff(links, subjects, registered), "cutoff"))
+    requests = overlaps.rows.selectExpr("contact AS phone", "cutoff")
+    members = Lookup.of(as_vertices(registered, mark="member"))
+    hubs = HotKeys() if members.small else HotKeys.find(links, "a", "b")
+    circles = subject_contacts(links, latest_cutoffs(requests))
+    circles = members.attach(circles, "phone", "contact", how="left", hot=hubs).where("member_phone OR member_contact")
+    counts = contact_counts(circles, requests)
     sizes = counts.selectExpr("phone AS contact", "cutoff", "n_contacts + 1 AS circle_size")
     sized = lookup_join(overlaps.rows, sizes, ["contact", "cutoff"], n_rows=overlaps.n_rows)
     return sized.select("phone", "contact", "circle_size", "n_common")
 
 
-def evidence(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def evidence(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, best_contact, shared, score)``: who gives a subject its own-cut-off score, and through whom.
 
     Of equally good contacts the first by code point is named. Only the winner's list is ever gathered.
     """
-    shared = store(_shared_at_own_cutoff(network, subjects, registered).select("phone", "contact", "other"))
+    shared = store(_shared_at_own_cutoff(links, subjects, registered).select("phone", "contact", "other"))
     ranking = F.struct(-F.col("n_common"), "contact")
     best = (
         _count_per_contact(shared.rows)
@@ -148,16 +162,15 @@ def evidence(network: Network, subjects: DataFrame, registered: DataFrame) -> Da
     )
 
 
-def pooled_circles(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def pooled_circles(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(contact, other, pooled_cutoff)``: the circle of every registered contact of the subjects."""
-    contacts = subject_contacts(network, subjects)
-    latest = contacts.groupBy(F.col("contact").alias("phone")).agg(F.max("cutoff").alias("cutoff"))
+    latest = latest_cutoffs(subject_links(links, subjects).selectExpr("contact AS phone", "cutoff"))
     pooled = materialize(latest.join(registered, "phone", "left_semi"))
-    members = subject_contacts(network, pooled).select("phone", "contact", "cutoff")
+    members = subject_contacts(links, pooled).select("phone", "contact", "cutoff")
     return members.union(pooled.select("phone", "phone", "cutoff")).toDF("contact", "other", "pooled_cutoff")
 
 
-def pooled_overlaps(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def pooled_overlaps(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """Per subject and contact, the overlap with the contact's circle, or 0 if the contact is not registered.
 
     ``n_common`` cuts the circle at the latest cut-off of all subjects that have the contact, which lets
@@ -165,7 +178,7 @@ def pooled_overlaps(network: Network, subjects: DataFrame, registered: DataFrame
     """
     members = as_vertices(registered, mark="registered")
     return (
-        shared_contacts(network, subjects, members, carry=["registered", "pooled_cutoff"])
+        shared_contacts(links, subjects, members, carry=["registered", "pooled_cutoff"])
         .groupBy("phone", "contact")
         .agg(
             F.expr("count_if(registered_contact AND since < pooled_cutoff_contact) AS n_common"),
@@ -174,19 +187,18 @@ def pooled_overlaps(network: Network, subjects: DataFrame, registered: DataFrame
     )
 
 
-def pooled_scores(network: Network, subjects: DataFrame, registered: DataFrame) -> DataFrame:
+def pooled_scores(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, n_contacts, best_overlap, score)`` with pooled cut-offs, for the subjects that have contacts."""
-    return best_overlaps(pooled_overlaps(network, subjects, registered))
+    return best_overlaps(pooled_overlaps(links, subjects, registered))
 
 
-def request_scores(network: Network, requests: DataFrame, registered: DataFrame) -> DataFrame:
+def request_scores(links: DataFrame, requests: DataFrame, registered: DataFrame) -> DataFrame:
     """``(phone, cutoff, n_contacts, score)`` per distinct request, over its registered contacts.
 
     Contact counts and overlaps only grow with time. Each phone's history is therefore laid out once, up
     to its latest cut-off, and every request reads its figures off that history.
     """
-    subjects = requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
-    shared = shared_contacts(network, subjects, as_vertices(registered, mark="member"), carry=["member"])
+    shared = shared_contacts(links, latest_cutoffs(requests), as_vertices(registered, mark="member"), carry=["member"])
     gains = shared.where("since < cutoff AND (member_contact OR contact = other)").selectExpr(
         "phone", "contact", "greatest(knew_both, since) AS at", "if(member_contact, 1, 0) AS overlap", "at AS met_at"
     )

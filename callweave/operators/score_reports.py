@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_zero
-from callweave.operators.contacts import contact_counts, subject_contacts
-from callweave.operators.network import Network
+from callweave.operators.contacts import contact_counts, latest_cutoffs, subject_contacts
 from callweave.sources.scratch import materialize
 
 THRESHOLDS_PCT = range(0, 101, 10)
@@ -16,14 +15,14 @@ def score_pct() -> Column:
     return F.expr("100 * best_overlap div greatest(n_contacts, 1)").cast("int")
 
 
-def run_counts(network: Network, requests: DataFrame, registered: DataFrame) -> DataFrame:
-    """One row of control totals: how much of the distinct ``requests`` the network and accounts cover."""
+def run_counts(links: DataFrame, requests: DataFrame, registered: DataFrame) -> DataFrame:
+    """One row of control totals: how much of the distinct ``requests`` the links and accounts cover."""
     requests = materialize(requests)
-    per_phone = contact_counts(network, requests).groupBy("phone").agg(
+    found = materialize(subject_contacts(links, latest_cutoffs(requests)))
+    per_phone = contact_counts(found, requests).groupBy("phone").agg(
         F.count("*").alias("requests"), F.sum("n_contacts").alias("links")
     )
-    subjects = requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
-    contacts = subject_contacts(network, subjects).select(F.col("contact").alias("phone")).distinct()
+    contacts = found.select(F.col("contact").alias("phone")).distinct()
     known = contacts.join(registered, "phone").select(F.col("phone").alias("registered_contact"))
     return per_phone.unionByName(known, allowMissingColumns=True).agg(
         or_zero(F.sum("requests")).alias("n_requests"),

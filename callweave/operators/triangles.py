@@ -15,28 +15,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.functions.columns import fan_out
+from callweave.functions.columns import fan_out, or_zero
 from callweave.operators.network import Network, stack
 from callweave.operators.skew import HotKeys, Lookup
-from callweave.sources.scratch import materialize
+from callweave.sources.scratch import store
 
 # A vertex is busy from about this degree on, as estimated from this share of the edges.
 _BUSY_DEGREE = 64
 _RANKING_SAMPLE = 1 / 16
 
 
-def ranked_edges(network: Network, *values: DataFrame, among: str | None = None) -> DataFrame:
-    """The edges with the ``rank`` and each vertex value ``x`` of their ends, as ``x_a`` and ``x_b``.
+def ranked_edges(
+    edges: DataFrame, *values: DataFrame, among: str | None = None, hubs: HotKeys | None = None
+) -> DataFrame:
+    """The edges ``a < b`` with the ``rank`` and each vertex value ``x`` of their ends, as ``x_a`` and ``x_b``.
 
     The tables ``values`` are keyed by ``id``; where one repeats an id, the greatest value counts.
     ``among`` is a condition on the values that both ends of an edge must meet.
     """
-    sightings = network.edges.sample(_RANKING_SAMPLE, seed=0).selectExpr("explode(array(a, b)) AS id", "1 AS rank")
+    sightings = edges.sample(_RANKING_SAMPLE, seed=0).selectExpr("explode(array(a, b)) AS id", "1 AS rank")
     rows = stack(sightings, *values)
     rank = F.when(F.count("rank") >= _BUSY_DEGREE * _RANKING_SAMPLE, F.count("rank")).alias("rank")
     vertices = rows.groupBy("id").agg(rank, *(F.max(name).alias(name) for name in rows.columns[2:]))
     known = Lookup.of(vertices.where(among) if among else vertices.dropna(how="all", subset=rows.columns[1:]))
-    return known.attach(network.edges, "a", "b", how="inner" if among else "left", hot=network.hubs)
+    return known.attach(edges, "a", "b", how="inner" if among else "left", hot=hubs)
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,15 @@ class UpwardLists:
     """
 
     rows: DataFrame
-    hubs: HotKeys
+    n_edges: int
     vertex_values: Sequence[str]
     edge_values: Sequence[str]
 
     @classmethod
     def build(
-        cls, edges: DataFrame, hubs: HotKeys, vertex_values: Sequence[str] = (), edge_values: Sequence[str] = ()
+        cls, edges: DataFrame, vertex_values: Sequence[str] = (), edge_values: Sequence[str] = ()
     ) -> "UpwardLists":
-        """List all or some of a network's ``ranked_edges``, with the named values."""
+        """List distinct ``ranked_edges``, with the named values."""
         fields = ["rank", "id", *vertex_values]
         end_a, end_b = (f"struct({', '.join(f'{_at(end, name)} AS {name}' for name in fields)})" for end in "ab")
         a_is_lower = "coalesce(rank_a, 0) <= coalesce(rank_b, 0)"
@@ -68,8 +70,9 @@ class UpwardLists:
         arrays = [f"higher.{name} AS {name}_list" for name in (*vertex_values, *edge_values)]
         # No list is long, and gathering parts of them ahead of the shuffle would not make it any smaller.
         lists = upward.repartition("id").groupBy("id", *vertex_values).agg(higher)
-        rows = materialize(lists.selectExpr("id", *vertex_values, "higher.id AS ids", *arrays))
-        return cls(rows, hubs, vertex_values, edge_values)
+        rows = lists.selectExpr("id", *vertex_values, "higher.id AS ids", *arrays)
+        stored = store(rows, n_edges=or_zero(F.sum(F.size("ids"))))
+        return cls(stored.rows, stored.metrics["n_edges"], vertex_values, edge_values)
 
     def edges(self) -> DataFrame:
         """Every edge once, from ``a`` up to ``b``, with vertex values as ``x_a``, ``x_b`` and its own as ``y_ab``."""
@@ -81,7 +84,7 @@ class UpwardLists:
         arrays = ["ids", *(f"{name}_list" for name in self.edge_values)]
         above_b = [f"slice({name}, at + 2, size(ids)) AS {name}_a" for name in arrays]
         probes = self._entries().where("at < size(ids) - 1").selectExpr(*self._lower_edge(), *above_b)
-        return self.hubs.attach(probes, self.rows, "b")
+        return HotKeys.find(probes, "b", n_rows=self.n_edges).attach(probes, self.rows, "b")
 
     def triangles(self) -> DataFrame:
         """Every triangle ``(a, b, c)`` once, in no particular order of the three.
@@ -122,7 +125,7 @@ def on_sides(name: str) -> list[str]:
 
 def find_triangles(network: Network, *edge_values: str) -> DataFrame:
     """Every triangle once, as ``(a, b, c)`` in no particular order, with ``edge_values`` on its sides."""
-    return UpwardLists.build(ranked_edges(network), network.hubs, edge_values=edge_values).triangles()
+    return UpwardLists.build(ranked_edges(network.edges, hubs=network.hubs), edge_values=edge_values).triangles()
 
 
 def in_id_order(triangles: DataFrame, *others: Column | str) -> DataFrame:

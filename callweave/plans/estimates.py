@@ -38,5 +38,5 @@ def approx_hub_phones(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_broker_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Every member's betweenness among members, to within 0.02: who brokers between otherwise separate groups."""
-    inputs = Inputs(spark, folder)
-    return estimate_betweenness(*inputs.member_part(inputs.graph()))
+    graph = Inputs(spark, folder).member_graph()
+    return estimate_betweenness(graph.network(), graph.vertices)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from callweave import defaults
 from callweave.operators import call_graph, cohorts, contacts, overlap
 from callweave.operators.network import Network
-from callweave.sources.scratch import materialize
 from callweave.sources.tables import Tables
 
 
@@ -40,22 +39,22 @@ class Inputs(Tables):
         """The latest contacts, whatever their times."""
         return contacts.contact_network(self.latest())
 
-    def first_call_network(self) -> Network:
-        """The latest contacts, timed by their first calls."""
-        return contacts.first_call_network(self.latest())
+    def first_calls(self) -> DataFrame:
+        """The latest links, timed by their first calls."""
+        return contacts.first_calls(self.latest())
 
-    def last_call_network(self) -> Network:
-        """The latest contacts, timed by their last calls."""
-        return contacts.last_call_network(self.latest())
+    def last_calls(self) -> DataFrame:
+        """The latest links, timed by their last calls."""
+        return contacts.last_calls(self.latest())
 
-    def cohort_scoring(self) -> tuple[Network, DataFrame, DataFrame]:
-        """The network, subjects and registered phones with which the cohort is scored."""
-        return self.last_call_network(), self.cohort_subjects(), self.registered()
+    def cohort_scoring(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The links, subjects and registered phones with which the cohort is scored."""
+        return self.last_calls(), self.cohort_subjects(), self.registered()
 
     def registration_scores(self) -> DataFrame:
         """Every phone's overlap score as of its first registration, and whether it is ``flagged``."""
         subjects = cohorts.all_subjects(self.accounts)
-        scores = overlap.own_cutoff_scores(self.last_call_network(), subjects, self.registered())
+        scores = overlap.own_cutoff_scores(self.last_calls(), subjects, self.registered())
         return cohorts.with_flag(scores, self.flagged)
 
     def call_edges(self, dt: str = defaults.GRAPH_SNAPSHOT) -> DataFrame:
@@ -82,7 +81,6 @@ class Inputs(Tables):
         """The members with their labels."""
         return call_graph.member_labels(self.accounts, self.flagged, defaults.LABEL_DATE)
 
-    def member_part(self, graph: Network) -> tuple[Network, DataFrame]:
-        """A graph's edges between members, and its members, those left without edges included."""
-        vertices = materialize(graph.vertices().join(self.members(), "id", "left_semi"))
-        return graph.induced(vertices), vertices
+    def member_graph(self) -> call_graph.CallGraph:
+        """The call graph's members, those left without edges included, and the edges between them."""
+        return call_graph.CallGraph.from_edges(self.call_edges()).restricted_to(self.members())

@@ -13,7 +13,7 @@ from callweave.sources import scratch
 def flag_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the registrations before the cohort's month, store the model, and give the later ones a risk."""
     inputs, model = Inputs(spark, folder), scratch.new_path(spark, "risk-model")
-    features = flag_risk.registration_features(inputs.first_call_network(), inputs.accounts, inputs.flagged)
+    features = flag_risk.registration_features(inputs.latest(), inputs.accounts, inputs.flagged)
     features = scratch.materialize(features)
     risk_model.train_and_store(features, model, before=defaults.COHORT_START)
     return risk_model.score_with_stored(features, model, since=defaults.COHORT_START)

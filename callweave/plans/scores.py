@@ -15,7 +15,7 @@ from callweave.sources.review_file import review_requests, review_subjects
 def contacts_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Whom each reviewed phone had been in contact with before each of its cut-offs."""
     inputs = Inputs(spark, folder)
-    found = contacts.request_contacts(inputs.first_call_network(), review_requests(inputs.review_lines))
+    found = contacts.request_contacts(inputs.first_calls(), review_requests(inputs.review_lines))
     return found.select("phone", "cutoff", "contact", F.col("since").alias("first_contact"))
 
 
@@ -23,14 +23,14 @@ def second_hop_pooled(spark: SparkSession, folder: str) -> DataFrame:
     """The circle of every registered contact of the reviewed phones, cut at the latest cut-off that reaches it."""
     inputs = Inputs(spark, folder)
     subjects = review_subjects(inputs.review_lines)
-    return overlap.pooled_circles(inputs.first_call_network(), subjects, inputs.established())
+    return overlap.pooled_circles(inputs.first_calls(), subjects, inputs.established())
 
 
 def overlap_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of a scoring run: how much of the review file the snapshot and the accounts cover."""
     inputs = Inputs(spark, folder)
     requests = review_requests(inputs.review_lines)
-    return score_reports.run_counts(inputs.first_call_network(), requests, inputs.established())
+    return score_reports.run_counts(inputs.first_calls(), requests, inputs.established())
 
 
 def overlap_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def overlap_by_contact(spark: SparkSession, folder: str) -> DataFrame:
     """The figures behind a review file's scores: each phone's overlap with each contact, pooled and at its own time."""
     inputs = Inputs(spark, folder)
     subjects = review_subjects(inputs.review_lines)
-    return overlap.pooled_overlaps(inputs.first_call_network(), subjects, inputs.established())
+    return overlap.pooled_overlaps(inputs.first_calls(), subjects, inputs.established())
 
 
 def overlap_own_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,10 +76,10 @@ def overlap_without_hubs(spark: SparkSession, folder: str) -> DataFrame:
 def overlap_by_number(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort's scores with all spellings of a number as one phone, so that retyping a copied list hides nothing."""
     inputs = Inputs(spark, folder)
-    network = contacts.last_call_network(by_number(inputs.latest(), "phone", "receiverphone"))
+    links = contacts.last_calls(by_number(inputs.latest(), "phone", "receiverphone"))
     subjects = cohorts.cohort_subjects(by_number(inputs.cohort(), "phone_no"), by_number(inputs.flagged, "phone"))
     registered = cohorts.registered_phones(by_number(inputs.accounts, "phone_no"))
-    return overlap.own_cutoff_scores(network, subjects, registered).drop("cutoff")
+    return overlap.own_cutoff_scores(links, subjects, registered).drop("cutoff")
 
 
 def overlap_separation_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +96,8 @@ def approx_overlap_scores(spark: SparkSession, folder: str) -> DataFrame:
 def flagged_exposure_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each phone's registered, flagged and indirectly exposed contacts, as they stood at its registration."""
     inputs = Inputs(spark, folder)
-    network, subjects = inputs.first_call_network(), cohorts.all_subjects(inputs.accounts)
-    known = contacts.subject_contacts(network, subjects)
+    network, subjects = contacts.timed_network(inputs.first_calls()), cohorts.all_subjects(inputs.accounts)
+    known = contacts.subject_links(network.edges, subjects, network.hubs)
     registrations, listings = cohorts.first_registrations(inputs.accounts), cohorts.first_listings(inputs.flagged)
     counts = exposure.exposure_counts(network, known, registrations, listings)
     return overlap.with_figures(subjects.select("phone"), counts)

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from callweave import defaults
 from callweave.operators import cohorts, communities, components, dense_regions, influence
-from callweave.operators.call_graph import FLAGGED, first_events
+from callweave.operators.call_graph import FLAGGED, first_events, two_way
 from callweave.plans.inputs import Inputs
 
 
 def member_components(spark: SparkSession, folder: str) -> DataFrame:
     """The members split into connected groups."""
-    inputs = Inputs(spark, folder)
-    return components.connected_components(*inputs.member_part(inputs.graph()))
+    graph = Inputs(spark, folder).member_graph()
+    return components.connected_components(graph.network(), graph.vertices)
 
 
 def strong_calling_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of members in which everyone reaches everyone along the direction of calls."""
-    inputs = Inputs(spark, folder)
-    return components.strong_components(*inputs.member_part(inputs.two_way_graph()))
+    graph = Inputs(spark, folder).member_graph()
+    return components.strong_components(graph.network(two_way), graph.vertices)
 
 
 def flagged_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Connected rings of flagged members, with their density and the unflagged members attached to them."""
     inputs = Inputs(spark, folder)
-    return components.flagged_rings(inputs.graph(), inputs.labels())
+    return components.flagged_rings(inputs.member_graph().network(), inputs.labels())
 
 
 def registration_waves(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,8 @@ def triangle_truss_groups(spark: SparkSession, folder: str) -> DataFrame:
 def propagated_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The members grouped by ten neighbour votes, with each community's flagged share."""
     inputs = Inputs(spark, folder)
-    members = communities.vote_communities(*inputs.member_part(inputs.graph()))
+    graph = inputs.member_graph()
+    members = communities.vote_communities(graph.network(), graph.vertices)
     return communities.describe_communities(members, inputs.labels())
 
 

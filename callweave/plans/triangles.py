@@ -7,7 +7,6 @@ from callweave import defaults
 from callweave.functions.times import moment
 from callweave.jobs import graph_export
 from callweave.operators import call_graph, cohesion
-from callweave.operators.call_graph import CallGraph
 from callweave.operators.network import Network
 from callweave.operators.triangles import corners, find_triangles, vertex_triangles
 from callweave.plans.inputs import Inputs
@@ -17,20 +16,16 @@ from callweave.sources.text_files import read_lines
 DURATION_BOUNDS = 0, 10, 30, 60, 300, 1_800
 
 
-def _member_graph(inputs: Inputs) -> CallGraph:
-    return CallGraph.from_edges(inputs.call_edges()).restricted_to(inputs.members())
-
-
 def triangle_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the opposite edge of every triangle through each member as text, and return the file's lines."""
     output = scratch.new_path(spark, "triangles")
-    graph_export.export_triangles(_member_graph(Inputs(spark, folder)), output)
+    graph_export.export_triangles(Inputs(spark, folder).member_graph(), output)
     return read_lines(spark, output)
 
 
 def triangle_lists_attached(spark: SparkSession, folder: str) -> DataFrame:
     """Every member with the list of the opposite edges of its triangles among members."""
-    return _member_graph(Inputs(spark, folder)).with_triangle_lists().vertices
+    return Inputs(spark, folder).member_graph().with_triangle_lists().vertices
 
 
 def triangles_precanonical(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +74,8 @@ def later_flag_rate_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """A back-test: how often unflagged members were flagged later, by their flagged neighbours and triangles."""
     inputs = Inputs(spark, folder)
     later = call_graph.listings(inputs.flagged).where(F.col("flagged_at") >= moment(defaults.LABEL_DATE))
-    return cohesion.later_flag_rates(inputs.graph(), inputs.labels(), later)
+    graph = inputs.member_graph().labelled(inputs.labels())
+    return cohesion.later_flag_rates(graph.network(), graph.vertices, later)
 
 
 def triangle_closure_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from callweave.operators.contacts import first_call_network
+from callweave.operators.contacts import first_calls, timed_network
 from callweave.operators.overlap import request_scores
 from callweave.sources.review_file import usable_lines
 from callweave.sources.scratch import Stored, materialize
@@ -22,9 +22,9 @@ class ReviewScoring(StreamJob):
 
     def start(self, lines: DataFrame, snapshot: DataFrame, registered: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of review lines against a snapshot and the ``registered`` phones, prepared once."""
-        network, registered = first_call_network(snapshot), materialize(registered)
+        links, registered = timed_network(first_calls(snapshot)).edges, materialize(registered)
 
         def apply(batch: Stored, version: str) -> None:
-            self.scores.add(request_scores(network, batch.rows, registered), version)
+            self.scores.add(request_scores(links, batch.rows, registered), version)
 
         return [self._process("scores", usable_lines(lines), apply)]

@@ -55,7 +55,7 @@ def test_a_clique_on_the_verge_of_busy_has_all_its_triangles(network):
 def test_a_hub_with_the_smallest_id_still_gets_no_long_list(network):
     rim = range(1, 3_001)
     wheel = network([(0, vertex) for vertex in rim] + _cycle(rim))
-    lists = UpwardLists.build(ranked_edges(wheel), wheel.hubs)
+    lists = UpwardLists.build(ranked_edges(wheel.edges))
     assert lists.rows.agg(F.max(F.size("ids"))).first()[0] <= 3
     assert lists.triangles().count() == len(rim)
 

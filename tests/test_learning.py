@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from callweave.functions.times import moment, parse_call_time, parse_text_time
 from callweave.learning.flag_risk import registration_features
-from callweave.operators.contacts import first_call_network
 from callweave.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import SERVICE
@@ -18,7 +17,7 @@ def test_risk_features_ignore_the_future_and_the_phones_own_listings(spark, fram
     own_listing = frame("phone string, createdate string", [(SERVICE, "1000-01-01 00:00:00")])
 
     def features(snapshot, accounts, flagged):
-        everyone = registration_features(first_call_network(snapshot), accounts.union(account), flagged)
+        everyone = registration_features(snapshot, accounts.union(account), flagged)
         return rows_of(everyone.where(F.col("phone") == SERVICE).drop("flagged"))
 
     snapshot, cutoff = tables.snapshot("20171008"), moment(REGISTERED_AT)

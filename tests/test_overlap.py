@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from callweave.operators import overlap
-from callweave.operators.contacts import first_call_network
+from callweave.operators.contacts import first_calls
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import call_time
 
@@ -18,7 +18,7 @@ def _day(day):
 def _inputs(frame, calls, cutoffs, registered):
     rows = [(caller, receiver, call_time(_day(day)) if day else None) for caller, receiver, day in calls]
     return (
-        first_call_network(frame("phone string, receiverphone string, first_call_time bigint", rows)),
+        first_calls(frame("phone string, receiverphone string, first_call_time bigint", rows)),
         frame("phone string, cutoff timestamp_ntz", [(phone, _day(day)) for phone, day in cutoffs]),
         frame("phone string", [(phone,) for phone in registered]),
     )
