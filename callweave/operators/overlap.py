@@ -28,7 +28,7 @@ from callweave.operators.contacts import (
 )
 from callweave.operators.network import Network, both_ways
 from callweave.operators.ordering import running_totals, totals_before
-from callweave.operators.skew import Lookup, lookup_join
+from callweave.operators.skew import HotKeys, Lookup, lookup_join
 from callweave.operators.triangles import UpwardLists, edge_support, find_triangles, ranked_edges
 from callweave.sources.scratch import materialize, store
 
