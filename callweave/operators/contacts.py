@@ -97,16 +97,17 @@ def latest_cutoffs(requests: DataFrame) -> DataFrame:
     return requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
 
 
-def subject_links(links: DataFrame, subjects: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+def subject_links(links: DataFrame, subjects: Lookup, hubs: HotKeys | None = None) -> DataFrame:
     """``(phone, cutoff, contact, since)`` for each link that a subject had strictly before its cut-off."""
     arcs = both_ways(links).withColumnsRenamed({"id": "phone", "other": "contact"})
-    known = Lookup.of(subjects.select("phone", "cutoff")).join(arcs, "phone", hot=hubs)
+    known = subjects.join(arcs, "phone", hot=hubs)
     return known.where("since < cutoff").select("phone", "cutoff", "contact", "since")
 
 
 def subject_contacts(links: DataFrame, subjects: DataFrame) -> DataFrame:
     """Like ``subject_links``, with each contact once."""
-    return subject_links(links, subjects).groupBy("phone", "cutoff", "contact").agg(F.min("since").alias("since"))
+    known = subject_links(links, Lookup.of(subjects.select("phone", "cutoff")))
+    return known.groupBy("phone", "cutoff", "contact").agg(F.min("since").alias("since"))
 
 
 def request_contacts(links: DataFrame, requests: DataFrame) -> DataFrame:

@@ -46,11 +46,17 @@ def shared_contacts(
     of the subjects that have them. ``where`` narrows the pairs by the values ``x_a`` and ``x_b`` of their
     ends. A value named in ``carry`` is added as ``x_contact`` and ``x_other``.
     """
+    asked, hubs = Lookup.of(subjects.select("phone", "cutoff")), None
+    if not asked.small:
+        # All links will be shuffled more than once, so merging their repeats first pays off.
+        network = timed_network(links)
+        links, hubs = network.edges, network.hubs
+
     roles = fan_out(("id", "cutoff", "pooled_cutoff"), ("phone", "cutoff", "null"), ("contact", "null", "cutoff"))
-    nearby = subject_links(links, subjects).select(roles)
-    ranked = ranked_edges(links, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL").where(where)
+    nearby = subject_links(links, asked, hubs).select(roles)
+    ranked = ranked_edges(links, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL", hubs=hubs)
     values = [f"{name}_{end}" for name in ("rank", "cutoff", *carry) for end in "ab"]
-    pairs = ranked.groupBy("a", "b").agg(*(F.min(name).alias(name) for name in ("since", *values)))
+    pairs = ranked.where(where).groupBy("a", "b").agg(*(F.min(name).alias(name) for name in ("since", *values)))
     lists = UpwardLists.build(pairs.dropna(subset="since"), ["cutoff", *carry], ["since"])
     itself = _cast_roles(lists.edges(), ["abb", "baa"], carry)
     others = _cast_roles(lists.triangles(), permutations("abc"), carry)
@@ -164,7 +170,7 @@ def evidence(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> Da
 
 def pooled_circles(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(contact, other, pooled_cutoff)``: the circle of every registered contact of the subjects."""
-    latest = latest_cutoffs(subject_links(links, subjects).selectExpr("contact AS phone", "cutoff"))
+    latest = latest_cutoffs(subject_links(links, Lookup.of(subjects)).selectExpr("contact AS phone", "cutoff"))
     pooled = materialize(latest.join(registered, "phone", "left_semi"))
     members = subject_contacts(links, pooled).select("phone", "contact", "cutoff")
     return members.union(pooled.select("phone", "phone", "cutoff")).toDF("contact", "other", "pooled_cutoff")

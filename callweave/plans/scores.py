@@ -7,6 +7,7 @@ from callweave.functions.times import month_of
 from callweave.jobs import scoring
 from callweave.operators import cohorts, contacts, exposure, overlap, score_reports, similarity
 from callweave.operators.contacts import by_number
+from callweave.operators.skew import Lookup
 from callweave.plans.inputs import Inputs
 from callweave.sources import scratch
 from callweave.sources.review_file import review_requests, review_subjects
@@ -96,11 +97,11 @@ def approx_overlap_scores(spark: SparkSession, folder: str) -> DataFrame:
 def flagged_exposure_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each phone's registered, flagged and indirectly exposed contacts, as they stood at its registration."""
     inputs = Inputs(spark, folder)
-    network, subjects = contacts.timed_network(inputs.first_calls()), cohorts.all_subjects(inputs.accounts)
+    network, subjects = contacts.timed_network(inputs.first_calls()), Lookup.of(cohorts.all_subjects(inputs.accounts))
     known = contacts.subject_links(network.edges, subjects, network.hubs)
-    registrations, listings = cohorts.first_registrations(inputs.accounts), cohorts.first_listings(inputs.flagged)
-    counts = exposure.exposure_counts(network, known, registrations, listings)
-    return overlap.with_figures(subjects.select("phone"), counts)
+    registrations = subjects.rows.withColumnRenamed("cutoff", "registered_at")
+    counts = exposure.exposure_counts(network, known, registrations, cohorts.first_listings(inputs.flagged))
+    return overlap.with_figures(subjects.rows.select("phone"), counts)
 
 
 def hidden_flagged_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from callweave.functions.times import epoch_seconds, format_time, moment
 from callweave.operators import calls as call_ops
 from callweave.operators import cohorts
 from callweave.operators.call_backs import call_backs
-from callweave.operators.calls import PAIR, contact_calls
+from callweave.operators.calls import PAIR, contact_calls, thin_out_copies
 from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources import schemas
 from callweave.sources.scratch import Stored
@@ -60,7 +60,7 @@ class PairTotals(StreamJob):
         If first deliveries keep to the order of ``received_at`` within ``max_disorder_hours``, any row that
         lags further is a copy, and call ids need to be remembered no longer than that.
         """
-        usable = _expiring(call_ops.usable_calls(calls), "received_at", max_disorder_hours)
+        usable = _expiring(call_ops.usable_calls(thin_out_copies(calls)), "received_at", max_disorder_hours)
         identity = [name for name in ("call_id", "event_time") if name in usable.columns]
         totals = call_ops.pair_totals(usable.dropDuplicates(identity))
         return [
@@ -106,7 +106,8 @@ class DiallingBursts(StreamJob):
             lifetime = max_disorder_hours + 2 * max_delay_hours + 1
 
         window_start = F.window("called_at", "1 hour", "30 minutes")["start"]
-        hours = _expiring(calls.where(~untimely).withColumn("window_start", window_start), "window_start", lifetime)
+        timely = thin_out_copies(calls.where(~untimely).select("call_id", *PAIR, "called_at"))
+        hours = _expiring(timely.withColumn("window_start", window_start), "window_start", lifetime)
         key = [name for name in ("phone", "window_start", "event_time") if name in hours.columns]
         counts = (
             hours.select(*key, fan_out(("call_id", "receiver"), ("call_id", "null"), ("null", "receiverphone")))
@@ -160,9 +161,9 @@ class ReturnedCalls(StreamJob):
         log = self._table("calls", f"call_id bigint, {_PAIR}, called_at timestamp_ntz, talk_seconds bigint")
 
         def apply(batch: Stored, version: str) -> None:
-            log.add(batch.rows, version)
+            log.add(batch.rows.distinct(), version)
             earlier = _around(log.read(before=version), batch, seconds=2 * max_wait)
-            self.matches.add(call_backs(batch.rows, earlier, max_wait), version)
+            self.matches.add(call_backs(log.added_by(version), earlier, max_wait), version)
 
         feed = contact_calls(calls).select("call_id", *PAIR, "called_at", "talk_seconds")
         return [self._process("matches", feed, apply, **_time_span())]

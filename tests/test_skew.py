@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.operators import skew
+from callweave.operators.calls import thin_out_copies
 from callweave.operators.ordering import running_totals, totals_before, with_position
 from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
 from tests.comparing import plan_of, rows_of
@@ -57,6 +58,12 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, sessio
     assert not Lookup.of(session.range(10)).small
 
 
+def test_copies_of_a_call_are_thinned_out_within_each_task(spark):
+    calls = spark.range(0, 6_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS call_id")
+    kept = Counter(call_id for (call_id,) in rows_of(thin_out_copies(calls)))
+    assert kept == {-1: 2} | {call_id: 1 for call_id in range(6_000) if call_id % 3}
+
+
 def test_positions_run_on_across_tasks(session):
     rows = session.range(900).selectExpr("least(id % 9, 2) AS team", "-id AS value")
     places = Counter()
