@@ -20,7 +20,7 @@ def _fault() -> Column:
 
 
 def once_per_call(calls: DataFrame) -> DataFrame:
-    """Drop the copies of calls that were delivered again. Comparing whole rows needs no sort, unlike choosing one."""
+    """Drop the copies of calls that were delivered again, which are equal in all columns."""
     return calls.distinct()
 
 

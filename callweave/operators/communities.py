@@ -67,12 +67,14 @@ def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int)
     """``(id, volume, leader)`` after some sweeps of moves, in which a community goes by the name of a leader.
 
     All vertices move at once, but only into a community of greater volume than their own. Neighbours
-    would otherwise keep swapping places.
+    would otherwise keep swapping places. Ties go by a hash, so that a run of consecutive numbers merges
+    instead of merely shifting along.
     """
     tie, own = or_zero(F.sum("weight")).alias("tie"), F.bool_or("own").alias("own")
     gain = f"tie - volume_other * (pooled - if(own, volume_other, 0)) / {total}D"
-    best = f"max_by(struct(pooled, leader), struct({gain}, own, leader))"
-    choice = F.expr(f"greatest({best}, max(if(own, struct(pooled, leader), null))).leader").alias("leader")
+    standing = "struct(pooled, xxhash64(leader) AS lot, leader)"
+    best, current = f"max_by({standing}, struct({gain}, own, {standing}))", f"max(if(own, {standing}, null))"
+    choice = F.expr(f"greatest({best}, {current}).leader").alias("leader")
 
     arcs = weighted.hubs.attach(with_loops(weighted.arcs(), nodes.rows.select("id")), nodes.rows, "other")
     state = nodes.rows.selectExpr("id", "id AS leader", "volume AS pooled")

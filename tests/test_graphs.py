@@ -133,3 +133,9 @@ def test_a_hub_does_not_swallow_circles(network):
     pairs = [pair for circle in circles for pair in combinations([*circle, 99], 2)]
     found = dict(communities.modularity_communities(network(pairs, weighted)).collect())
     assert all(found[vertex] == circle[0] for circle in circles for vertex in circle)
+
+
+def test_a_ring_of_consecutive_numbers_is_cut_into_stretches(network):
+    ring = _cycle(range(200))
+    found = dict(communities.modularity_communities(network(ring, weighted)).collect())
+    assert brute_force.modularity([(*pair, 1) for pair in ring], found) > 0.75
