@@ -37,9 +37,8 @@ def modularity_communities(weighted: Network, sweeps: int = 2, min_gain: float =
     and Lefebvre, "Fast unfolding of communities in large networks", 2008). Joining a community costs in
     proportion to its volume of calls, which is what stops hubs from swallowing circles.
     """
-    everyone = weighted.vertices()
     nodes = _store_volumes(weighted.arcs().select("id", F.col("weight").alias("volume")))
-    total = nodes.metrics["volume"]
+    everyone, total = nodes.rows.select("id"), nodes.metrics["volume"]
     merges, quality = [], -nodes.metrics["squares"] / total**2 if total else 0.0
     while weighted.max_edges != 0:
         merge = _move_vertices(weighted, nodes, total, sweeps)
@@ -68,7 +67,7 @@ def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int)
 
     All vertices move at once, but only into a community of greater volume than their own. Neighbours
     would otherwise keep swapping places. Ties go by a hash, so that a run of consecutive numbers merges
-    instead of merely shifting along.
+    instead of merely shifting along. ``pooled`` is the volume of a whole community.
     """
     tie, own = or_zero(F.sum("weight")).alias("tie"), F.bool_or("own").alias("own")
     gain = f"tie - volume_other * (pooled - if(own, volume_other, 0)) / {total}D"
@@ -80,7 +79,7 @@ def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int)
     state = nodes.rows.selectExpr("id", "id AS leader", "volume AS pooled")
     with messenger(weighted, arcs) as send:
         for sweep in range(1, sweeps + 1):
-            offers = send(state).groupBy("id", "volume_other", "leader", "pooled").agg(tie, own)
+            offers = send(state).groupBy("id", "volume_other", "leader").agg(tie, own, F.max("pooled").alias("pooled"))
             moved = store(offers.groupBy("id", F.col("volume_other").alias("volume")).agg(choice))
             if sweep < sweeps:
                 pooled = moved.rows.groupBy("leader").agg(F.sum("volume").alias("pooled"))

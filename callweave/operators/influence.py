@@ -10,6 +10,8 @@ from callweave.operators.iteration import messenger, repeat, settle, with_loops
 from callweave.operators.network import Network, stack
 from callweave.sources.scratch import materialize, read_together, store
 
+_STEPS_PER_CHECK = 6
+
 
 def pagerank(two_way: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(id, pagerank)`` along the direction of calls; each value is within a relative ``tolerance``.
@@ -20,21 +22,23 @@ def pagerank(two_way: Network, damping: float = 0.85, tolerance: float = 0.01) -
     Phones that call nobody pass nothing on, so they take part in the last step only.
     """
     arcs = call_arcs(two_way.edges)
-    out_degrees = arcs.groupBy("id").agg(F.count("calls_out").alias("out_degree"))
-    callers = materialize(out_degrees.where("out_degree > 0"))
+    degrees = arcs.groupBy("id").agg(F.count("calls_out").alias("out_degree"), F.count("calls_in").alias("in_degree"))
+    callers = materialize(degrees.where("out_degree > 0"))
     calls = two_way.hubs.join(arcs.where("calls_out IS NOT NULL"), callers, "id")
     shares = calls.select("id", "other", (damping / F.col("out_degree")).alias("share"))
     value = 1 + or_zero(F.sum(F.col("share") * F.col("value")))
     gain = value - F.max(F.when(F.col("own"), F.col("value")))
 
     onward = two_way.hubs.attach(shares, callers, "other", how="left_semi")
-    with messenger(two_way, with_loops(onward, callers.select("id"))) as send:
+    with messenger(two_way, with_loops(onward, callers.select("id", "in_degree"))) as send:
 
         def step(state: DataFrame, number: int) -> DataFrame:
             changed = gain > value * (0.1 * tolerance / (number + 1)) + 0.9 * tolerance
-            return send(state).groupBy("id").agg(value.alias("value"), changed.alias("changed"))
+            # Between checks, a phone has to hear from itself only if nobody else would keep it in the state.
+            heard = send(state).where("NOT own OR in_degree = 0") if number % _STEPS_PER_CHECK else send(state)
+            return heard.groupBy("id").agg(value.alias("value"), changed.alias("changed"))
 
-        settled = settle(callers.selectExpr("id", "1D AS value"), step, steps_per_table=6)
+        settled = settle(callers.selectExpr("id", "1D AS value"), step, _STEPS_PER_CHECK)
 
     inflow = two_way.hubs.join(shares, settled, "id").selectExpr("other AS id", "share", "value")
     values = store(stack(inflow, callers).groupBy("id").agg(value.alias("value")), total=F.sum("value"))
