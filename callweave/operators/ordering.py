@@ -60,7 +60,7 @@ def _accumulate(rows: DataFrame, key: Sequence[str], time: str, folds: Mapping[s
     def over(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumns({name: fold(name).over(window) for name, fold in folds.items()}).where("_wanted")
 
-    if hot.hashes:
+    if hot.slices:
         days = timeline.where("_day IS NOT NULL").groupBy(*key, "_day").agg(*folded)
         carried = over(days, Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
         # What a day inherits joins it as one more row, whose null time sorts first.

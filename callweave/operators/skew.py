@@ -6,8 +6,8 @@ plain joins when there are none. Which keys count as hot never changes a result.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,9 @@ def _names(key: Key) -> list[str]:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys with too many rows for one task, and the slices to cut each into."""
+    """The keys with too many rows for one task: for each one's hash, the number of ``slices`` to cut it into."""
 
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
+    slices: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key, n_rows: int | None = None) -> "HotKeys":
@@ -58,11 +57,10 @@ class HotKeys:
             .orderBy(F.desc("n"))
             .take(_MAX_HOT_KEYS)
         )
-        if not heaviest:
-            return cls()
-        # Many small slices even out better than a few that may land in the same partition.
-        slices = min(math.ceil(32 * heaviest[0].n / hot_samples), _MAX_SLICES)
-        return cls(tuple(row.hash for row in heaviest), slices)
+        # Many small slices even out better than a few that may land in the same partition. Powers of four
+        # leave only a handful of different counts to tell apart.
+        counts = {row.hash: 4 ** math.ceil(math.log(16 * row.n / hot_samples, 4)) for row in heaviest}
+        return cls({hashed: min(count, _MAX_SLICES) for hashed, count in counts.items()})
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which ``rows`` is the side that holds these hot keys."""
@@ -80,32 +78,37 @@ class HotKeys:
 
     def salted(self, key: Key, salt: str = _SALT) -> list[str]:
         """The columns on which scattered rows meet replicated rows."""
-        return [*_names(key), salt] if self.hashes else _names(key)
+        return [*_names(key), salt] if self.slices else _names(key)
 
     def scatter(self, rows: DataFrame, key: Key, salt: str = _SALT) -> DataFrame:
         """Send each row of a hot key to one of the slices."""
-        if not self.hashes:
+        if not self.slices:
             return rows
         # A retried task must draw the same salts, so floating-point sums, whose last bits vary, are left out.
         exact = [
-            field.name
-            for field in rows.schema
-            if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+            column.name
+            for column in rows.schema
+            if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
         ]
         # The partition id tells copies of a row apart.
-        drawn = F.pmod(F.hash(*exact, F.spark_partition_id()), F.lit(self.slices))
-        return rows.withColumn(salt, F.when(self.holds(key), drawn).otherwise(0))
+        return rows.withColumn(salt, or_zero(F.pmod(F.hash(*exact, F.spark_partition_id()), self._slices_of(key))))
 
     def replicate(self, rows: DataFrame, key: Key, salt: str = _SALT) -> DataFrame:
         """Copy each row of a hot key to all of the slices."""
-        if not self.hashes:
+        if not self.slices:
             return rows
-        last = F.when(self.holds(key), self.slices - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), or_zero(self._slices_of(key) - 1))))
 
     def holds(self, key: Key) -> Column:
         """Whether a row's key is one of the hot ones."""
-        return F.xxhash64(*_names(key)).isin(*self.hashes)
+        return F.xxhash64(*_names(key)).isin(*self.slices)
+
+    def _slices_of(self, key: Key) -> Column:
+        """The number of slices of a row's key; null unless the key is hot."""
+        by_count: dict[int, list[int]] = {}
+        for hashed, count in self.slices.items():
+            by_count.setdefault(count, []).append(hashed)
+        return F.coalesce(*(F.when(F.xxhash64(*_names(key)).isin(*keys), count) for count, keys in by_count.items()))
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ class Lookup:
         lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
         row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 2)))
         stored = store(table, n_bytes=or_zero(F.sum(row_bytes)))
-        measurable = all(isinstance(field.dataType, AtomicType) for field in table.schema)
+        measurable = all(isinstance(column.dataType, AtomicType) for column in table.schema)
         allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         small = measurable and allowed and stored.metrics["n_bytes"] <= _MAX_BROADCAST_BYTES
         return cls(stored.rows, stored.n_rows, small)

@@ -42,9 +42,15 @@ def test_a_salted_join_equals_the_plain_one(session, rows, hot, how):
     assert rows_of(hot.join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_a_warm_key_is_copied_less_often_than_the_hottest(session):
+    hot = HotKeys.find(session.range(20_000).selectExpr("if(id < 300, 1L, 0L) AS key"), "key")
+    copies = Counter(key for key, _ in rows_of(hot.replicate(session.range(3).toDF("key"), "key")))
+    assert copies[0] >= 16 * copies[1] > 16 * copies[2] == 16
+
+
 def test_a_key_may_be_hot_on_both_sides(session, rows, hot):
     others = session.range(30).selectExpr("if(id < 20, 0, id) AS key", "id AS value")
-    joined = many_to_many_join(rows, others, "key", hot, HotKeys(hot.hashes, slices=3))
+    joined = many_to_many_join(rows, others, "key", hot, HotKeys(dict.fromkeys(hot.slices, 3)))
     assert rows_of(joined) == rows_of(rows.join(others, "key"))
 
 
