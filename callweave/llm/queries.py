@@ -5,14 +5,19 @@ text)`` and ``labels (doc_id, quality, toxic)``, each as ``<name>.parquet``. Res
 commas or reduced to a digest, so that two runs are easy to compare.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.columns import format_spans
+from callweave.llm.decontamination import find_contamination
 from callweave.llm.licenses import scan_licenses
+from callweave.llm.packing import pack
 from callweave.llm.quality_rules import BASE_THRESHOLDS, apply_rules
 from callweave.llm.secret_rules import BASE_RULES
 from callweave.llm.secret_scan import scan_secrets
+from callweave.llm.simhash import near_duplicate_groups
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,6 +25,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def standard_tokenizer(folder: str | None = None) -> str:
+    """The file of the byte-level BPE, in the given folder or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its word and line figures, whether it is kept, and the rules it breaks."""
     base_rules = F.lit([rule.name for rule in BASE_THRESHOLDS])
@@ -49,6 +59,32 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.select("doc_id", *_span_summary(F.col("secrets"), [rule.kind for rule in BASE_RULES]))
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
+    return pack(read(spark, folder, "documents"), standard_tokenizer()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it is benchmark text, from how many items, and the spans to remove."""
+    return find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.expr("array_join(transform(removal_spans, span -> concat(span.start, ':', span.end)), ',') AS removal_spans"),
+    )
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and the least id in its group of near duplicates."""
+    groups = near_duplicate_groups(read(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def _span_summary(spans: Column, base_kinds: list[str]) -> list[Column]:
     def of_kind(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
