@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from callweave.llm.columns import format_spans
 from callweave.llm.decontamination import find_contamination
+from callweave.llm.html_extraction import extract_main_text
+from callweave.llm.identifiers import SEED_RULES
 from callweave.llm.licenses import scan_licenses
 from callweave.llm.packing import pack
+from callweave.llm.personal_data import find_personal_data
+from callweave.llm.quality_classifier import score_quality
 from callweave.llm.quality_rules import BASE_THRESHOLDS, apply_rules
 from callweave.llm.secret_rules import BASE_RULES
 from callweave.llm.secret_scan import scan_secrets
 from callweave.llm.simhash import near_duplicate_groups
+from callweave.llm.toxicity import score_toxicity
+from callweave.llm.training import is_held_out
+
+MIN_TOXIC_SCORE = 0.5
+MIN_QUALITY_SCORE = 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,6 +62,31 @@ def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the text of its article, and how many blocks it had, shared with other pages and kept."""
+    return extract_main_text(read(spark, folder, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_repeated_blocks", "n_kept_blocks"
+    )
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the spans of its personal data, with counts and a digest of those known by their form."""
+    found = find_personal_data(read(spark, folder, "documents")).spans
+    return found.select("doc_id", *_span_summary(F.col("spans"), [rule.kind for rule in SEED_RULES]))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether its label was kept from training."""
+    scored = score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return _predictions(scored, MIN_TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is of good quality, and whether its label was kept from training."""
+    scored = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return _predictions(scored, MIN_QUALITY_SCORE)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the spans of its secrets, with counts and a digest of those that the base rules find."""
     scanned = scan_secrets(read(spark, folder, "documents"))
@@ -85,6 +119,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
 def _span_summary(spans: Column, base_kinds: list[str]) -> list[Column]:
     def of_kind(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
