@@ -34,11 +34,11 @@ RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}=*"),
+    SecretRule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/-]{20,}=*"),
     SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]{4,}+@"),
-    SecretRule("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,})"),
-    SecretRule("gitlab_token", r"\bglpat-[\w-]{20,}"),
-    SecretRule("google_key", r"\bAIza[\w-]{35}"),
-    SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("github_token", r"(?<!\w)(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,})"),
+    SecretRule("gitlab_token", r"(?<!\w)glpat-[\w-]{20,}"),
+    SecretRule("google_key", r"(?<!\w)AIza[\w-]{35}"),
+    SecretRule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe_key", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
 )
