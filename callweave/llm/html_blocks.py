@@ -16,9 +16,9 @@ MARKUP = (
 
 # Elements by the part they play in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BOXES = set("article aside center details dialog div fieldset footer form header main menu nav section".split())
+_BOXES = set("article aside center details dialog div fieldset footer form header main menu nav section td".split())
 _BLOCKS = _BOXES | set(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary table td th tr ul"
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary table th tr ul"
     .split()
 )
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
