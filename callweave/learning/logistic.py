@@ -1,5 +1,6 @@
 """Logistic regression on a list of column expressions."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,19 +11,25 @@ from pyspark.sql import functions as F
 from callweave.sources.scratch import materialize
 
 
-def fit(examples: DataFrame, predictors: Sequence[Column], outcome: str) -> LogisticRegressionModel:
+def fit(
+    examples: DataFrame, predictors: Sequence[Column], outcome: str, max_iterations: int = 1_000
+) -> LogisticRegressionModel:
     """Learn the boolean column ``outcome`` from non-null ``predictors``.
 
     One neutral example of either outcome is added, as in Laplace's rule of succession, so that the
     model stays finite when an outcome is rare or absent. Equal examples are merged into one with a
-    weight, which spares every pass of the solver most of the rows.
+    weight, which spares every pass of the solver most of the rows. A warning tells if ``max_iterations``,
+    and not convergence, ended the fit.
     """
     names = [f"x{index}" for index in range(len(predictors))]
     observed = examples.select(*(column.cast("double") for column in (*predictors, F.col(outcome))))
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(*("0D" for _ in names), "double(id)")
     merged = observed.union(prior).toDF(*names, "label").groupBy(*names, "label").count()
     training = materialize(merged).withColumn("features", array_to_vector(F.array(*names)))
-    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=max_iterations, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the regression has not converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
+    return model
 
 
 def probability(model: LogisticRegressionModel, predictors: Sequence[Column]) -> Column:

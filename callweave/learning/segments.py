@@ -1,5 +1,7 @@
 """A few segments of calling behaviour."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,12 +16,14 @@ from callweave.sources.scratch import store
 FIGURES = "out_degree", "in_degree", "n_triangles"
 
 
-def calling_segments(two_way: Network, k: int = 5, max_unexplained: float = 0.3, max_starts: int = 8) -> DataFrame:
+def calling_segments(
+    two_way: Network, k: int = 5, max_unexplained: float = 0.3, max_starts: int = 8, max_iterations: int = 1_000
+) -> DataFrame:
     """Every vertex with its figures and a ``segment`` below ``k``, by k-means on the figures' logarithms.
 
     Most phones share their figures with many others, so the distinct points are clustered, weighted by
     their number of phones. New starts are tried while more than ``max_unexplained`` of the variance
-    remains inside the segments, and the best is kept.
+    remains inside the segments, and the best is kept. A warning tells if either bound ended the search.
     """
     vertices = store(calling_profiles(two_way.edges).join(vertex_triangles(two_way), "id").select("id", *FIGURES))
     axes, weight = [F.log1p(name) for name in FIGURES], F.col("weight")
@@ -31,10 +35,14 @@ def calling_segments(two_way: Network, k: int = 5, max_unexplained: float = 0.3,
     vectors = points.rows.withColumn("features", array_to_vector(F.array(*axes)))
     models = []
     for seed in range(max_starts):
-        kmeans = KMeans(k=k, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
+        kmeans = KMeans(k=k, weightCol="weight", predictionCol="segment", maxIter=max_iterations, tol=1e-3, seed=seed)
         models.append(kmeans.fit(vectors))
         if models[-1].summary.trainingCost <= max_unexplained * points.metrics["spread"]:
             break
+    else:
+        warnings.warn(f"over {max_unexplained:.0%} of the variance remains unexplained", RuntimeWarning, stacklevel=2)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"the segments have not converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     segments = best.transform(vectors).select(*FIGURES, "segment")
     return lookup_join(vertices.rows, segments, FIGURES, n_rows=vertices.n_rows).select("id", *FIGURES, "segment")

@@ -19,9 +19,6 @@ from callweave.sources.scratch import Stored, read_together, store
 
 _STANDARD_ERRORS = 4
 
-# The part of the error allowance that is spent on not waiting for the few longest searches.
-_UNFINISHED_SHARE = 0.1
-
 # Where a vertex stands in a search. One that falls further behind is forgotten.
 _FRONT, _BEHIND, _MET = 0, 1, 2
 
@@ -29,18 +26,19 @@ _FRONT, _BEHIND, _MET = 0, 1, 2
 def estimate_betweenness(network: Network, vertices: DataFrame, max_error: float = 0.02) -> DataFrame:
     """``(id, betweenness)`` for ``vertices``, which must include all ends of the edges.
 
-    ``max_error`` covers four standard errors of the least certain estimate there can be.
+    ``max_error`` covers four standard errors of the least certain estimate there can be. Every search
+    goes on until its ends have met or one has run dry, however long the path.
     """
     everyone = store(vertices.select("id").join(network.degrees(), "id", "left").fillna({"degree": 0}))
     if everyone.n_rows < 3:
         return everyone.rows.select("id", F.lit(0.0).alias("betweenness"))
-    n_pairs = math.ceil((_STANDARD_ERRORS * 0.5 / ((1 - _UNFINISHED_SHARE) * max_error)) ** 2)
+    n_pairs = math.ceil((_STANDARD_ERRORS * 0.5 / max_error) ** 2)
 
-    searches = [_store_searches(_start_searches(everyone, n_pairs))]
+    searches = [store(_start_searches(everyone, n_pairs))]
     arcs = network.hubs.join(network.arcs().select("id", "other"), everyone.rows.toDF("other", "degree"), "other")
     with messenger(network, arcs) as send:
-        while searches[-1].metrics["n_open"] > _UNFINISHED_SHARE * max_error * n_pairs:
-            searches.append(_store_searches(_extend(searches[-1].rows, send)))
+        while searches[-1].n_rows:
+            searches.append(store(_extend(searches[-1].rows, send)))
 
     meetings = read_together(searches).where(F.col("state") == _MET)
     paths = meetings.groupBy("pair").agg(_random_path("path", "n_paths").alias("path"))
@@ -48,10 +46,6 @@ def estimate_betweenness(network: Network, vertices: DataFrame, max_error: float
     return everyone.rows.join(crossings, "id", "left").select("id", (or_zero("n") / n_pairs).alias("betweenness"))
 
 
-def _store_searches(searches: DataFrame) -> Stored:
-    return store(searches, n_open=F.approx_count_distinct("pair"))
-
-
 def _start_searches(everyone: Stored, n_pairs: int) -> DataFrame:
     """Both ends of random pairs of different vertices.
 

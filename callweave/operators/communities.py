@@ -29,19 +29,19 @@ def vote_communities(network: Network, vertices: DataFrame, steps: int = 10) ->
         return repeat(vertices.withColumn("community", F.col("id")), step, steps)
 
 
-def modularity_communities(weighted: Network, sweeps: int = 2, min_gain: float = 0.005) -> DataFrame:
+def modularity_communities(weighted: Network, min_gain: float = 0.005) -> DataFrame:
     """``(id, community)`` for a division of high modularity; a community is named after its smallest id.
 
-    Vertices move to the neighbouring community that raises modularity most. Communities then become the
-    vertices of a smaller graph, until a level gains less than ``min_gain`` (Blondel, Guillaume, Lambiotte
-    and Lefebvre, "Fast unfolding of communities in large networks", 2008). Joining a community costs in
-    proportion to its volume of calls, which is what stops hubs from swallowing circles.
+    Vertices move to the neighbouring community that raises modularity most, until a sweep gains less than
+    ``min_gain``. Communities then become the vertices of a smaller graph, until a level gains less than that
+    too (Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks", 2008).
+    Joining a community costs in proportion to its volume of calls, which stops hubs from swallowing circles.
     """
     nodes = _store_volumes(weighted.arcs().select("id", F.col("weight").alias("volume")))
     everyone, total = nodes.rows.select("id"), nodes.metrics["volume"]
     merges, quality = [], -nodes.metrics["squares"] / total**2 if total else 0.0
     while weighted.max_edges != 0:
-        merge = _move_vertices(weighted, nodes, total, sweeps)
+        merge = _move_vertices(weighted, nodes, total, min_gain)
         nodes = _store_volumes(merge.rows.selectExpr("leader AS id", "volume"))
         ties = undirected(weighted.with_ends(merge.rows), "leader_a", "leader_b", weight=F.sum("weight"))
         between = store(ties, weight=or_zero(F.sum("weight")))
@@ -62,29 +62,47 @@ def _store_volumes(rows: DataFrame) -> Stored:
     return store(volumes, volume=F.sum("volume"), squares=F.sum(F.col("volume") ** 2))
 
 
-def _move_vertices(weighted: Network, nodes: Stored, total: float, sweeps: int) -> Stored:
-    """``(id, volume, leader)`` after some sweeps of moves, in which a community goes by the name of a leader.
+def _move_vertices(weighted: Network, nodes: Stored, total: float, min_gain: float) -> Stored:
+    """``(id, volume, leader)`` once sweeps have stopped gaining; a community goes by the name of a leader.
 
-    All vertices move at once, but only into a community of greater volume than their own. Neighbours
-    would otherwise keep swapping places. Ties go by a hash, so that a run of consecutive numbers merges
-    instead of merely shifting along. ``pooled`` is the volume of a whole community.
+    A sweep measures the division it starts from, so each is judged by the next, and undone if it lost.
+    """
+    arcs = weighted.hubs.attach(with_loops(weighted.arcs(), nodes.rows.select("id")), nodes.rows, "other")
+    with messenger(weighted, arcs) as send:
+        previous = current = _sweep(send(nodes.rows.selectExpr("id", "id AS leader", "volume AS pooled")), total)
+        while current.metrics["any_moved"]:
+            pooled = current.rows.groupBy("leader").agg(F.sum("volume").alias("pooled"))
+            state = lookup_join(current.rows.select("id", "leader"), pooled, "leader", n_rows=current.n_rows)
+            following = _sweep(send(state), total)
+            gain = following.metrics["modularity_before"] - current.metrics["modularity_before"]
+            if gain < min_gain:
+                following.discard()
+                return current if gain > 0 else previous
+            if previous is not current:
+                previous.discard()
+            previous, current = current, following
+    return current
+
+
+def _sweep(heard: DataFrame, total: float) -> Stored:
+    """Move all vertices at once, given what each has ``heard`` of its own and its neighbours' communities.
+
+    A vertex only moves into a community of greater volume than its own; neighbours would otherwise keep
+    swapping places. Ties go by a hash, so that a run of consecutive numbers merges instead of merely
+    shifting along. ``pooled`` is the volume of a whole community.
     """
     tie, own = or_zero(F.sum("weight")).alias("tie"), F.bool_or("own").alias("own")
     gain = f"tie - volume_other * (pooled - if(own, volume_other, 0)) / {total}D"
     standing = "struct(pooled, xxhash64(leader) AS lot, leader)"
     best, current = f"max_by({standing}, struct({gain}, own, {standing}))", f"max(if(own, {standing}, null))"
-    choice = F.expr(f"greatest({best}, {current}).leader").alias("leader")
-
-    arcs = weighted.hubs.attach(with_loops(weighted.arcs(), nodes.rows.select("id")), nodes.rows, "other")
-    state = nodes.rows.selectExpr("id", "id AS leader", "volume AS pooled")
-    with messenger(weighted, arcs) as send:
-        for sweep in range(1, sweeps + 1):
-            offers = send(state).groupBy("id", "volume_other", "leader").agg(tie, own, F.max("pooled").alias("pooled"))
-            moved = store(offers.groupBy("id", F.col("volume_other").alias("volume")).agg(choice))
-            if sweep < sweeps:
-                pooled = moved.rows.groupBy("leader").agg(F.sum("volume").alias("pooled"))
-                state = lookup_join(moved.rows, pooled, "leader", n_rows=moved.n_rows)
-    return moved
+    offers = heard.groupBy("id", "volume_other", "leader").agg(tie, own, F.max("pooled").alias("pooled"))
+    moved = offers.groupBy("id", F.col("volume_other").alias("volume")).agg(
+        F.expr(f"greatest({best}, {current}).leader AS leader"),
+        F.expr(f"{best} > {current} AS has_moved"),
+        F.expr(f"sum(if(own, {gain}, 0)) / {total}D AS contribution"),
+    )
+    # The contributions miss what lies inside the vertices, which no move changes.
+    return store(moved, any_moved=F.bool_or("has_moved"), modularity_before=F.sum("contribution"))
 
 
 def describe_communities(members: DataFrame, labels: DataFrame, ranked: bool = False) -> DataFrame:

@@ -62,7 +62,7 @@ def follow_merges(vertices: DataFrame, merges: Sequence[Stored]) -> Stored:
             merged = lookup_join(merge.rows, onward, "leader", "left", merge.n_rows)
             final = merged.select("id", F.coalesce("next", "leader").alias("leader"))
         else:
-            final = merge.rows
+            final = merge.rows.select("id", "leader")
     if final is None:
         return store(vertices.withColumn("leader", F.col("id")))
     return store(vertices.join(final, "id", "left").withColumn("leader", F.coalesce("leader", "id")))

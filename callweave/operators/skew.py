@@ -8,6 +8,7 @@ plain joins when there are none. Which keys count as hot never changes a result.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ HOT_ROWS_SETTING = "spark.callweave.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
-_MAX_HOT_KEYS = 1_000
-_MAX_SLICES = 65_536
+_MIN_PARTITIONS = 200
 _SAMPLES_PER_HOT_KEY = 40
 _SALT = "_salt"
 
@@ -42,25 +42,27 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: Key, n_rows: int | None = None) -> "HotKeys":
         """Estimate from a sample which values are hot in any of ``keys``, null included.
 
-        Give ``n_rows`` where it is known: a small table then needs no look at all.
+        A key is hot if it has many rows, and half an average partition's or more. So there are at most two hot
+        keys per partition and key column, and a few dozen slices. Give ``n_rows`` where it is known: a small
+        table then needs no look at all.
         """
-        hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        settings = rows.sparkSession.conf
+        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if n_rows is not None and n_rows < hot_rows:
             return cls()
         hot_samples = min(hot_rows, _SAMPLES_PER_HOT_KEY)
-        heaviest = (
+        n_partitions = max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
+        sightings = (
             rows.sample(hot_samples / hot_rows, seed=0)
             .select(F.explode(F.array(*(F.xxhash64(*_names(key)) for key in keys))).alias("hash"))
             .groupBy("hash")
             .agg(F.count("*").alias("n"))
-            .where(F.col("n") >= hot_samples / 2)
-            .orderBy(F.desc("n"))
-            .take(_MAX_HOT_KEYS)
         )
+        full_task = sightings.select(F.greatest(F.sum("n") / (len(keys) * n_partitions), F.lit(hot_samples))).scalar()
+        hot = sightings.select("hash", (F.col("n") / full_task).alias("tasks")).where("tasks >= 0.5").collect()
         # Many small slices even out better than a few that may land in the same partition. Powers of four
         # leave only a handful of different counts to tell apart.
-        counts = {row.hash: 4 ** math.ceil(math.log(16 * row.n / hot_samples, 4)) for row in heaviest}
-        return cls({hashed: min(count, _MAX_SLICES) for hashed, count in counts.items()})
+        return cls({row.hash: 4 ** math.ceil(math.log(16 * row.tasks, 4)) for row in hot})
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which ``rows`` is the side that holds these hot keys."""
@@ -120,19 +122,20 @@ class Lookup:
     """
 
     rows: DataFrame
-    n_rows: int
+    n_rows: int | None
     small: bool
+    metrics: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
+    def of(cls, table: DataFrame, **metrics: Column) -> "Lookup":
         """Compute and measure the table. Nothing is small in a session that has turned broadcasts off."""
-        lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-        row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 2)))
-        stored = store(table, n_bytes=or_zero(F.sum(row_bytes)))
-        measurable = all(isinstance(column.dataType, AtomicType) for column in table.schema)
-        allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        small = measurable and allowed and stored.metrics["n_bytes"] <= _MAX_BROADCAST_BYTES
-        return cls(stored.rows, stored.n_rows, small)
+        stored = store(table, n_bytes=table_bytes(table), **metrics)
+        return cls(stored.rows, stored.n_rows, _fits_broadcast(table, stored.metrics["n_bytes"]), stored.metrics)
+
+    @classmethod
+    def within(cls, table: DataFrame, max_bytes: float) -> "Lookup":
+        """Like ``of``, but if the proven bound ``max_bytes`` makes the table small, it is not stored or counted."""
+        return cls(table, None, True) if _fits_broadcast(table, max_bytes) else cls.of(table)
 
     def join(self, rows: DataFrame, on: Key, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Like ``HotKeys.join``. Give the ``hot`` keys of ``rows`` where they are known."""
@@ -150,6 +153,18 @@ class Lookup:
         return hot or HotKeys.find(rows, *keys), self.rows
 
 
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate that measures the table as a broadcast would hold it, if its columns are atomic."""
+    lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return or_zero(F.sum(sum(lengths, F.lit(8 * (len(table.columns) + 2)))))
+
+
+def _fits_broadcast(table: DataFrame, n_bytes: float) -> bool:
+    measurable = all(isinstance(column.dataType, AtomicType) for column in table.schema)
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return measurable and allowed and n_bytes <= _MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner", n_rows: int | None = None
 ) -> DataFrame:
@@ -157,6 +172,11 @@ def lookup_join(
     return HotKeys.find(rows, on, n_rows=n_rows).join(rows, lookup, on, how)
 
 
+def matching(rows: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The ``rows`` that have one of the ``keys``. While those fit a broadcast, the rows are not shuffled."""
+    return Lookup.of(keys.distinct()).join(rows, keys.columns, "left_semi", hot).select(*rows.columns)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Key, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
     """An inner join in which either side may hold hot keys; a key hot in both is cut into a grid."""
     by_left, by_right = f"{_SALT}_left", f"{_SALT}_right"
