@@ -3,24 +3,45 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Spark numbers the rows of each partition in the lowest bits of their generated ids.
+_ROWS_PER_PARTITION = 2**33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of UTF-8 text files, in the column ``line``."""
+    """The lines of UTF-8 text files, in the column ``line``. A file's byte-order mark is no part of its first line."""
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``line`` so that ``read_lines`` gives it back unchanged.
+
+    Each file gets a byte-order mark, so that one at the start of its first line is not taken for the file's.
+    """
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    marked = lines.select(F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), "line"))
+    marked.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
+
+
 def write_scores(scores: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write one ``(phone,score)`` line per row."""
-    line = F.concat(F.lit("("), "phone", F.lit(","), F.col("score").cast("string"), F.lit(")"))
-    _write_lines(scores, line, path, single_file)
+    r"""Write one ``(phone,score)`` line per row. A line break inside a phone is written as ``\r`` or ``\n``."""
+    phone = F.replace(F.replace("phone", F.lit("\r"), F.lit(r"\r")), F.lit("\n"), F.lit(r"\n"))
+    line = F.concat(F.lit("("), phone, F.lit(","), F.col("score").cast("string"), F.lit(")"))
+    _write_text(scores, line, path, single_file)
 
 
 def write_corners(corners: DataFrame, path: str, single_file: bool = True) -> None:
     """Write one ``id<TAB>u<TAB>w`` line per triangle corner."""
-    _write_lines(corners, F.concat_ws("\t", "id", "u", "w"), path, single_file)
+    _write_text(corners, F.concat_ws("\t", "id", "u", "w"), path, single_file)
+
+
+def read_corners(spark: SparkSession, path: str) -> DataFrame:
+    """The rows ``(id, u, w)`` of the files that ``write_corners`` made."""
+    return spark.read.csv(path, "id bigint, u bigint, w bigint", sep="\t", mode="failfast")
 
 
-def _write_lines(rows: DataFrame, line: Column, path: str, single_file: bool) -> None:
+def _write_text(rows: DataFrame, line: Column, path: str, single_file: bool) -> None:
     lines = rows.select(line)
     # A shuffle, unlike coalesce, keeps the computation parallel and leaves one task only the copying.
     (lines.repartition(1) if single_file else lines).write.mode("errorifexists").text(path)

@@ -14,6 +14,7 @@ from callweave.sources import folders, schemas, scratch
 from callweave.sources.partitioned import read_stored_snapshot, write_snapshots
 from callweave.sources.review_file import parse_lines
 from callweave.sources.tables import Tables, read_snapshot, read_table
+from callweave.sources.text_files import read_lines, write_lines, write_scores
 from callweave.sources.versioned import VersionedTable
 from tests.comparing import plan_of, rows_of
 
@@ -69,6 +70,17 @@ def test_review_lines_get_the_first_status_that_applies(frame):
     assert {row.line: row[1:] for row in parsed.collect()} == expected
 
 
+def test_a_first_line_keeps_its_byte_order_mark(spark, frame, tmp_path):
+    lines = [("\ufeffmarked",)] * 6 + [("",), ("plain",)]
+    write_lines(frame("line string", lines).repartition(4), f"{tmp_path}/lines")
+    assert rows_of(read_lines(spark, f"{tmp_path}/lines")) == sorted(lines)
+
+
+def test_a_phone_with_line_breaks_gives_one_line(spark, frame, tmp_path):
+    write_scores(frame("phone string, score double", [("99\r\n91", 0.5)]), f"{tmp_path}/scores")
+    assert rows_of(read_lines(spark, f"{tmp_path}/scores")) == [(r"(99\r\n91,0.5)",)]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     with scratch.scope(spark):
         stored = scratch.store(spark.range(5), total=F.sum("id"))
