@@ -16,6 +16,9 @@ REGISTERED_BEFORE = "2017-08-01"
 COHORT_START = "2017-08-01"
 COHORT_END = "2017-09-01"
 
+# The end of the period for which the risk list is complete.
+OBSERVED_UNTIL = "2017-10-19 13:58:45"
+
 # Two phones must have talked for more seconds than this to form an edge of the call graph.
 MIN_DURATION = 10
 
@@ -25,3 +28,6 @@ MAX_PERSONAL_CONTACTS = 100
 # How many registrations of each cohort make a review batch, and how many vertices a graph's summary shows.
 REVIEW_BATCH_SIZE = 500
 TOP_VERTICES = 10
+
+# How many entries of a vertex's list go into one row.
+BLOCK_SIZE = 1_000

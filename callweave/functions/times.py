@@ -4,7 +4,7 @@ Everything here works on ``timestamp_ntz`` and avoids the functions that pass th
 session's time zone, so daylight saving never moves or rejects a value.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def parse_text_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TEXT_TIME), text.try_cast("timestamp_ntz"))
 
 
+def text_time_before(text: ColumnOrName, bound: Moment) -> Column:
+    """Whether a text is a valid time before the bound. Valid times sort as text, and that test reaches the scan."""
+    return (as_column(text) < moment(bound).cast("string")) & (parse_text_time(text) < moment(bound))
+
+
 def parse_call_time(number: ColumnOrName) -> Column:
     """Read the number ``yyyyMMddHHmmss``; null unless it has 14 digits and is a real time."""
     number = as_column(number)
@@ -39,6 +44,11 @@ def parse_call_time(number: ColumnOrName) -> Column:
     return F.when(well_formed, F.try_make_timestamp_ntz(year, *(field % 100 for field in rest), second))
 
 
+def as_call_time(value: Moment) -> int:
+    """A date or time parameter as the number ``yyyyMMddHHmmss``."""
+    return int(datetime.fromisoformat(str(value)).strftime("%Y%m%d%H%M%S"))
+
+
 def valid_call_time(number: ColumnOrName) -> Column:
     """The number itself if it is a valid call time, else null. Valid call times sort as numbers."""
     return F.when(parse_call_time(number).isNotNull(), as_column(number))

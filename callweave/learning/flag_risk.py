@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from callweave.functions.times import SECONDS_PER_DAY, seconds_between
 from callweave.learning import logistic
 from callweave.operators import cohorts
-from callweave.operators.contacts import first_calls, subject_links, timed_network
+from callweave.operators.contacts import first_calls, subject_links, subject_lookup, timed_network
 from callweave.operators.exposure import exposure_counts
 from callweave.operators.overlap import shared_contacts, with_figures
-from callweave.operators.skew import Lookup
 from callweave.sources.scratch import materialize
 
 RECENT_DAYS = 30
@@ -22,7 +21,7 @@ def registration_features(snapshot: DataFrame, accounts: DataFrame, flagged: Dat
     The figures use only the first calls, registrations and listings that came before the registration, and
     never the phone's own listings.
     """
-    network, asked = timed_network(first_calls(snapshot)), Lookup.of(cohorts.all_subjects(accounts))
+    network, asked = timed_network(first_calls(snapshot)), subject_lookup(cohorts.all_subjects(accounts))
     subjects, contacts = asked.rows, materialize(subject_links(network.edges, asked, network.hubs))
     registrations = subjects.withColumnRenamed("cutoff", "registered_at")
     exposure = exposure_counts(network, contacts, registrations, cohorts.first_listings(flagged))

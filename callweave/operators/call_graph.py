@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callweave import defaults
 from callweave.functions.columns import fan_out, non_negative, or_false, with_parsed
 from callweave.functions.phones import phone_id
-from callweave.functions.times import Moment, moment, parse_call_time, parse_text_time
+from callweave.functions.times import Moment, parse_call_time, parse_text_time, text_time_before
 from callweave.operators.network import Network, ends_of, undirected
 from callweave.operators.skew import HotKeys, Lookup
 from callweave.operators.triangles import opposite_edges
@@ -71,7 +71,7 @@ def listings(flagged: DataFrame) -> DataFrame:
 
 def member_ids(accounts: DataFrame, before: Moment) -> DataFrame:
     """The distinct ``id`` of every account created before the date."""
-    return registrations(accounts).where(F.col("registered_at") < moment(before)).select("id").distinct()
+    return registrations(accounts.where(text_time_before("created_at", before))).select("id").distinct()
 
 
 def first_events(accounts: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -82,9 +82,11 @@ def first_events(accounts: DataFrame, flagged: DataFrame) -> DataFrame:
 
 def member_labels(accounts: DataFrame, flagged: DataFrame, before: Moment) -> DataFrame:
     """``(id, label)`` of the ids registered before the date: FLAGGED if listed before it, else CLEAN."""
-    label = F.when(F.col("flagged_at") < moment(before), FLAGGED).otherwise(CLEAN)
-    members = first_events(accounts, flagged).where(F.col("registered_at") < moment(before))
-    return members.select("id", label.alias("label"))
+    events = first_events(
+        accounts.where(text_time_before("created_at", before)), flagged.where(text_time_before("createdate", before))
+    )
+    label = F.when(F.col("flagged_at").isNotNull(), FLAGGED).otherwise(CLEAN)
+    return events.dropna(subset="registered_at").select("id", label.alias("label"))
 
 
 def with_labels(vertices: DataFrame, labels: DataFrame) -> DataFrame:
@@ -104,16 +106,25 @@ def mark_subgraph(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 class CallGraph(NamedTuple):
-    """A directed multigraph: ``vertices (id, ...)`` and ``edges (src, dst, total_num)``."""
+    """A directed multigraph: ``vertices (id, ...)`` and ``edges (src, dst, ...)``.
+
+    If it ``is_canonical``, its edges are taken at their word that they have ``src < dst`` and no repeats.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    is_canonical: bool = False
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "CallGraph":
-        """The graph whose vertices are the ends of ``edges``."""
+        """The graph whose vertices are the ends of ``edges (src, dst, total_num)``."""
         return cls(ends_of(edges, "src", "dst"), edges.select("src", "dst", "total_num"))
 
+    @classmethod
+    def from_canonical(cls, edges: DataFrame) -> "CallGraph":
+        """The graph of stored edges ``(a, b)`` that are declared canonical, which spares it that shuffle."""
+        return cls(ends_of(edges), edges.selectExpr("a AS src", "b AS dst"), is_canonical=True)
+
     def labelled(self, labels: DataFrame) -> "CallGraph":
         """The same graph with a ``label`` on every vertex."""
         return self._replace(vertices=with_labels(self.vertices, labels))
@@ -121,12 +132,12 @@ class CallGraph(NamedTuple):
     def subgraph(self, keep: Column) -> "CallGraph":
         """The vertices that meet a condition, even if left without edges, and the edges between them."""
         kept = Lookup.of(self.vertices.where(keep))
-        return CallGraph(kept.rows, self._edges_within(kept))
+        return self._replace(vertices=kept.rows, edges=self._edges_within(kept))
 
     def restricted_to(self, ids: DataFrame) -> "CallGraph":
         """The vertices that are among ``ids``, even if left without edges, and the edges between them."""
         kept = Lookup.of(ids.select("id"))
-        return CallGraph(self.vertices.join(kept.rows, "id", "left_semi"), self._edges_within(kept))
+        return self._replace(vertices=self.vertices.join(kept.rows, "id", "left_semi"), edges=self._edges_within(kept))
 
     def top_vertices(self, n: int) -> DataFrame:
         """The ``n`` vertices with the greatest ids."""
@@ -134,6 +145,8 @@ class CallGraph(NamedTuple):
 
     def network(self, form: Callable[[DataFrame], DataFrame] = canonical) -> Network:
         """The graph without loops and parallel edges, in the ``canonical``, ``weighted`` or ``two_way`` form."""
+        if self.is_canonical and form is canonical:
+            return Network.from_canonical(self.edges.selectExpr("src AS a", "dst AS b"))
         return Network.build(form(self.edges))
 
     def with_triangle_lists(self) -> "CallGraph":

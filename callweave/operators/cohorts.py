@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import or_false
 from callweave.functions.phones import phone_id, trim_phone
-from callweave.functions.times import Moment, moment, parse_text_time
+from callweave.functions.times import Moment, moment, parse_text_time, text_time_before
 from callweave.operators.network import stack
 from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join
 
 
 def created_between(accounts: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The account rows with a valid creation time from ``start`` (included) to ``end`` (excluded)."""
-    created = parse_text_time("created_at")
-    # Valid times sort as text, so bounds on the raw column are safe, and they reach the scan.
-    in_text_range = F.col("created_at").between(moment(start).cast("string"), moment(end).cast("string"))
-    return accounts.where(in_text_range & (created >= moment(start)) & (created < moment(end)))
+    return accounts.where((F.col("created_at") >= moment(start).cast("string")) & text_time_before("created_at", end))
 
 
 def registered_phones(accounts: DataFrame, before: Moment | None = None) -> DataFrame:
     """Each ``phone`` with an account; with ``before``, an account validly created before that date."""
     if before is not None:
-        accounts = accounts.where(parse_text_time("created_at") < moment(before))
+        accounts = accounts.where(text_time_before("created_at", before))
     return accounts.select(F.col("phone_no").alias("phone")).where(F.col("phone").isNotNull()).distinct()
 
 

@@ -2,7 +2,8 @@
 
 A table of ``links (a, b, since)`` says from when on two phones ``a < b`` count as contacts. A pair may come
 any number of times, and its earliest time holds. Links can thus be read straight off a snapshot, and only
-those that concern the phones in question are ever shuffled to remove the repeats.
+those that concern the phones in question are ever shuffled to remove the repeats. Such links also keep
+the unparsed ``call_time``, because only a bound on that can reach the scan.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_false, with_parsed
 from callweave.functions.phones import phone_id
-from callweave.functions.times import format_time, parse_call_time
+from callweave.functions.times import as_call_time, format_time, moment, parse_call_time
 from callweave.operators.network import Network, both_ways, undirected
 from callweave.operators.ordering import totals_before
 from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
 from callweave.sources.scratch import store
 
 _ENDS = "phone", "receiverphone"
+_RAW_TIME = "call_time"
 
 
 def as_vertices(phones: DataFrame, mark: str | None = None) -> DataFrame:
@@ -42,7 +44,8 @@ def contact_network(relation: DataFrame) -> Network:
 
 def _links(relation: DataFrame, clock: str) -> DataFrame:
     timed = with_parsed(relation.where("phone != receiverphone"), since=parse_call_time(clock))
-    return timed.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"), "since")
+    raw_time = F.col(clock).alias(_RAW_TIME)
+    return timed.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"), "since", raw_time)
 
 
 def first_calls(relation: DataFrame) -> DataFrame:
@@ -97,16 +100,31 @@ def latest_cutoffs(requests: DataFrame) -> DataFrame:
     return requests.groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
 
 
+def subject_lookup(subjects: DataFrame) -> Lookup:
+    """Subjects ready to be joined to links, with the ``latest`` of their cut-offs as a metric."""
+    return Lookup.of(subjects.select("phone", "cutoff"), latest=format_time(F.max("cutoff")))
+
+
+def links_in_time(links: DataFrame, subjects: Lookup) -> DataFrame:
+    """The links that began before the latest cut-off of a ``subject_lookup``. No later one can matter to it."""
+    latest = subjects.metrics["latest"]
+    if latest is None:
+        return links.select("a", "b", "since").limit(0)
+    if _RAW_TIME in links.columns:
+        links = links.where(F.col(_RAW_TIME) <= as_call_time(latest))
+    return links.where(F.col("since") < moment(latest)).select("a", "b", "since")
+
+
 def subject_links(links: DataFrame, subjects: Lookup, hubs: HotKeys | None = None) -> DataFrame:
-    """``(phone, cutoff, contact, since)`` for each link that a subject had strictly before its cut-off."""
-    arcs = both_ways(links).withColumnsRenamed({"id": "phone", "other": "contact"})
+    """``(phone, cutoff, contact, since)`` for each link that one of a ``subject_lookup`` had before its cut-off."""
+    arcs = both_ways(links_in_time(links, subjects)).withColumnsRenamed({"id": "phone", "other": "contact"})
     known = subjects.join(arcs, "phone", hot=hubs)
     return known.where("since < cutoff").select("phone", "cutoff", "contact", "since")
 
 
 def subject_contacts(links: DataFrame, subjects: DataFrame) -> DataFrame:
     """Like ``subject_links``, with each contact once."""
-    known = subject_links(links, Lookup.of(subjects.select("phone", "cutoff")))
+    known = subject_links(links, subject_lookup(subjects))
     return known.groupBy("phone", "cutoff", "contact").agg(F.min("since").alias("since"))
 
 

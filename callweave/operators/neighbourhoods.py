@@ -3,30 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callweave import defaults
 from callweave.functions.columns import or_zero
 from callweave.operators.call_graph import call_arcs, with_end_labels
 from callweave.operators.network import Network
-from callweave.operators.ordering import with_position
+from callweave.operators.ordering import sorted_blocks
 from callweave.operators.skew import Lookup
 
 
-def adjacency_blocks(network: Network, block_size: int = 1_000) -> DataFrame:
-    """``(id, block_no, degree, neighbours)``: each vertex's sorted neighbours, cut into blocks so that hubs fit.
-
-    Only vertices with more than one block pay for a sort across tasks.
-    """
-    long_lists = Lookup.of(network.degrees().where(F.col("degree") > block_size))
-    arcs = network.arcs().select("id", "other")
-    neighbours = F.sort_array(F.collect_list("other")).alias("neighbours")
-
-    single = long_lists.join(arcs, "id", "left_anti", network.hubs).repartition("id").groupBy("id").agg(neighbours)
-    single = single.selectExpr("id", "0 AS block_no", "bigint(size(neighbours)) AS degree", "neighbours")
-    if not long_lists.n_rows:
-        return single
-
-    numbered = with_position(long_lists.join(arcs, "id", hot=network.hubs), ["id"], ["other"])
-    block_no = F.expr(f"int(position div {block_size})").alias("block_no")
-    return single.union(numbered.groupBy("id", block_no, "degree").agg(neighbours))
+def adjacency_blocks(network: Network, block_size: int = defaults.BLOCK_SIZE) -> DataFrame:
+    """``(id, block_no, degree, neighbours)``: each vertex's sorted neighbours, cut into blocks so that hubs fit."""
+    blocks = sorted_blocks(network.arcs().select("id", F.col("other").alias("item")), block_size, network.hubs)
+    return blocks.toDF("id", "block_no", "degree", "neighbours")
 
 
 def calling_profiles(two_way_edges: DataFrame) -> DataFrame:

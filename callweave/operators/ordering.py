@@ -5,14 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callweave.operators.skew import HotKeys
+from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources.scratch import materialize, store
 
 Fold = Callable[[str], Column]
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, the row's place from 0 in its group. ``order`` must leave no ties.
+    """Add ``position``, the row's place from 0 in its group. ``order`` may only tie on equal rows.
 
     The rows are sorted across all tasks. Only the row count of each group in each task goes through a
     window, to tell that task where its numbering starts. An empty ``group`` numbers the whole table.
@@ -30,6 +30,24 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return laid_out.join(shifts, [*group, "_part"]).select(*rows.columns, position.alias("position"))
 
 
+def sorted_blocks(rows: DataFrame, block_size: int, hot: HotKeys | None = None) -> DataFrame:
+    """``(id, block_no, size, items)``: the ``size`` rows ``(id, item)`` of each id as sorted lists of bounded length.
+
+    Only ids with more than one block pay for a sort across tasks.
+    """
+    long_lists = Lookup.of(rows.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+
+    single = long_lists.join(rows, "id", "left_anti", hot).repartition("id").groupBy("id").agg(items)
+    single = single.selectExpr("id", "0 AS block_no", "bigint(size(items)) AS size", "items")
+    if not long_lists.n_rows:
+        return single
+
+    numbered = with_position(long_lists.join(rows, "id", hot=hot), ["id"], ["item"])
+    block_no = F.expr(f"int(position div {block_size})").alias("block_no")
+    return single.union(numbered.groupBy("id", block_no, "size").agg(items))
+
+
 def running_totals(events: DataFrame, key: Sequence[str], time: str, folds: Mapping[str, Fold]) -> DataFrame:
     """Per key and distinct time, each column folded over the events up to and including that time.
 

@@ -10,8 +10,7 @@ A phone that a subject and a contact share closes a triangle with them. The scor
 counted from the triangles around the subjects, and a hub's circle is never expanded per subject.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import permutations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +23,14 @@ from callweave.operators.contacts import (
     latest_cutoffs,
     subject_contacts,
     subject_links,
+    subject_lookup,
     timed_network,
 )
 from callweave.operators.network import Network, both_ways
 from callweave.operators.ordering import running_totals, totals_before
 from callweave.operators.skew import HotKeys, Lookup, lookup_join
-from callweave.operators.triangles import UpwardLists, edge_support, find_triangles, ranked_edges
+from callweave.operators.surroundings import Surroundings
+from callweave.operators.triangles import edge_support, find_triangles
 from callweave.sources.scratch import materialize, store
 
 
@@ -42,46 +43,38 @@ def shared_contacts(
     ``cutoff``, and that ``other`` has been in the circle of ``contact`` ``since`` a time that may lie after
     the cut-off. Every contact comes at least once, with itself as ``other``.
 
-    Phones have the values of the tables ``marks``, and as contacts a ``pooled_cutoff``: the latest cut-off
-    of the subjects that have them. ``where`` narrows the pairs by the values ``x_a`` and ``x_b`` of their
-    ends. A value named in ``carry`` is added as ``x_contact`` and ``x_other``.
+    See ``Surroundings.find`` for the other arguments. A value named in ``carry`` is added as ``x_contact`` and
+    ``x_other``.
     """
-    asked, hubs = Lookup.of(subjects.select("phone", "cutoff")), None
-    if not asked.small:
-        # All links will be shuffled more than once, so merging their repeats first pays off.
-        network = timed_network(links)
-        links, hubs = network.edges, network.hubs
-
-    roles = fan_out(("id", "cutoff", "pooled_cutoff"), ("phone", "cutoff", "null"), ("contact", "null", "cutoff"))
-    nearby = subject_links(links, asked, hubs).select(roles)
-    ranked = ranked_edges(links, nearby, *marks, among="cutoff IS NOT NULL OR pooled_cutoff IS NOT NULL", hubs=hubs)
-    values = [f"{name}_{end}" for name in ("rank", "cutoff", *carry) for end in "ab"]
-    pairs = ranked.where(where).groupBy("a", "b").agg(*(F.min(name).alias(name) for name in ("since", *values)))
-    lists = UpwardLists.build(pairs.dropna(subset="since"), ["cutoff", *carry], ["since"])
-    itself = _cast_roles(lists.edges(), ["abb", "baa"], carry)
-    others = _cast_roles(lists.triangles(), permutations("abc"), carry)
-    return itself.union(others).where("knew_both < cutoff")
-
-
-def _cast_roles(rows: DataFrame, castings: Iterable[Sequence[str]], carry: Sequence[str]) -> DataFrame:
-    """Each edge or triangle once per casting, which names the corners that play subject, contact and other."""
+
+    def seat(role: str, corner: str) -> dict[str, str]:
+        return {role: corner, **{f"{name}_{role}": f"{name}_{corner}" for name in carry}}
 
     def since(*ends: str) -> str:
         return f"since_{''.join(sorted(ends))}"
 
-    views = [
-        {
+    def seen_from(subject: str, contact: str, other: str) -> dict[str, str]:
+        return {
             "phone": subject,
             "cutoff": f"cutoff_{subject}",
-            "contact": contact,
-            "other": other,
             "knew_both": f"greatest({since(subject, contact)}, {since(subject, other)})",
             "since": since(contact, subject if other == contact else other),
-            **{f"{name}_contact": f"{name}_{contact}" for name in carry},
-            **{f"{name}_other": f"{name}_{other}" for name in carry},
+            **seat("contact", contact),
+            **seat("other", other),
         }
-        for subject, contact, other in castings
-    ]
+
+    around = Surroundings.find(links, subjects, *marks, where=where, carry=carry)
+    pairs = around.network.edges.withColumnRenamed("since", "since_ab")
+    itself, shared = (
+        _views(rows, *(seen_from(*casting) for casting in castings)).where("knew_both < cutoff")
+        for rows, castings in ((pairs, ("abb", "baa")), (around.triangles(), ("abc", "bac", "cab")))
+    )
+    as_is = {name: name for name in shared.columns}
+    return itself.union(_views(shared, as_is, as_is | seat("contact", "other") | seat("other", "contact")))
+
+
+def _views(rows: DataFrame, *views: dict[str, str]) -> DataFrame:
+    """Each row once per view. Views map the same column names to different expressions."""
     return rows.select(fan_out(list(views[0]), *(list(view.values()) for view in views)))
 
 
@@ -170,7 +163,7 @@ def evidence(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> Da
 
 def pooled_circles(links: DataFrame, subjects: DataFrame, registered: DataFrame) -> DataFrame:
     """``(contact, other, pooled_cutoff)``: the circle of every registered contact of the subjects."""
-    latest = latest_cutoffs(subject_links(links, Lookup.of(subjects)).selectExpr("contact AS phone", "cutoff"))
+    latest = latest_cutoffs(subject_links(links, subject_lookup(subjects)).selectExpr("contact AS phone", "cutoff"))
     pooled = materialize(latest.join(registered, "phone", "left_semi"))
     members = subject_contacts(links, pooled).select("phone", "contact", "cutoff")
     return members.union(pooled.select("phone", "phone", "cutoff")).toDF("contact", "other", "pooled_cutoff")

@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave import defaults
 from callweave.functions.columns import fan_out, or_zero
 from callweave.operators.network import Network, stack
+from callweave.operators.ordering import sorted_blocks
 from callweave.operators.skew import HotKeys, Lookup
 from callweave.sources.scratch import store
 
 # A vertex is busy from about this degree on, as estimated from this share of the edges.
-_BUSY_DEGREE = 64
+BUSY_DEGREE = 64
 _RANKING_SAMPLE = 1 / 16
 
 
@@ -35,7 +37,7 @@ def ranked_edges(
     """
     sightings = edges.sample(_RANKING_SAMPLE, seed=0).selectExpr("explode(array(a, b)) AS id", "1 AS rank")
     rows = stack(sightings, *values)
-    rank = F.when(F.count("rank") >= _BUSY_DEGREE * _RANKING_SAMPLE, F.count("rank")).alias("rank")
+    rank = F.when(F.count("rank") >= BUSY_DEGREE * _RANKING_SAMPLE, F.count("rank")).alias("rank")
     vertices = rows.groupBy("id").agg(rank, *(F.max(name).alias(name) for name in rows.columns[2:]))
     known = Lookup.of(vertices.where(among) if among else vertices.dropna(how="all", subset=rows.columns[1:]))
     return known.attach(edges, "a", "b", how="inner" if among else "left", hot=hubs)
@@ -134,9 +136,12 @@ def in_id_order(triangles: DataFrame, *others: Column | str) -> DataFrame:
     return triangles.select(F.least(*"abc").alias("a"), middle.alias("b"), F.greatest(*"abc").alias("c"), *others)
 
 
-def corners(triangles: DataFrame) -> DataFrame:
-    """Three rows per triangle: each vertex ``id`` with the edge ``u < w`` that lies opposite."""
-    return in_id_order(triangles).select(fan_out(("id", "u", "w"), "abc", "bac", "cab"))
+def corners(triangles: DataFrame, once_per_edge: bool = False) -> DataFrame:
+    """Three rows per triangle: each vertex ``id`` with the edge ``u < w`` that lies opposite.
+
+    With ``once_per_edge`` each row comes twice, once for each of the triangle's edges at the vertex.
+    """
+    return in_id_order(triangles).select(fan_out(("id", "u", "w"), *["abc", "bac", "cab"] * (1 + once_per_edge)))
 
 
 def sides(triangles: DataFrame) -> DataFrame:
@@ -171,7 +176,7 @@ def edge_support(triangles: DataFrame) -> DataFrame:
 def opposite_edges(network: Network) -> DataFrame:
     """Every vertex with the sorted list ``opposite`` of the edges ``(u, w)`` between its neighbours.
 
-    A list has to fit into one row; ``corners`` gives the same information without that limit.
+    A list has to fit into one row; ``opposite_blocks`` gives the same information without that limit.
     """
     rows = corners(find_triangles(network)).select("id", F.struct("u", "w").alias("edge"))
     return (
@@ -179,3 +184,14 @@ def opposite_edges(network: Network) -> DataFrame:
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("edge")).alias("opposite"))
     )
+
+
+def opposite_blocks(vertices: DataFrame, stored_corners: DataFrame, block_size: int = defaults.BLOCK_SIZE) -> DataFrame:
+    """Add ``block_no`` and ``opposite``: each vertex's sorted ``corners`` in blocks, which hold even a hub's.
+
+    A vertex without triangles has one empty block.
+    """
+    blocks = sorted_blocks(stored_corners.select("id", F.struct("u", "w").alias("item")), block_size)
+    return vertices.join(blocks, "id", "left").select(
+        *vertices.columns, or_zero("block_no").alias("block_no"), F.coalesce("items", F.array()).alias("opposite")
+    )

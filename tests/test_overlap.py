@@ -2,13 +2,17 @@
 
 import random
 from datetime import datetime
+from itertools import combinations
+from math import comb
 
 import pytest
 
 from callweave.operators import overlap
 from callweave.operators.contacts import first_calls
+from callweave.operators.surroundings import Surroundings
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import call_time
+from tests.sessions import strained
 
 
 def _day(day):
@@ -74,3 +78,21 @@ def test_review_scores_equal_set_arithmetic_on_a_random_network(frame, seed):
     pooled = [(phone, *best(phone, cutoff, latest)) for phone, cutoff in subjects]
     found = overlap.pooled_scores(*_inputs(frame, calls, subjects, registered))
     assert_same_rows(found.collect(), [(phone, n, shared, shared / n) for phone, n, shared in pooled if n])
+
+
+@pytest.mark.parametrize("subject", ["000", "150", "299"])
+def test_one_subject_in_a_dense_ring_opens_only_its_own_triangles(frame, subject):
+    phones = [f"{number:03}" for number in range(300)]
+    inputs = _inputs(frame, [(*pair, 1) for pair in combinations(phones, 2)], [(subject, 2)], phones)
+    assert Surroundings.find(*inputs[:2]).wedges().count() == comb(299, 2)
+    assert rows_of(overlap.pooled_scores(*inputs)) == [(subject, 299, 299, 1.0)]
+
+
+def test_diallers_as_subject_and_contact_open_one_wedge_per_triangle(spark, frame):
+    session, called = strained(spark), [str(number) for number in range(2_000)]
+    calls = [("!a", "!b", 1), *((dialler, phone, 1) for dialler in ("!a", "!b") for phone in called)]
+    inputs = _inputs(lambda *table: frame(*table, session), calls, [("!a", 2), ("7", 2)], ["!b"])
+    around = Surroundings.find(*inputs[:2])
+    assert len(around.network.hubs.slices) == 2
+    assert rows_of(around.wedges(), "a") == [(phone,) for phone in sorted(called)]
+    assert rows_of(overlap.pooled_scores(*inputs)) == [("!a", 2_001, 2_001, 1.0), ("7", 2, 2, 1.0)]
