@@ -1,9 +1,5 @@
 """Single calls of the feed. The row-wise steps work on streams and tables alike."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +20,6 @@ def once_per_call(calls: DataFrame) -> DataFrame:
     return calls.distinct()
 
 
-def thin_out_copies(calls: DataFrame) -> DataFrame:
-    """Keep one copy of a call per Arrow batch, without a shuffle.
-
-    A stream drops duplicates only after its shuffle, so a call that is delivered over and over would
-    otherwise land on one task in full.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["call_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return calls.mapInArrow(first_copies, calls.schema)
-
-
 def usable_calls(calls: DataFrame) -> DataFrame:
     """The calls with both phones and a valid time, which is added as ``called_at``."""
     return with_parsed(calls, called_at=parse_call_time("call_time")).dropna(subset=[*PAIR, "called_at"])

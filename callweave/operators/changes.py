@@ -1,35 +1,50 @@
 """The triangles that a change of edges makes or breaks, found without going over the whole graph again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.network import Network, ends_of
-from callweave.operators.triangles import find_triangles, on_sides
+from callweave.operators.network import Network
+from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join, matching
+from callweave.operators.triangles import in_id_order, on_sides
+from callweave.sources.scratch import store
+
+# Gives a graph's distinct arcs ``(id, other, value)`` for keys ``(id)`` or ``(id, other)``.
+FindArcs = Callable[[DataFrame], DataFrame]
 
 _OLD, _NEW = 1, 2
 
 
-def completed_triangles(known: DataFrame, added: DataFrame, batch: int) -> DataFrame:
-    """The triangles with at least one of the edges ``added`` by ``batch`` to the ``known`` ones.
+def triangles_on(changed: Network, degrees: DataFrame, find_arcs: FindArcs, value: str) -> DataFrame:
+    """A graph's triangles, with the edge ``value`` on their sides, once for each of their edges that has ``changed``.
 
-    Both are stored canonical edges ``(a, b, batch)``; ``ab``, ``ac`` and ``bc`` give the sides' batches.
-    Every side of such a triangle touches an end of an added edge, so all other edges are set aside first.
+    Each changed edge is closed from the end that has fewer neighbours by the graph's ``degrees``. A new contact
+    of a dialler thus costs what that contact knows, and no other edge of the dialler is fetched unless it closes.
     """
-    nearby = Network.from_canonical(known).edges_touching(ends_of(added))
-    triangles = find_triangles(Network.build(nearby.unionByName(added)), "batch")
-    return triangles.where(F.greatest(*on_sides("batch")) == batch)
+    rises = "degree_a <= degree_b"
+    ends = f"if({rises}, a, b) AS a", f"if({rises}, b, a) AS b"
+    walks = store(changed.with_ends(degrees).selectExpr(*ends, f"{value} AS {value}_ab"))
+    lists = store(find_arcs(walks.rows.selectExpr("a AS id")).toDF("a", "c", f"{value}_ac"))
+    hot_walks, hot_lists = (HotKeys.find(side.rows, "a", n_rows=side.n_rows) for side in (walks, lists))
+    wedges = store(many_to_many_join(walks.rows, lists.rows, "a", hot_walks, hot_lists).where("b != c"))
+    walks.discard()
+    lists.discard()
+    closing = find_arcs(wedges.rows.selectExpr("c AS id", "b AS other")).toDF("c", "b", f"{value}_bc")
+    return lookup_join(wedges.rows, closing, ["b", "c"], n_rows=wedges.n_rows)
 
 
 def triangle_changes(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     """``(id, n_gained, n_lost)`` for the vertices whose triangles differ between two canonical edge lists."""
     tagged = old_edges.select("a", "b", F.lit(_OLD).alias("graphs")).union(new_edges.select("a", "b", F.lit(_NEW)))
     both = Network.build(tagged.groupBy("a", "b").agg(F.bit_or("graphs").alias("graphs")))
-    changed = both.edges.where(F.col("graphs") != _OLD | _NEW)
-    triangles = find_triangles(both.stored_view(both.edges_touching(ends_of(changed))), "graphs")
+    changed = both.with_edges(both.edges.where(F.col("graphs") != _OLD | _NEW))
+    triangles = triangles_on(changed, both.degrees(), lambda keys: matching(both.arcs(), keys, both.hubs), "graphs")
     graphs = F.expr(" & ".join(on_sides("graphs")))
     return (
-        triangles.where(graphs.isin(_OLD, _NEW))
-        .select(F.explode(F.array("a", "b", "c")).alias("id"), (graphs == _NEW).alias("gained"))
+        in_id_order(triangles.where(graphs != 0), (graphs == _NEW).alias("gained"))
+        .distinct()
+        .select(F.explode(F.array("a", "b", "c")).alias("id"), "gained")
         .groupBy("id")
         .agg(F.count_if("gained").alias("n_gained"), F.count_if(~F.col("gained")).alias("n_lost"))
     )

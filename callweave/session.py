@@ -9,15 +9,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "callweave", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, with streaming state kept off the heap unless told otherwise."""
+    """Start or join a session, with the recommended settings for adaptive joins."""
     conf = SparkConf().setAll(list((settings or {}).items()))
     spark = SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():

@@ -36,6 +36,12 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(location)
 
 
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """Sorted names of the folders in ``parent``; none if it does not exist."""
+    file_system, location = locate(spark, f"{parent}/*")
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(location) or () if entry.isDirectory())
+
+
 def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that have been marked as finished."""
     file_system, location = locate(spark, f"{parent}/*/{_FINISHED}")

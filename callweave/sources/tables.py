@@ -1,7 +1,10 @@
 """The raw tables, read from Parquet or the catalog and checked against their schemas."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +38,29 @@ def read_snapshot(spark: SparkSession, source: str, dt: str) -> DataFrame:
     return read_table(spark, source, schemas.RELATION).where(F.col("dt") == dt)
 
 
+@contextmanager
+def in_catalog(*tables: DataFrame) -> Iterator[list[str]]:
+    """Enter the tables into their session's catalog for the length of the block, and give each as ``table:name``."""
+    named = {f"callweave_{uuid4().hex}": table for table in tables}
+    try:
+        for name, table in named.items():
+            table.createTempView(name)
+        yield [CATALOG_PREFIX + name for name in named]
+    finally:
+        for name, table in named.items():
+            table.sparkSession.catalog.dropTempView(name)
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The five raw tables, stored side by side as ``<folder>/<name>.parquet``."""
+    """The five raw tables, side by side as ``<folder>/<name>.parquet``, or in the catalog database ``table:db``."""
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}.{name}" if self.folder.startswith(CATALOG_PREFIX) else f"{self.folder}/{name}.parquet"
 
     @cached_property
     def relation(self) -> DataFrame:

@@ -6,12 +6,13 @@ and a version that is finished is not written again, so a job can stop anywhere
 Nothing is ever overwritten or deleted.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,14 +31,16 @@ class _Write(NamedTuple):
 class VersionedTable:
     """A table whose versions follow each other in text order.
 
-    With a ``key``, an added row replaces the earlier row of that key. After ``max_parts`` writes
-    the next one stores the whole content, so that a read never has to merge more parts than that.
+    With a ``key``, an added row replaces the earlier row of that key, except in the columns for which
+    ``folds`` names an aggregate that combines the two. After ``max_parts`` writes the next one stores the
+    whole content, so that a read never has to merge more parts than that.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
+    folds: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     max_parts: int = 64
 
     def versions(self) -> list[str]:
@@ -50,10 +53,13 @@ class VersionedTable:
         needed = [*self._parts(before=writes[-1].version), writes[-1]] if writes else []
         return [write.path for write in writes if write not in needed]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current content, or the content as it was just ahead of the version ``before``."""
+    def read(self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current content, or the content as it was just ahead of the version ``before``.
+
+        ``narrow`` picks rows by their key before the parts are merged, which spares all others that shuffle.
+        """
         parts = self._parts(before)
-        rows = self._scan(*parts)
+        rows = narrow(self._scan(*parts)) if narrow and parts else self._scan(*parts)
         return (self._latest(rows) if len(parts) > 1 else rows).drop("_version")
 
     def added_by(self, version: str) -> DataFrame:
@@ -75,7 +81,7 @@ class VersionedTable:
         self._write(self._stamp(rows, version), version, _WHOLE)
 
     def _stamp(self, rows: DataFrame, version: str) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         return rows.select(*columns, F.lit(version).alias("_version"))
 
     def _write(self, rows: DataFrame, version: str, kind: str) -> None:
@@ -110,5 +116,5 @@ class VersionedTable:
         if not self.key:
             return rows
         values = [name for name in rows.columns if name not in self.key]
-        latest = rows.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
-        return latest.select(*rows.columns)
+        merged = (self.folds[name](name) if name in self.folds else F.max_by(name, "_version") for name in values)
+        return rows.groupBy(*self.key).agg(*merged).toDF(*self.key, *values).select(*rows.columns)

@@ -1,6 +1,5 @@
 """Structured Streaming jobs on the feeds of calls, registrations, listings and review requests.
 
 Each job keeps its checkpoint and its tables in one folder and can be stopped and started again at any
-point. Calls are reported weeks late and in any order, and all of them count, so no job sets a watermark
-unless it is told how orderly its feed is.
+point. Calls are reported weeks late and in any order, and all of them count, so no job sets a watermark.
 """

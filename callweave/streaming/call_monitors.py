@@ -1,75 +1,80 @@
-"""Jobs that watch the live call feed: totals per pair, dialling bursts, alerts and returned calls."""
+"""Jobs that watch the live call feed: totals per pair, dialling bursts, alerts and returned calls.
 
+None of them keeps stream state. What they must remember lies in a log by hour of the call, and a batch reads
+only the hours around its own calls. Copies of a call are equal in all columns, and so fall into the same hour:
+they are recognised however late they come, at a cost that does not grow with the feed's history.
+"""
+
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callweave.functions.columns import fan_out
-from callweave.functions.times import epoch_seconds, format_time, moment
+from callweave.functions.times import epoch_seconds
 from callweave.operators import calls as call_ops
 from callweave.operators import cohorts
 from callweave.operators.call_backs import call_backs
-from callweave.operators.calls import PAIR, contact_calls, thin_out_copies
-from callweave.operators.skew import HotKeys, Lookup
+from callweave.operators.calls import PAIR, contact_calls
+from callweave.operators.skew import HotKeys, Lookup, matching
 from callweave.sources import schemas
-from callweave.sources.scratch import Stored
+from callweave.sources.scratch import Stored, store
+from callweave.sources.slotted_log import SlottedLog
 from callweave.sources.versioned import VersionedTable
 from callweave.streaming.job import StreamJob
 
 _PAIR = "phone string, receiverphone string"
+_SECONDS_PER_HOUR, _HOURS_PER_DAY = 3_600, 24
 
 
-def _expiring(stream: DataFrame, time: str, hours: int | None) -> DataFrame:
-    """Add an ``event_time`` whose state expires once ``time`` has moved on by ``hours``, if that is given."""
-    if hours is None:
-        return stream
-    timed = stream.withColumn("event_time", F.timestamp_seconds(epoch_seconds(time)))
-    return timed.withWatermark("event_time", f"{hours} hours 1 second")
-
-
-def _time_span() -> dict[str, Column]:
-    return {"first": format_time(F.min("called_at")), "last": format_time(F.max("called_at"))}
-
+class _CallMonitor(StreamJob):
+    def _remember(self, calls: DataFrame, kept: str, version: str, margin: int = 0) -> tuple[DataFrame, DataFrame]:
+        """Log the columns ``kept`` of a batch's calls.
 
-def _around(stored: DataFrame, batch: Stored, seconds: int = 0) -> DataFrame:
-    """The stored calls in or near a batch's time span. Parquet statistics let the scan skip all other history."""
-    margin = F.lit(timedelta(seconds=seconds))
-    first, last = moment(batch.metrics["first"]), moment(batch.metrics["last"])
-    return stored.where(F.col("called_at").between(first - margin, last + margin))
-
-
-class PairTotals(StreamJob):
+        Gives the calls without copies, and those of earlier batches in the hours within ``margin`` seconds of them.
+        """
+        log = SlottedLog(self.spark, f"{self.folder}/calls", kept, _HOURS_PER_DAY)
+        hour = F.floor(epoch_seconds("called_at") / _SECONDS_PER_HOUR)
+        arrived = store(call_ops.once_per_call(calls).withColumn("slot", hour), hours=F.collect_set("slot"))
+        reach = math.ceil(margin / _SECONDS_PER_HOUR)
+        hours = {hour + step for hour in arrived.metrics["hours"] for step in range(-reach, reach + 1)}
+        earlier = log.read(hours, before=int(version))
+        log.append(arrived.rows, int(version))
+        return arrived.rows.drop("slot"), earlier.drop("slot", "batch")
+
+    def _first_deliveries(self, calls: DataFrame, version: str) -> DataFrame:
+        """A batch's calls that no earlier batch has brought, each once."""
+        arrived, earlier = self._remember(calls, "call_id bigint", version)
+        return arrived.join(earlier, "call_id", "left_anti")
+
+
+class PairTotals(_CallMonitor):
     """Maintains relation rows from the feed, counting each call once however late it comes."""
 
     @property
     def totals(self) -> VersionedTable:
         """First call, last call, number of calls and talk time per directed pair."""
-        figures = "first_call_time bigint, last_call_time bigint, total_num bigint, durations_time bigint"
-        return self._table("totals", f"{_PAIR}, {figures}", *PAIR)
+        folds = {"first_call_time": F.min, "last_call_time": F.max, "total_num": F.sum, "durations_time": F.sum}
+        return self._table("totals", ", ".join([_PAIR, *(f"{name} bigint" for name in folds)]), *PAIR, **folds)
 
     @property
     def quarantine(self) -> VersionedTable:
         """The calls that do not count, with the reason."""
         return self._table("quarantine", f"{schemas.CALLS.toDDL()}, reason string", "call_id")
 
-    def start(self, calls: DataFrame, max_disorder_hours: int | None = None) -> list[StreamingQuery]:
-        """Follow a stream of call records.
+    def start(self, calls: DataFrame) -> list[StreamingQuery]:
+        """Follow a stream of call records."""
 
-        If first deliveries keep to the order of ``received_at`` within ``max_disorder_hours``, any row that
-        lags further is a copy, and call ids need to be remembered no longer than that.
-        """
-        usable = _expiring(call_ops.usable_calls(thin_out_copies(calls)), "received_at", max_disorder_hours)
-        identity = [name for name in ("call_id", "event_time") if name in usable.columns]
-        totals = call_ops.pair_totals(usable.dropDuplicates(identity))
-        return [
-            self._write("totals", totals, self.totals),
-            self._set_aside("quarantine", call_ops.faulty_calls(calls), self.quarantine),
-        ]
+        def apply(batch: Stored, version: str) -> None:
+            counting = self._first_deliveries(call_ops.usable_calls(batch.rows), version)
+            self.quarantine.add(call_ops.faulty_calls(batch.rows).distinct(), version)
+            self.totals.add(call_ops.pair_totals(counting), version)
+
+        return [self._process("totals", calls, apply)]
 
 
-class DiallingBursts(StreamJob):
+class DiallingBursts(_CallMonitor):
     """Finds phones that dial many different numbers within an hour, as when a contact list is being faked."""
 
     @property
@@ -83,45 +88,29 @@ class DiallingBursts(StreamJob):
         """The calls that were reported too long after they began."""
         return self._table("too_late", schemas.CALLS.toDDL(), "call_id")
 
-    def start(
-        self,
-        calls: DataFrame,
-        max_disorder_hours: int | None = None,
-        min_receivers: int = 10,
-        max_delay_hours: int = 24,
-    ) -> list[StreamingQuery]:
-        """Follow a stream of call records.
-
-        A stream cannot count distinct values. Each call therefore leaves two marks in each of its hours,
-        one for itself and one for its receiver; repeated marks are dropped and the rest are counted.
-        No entry of the state grows with a dialler's number of receivers.
-
-        With ``max_disorder_hours``, as in ``PairTotals``, old hours expire. A call dated far ahead of its
-        report would make all others expire, so it is then set aside like one that is too late.
-        """
-        calls, max_delay = contact_calls(calls), F.lit(timedelta(hours=max_delay_hours))
-        untimely, lifetime = F.col("received_at") > F.col("called_at") + max_delay, None
-        if max_disorder_hours is not None:
-            untimely |= F.col("called_at") > F.col("received_at") + max_delay
-            lifetime = max_disorder_hours + 2 * max_delay_hours + 1
-
-        window_start = F.window("called_at", "1 hour", "30 minutes")["start"]
-        timely = thin_out_copies(calls.where(~untimely).select("call_id", *PAIR, "called_at"))
-        hours = _expiring(timely.withColumn("window_start", window_start), "window_start", lifetime)
-        key = [name for name in ("phone", "window_start", "event_time") if name in hours.columns]
-        counts = (
-            hours.select(*key, fan_out(("call_id", "receiver"), ("call_id", "null"), ("null", "receiverphone")))
-            .dropDuplicates()
-            .groupBy(*key)
-            .agg(F.count("receiver").alias("n_receivers"), F.count("call_id").alias("n_calls"))
-        )
-        return [
-            self._write("bursts", counts.where(F.col("n_receivers") >= min_receivers), self.bursts),
-            self._set_aside("too_late", calls.where(untimely), self.too_late),
-        ]
-
-
-class FlaggedCallAlerts(StreamJob):
+    def start(self, calls: DataFrame, min_receivers: int = 10, max_delay_hours: int = 24) -> list[StreamingQuery]:
+        """Follow a stream of call records. Each batch counts anew the windows in which its own callers have called."""
+        late = F.col("received_at") > F.col("called_at") + F.lit(timedelta(hours=max_delay_hours))
+        start, key = F.window("called_at", "1 hour", "30 minutes")["start"], ["phone", "window_start"]
+
+        def apply(batch: Stored, version: str) -> None:
+            timely = batch.rows.where(~late).select("call_id", *PAIR, "called_at")
+            columns = f"call_id bigint, {_PAIR}, called_at timestamp_ntz"
+            remembered = self._remember(timely, columns, version, margin=_SECONDS_PER_HOUR)
+            arrived, earlier = (rows.withColumn("window_start", start) for rows in remembered)
+            counts = (
+                arrived.union(matching(earlier, arrived.select(*key)))
+                .distinct()
+                .groupBy(*key)
+                .agg(F.count_distinct("receiverphone").alias("n_receivers"), F.count("*").alias("n_calls"))
+            )
+            self.too_late.add(batch.rows.where(late).distinct(), version)
+            self.bursts.add(counts.where(F.col("n_receivers") >= min_receivers), version)
+
+        return [self._process("bursts", contact_calls(calls), apply)]
+
+
+class FlaggedCallAlerts(_CallMonitor):
     """Raises an alert when an unflagged member calls, or is called by, a phone that is already flagged."""
 
     @property
@@ -133,22 +122,20 @@ class FlaggedCallAlerts(StreamJob):
     def start(self, calls: DataFrame, accounts: DataFrame, flagged: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of call records against the accounts and the risk list as they are now.
 
-        Calls delivered again are recognised in the stored alerts, so the many harmless ones leave no state.
+        Only alerting calls are logged, so the many harmless ones leave nothing behind.
         """
         events = cohorts.first_registrations(accounts).join(cohorts.first_listings(flagged), "phone", "full")
         standing = Lookup.of(events.withColumnRenamed("phone", "id"))
 
         def apply(batch: Stored, version: str) -> None:
             hot = HotKeys.find(batch.rows, *PAIR, n_rows=batch.n_rows)
-            raised = call_ops.flagged_call_alerts(standing.attach(batch.rows, *PAIR, hot=hot)).distinct()
-            known = _around(self.alerts.read(before=version), batch)
-            self.alerts.add(raised.join(known, "call_id", "left_anti"), version)
+            raised = call_ops.flagged_call_alerts(standing.attach(batch.rows, *PAIR, hot=hot))
+            self.alerts.add(self._first_deliveries(raised, version), version)
 
-        feed = contact_calls(calls).select("call_id", *PAIR, "called_at")
-        return [self._process("alerts", feed, apply, **_time_span())]
+        return [self._process("alerts", contact_calls(calls).select("call_id", *PAIR, "called_at"), apply)]
 
 
-class ReturnedCalls(StreamJob):
+class ReturnedCalls(_CallMonitor):
     """Matches unanswered calls with the call back that follows, as evidence of a real two-way contact."""
 
     @property
@@ -158,12 +145,11 @@ class ReturnedCalls(StreamJob):
 
     def start(self, calls: DataFrame, max_wait: int = 3_600) -> list[StreamingQuery]:
         """Follow a stream of call records. A match is corrected when an earlier call back turns up late."""
-        log = self._table("calls", f"call_id bigint, {_PAIR}, called_at timestamp_ntz, talk_seconds bigint")
 
         def apply(batch: Stored, version: str) -> None:
-            log.add(batch.rows.distinct(), version)
-            earlier = _around(log.read(before=version), batch, seconds=2 * max_wait)
-            self.matches.add(call_backs(log.added_by(version), earlier, max_wait), version)
+            columns = f"call_id bigint, {_PAIR}, called_at timestamp_ntz, talk_seconds bigint"
+            arrived, earlier = self._remember(batch.rows, columns, version, margin=2 * max_wait)
+            self.matches.add(call_backs(arrived, earlier, max_wait), version)
 
         feed = contact_calls(calls).select("call_id", *PAIR, "called_at", "talk_seconds")
-        return [self._process("matches", feed, apply, **_time_span())]
+        return [self._process("matches", feed, apply)]

@@ -6,13 +6,19 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from callweave.sources import folders
+from callweave.sources.schemas import check_schema
+from callweave.sources.tables import CATALOG_PREFIX
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring to one task.
 _BYTES_PER_BATCH = 16 * 2**30
 
 
 def parquet_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files at ``path``, as they arrive."""
+    """The rows of the Parquet files at ``path``, or of the catalog table ``table:db.name``, as they arrive."""
+    if path.startswith(CATALOG_PREFIX):
+        table = _reader(spark, files_per_batch).table(path.removeprefix(CATALOG_PREFIX))
+        check_schema(table.schema, schema, path)
+        return table.select(*schema.names)
     return _reader(spark, files_per_batch).schema(schema).parquet(_watchable(spark, path))
 
 

@@ -4,6 +4,8 @@ Edges are only ever added. A triangle is thus completed in exactly one micro-bat
 its last edge, and every count can be carried forward instead of being worked out again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,30 +14,24 @@ from callweave import defaults
 from callweave.functions.columns import or_zero
 from callweave.operators.call_graph import call_edges, canonical
 from callweave.operators.calls import PAIR, contact_calls, talk_edges
-from callweave.operators.changes import completed_triangles
 from callweave.operators.contacts import as_vertices, contact_pairs
 from callweave.operators.network import Network, both_ways
-from callweave.operators.triangles import in_id_order, on_sides, sides
+from callweave.operators.skew import HotKeys, Lookup, matching
+from callweave.operators.triangles import find_triangles, sides
 from callweave.sources import scratch
 from callweave.sources.scratch import Stored
 from callweave.sources.versioned import VersionedTable
 from callweave.streaming.job import START, StreamJob
-
-
-def _add_unseen(edges: VersionedTable, pairs: DataFrame, version: str) -> DataFrame:
-    """Store the ``pairs`` that are no edges yet, stamped with the number of their ``batch``, and return them."""
-    unseen = pairs.join(edges.read(before=version), ["a", "b"], "left_anti")
-    edges.add(unseen.withColumn("batch", F.lit(int(version))), version)
-    return edges.added_by(version)
+from callweave.streaming.stored_graph import StoredGraph
 
 
 class NewTriangles(StreamJob):
     """Reports each triangle that incoming calls complete on top of a snapshot's call graph."""
 
     @property
-    def edges(self) -> VersionedTable:
-        """The graph so far; ``batch`` is 0 for the snapshot's edges."""
-        return self._table("edges", "a bigint, b bigint, batch bigint")
+    def graph(self) -> StoredGraph:
+        """The edges so far."""
+        return StoredGraph(self.spark, f"{self.folder}/graph", "bigint")
 
     @property
     def triangles(self) -> VersionedTable:
@@ -46,13 +42,15 @@ class NewTriangles(StreamJob):
         self, calls: DataFrame, snapshot: DataFrame, min_duration: int = defaults.MIN_DURATION
     ) -> list[StreamingQuery]:
         """Follow a stream of call records. The snapshot is read on the very first start only."""
-        _add_unseen(self.edges, canonical(call_edges(snapshot, min_duration)), START)
-        n_new_edges = sum((F.col(side) > 0).cast("int") for side in on_sides("batch")).alias("n_new_edges")
+        if not self.triangles.versions():
+            with scratch.scope(self.spark):
+                self.graph.add(canonical(call_edges(snapshot, min_duration)), int(START))
+            self.triangles.add(self.triangles.read(), START)
 
         def apply(batch: Stored, version: str) -> None:
-            added = _add_unseen(self.edges, talk_edges(batch.rows, min_duration), version)
-            completed = completed_triangles(self.edges.read(before=version), added, int(version))
-            self.triangles.add(in_id_order(completed, n_new_edges), version)
+            added = self.graph.add(talk_edges(batch.rows, min_duration), int(version))
+            if added.max_edges:
+                self.triangles.add(self.graph.completed_triangles(added, int(version)), version)
 
         return [self._process("triangles", calls.select(*PAIR, "talk_seconds"), apply)]
 
@@ -66,53 +64,54 @@ class OverlapRefresh(StreamJob):
         return self._table("scores", "phone string, n_contacts bigint, best_overlap bigint, score double", "phone")
 
     @property
-    def _members(self) -> VersionedTable:
-        return self._table("members", "id string")
+    def _graph(self) -> StoredGraph:
+        return StoredGraph(self.spark, f"{self.folder}/graph", "string")
 
     @property
-    def _edges(self) -> VersionedTable:
-        return self._table("edges", "a string, b string, batch bigint")
+    def _members(self) -> VersionedTable:
+        return self._table("members", "id string")
 
     @property
     def _overlaps(self) -> VersionedTable:
         """Per edge between two members, the contacts of one end that lie in the circle of the other."""
-        return self._table("overlaps", "a string, b string, n_common bigint", "a", "b")
+        return self._table("overlaps", "a string, b string, n_common bigint", "a", "b", n_common=F.sum)
 
     def start(self, calls: DataFrame, snapshot: DataFrame, registered: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of call records. The other two tables are read on the very first start only."""
-        if START not in self.scores.versions():
+        if not self.scores.versions():
             self._members.add(as_vertices(registered), START)
             with scratch.scope(self.spark):
-                self._add_contacts(snapshot, START)
+                network = self._graph.add(contact_pairs(snapshot), int(START))
+                self._raise_scores(network, find_triangles(network), START)
 
         def apply(batch: Stored, version: str) -> None:
-            self._add_contacts(batch.rows, version)
+            added = self._graph.add(contact_pairs(batch.rows), int(version))
+            if added.max_edges:
+                self._raise_scores(added, self._graph.completed_triangles(added, int(version)), version)
 
         return [self._process("scores", contact_calls(calls).select(*PAIR), apply)]
 
-    def _add_contacts(self, rows: DataFrame, version: str) -> None:
-        added = _add_unseen(self._edges, contact_pairs(rows), version)
-        self._overlaps.add(self._raised_overlaps(added, version), version)
-        self.scores.add(self._changed_scores(added, self._overlaps.added_by(version), version), version)
+    def _raise_scores(self, added: Network, completed: DataFrame, version: str) -> None:
+        """An edge's overlap counts 1 when it appears, and 1 more for each triangle that is completed on it.
 
-    def _raised_overlaps(self, added: DataFrame, version: str) -> DataFrame:
-        """An edge counts 1 when it appears, and 1 more for each triangle that is completed on it."""
-        completed = completed_triangles(self._edges.read(before=version), added, int(version))
-        events = added.select("a", "b").union(sides(completed))
-        gains = Network.build(events.groupBy("a", "b").agg(F.count("*").alias("gain")))
-        raised = gains.edges_within(self._members.read()).join(self._overlaps.read(before=version), ["a", "b"], "left")
-        return raised.withColumn("n_common", or_zero("n_common") + F.col("gain"))
+        The stored tables hold no hot key, and are narrowed to what the batch touches before anything is shuffled.
+        """
+        events = added.edges.select("a", "b").union(sides(completed))
+        gains = Network.build(events.groupBy("a", "b").agg(F.count("*").alias("n_common")))
+        members = Lookup.of(matching(self._members.read(), gains.vertices(), HotKeys()))
+        self._overlaps.add(members.attach(gains.edges, "a", "b", how="left_semi", hot=gains.hubs), version)
 
-    def _changed_scores(self, added: DataFrame, raised: DataFrame, version: str) -> DataFrame:
+        touched = self._overlaps.added_by(version).select("a", "b")
+        raised = self._overlaps.read(narrow=partial(matching, keys=touched, hot=HotKeys()))
         changes = (
-            both_ways(added.unionByName(raised, allowMissingColumns=True))
+            both_ways(added.edges.unionByName(raised, allowMissingColumns=True))
             .groupBy("id")
             .agg(F.count("batch").alias("n_added"), F.max("n_common").alias("n_common"))
-            .join(self._members.read(), "id", "left_semi")
+            .join(members.rows, "id", "left_semi")
             .withColumnRenamed("id", "phone")
         )
+        known = self.scores.read(version, partial(matching, keys=members.rows.toDF("phone"), hot=HotKeys()))
         n_contacts = or_zero("n_contacts") + F.col("n_added")
         best_overlap = F.greatest("best_overlap", "n_common", F.lit(0))
-        return changes.join(self.scores.read(before=version), "phone", "left").withColumns(
-            {"n_contacts": n_contacts, "best_overlap": best_overlap, "score": best_overlap / n_contacts}
-        )
+        figures = {"n_contacts": n_contacts, "best_overlap": best_overlap, "score": best_overlap / n_contacts}
+        self.scores.add(changes.join(known, "phone", "left").withColumns(figures), version)

@@ -9,6 +9,13 @@ from callweave.sources import scratch
 from callweave.sources.scratch import Stored
 from callweave.sources.versioned import VersionedTable
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batch_version(batch_id: int) -> str:
     """The table version that a micro-batch writes."""
@@ -40,11 +47,11 @@ class StreamJob:
         self.folder = folder
         self.interval = interval
 
-    def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, **folds: Callable[[str], Column]) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, folds)
 
     def _write(self, name: str, stream: DataFrame, table: VersionedTable) -> StreamingQuery:
-        """Add the stream's new and changed rows to ``table``."""
+        """Add a stateful stream's new and changed rows to ``table``. By default its state lies off the heap."""
 
         def write(rows: DataFrame, version: str) -> None:
             if version in table.versions():
@@ -53,24 +60,26 @@ class StreamJob:
             else:
                 table.add(rows, version)
 
-        return self._start(name, stream, write)
-
-    def _set_aside(self, name: str, stream: DataFrame, table: VersionedTable) -> StreamingQuery:
-        """Keep the rows of a stream without state in ``table``, whose key absorbs copies from later batches."""
-        return self._start(name, stream, lambda rows, version: table.add(rows.distinct(), version))
-
-    def _process(
-        self, name: str, stream: DataFrame, apply: Callable[[Stored, str], None], **metrics: Column
-    ) -> StreamingQuery:
+        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        for key in unset:
+            self.spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return self._start(name, stream, write)
+        finally:
+            # The query has its own copy of the settings by now.
+            for key in unset:
+                self.spark.conf.unset(key)
+
+    def _process(self, name: str, stream: DataFrame, apply: Callable[[Stored, str], None]) -> StreamingQuery:
         """Call ``apply(batch, version)`` for each micro-batch, at least once.
 
-        The batch is stored with its ``metrics`` and handed over in the job's own session. It can then
-        be read many times, and with adaptive execution, which the session of a stream turns off.
+        The batch is stored and handed over in the job's own session. It can then be read many times, and
+        with adaptive execution, which the session of a stream turns off.
         """
 
         def process(rows: DataFrame, version: str) -> None:
             with scratch.scope(self.spark):
-                batch = scratch.store(rows, **metrics).in_session(self.spark)
+                batch = scratch.store(rows).in_session(self.spark)
                 if batch.n_rows:
                     apply(batch, version)
 

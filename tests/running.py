@@ -1,4 +1,4 @@
-"""Running commands as a user would, and stopping them halfway as a failing cluster would."""
+"""Running commands as a user would, watching their steps, and stopping them halfway as a failing cluster would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,3 +34,17 @@ def stopped_after(n_writes: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(folders, "mark_finished", mark_and_die)
         yield
+
+
+@contextmanager
+def recorded(owner: object, name: str) -> Iterator[list]:
+    """Gather what a function of a module or class returns while the block runs."""
+    function, results = getattr(owner, name), []
+
+    def record(*arguments: object, **options: object) -> object:
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, record)
+        yield results

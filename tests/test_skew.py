@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.operators import skew
-from callweave.operators.calls import thin_out_copies
 from callweave.operators.ordering import running_totals, totals_before, with_position
 from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
 from tests.comparing import plan_of, rows_of
@@ -48,6 +47,13 @@ def test_a_warm_key_is_copied_less_often_than_the_hottest(session):
     assert copies[0] >= 16 * copies[1] > 16 * copies[2] == 16
 
 
+def test_every_key_that_outweighs_a_partition_is_split_however_many_there_are(spark):
+    wide = strained(spark, hot_rows=40)
+    wide.conf.set("spark.sql.shuffle.partitions", 2_000)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    assert len(HotKeys.find(wide.range(60_000).selectExpr("id % 1500 AS key"), "key").slices) == 1_500
+
+
 def test_a_key_may_be_hot_on_both_sides(session, rows, hot):
     others = session.range(30).selectExpr("if(id < 20, 0, id) AS key", "id AS value")
     joined = many_to_many_join(rows, others, "key", hot, HotKeys(dict.fromkeys(hot.slices, 3)))
@@ -64,12 +70,6 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, sessio
     assert not Lookup.of(session.range(10)).small
 
 
-def test_copies_of_a_call_are_thinned_out_within_each_task(spark):
-    calls = spark.range(0, 6_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS call_id")
-    kept = Counter(call_id for (call_id,) in rows_of(thin_out_copies(calls)))
-    assert kept == {-1: 2} | {call_id: 1 for call_id in range(6_000) if call_id % 3}
-
-
 def test_positions_run_on_across_tasks(session):
     rows = session.range(900).selectExpr("least(id % 9, 2) AS team", "-id AS value")
     places = Counter()

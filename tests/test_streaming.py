@@ -9,15 +9,17 @@ import pytest
 from callweave.plans import streams_sql
 from callweave.plans.inputs_sql import CALLS
 from callweave.sources import schemas
+from callweave.sources.slotted_log import SlottedLog
 from callweave.streaming.call_monitors import DiallingBursts, FlaggedCallAlerts, PairTotals, ReturnedCalls
 from callweave.streaming.feeds import parquet_feed
 from callweave.streaming.growing_network import NewTriangles, OverlapRefresh
 from callweave.streaming.job import await_all
 from callweave.streaming.labels import AccountLabels
 from callweave.streaming.reviews import ReviewScoring
-from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import OddTables, write_rows, write_tables
-from tests.running import run, sources, stopped_after
+from callweave.streaming.stored_graph import StoredGraph
+from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.made_up import OddTables, call_time, write_rows, write_tables
+from tests.running import recorded, run, sources, stopped_after
 
 FED_TABLES = {"calls": "call_records", "accounts": "accounts", "flagged": "flagged_phones"}
 
@@ -56,22 +58,48 @@ def test_dialling_bursts(spark, odd_tables, feed):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "table", "sql"),
+    ("job", "table", "sql"),
     [(PairTotals, "totals", streams_sql.PAIR_TOTALS), (DiallingBursts, "bursts", streams_sql.DIALLING_BURSTS)],
     ids=["totals", "bursts"],
 )
-def test_an_orderly_feed_lets_state_expire_and_loses_nothing(spark, odd_tables, tmp_path, job_type, table, sql):
-    calls = sorted(OddTables().draw()["call_records"], key=lambda call: call[-1])
-    job, n_expired = job_type(spark, f"{tmp_path}/job"), 0
-    for number, delivery in enumerate([calls[:300], calls[300:], calls[::3]]):
+def test_calls_and_copies_that_come_months_late_count_once_without_state(spark, odd_tables, tmp_path, job, table, sql):
+    calls, job = sorted(OddTables().draw()["call_records"], key=lambda call: call[-1]), job(spark, f"{tmp_path}/job")
+    for number, delivery in enumerate([calls[300:], calls[:300], calls[::3]]):
         write_rows(tmp_path / "calls" / f"{number}.parquet", "call_records", delivery)
-        queries = job.start(parquet_feed(spark, f"{tmp_path}/calls", schemas.CALLS), max_disorder_hours=0)
-        await_all(queries)
-        n_expired += sum(batch.stateOperators[-1].numRowsRemoved for batch in queries[0].recentProgress)
-    assert n_expired > 300
+        (query,) = job.start(parquet_feed(spark, f"{tmp_path}/calls", schemas.CALLS))
+        await_all([query])
+        assert [batch.stateOperators for batch in query.recentProgress] == [[]]
     assert_matches_sql(getattr(job, table).read(), sql, odd_tables)
 
 
+@pytest.mark.parametrize("job", [PairTotals, DiallingBursts, ReturnedCalls])
+def test_a_batch_with_a_late_call_reads_only_the_hours_around_its_calls(spark, tmp_path, job):
+    def deliver(name, days_and_hours):
+        times = [datetime(2017, 9, day, hour) for day, hour in days_and_hours]
+        calls = [(call_time(time), "1", "2", call_time(time), 0, time) for time in times]
+        write_rows(tmp_path / "calls" / name, "call_records", calls)
+        await_all(job(spark, f"{tmp_path}/job").start(parquet_feed(spark, f"{tmp_path}/calls", schemas.CALLS)))
+
+    deliver("month.parquet", [(day, hour) for day in range(1, 29) for hour in (6, 18)])
+    with recorded(SlottedLog, "read") as reads:
+        deliver("late.parquet", [(2, 6), (28, 18)])
+    (history,) = reads
+    assert len(history.inputFiles()) == 2
+    assert rows_of(history, "call_id") == [(20170902060000,), (20170928180000,)]
+
+
+def test_one_new_dialler_call_fetches_no_other_edge_of_the_dialler(spark, frame, tmp_path):
+    graph, dialled = StoredGraph(spark, str(tmp_path), "bigint"), [(0, other) for other in range(1, 2_000)]
+    graph.add(frame("a bigint, b bigint", [*dialled, (7, 5_000), (5_000, 5_001)]), batch=0)
+    with recorded(StoredGraph, "find_arcs") as fetched:
+        added = graph.add(frame("a bigint, b bigint", [(0, 5_000)]), batch=1)
+        assert rows_of(graph.completed_triangles(added, batch=1)) == [(0, 7, 5_000, 1)]
+    assert [rows_of(arcs, "id", "other") for arcs in fetched] == [[], [(5_000, end) for end in (0, 7, 5_001)], [(7, 0)]]
+    for arcs in fetched[1:]:
+        assert "BroadcastHashJoin LeftSemi" in plan_of(arcs)
+        assert len({Path(file).parent for file in arcs.inputFiles() if "/arcs/" in file}) <= 2
+
+
 def test_flagged_call_alerts(spark, odd_tables, feed):
     job = FlaggedCallAlerts(spark, feed("stream-flagged-call-alerts", "accounts", "flagged"))
     assert_matches_sql(job.alerts.read(), streams_sql.FLAGGED_CALL_ALERTS, odd_tables)
