@@ -24,6 +24,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         settings["action"] = argparse.BooleanOptionalAction
     elif parameter.annotation in (int, int | None):
         settings["type"] = int
+    elif parameter.annotation is float:
+        settings["type"] = float
     elif isinstance(parameter.default, tuple):
         settings["nargs"] = "+"
     elif parameter.name == "report":

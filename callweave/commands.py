@@ -1,23 +1,28 @@
 """The jobs as the command line offers them: functions of a session, paths and plain settings."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave import defaults
-from callweave.jobs import graph_export, loading, risk_model, scoring
+from callweave.jobs import graph_export, identities, loading, risk_model, scoring
+from callweave.jobs.cohort_report import CohortReport
 from callweave.jobs.flag_register import FlagRegister
 from callweave.jobs.relation_history import RelationHistory
+from callweave.jobs.ring_tracking import RingTracker
 from callweave.jobs.triangle_counts import TriangleCounts
 from callweave.learning.flag_risk import registration_features
 from callweave.operators.call_graph import call_edges
 from callweave.operators.cohorts import registered_phones
 from callweave.plans.catalog import REPORTS
+from callweave.plans.inputs import DatedTables, Dates
 from callweave.sources import folders
 from callweave.sources.partitioned import write_snapshots
 from callweave.sources.schemas import ACCOUNTS, CALLS, FLAGGED, RELATION
 from callweave.sources.tables import read_snapshot, read_table
+from callweave.sources.versioned import VersionedTable
 from callweave.streaming.call_monitors import DiallingBursts, FlaggedCallAlerts, PairTotals, ReturnedCalls
 from callweave.streaming.feeds import line_feed, parquet_feed
 from callweave.streaming.growing_network import NewTriangles, OverlapRefresh
@@ -26,13 +31,33 @@ from callweave.streaming.labels import AccountLabels
 from callweave.streaming.reviews import ReviewScoring
 
 
-def run_report(spark: SparkSession, report: str, tables: str, output: str | None = None) -> None:
-    """Run a ready-made report on a folder of raw tables; write it as Parquet, or show its first rows."""
+def run_report(
+    spark: SparkSession, report: str, tables: str, output: str | None = None, dates: Collection[str] = ()
+) -> None:
+    """Run a ready-made report on a folder of raw tables or on table:db; write it as Parquet, or show its first rows.
+
+    Dates other than the standard ones are given as name=value, as in cohort_start=2017-07-01. The names are
+    graph_snapshot, previous_snapshot, latest_snapshot, next_snapshot, label_date, registered_before, cohort_start,
+    cohort_end and observed_until.
+    """
+    chosen = dict(setting.partition("=")[::2] for setting in dates)
+    if unknown := [name for name, value in chosen.items() if name not in Dates._fields or not value]:
+        raise ValueError(f"cannot read the dates {unknown}; give name=value with names from {Dates._fields}")
+    source = DatedTables(tables, Dates(**chosen))
     if output is None:
-        REPORTS[report](spark, tables).show()
+        REPORTS[report](spark, source).show()
         return
     folders.require_absent(spark, output)
-    REPORTS[report](spark, tables).write.parquet(output)
+    REPORTS[report](spark, source).write.parquet(output)
+
+
+def report_cohorts(
+    spark: SparkSession, relation: str, accounts: str, flagged: str, table: str, start: str, end: str, snapshot: str
+) -> None:
+    """Add the coverage and scores of a period's flagged and clean registrations to a stored report, and show it."""
+    report = CohortReport(spark, table)
+    report.run(relation, accounts, flagged, start, end, snapshot)
+    report.read().orderBy(F.desc("month"), "dt", "flagged").show()
 
 
 def backfill_scores(
@@ -162,18 +187,26 @@ def refresh_triangle_counts(spark: SparkSession, relation: str, table: str, snap
     TriangleCounts(spark, table).refresh(read_table(spark, relation, RELATION), snapshot)
 
 
-def stream_pair_totals(
-    spark: SparkSession, calls: str, folder: str, interval: str | None = None, max_disorder_hours: int | None = None
-) -> None:
-    """Maintain relation rows from the call feed. A bound on how far files arrive out of order lets state expire."""
-    await_all(PairTotals(spark, folder, interval).start(parquet_feed(spark, calls, CALLS), max_disorder_hours))
+def track_rings(spark: SparkSession, relation: str, accounts: str, flagged: str, folder: str) -> None:
+    """Add the snapshots that a history of flagged rings still lacks to it."""
+    tables = map(partial(read_table, spark), (relation, accounts, flagged), (RELATION, ACCOUNTS, FLAGGED))
+    RingTracker(spark, folder).catch_up(*tables)
 
 
-def stream_dialling_bursts(
-    spark: SparkSession, calls: str, folder: str, interval: str | None = None, max_disorder_hours: int | None = None
-) -> None:
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Name the folders of a versioned table that no read needs any more, for its owner to archive or delete."""
+    for folder in VersionedTable(spark, table, schema="").superseded():
+        print(folder)
+
+
+def stream_pair_totals(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
+    """Maintain relation rows from the call feed."""
+    await_all(PairTotals(spark, folder, interval).start(parquet_feed(spark, calls, CALLS)))
+
+
+def stream_dialling_bursts(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
     """Watch the call feed for phones that dial many different numbers within an hour."""
-    await_all(DiallingBursts(spark, folder, interval).start(parquet_feed(spark, calls, CALLS), max_disorder_hours))
+    await_all(DiallingBursts(spark, folder, interval).start(parquet_feed(spark, calls, CALLS)))
 
 
 def stream_returned_calls(spark: SparkSession, calls: str, folder: str, interval: str | None = None) -> None:
@@ -245,12 +278,15 @@ COMMANDS = (
     scoring.score_review_file,
     scoring.score_cohort,
     backfill_scores,
+    report_cohorts,
     train_risk_model,
     score_risk,
     build_subgraph,
     export_triangles,
     store_edges,
     list_triangles,
+    graph_export.export_canonical_graph,
+    identities.resolve_identities,
     loading.load_review_file,
     load_snapshots,
     sketch_contacts,
@@ -258,6 +294,8 @@ COMMANDS = (
     merge_history,
     upsert_flags,
     refresh_triangle_counts,
+    track_rings,
+    list_superseded,
     stream_pair_totals,
     stream_dialling_bursts,
     stream_returned_calls,

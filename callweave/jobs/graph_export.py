@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from callweave import defaults
 from callweave.functions.times import Moment
 from callweave.operators.call_graph import OUTSIDER, CallGraph, call_edges, canonical, member_labels
-from callweave.operators.network import Network
-from callweave.operators.triangles import corners, find_triangles, in_id_order
-from callweave.sources import folders, schemas
+from callweave.operators.network import stack
+from callweave.operators.triangles import corners, find_triangles, in_id_order, opposite_blocks
+from callweave.sources import folders, schemas, scratch
 from callweave.sources.tables import read_snapshot, read_table
-from callweave.sources.text_files import write_corners
+from callweave.sources.text_files import read_corners, write_corners
 
 
 def labelled_subgraph(
@@ -48,10 +48,7 @@ def export_triangles(graph: CallGraph, output: str, once_per_edge: bool = True,
     With ``once_per_edge`` a line comes twice, once for each of the triangle's edges at the vertex.
     """
     folders.require_absent(graph.edges.sparkSession, output)
-    lines = corners(find_triangles(graph.network()))
-    if once_per_edge:
-        lines = lines.withColumn("towards", F.explode(F.array("u", "w")))
-    write_corners(lines, output, single_file)
+    write_corners(corners(find_triangles(graph.network()), once_per_edge), output, single_file)
 
 
 def write_canonical_edges(edges: DataFrame, output: str) -> None:
@@ -59,7 +56,35 @@ def write_canonical_edges(edges: DataFrame, output: str) -> None:
     canonical(edges).write.parquet(output)
 
 
+def read_canonical_graph(spark: SparkSession, canonical_edges: str) -> CallGraph:
+    """The graph of a stored edge table that is declared canonical, for lists and exports that trust it to be."""
+    return CallGraph.from_canonical(read_table(spark, canonical_edges, schemas.CANONICAL_EDGES))
+
+
 def list_canonical_triangles(spark: SparkSession, edges: str) -> DataFrame:
     """The triangles ``a < b < c`` of a stored edge table that is declared canonical."""
-    network = Network.from_canonical(read_table(spark, edges, schemas.CANONICAL_EDGES))
-    return in_id_order(find_triangles(network))
+    return in_id_order(find_triangles(read_canonical_graph(spark, edges).network()))
+
+
+def export_canonical_graph(
+    spark: SparkSession,
+    canonical_edges: str,
+    output: str,
+    once_per_edge: bool = True,
+    block_size: int = defaults.BLOCK_SIZE,
+) -> CallGraph:
+    """Attach to every vertex of a canonical edge table the opposite edges of its triangles, and export them.
+
+    A new folder gets the text files ``lines``, and the ``graph`` that is also returned. Its edges are untouched, and
+    its vertices hold their lists in blocks, with ``n_lines`` as counted in the written text.
+    """
+    folders.require_absent(spark, output)
+    graph = read_canonical_graph(spark, canonical_edges)
+    with scratch.scope(spark):
+        found = scratch.materialize(corners(find_triangles(graph.network()), once_per_edge))
+        write_corners(found, f"{output}/lines", single_file=False)
+        written = read_corners(spark, f"{output}/lines").selectExpr("id", "true AS is_line")
+        counted = stack(graph.vertices, written).groupBy("id").agg(F.count("is_line").alias("n_lines"))
+        vertices = opposite_blocks(counted, found, block_size).select("id", "block_no", "opposite", "n_lines")
+        write_graph(graph._replace(vertices=vertices), f"{output}/graph")
+    return read_graph(spark, f"{output}/graph")

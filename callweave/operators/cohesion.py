@@ -126,24 +126,6 @@ def closures_by_month(network: Network, fast_days: int = 30) -> DataFrame:
     return months.withColumn("n_total", F.sum("n_triangles").over(Window.orderBy("month")))
 
 
-def snapshot_totals(edges: DataFrame) -> DataFrame:
-    """``(dt, n_edges, n_triangles)`` for the directed ``edges`` of any number of snapshots.
-
-    Hashing the day into the ids lays the snapshots side by side as one graph. Its triangles are counted
-    from the sizes of list intersections and never listed.
-    """
-    per_day = edges.select("dt", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    ends = F.xxhash64("dt", "a"), F.xxhash64("dt", "b")
-    network = Network.build(per_day.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "dt"))
-    lists = UpwardLists.build(ranked_edges(network.edges, hubs=network.hubs), edge_values=["dt"])
-    counts = lists.meetings().selectExpr("dt_ab AS dt", "0 AS edges", "size(array_intersect(ids_a, ids_b)) AS closed")
-    return (
-        counts.union(network.edges.selectExpr("dt", "1", "0"))
-        .groupBy("dt")
-        .agg(F.sum("edges").alias("n_edges"), F.sum("closed").alias("n_triangles"))
-    )
-
-
 def threshold_sweep(edges: DataFrame, bounds: Sequence[int]) -> DataFrame:
     """The size of the graph that directed ``edges`` give under each bound on talk time, from one triangle listing.
 

@@ -43,6 +43,16 @@ def leakage(pooled_overlaps: DataFrame) -> DataFrame:
     return best.withColumn("leaked", F.col("pooled_overlap") > F.col("own_overlap"))
 
 
+def cohort_summary(scores: DataFrame) -> DataFrame:
+    """For the flagged and the clean subjects: how many there are, have contacts and score 1, and their mean score."""
+    return scores.groupBy("flagged").agg(
+        F.count("*").alias("n_subjects"),
+        F.count_if(F.col("n_contacts") > 0).alias("n_covered"),
+        F.count_if(F.col("score") == 1).alias("n_full"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def threshold_report(scores: DataFrame) -> DataFrame:
     """For each threshold, the flagged and clean subjects that it would reject, with hit rate and recall."""
     flagged, pct = F.col("flagged"), F.col("pct")

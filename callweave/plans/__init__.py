@@ -1,6 +1,7 @@
-"""Ready-made reports: functions of a session and a folder of raw tables that return a DataFrame.
+"""Ready-made reports: functions of a session and a source of raw tables that return a DataFrame.
 
-A report binds the operators and jobs to the dates in ``callweave.defaults``. Whatever it has to store
-goes to scratch. Beside each module, a ``*_sql`` module states the same results as plain DuckDB SQL,
-which the tests compare them with.
+A source is a folder or the catalog database ``table:db``. A report binds the operators and jobs to the dates in
+``callweave.defaults``, or to others if the source comes as ``DatedTables``. Whatever it has to store goes to
+scratch. Beside each module, a ``*_sql`` module states the same results as plain DuckDB SQL, which the tests
+compare them with.
 """

@@ -7,8 +7,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from callweave.plans import estimates, graph, models, records, scores, streams, structure, triangles, upkeep
+from callweave.plans.inputs import Source
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Source], DataFrame]
 
 
 def reports_of(*modules: ModuleType) -> dict[str, Report]:

@@ -5,38 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from callweave.jobs import loading
 from callweave.operators import sketches
 from callweave.operators.brokers import estimate_betweenness
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 
 
-def approx_contact_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_contact_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Every phone's distinct contacts over all snapshots, merged from a stored sketch per phone and snapshot."""
     table = scratch.new_path(spark, "contact-sketches")
-    loading.store_contact_sketches(Inputs(spark, folder).relation, table)
+    loading.store_contact_sketches(Inputs(spark, source).relation, table)
     return sketches.estimate_contacts(loading.read_contact_sketches(spark, table))
 
 
-def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_two_hop_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many phones each vertex reaches within two hops, paths through hubs included."""
-    return sketches.two_hop_reach(Inputs(spark, folder).graph())
+    return sketches.two_hop_reach(Inputs(spark, source).graph())
 
 
-def approx_hop_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hop_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How many pairs of phones lie within one to eight hops, which shows where closeness stops meaning anything."""
-    return sketches.hop_profile(Inputs(spark, folder).graph())
+    return sketches.hop_profile(Inputs(spark, source).graph())
 
 
-def approx_talk_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_talk_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of talk time and call count per snapshot, to set the threshold for graph edges."""
-    return sketches.figure_quantiles(Inputs(spark, folder).relation)
+    return sketches.figure_quantiles(Inputs(spark, source).relation)
 
 
-def approx_hub_phones(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hub_phones(spark: SparkSession, source: Source) -> DataFrame:
     """The diallers, service numbers and placeholders that hold a thousandth or more of a snapshot."""
-    return sketches.hub_phones(Inputs(spark, folder).relation)
+    return sketches.hub_phones(Inputs(spark, source).relation)
 
 
-def approx_broker_phones(spark: SparkSession, folder: str) -> DataFrame:
+def approx_broker_phones(spark: SparkSession, source: Source) -> DataFrame:
     """Every member's betweenness among members, to within 0.02: who brokers between otherwise separate groups."""
-    graph = Inputs(spark, folder).member_graph()
+    graph = Inputs(spark, source).member_graph()
     return estimate_betweenness(graph.network(), graph.vertices)

@@ -6,57 +6,58 @@ from callweave import defaults
 from callweave.jobs import graph_export
 from callweave.operators import call_graph, neighbourhoods
 from callweave.operators.network import ends_of
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 
 
-def labelled_subgraph_job(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_subgraph_job(spark: SparkSession, source: Source) -> DataFrame:
     """Store the labelled subgraph of the members, and report its ten highest vertices."""
-    sources = map(Inputs(spark, folder).path, ("phone_relations", "accounts", "flagged_phones"))
-    subgraph = graph_export.labelled_subgraph(spark, *sources)
+    inputs = Inputs(spark, source)
+    dates = {"snapshot": inputs.dates.graph_snapshot, "label_date": inputs.dates.label_date}
+    subgraph = graph_export.labelled_subgraph(spark, *inputs.job_tables(), **dates)
     graph_export.write_graph(subgraph, scratch.new_path(spark, "subgraph"))
     return subgraph.top_vertices(defaults.TOP_VERTICES)
 
 
-def labelled_vertices(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_vertices(spark: SparkSession, source: Source) -> DataFrame:
     """Every vertex, labelled as outsider (0), flagged member (1) or other member (2)."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return call_graph.with_labels(ends_of(inputs.call_edges(), "src", "dst"), inputs.labels())
 
 
-def graph_and_subgraph_edges(spark: SparkSession, folder: str) -> DataFrame:
+def graph_and_subgraph_edges(spark: SparkSession, source: Source) -> DataFrame:
     """The directed, weighted edges, with those between two members marked."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return call_graph.mark_subgraph(inputs.call_edges().select("src", "dst", "total_num"), inputs.members())
 
 
-def canonical_edges(spark: SparkSession, folder: str) -> DataFrame:
+def canonical_edges(spark: SparkSession, source: Source) -> DataFrame:
     """The call graph as a simple undirected edge list."""
-    return call_graph.canonical(Inputs(spark, folder).call_edges())
+    return call_graph.canonical(Inputs(spark, source).call_edges())
 
 
-def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
+def adjacency_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Every vertex's degree and complete sorted neighbour list, in blocks of 1,000."""
-    return neighbourhoods.adjacency_blocks(Inputs(spark, folder).graph())
+    return neighbourhoods.adjacency_blocks(Inputs(spark, source).graph())
 
 
-def calling_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def calling_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Every vertex's directed degrees, call volumes and share of two-way contacts."""
-    return neighbourhoods.calling_profiles(call_graph.two_way(Inputs(spark, folder).call_edges()))
+    return neighbourhoods.calling_profiles(call_graph.two_way(Inputs(spark, source).call_edges()))
 
 
-def strongest_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def strongest_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's five most-called contacts, with their labels."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return neighbourhoods.strongest_contacts(inputs.two_way_graph(), inputs.labels())
 
 
-def label_mixing(spark: SparkSession, folder: str) -> DataFrame:
+def label_mixing(spark: SparkSession, source: Source) -> DataFrame:
     """Whether flagged members call each other more than chance would give."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return neighbourhoods.label_mixing(inputs.two_way_graph(), inputs.labels())
 
 
-def member_labels(spark: SparkSession, folder: str) -> DataFrame:
+def member_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every member, on the call graph or not, labelled as flagged (1) or clean (2)."""
-    return Inputs(spark, folder).labels()
+    return Inputs(spark, source).labels()

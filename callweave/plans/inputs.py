@@ -1,6 +1,8 @@
-"""The networks, labels and subjects of the standard run."""
+"""The networks, labels and subjects that reports start from."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from callweave import defaults
 from callweave.operators import call_graph, cohorts, contacts, overlap
@@ -8,12 +10,44 @@ from callweave.operators.network import Network
 from callweave.sources.tables import Tables
 
 
+class Dates(NamedTuple):
+    """The snapshots and days that reports refer to; ``callweave.defaults`` says what each one means."""
+
+    graph_snapshot: str = defaults.GRAPH_SNAPSHOT
+    previous_snapshot: str = defaults.PREVIOUS_SNAPSHOT
+    latest_snapshot: str = defaults.LATEST_SNAPSHOT
+    next_snapshot: str = defaults.NEXT_SNAPSHOT
+    label_date: str = defaults.LABEL_DATE
+    registered_before: str = defaults.REGISTERED_BEFORE
+    cohort_start: str = defaults.COHORT_START
+    cohort_end: str = defaults.COHORT_END
+    observed_until: str = defaults.OBSERVED_UNTIL
+
+
+class DatedTables(NamedTuple):
+    """A folder or catalog database of raw tables, to be reported on for other dates than the standard ones."""
+
+    tables: str
+    dates: Dates
+
+
+Source = str | DatedTables
+
+
 class Inputs(Tables):
     """The raw tables, with what most reports first derive from them."""
 
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        tables, self.dates = source if isinstance(source, DatedTables) else (str(source), Dates())
+        super().__init__(spark, tables)
+
+    def job_tables(self) -> list[str]:
+        """Where the relation, the accounts and the risk list lie, in the order in which jobs take them."""
+        return [self.path(name) for name in ("phone_relations", "accounts", "flagged_phones")]
+
     def latest(self) -> DataFrame:
         """The latest snapshot, on which contacts are scored."""
-        return self.snapshot(defaults.LATEST_SNAPSHOT)
+        return self.snapshot(self.dates.latest_snapshot)
 
     def registered(self) -> DataFrame:
         """Every phone with an account."""
@@ -21,7 +55,7 @@ class Inputs(Tables):
 
     def established(self) -> DataFrame:
         """The phones whose accounts are old enough to count in a review."""
-        return cohorts.registered_phones(self.accounts, defaults.REGISTERED_BEFORE)
+        return cohorts.registered_phones(self.accounts, self.dates.registered_before)
 
     def listed(self) -> DataFrame:
         """Every phone on the risk list."""
@@ -29,7 +63,7 @@ class Inputs(Tables):
 
     def cohort(self) -> DataFrame:
         """The account rows of the cohort's month."""
-        return cohorts.created_between(self.accounts, defaults.COHORT_START, defaults.COHORT_END)
+        return cohorts.created_between(self.accounts, self.dates.cohort_start, self.dates.cohort_end)
 
     def cohort_subjects(self) -> DataFrame:
         """The cohort as subjects of the overlap score."""
@@ -57,11 +91,11 @@ class Inputs(Tables):
         scores = overlap.own_cutoff_scores(self.last_calls(), subjects, self.registered())
         return cohorts.with_flag(scores, self.flagged)
 
-    def call_edges(self, dt: str = defaults.GRAPH_SNAPSHOT) -> DataFrame:
+    def call_edges(self, dt: str | None = None) -> DataFrame:
         """The directed edges of a snapshot's call graph."""
-        return call_graph.call_edges(self.snapshot(dt))
+        return call_graph.call_edges(self.snapshot(dt or self.dates.graph_snapshot))
 
-    def graph(self, dt: str = defaults.GRAPH_SNAPSHOT) -> Network:
+    def graph(self, dt: str | None = None) -> Network:
         """A snapshot's call graph without directions."""
         return Network.build(call_graph.canonical(self.call_edges(dt)))
 
@@ -69,17 +103,17 @@ class Inputs(Tables):
         """The call graph with the calls of either direction."""
         return Network.build(call_graph.two_way(self.call_edges()))
 
-    def weighted_graph(self, dt: str = defaults.GRAPH_SNAPSHOT) -> Network:
+    def weighted_graph(self, dt: str | None = None) -> Network:
         """A snapshot's call graph, weighted by calls."""
         return Network.build(call_graph.weighted(self.call_edges(dt)))
 
     def members(self) -> DataFrame:
         """The ids that had registered by the label date."""
-        return call_graph.member_ids(self.accounts, defaults.LABEL_DATE)
+        return call_graph.member_ids(self.accounts, self.dates.label_date)
 
     def labels(self) -> DataFrame:
         """The members with their labels."""
-        return call_graph.member_labels(self.accounts, self.flagged, defaults.LABEL_DATE)
+        return call_graph.member_labels(self.accounts, self.flagged, self.dates.label_date)
 
     def member_graph(self) -> call_graph.CallGraph:
         """The call graph's members, those left without edges included, and the edges between them."""

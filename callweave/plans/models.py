@@ -2,48 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave import defaults
 from callweave.jobs import risk_model
 from callweave.learning import anomalies, calibration, embeddings, flag_risk, new_contacts, segments
 from callweave.operators.call_graph import canonical
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 
 
-def flag_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def flag_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from the registrations before the cohort's month, store the model, and give the later ones a risk."""
-    inputs, model = Inputs(spark, folder), scratch.new_path(spark, "risk-model")
+    inputs, model = Inputs(spark, source), scratch.new_path(spark, "risk-model")
     features = flag_risk.registration_features(inputs.latest(), inputs.accounts, inputs.flagged)
     features = scratch.materialize(features)
-    risk_model.train_and_store(features, model, before=defaults.COHORT_START)
-    return risk_model.score_with_stored(features, model, since=defaults.COHORT_START)
+    risk_model.train_and_store(features, model, before=inputs.dates.cohort_start)
+    return risk_model.score_with_stored(features, model, since=inputs.dates.cohort_start)
 
 
-def overlap_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """A rising curve from the overlap score at registration to the probability of being flagged."""
-    return calibration.calibration_curve(Inputs(spark, folder).registration_scores())
+    return calibration.calibration_curve(Inputs(spark, source).registration_scores())
 
 
-def new_contact_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def new_contact_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Learn which open triangles of the first snapshot closed in the second, and predict the third from the second."""
-    inputs = Inputs(spark, folder)
-    first, second = inputs.weighted_graph(), inputs.weighted_graph(defaults.PREVIOUS_SNAPSHOT)
+    inputs = Inputs(spark, source)
+    first, second = inputs.weighted_graph(), inputs.weighted_graph(inputs.dates.previous_snapshot)
     model = new_contacts.train(new_contacts.with_outcome(new_contacts.open_pairs(first), second.edges))
     predicted = new_contacts.score(model, new_contacts.open_pairs(second))
-    third = canonical(inputs.call_edges(defaults.LATEST_SNAPSHOT))
+    third = canonical(inputs.call_edges(inputs.dates.latest_snapshot))
     return new_contacts.with_outcome(predicted, third).select("a", "b", "linked", "probability")
 
 
-def calling_segments(spark: SparkSession, folder: str) -> DataFrame:
+def calling_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Every phone's segment, out of five, by outgoing contacts, incoming contacts and triangles."""
-    return segments.calling_segments(Inputs(spark, folder).two_way_graph())
+    return segments.calling_segments(Inputs(spark, source).two_way_graph())
 
 
-def ego_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def ego_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How clique-like or star-like each phone's neighbourhood is for its size."""
-    return anomalies.ego_anomalies(Inputs(spark, folder).graph())
+    return anomalies.ego_anomalies(Inputs(spark, source).graph())
 
 
-def phone_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def phone_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """A vector for every phone from its place in the call graph, for finding similar phones and for risk models."""
-    return embeddings.embed(Inputs(spark, folder).weighted_graph())
+    return embeddings.embed(Inputs(spark, source).weighted_graph())

@@ -5,72 +5,79 @@ from pyspark.sql import DataFrame, SparkSession
 from callweave import defaults
 from callweave.operators import cohorts, contacts
 from callweave.operators.quality import quality_report, snapshot_regressions
-from callweave.plans.inputs import Inputs
+from callweave.operators.survival import time_to_flag
+from callweave.plans.inputs import Inputs, Source
 
 _ACCOUNT = "created_at", "uuid", "phone_no"
 
 
-def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def input_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per source column, how many values the jobs can use, must repair or must drop."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return quality_report(inputs.relation, inputs.accounts, inputs.flagged)
 
 
-def flagged_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_cohort(spark: SparkSession, source: Source) -> DataFrame:
     """The month's registrations whose phone is on the risk list, once per listing."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohorts.flagged_accounts(inputs.cohort(), inputs.flagged, once_per_listing=True).select(*_ACCOUNT)
 
 
-def clean_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def clean_cohort(spark: SparkSession, source: Source) -> DataFrame:
     """The month's registrations whose phone is not on the risk list."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohorts.clean_accounts(inputs.cohort(), inputs.flagged).select(*_ACCOUNT)
 
 
-def cohort_first_500(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_first_500(spark: SparkSession, source: Source) -> DataFrame:
     """A review batch: the month's first 500 flagged and first 500 clean registrations."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohorts.review_batch(inputs.cohort(), inputs.flagged, defaults.REVIEW_BATCH_SIZE)
 
 
-def cohort_relation(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_relation(spark: SparkSession, source: Source) -> DataFrame:
     """The outgoing relation rows of the month's flagged registrations, from all snapshots."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     phones = cohorts.registered_phones(inputs.cohort()).join(inputs.listed(), "phone", "left_semi")
     return contacts.outgoing_rows(inputs.relation.select("phone", "receiverphone", "dt"), phones)
 
 
-def shared_phone_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def shared_phone_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Numbers behind several accounts, and flagged numbers whose other spelling lets an account pass as clean."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohorts.shared_phones(inputs.accounts, inputs.flagged)
 
 
-def relation_touching_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def relation_touching_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The latest relation rows whose caller or receiver is registered."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     rows = inputs.latest().select("phone", "receiverphone", "last_call_time")
     return contacts.touching_accounts(rows, inputs.registered())
 
 
-def mirrored_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def mirrored_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """The latest snapshot as a symmetric table in which every row can be found from both ends."""
-    return contacts.mirror(Inputs(spark, folder).latest())
+    return contacts.mirror(Inputs(spark, source).latest())
 
 
-def contact_churn(spark: SparkSession, folder: str) -> DataFrame:
+def contact_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Each registered phone's contacts kept, gained and lost from the first snapshot to the latest."""
-    inputs = Inputs(spark, folder)
-    old = inputs.snapshot(defaults.GRAPH_SNAPSHOT)
+    inputs = Inputs(spark, source)
+    old = inputs.snapshot(inputs.dates.graph_snapshot)
     return contacts.contact_churn(old, inputs.latest(), inputs.registered(), inputs.listed())
 
 
-def cohort_subjects(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Whom a month's scoring run covers: each trimmed phone once, flagged or clean, with its cut-off."""
-    return Inputs(spark, folder).cohort_subjects()
+    return Inputs(spark, source).cohort_subjects()
 
 
-def snapshot_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per cumulative snapshot, the pairs that vanished or whose figures went backwards since the one before."""
-    return snapshot_regressions(Inputs(spark, folder).relation)
+    return snapshot_regressions(Inputs(spark, source).relation)
+
+
+def time_to_flag_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Per month of registration, how the flagged share grows with age, to tell when a clean cohort can be trusted."""
+    inputs = Inputs(spark, source)
+    return time_to_flag(inputs.accounts, inputs.flagged, inputs.dates.observed_until)

@@ -7,116 +7,116 @@ from callweave.functions.times import month_of
 from callweave.jobs import scoring
 from callweave.operators import cohorts, contacts, exposure, overlap, score_reports, similarity
 from callweave.operators.contacts import by_number
-from callweave.operators.skew import Lookup
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 from callweave.sources.review_file import review_requests, review_subjects
 
 
-def contacts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def contacts_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Whom each reviewed phone had been in contact with before each of its cut-offs."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     found = contacts.request_contacts(inputs.first_calls(), review_requests(inputs.review_lines))
     return found.select("phone", "cutoff", "contact", F.col("since").alias("first_contact"))
 
 
-def second_hop_pooled(spark: SparkSession, folder: str) -> DataFrame:
+def second_hop_pooled(spark: SparkSession, source: Source) -> DataFrame:
     """The circle of every registered contact of the reviewed phones, cut at the latest cut-off that reaches it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     subjects = review_subjects(inputs.review_lines)
     return overlap.pooled_circles(inputs.first_calls(), subjects, inputs.established())
 
 
-def overlap_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_run_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Control totals of a scoring run: how much of the review file the snapshot and the accounts cover."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     requests = review_requests(inputs.review_lines)
     return score_reports.run_counts(inputs.first_calls(), requests, inputs.established())
 
 
-def overlap_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Where pooled cut-offs let later calls raise a reviewed phone's overlap."""
-    return score_reports.leakage(overlap_by_contact(spark, folder))
+    return score_reports.leakage(overlap_by_contact(spark, source))
 
 
-def overlap_by_contact(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_by_contact(spark: SparkSession, source: Source) -> DataFrame:
     """The figures behind a review file's scores: each phone's overlap with each contact, pooled and at its own time."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     subjects = review_subjects(inputs.review_lines)
     return overlap.pooled_overlaps(inputs.first_calls(), subjects, inputs.established())
 
 
-def overlap_own_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_own_cutoff_job(spark: SparkSession, source: Source) -> DataFrame:
     """Score the month's flagged and clean registrations at their own times, and write the scores as text."""
-    inputs = Inputs(spark, folder)
-    sources = map(inputs.path, ("phone_relations", "accounts", "flagged_phones"))
-    return scoring.score_cohort(spark, *sources, output=scratch.new_path(spark, "cohort-scores"))
+    inputs = Inputs(spark, source)
+    dates = inputs.dates.cohort_start, inputs.dates.cohort_end, inputs.dates.latest_snapshot
+    return scoring.score_cohort(spark, *inputs.job_tables(), scratch.new_path(spark, "cohort-scores"), *dates)
 
 
-def second_hop_own_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+def second_hop_own_cutoff(spark: SparkSession, source: Source) -> DataFrame:
     """Per cohort phone and contact, the size of the contact's circle and their overlap at the phone's registration."""
-    return overlap.circle_sizes(*Inputs(spark, folder).cohort_scoring())
+    return overlap.circle_sizes(*Inputs(spark, source).cohort_scoring())
 
 
-def overlap_evidence(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """Why each cohort phone scores as it does: the contact that gives the score, and whom the two share."""
-    return overlap.evidence(*Inputs(spark, folder).cohort_scoring())
+    return overlap.evidence(*Inputs(spark, source).cohort_scoring())
 
 
-def overlap_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_threshold_report(spark: SparkSession, source: Source) -> DataFrame:
     """The flagged and clean cohorts compared at each score threshold, to choose a rejection rule."""
-    return score_reports.threshold_report(overlap.own_cutoff_scores(*Inputs(spark, folder).cohort_scoring()))
+    return score_reports.threshold_report(overlap.own_cutoff_scores(*Inputs(spark, source).cohort_scoring()))
 
 
-def overlap_without_hubs(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_without_hubs(spark: SparkSession, source: Source) -> DataFrame:
     """The cohort's scores without diallers and service numbers, which make strangers look connected."""
-    scores = overlap.scores_without_hubs(*Inputs(spark, folder).cohort_scoring())
+    scores = overlap.scores_without_hubs(*Inputs(spark, source).cohort_scoring())
     return scores.select("phone", "n_contacts", "n_hubs", "score")
 
 
-def overlap_by_number(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_by_number(spark: SparkSession, source: Source) -> DataFrame:
     """The cohort's scores with all spellings of a number as one phone, so that retyping a copied list hides nothing."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     links = contacts.last_calls(by_number(inputs.latest(), "phone", "receiverphone"))
     subjects = cohorts.cohort_subjects(by_number(inputs.cohort(), "phone_no"), by_number(inputs.flagged, "phone"))
     registered = cohorts.registered_phones(by_number(inputs.accounts, "phone_no"))
     return overlap.own_cutoff_scores(links, subjects, registered).drop("cutoff")
 
 
-def overlap_separation_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_separation_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """How well the score separates flagged from clean phones, for every month of registration."""
-    scores = Inputs(spark, folder).registration_scores()
+    scores = Inputs(spark, source).registration_scores()
     return score_reports.separation(scores.withColumn("month", month_of("cutoff")), "month")
 
 
-def approx_overlap_scores(spark: SparkSession, folder: str) -> DataFrame:
+def approx_overlap_scores(spark: SparkSession, source: Source) -> DataFrame:
     """A screening score for every phone of the network. Counting triangles is cheap enough to make it exact."""
-    return overlap.network_scores(Inputs(spark, folder).contact_network()).select("phone", "n_contacts", "score")
+    return overlap.network_scores(Inputs(spark, source).contact_network()).select("phone", "n_contacts", "score")
 
 
-def flagged_exposure_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_exposure_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Each phone's registered, flagged and indirectly exposed contacts, as they stood at its registration."""
-    inputs = Inputs(spark, folder)
-    network, subjects = contacts.timed_network(inputs.first_calls()), Lookup.of(cohorts.all_subjects(inputs.accounts))
+    inputs = Inputs(spark, source)
+    subjects = contacts.subject_lookup(cohorts.all_subjects(inputs.accounts))
+    network = contacts.timed_network(contacts.links_in_time(inputs.first_calls(), subjects))
     known = contacts.subject_links(network.edges, subjects, network.hubs)
     registrations = subjects.rows.withColumnRenamed("cutoff", "registered_at")
     counts = exposure.exposure_counts(network, known, registrations, cohorts.first_listings(inputs.flagged))
     return overlap.with_figures(subjects.rows.select("phone"), counts)
 
 
-def hidden_flagged_links(spark: SparkSession, folder: str) -> DataFrame:
+def hidden_flagged_links(spark: SparkSession, source: Source) -> DataFrame:
     """Unflagged registered phones that never dealt with a flagged phone but share several go-betweens with it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return exposure.hidden_links(inputs.contact_network(), inputs.registered(), inputs.listed())
 
 
-def duplicate_identity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_identity_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """All pairs of registered phones with largely the same contacts, which may be one person under two numbers."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return similarity.duplicate_identities(inputs.contact_network(), inputs.registered())
 
 
-def approx_flagged_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_flagged_lookalikes(spark: SparkSession, source: Source) -> DataFrame:
     """Unflagged phones whose contacts resemble a flagged phone's. The search misses no pair."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return similarity.flagged_lookalikes(inputs.contact_network(), inputs.listed())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import schemas, scratch
 from callweave.streaming.call_monitors import DiallingBursts, FlaggedCallAlerts, PairTotals, ReturnedCalls
 from callweave.streaming.feeds import parquet_feed
@@ -15,51 +15,51 @@ def _call_feed(inputs: Inputs) -> DataFrame:
     return parquet_feed(inputs.spark, inputs.path("call_records"), schemas.CALLS)
 
 
-def stream_pair_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pair_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Relation rows maintained from the call feed."""
     job = PairTotals(spark, scratch.new_path(spark, "pair-totals"))
-    await_all(job.start(_call_feed(Inputs(spark, folder))))
+    await_all(job.start(_call_feed(Inputs(spark, source))))
     return job.totals.read()
 
 
-def stream_dialling_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dialling_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """The hours in which a phone dialled at least ten different numbers."""
     job = DiallingBursts(spark, scratch.new_path(spark, "dialling-bursts"))
-    await_all(job.start(_call_feed(Inputs(spark, folder))))
+    await_all(job.start(_call_feed(Inputs(spark, source))))
     return job.bursts.read()
 
 
-def stream_flagged_call_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_flagged_call_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The calls between an unflagged member and a phone that was already flagged."""
-    inputs, job = Inputs(spark, folder), FlaggedCallAlerts(spark, scratch.new_path(spark, "call-alerts"))
+    inputs, job = Inputs(spark, source), FlaggedCallAlerts(spark, scratch.new_path(spark, "call-alerts"))
     await_all(job.start(_call_feed(inputs), inputs.accounts, inputs.flagged))
     return job.alerts.read()
 
 
-def stream_returned_calls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_returned_calls(spark: SparkSession, source: Source) -> DataFrame:
     """The unanswered calls that were returned within an hour."""
     job = ReturnedCalls(spark, scratch.new_path(spark, "returned-calls"))
-    await_all(job.start(_call_feed(Inputs(spark, folder))))
+    await_all(job.start(_call_feed(Inputs(spark, source))))
     return job.matches.read()
 
 
-def stream_new_triangles(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_triangles(spark: SparkSession, source: Source) -> DataFrame:
     """The triangles that the feed's calls complete on top of the latest snapshot."""
-    inputs, job = Inputs(spark, folder), NewTriangles(spark, scratch.new_path(spark, "new-triangles"))
+    inputs, job = Inputs(spark, source), NewTriangles(spark, scratch.new_path(spark, "new-triangles"))
     await_all(job.start(_call_feed(inputs), inputs.latest()))
     return job.triangles.read()
 
 
-def stream_overlap_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_overlap_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Every registered phone's overlap score, started from the latest snapshot and refreshed by the feed."""
-    inputs, job = Inputs(spark, folder), OverlapRefresh(spark, scratch.new_path(spark, "overlap-refresh"))
+    inputs, job = Inputs(spark, source), OverlapRefresh(spark, scratch.new_path(spark, "overlap-refresh"))
     await_all(job.start(_call_feed(inputs), inputs.latest(), inputs.registered()))
     return job.scores.read()
 
 
-def stream_account_labels(spark: SparkSession, folder: str) -> DataFrame:
+def stream_account_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Member labels kept from the streams of registrations and listings."""
-    inputs, job = Inputs(spark, folder), AccountLabels(spark, scratch.new_path(spark, "account-labels"))
+    inputs, job = Inputs(spark, source), AccountLabels(spark, scratch.new_path(spark, "account-labels"))
     accounts = parquet_feed(spark, inputs.path("accounts"), schemas.ACCOUNTS)
     flagged = parquet_feed(spark, inputs.path("flagged_phones"), schemas.FLAGGED)
     await_all(job.start(accounts, flagged))

@@ -3,81 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import defaults
-from callweave.operators import cohorts, communities, components, dense_regions, influence
+from callweave.operators import cliques, cohorts, communities, components, dense_regions, influence
 from callweave.operators.call_graph import FLAGGED, first_events, two_way
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 
 
-def member_components(spark: SparkSession, folder: str) -> DataFrame:
+def member_components(spark: SparkSession, source: Source) -> DataFrame:
     """The members split into connected groups."""
-    graph = Inputs(spark, folder).member_graph()
+    graph = Inputs(spark, source).member_graph()
     return components.connected_components(graph.network(), graph.vertices)
 
 
-def strong_calling_components(spark: SparkSession, folder: str) -> DataFrame:
+def strong_calling_components(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of members in which everyone reaches everyone along the direction of calls."""
-    graph = Inputs(spark, folder).member_graph()
+    graph = Inputs(spark, source).member_graph()
     return components.strong_components(graph.network(two_way), graph.vertices)
 
 
-def flagged_rings(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Connected rings of flagged members, with their density and the unflagged members attached to them."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return components.flagged_rings(inputs.member_graph().network(), inputs.labels())
 
 
-def registration_waves(spark: SparkSession, folder: str) -> DataFrame:
+def registration_waves(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of acquainted phones that registered within days of each other, and how many of them are flagged."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     events = first_events(inputs.accounts, inputs.flagged)
-    return components.registration_waves(inputs.graph(defaults.LATEST_SNAPSHOT), events)
+    return components.registration_waves(inputs.graph(inputs.dates.latest_snapshot), events)
 
 
-def phone_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+def phone_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """Every phone's importance in the directed call graph."""
-    return influence.pagerank(Inputs(spark, folder).two_way_graph())
+    return influence.pagerank(Inputs(spark, source).two_way_graph())
 
 
-def flagged_risk_spread(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_risk_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Guilt by association: risk spread from the flagged members for ten steps, weighted by calls."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return influence.spread_risk(inputs.weighted_graph(), inputs.labels())
 
 
-def hops_to_flagged(spark: SparkSession, folder: str) -> DataFrame:
+def hops_to_flagged(spark: SparkSession, source: Source) -> DataFrame:
     """Every phone's distance to the nearest flagged member, and who that is."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     flagged = inputs.labels().where(F.col("label") == FLAGGED)
     return influence.nearest_sources(inputs.graph(), flagged).withColumnRenamed("nearest", "nearest_flagged")
 
 
-def time_ordered_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def time_ordered_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """The earliest time at which each phone could be reached from a flagged one, through ever later contacts."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return influence.time_ordered_exposure(inputs.latest(), cohorts.first_listings(inputs.flagged))
 
 
-def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def core_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """How deep each phone sits in densely connected regions."""
-    return dense_regions.core_numbers(Inputs(spark, folder).graph())
+    return dense_regions.core_numbers(Inputs(spark, source).graph())
 
 
-def triangle_truss_groups(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_truss_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Tightly knit groups in which every tie is backed by at least two triangles."""
-    return dense_regions.truss_groups(Inputs(spark, folder).graph())
+    return dense_regions.truss_groups(Inputs(spark, source).graph())
 
 
-def propagated_communities(spark: SparkSession, folder: str) -> DataFrame:
+def member_cliques(spark: SparkSession, source: Source) -> DataFrame:
+    """Every maximal group of four or more members who have all talked with each other, and how many are flagged."""
+    inputs = Inputs(spark, source)
+    found = cliques.maximal_cliques(inputs.member_graph().network())
+    return cliques.with_flagged_counts(found, inputs.labels().where(F.col("label") == FLAGGED))
+
+
+def propagated_communities(spark: SparkSession, source: Source) -> DataFrame:
     """The members grouped by ten neighbour votes, with each community's flagged share."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     graph = inputs.member_graph()
     members = communities.vote_communities(graph.network(), graph.vertices)
     return communities.describe_communities(members, inputs.labels())
 
 
-def modularity_communities(spark: SparkSession, folder: str) -> DataFrame:
+def modularity_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Every phone's community in a division of high modularity, the communities ranked by flagged share."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     members = communities.modularity_communities(inputs.weighted_graph())
     return communities.describe_communities(members, inputs.labels(), ranked=True)

@@ -3,98 +3,106 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave import defaults
 from callweave.functions.times import moment
 from callweave.jobs import graph_export
-from callweave.operators import call_graph, cohesion
+from callweave.operators import call_graph, cohesion, triangle_estimates
 from callweave.operators.network import Network
 from callweave.operators.triangles import corners, find_triangles, vertex_triangles
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 from callweave.sources.text_files import read_lines
 
 DURATION_BOUNDS = 0, 10, 30, 60, 300, 1_800
 
 
-def triangle_export_job(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_export_job(spark: SparkSession, source: Source) -> DataFrame:
     """Write the opposite edge of every triangle through each member as text, and return the file's lines."""
     output = scratch.new_path(spark, "triangles")
-    graph_export.export_triangles(Inputs(spark, folder).member_graph(), output)
+    graph_export.export_triangles(Inputs(spark, source).member_graph(), output)
     return read_lines(spark, output)
 
 
-def triangle_lists_attached(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_lists_attached(spark: SparkSession, source: Source) -> DataFrame:
     """Every member with the list of the opposite edges of its triangles among members."""
-    return Inputs(spark, folder).member_graph().with_triangle_lists().vertices
+    return Inputs(spark, source).member_graph().with_triangle_lists().vertices
 
 
-def triangles_precanonical(spark: SparkSession, folder: str) -> DataFrame:
+def triangles_precanonical(spark: SparkSession, source: Source) -> DataFrame:
     """Store the canonical edges, and list all triangles from that table without canonicalising it again."""
     edges = scratch.new_path(spark, "canonical-edges")
-    graph_export.write_canonical_edges(Inputs(spark, folder).call_edges(), edges)
+    graph_export.write_canonical_edges(Inputs(spark, source).call_edges(), edges)
     return graph_export.list_canonical_triangles(spark, edges)
 
 
-def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The triangles through each vertex, and its local clustering coefficient."""
-    return vertex_triangles(Inputs(spark, folder).graph())
+    return vertex_triangles(Inputs(spark, source).graph())
 
 
-def edge_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def edge_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """How far the two ends of each edge share neighbours, which tells embedded ties from bridges."""
-    return cohesion.edge_overlap(Inputs(spark, folder).graph())
+    return cohesion.edge_overlap(Inputs(spark, source).graph())
 
 
-def triangle_label_census(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_label_census(spark: SparkSession, source: Source) -> DataFrame:
     """The triangles counted by their mix of flagged members, other members and outsiders."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohesion.label_census(inputs.graph(), inputs.labels())
 
 
-def flagged_triangle_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_triangle_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """The unflagged members that sit in triangles with flagged members."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohesion.triangle_exposure(inputs.graph(), inputs.labels())
 
 
-def flagged_ego_networks(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_ego_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Write a table of the network around every flagged member, for investigators, and return it."""
-    inputs, output = Inputs(spark, folder), scratch.new_path(spark, "ego-networks")
+    inputs, output = Inputs(spark, source), scratch.new_path(spark, "ego-networks")
     cohesion.ego_networks(inputs.graph(), inputs.labels()).write.parquet(output)
     return spark.read.parquet(output)
 
 
-def degree_clustering_profile(spark: SparkSession, folder: str) -> DataFrame:
+def degree_clustering_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Flagged members, other members and outsiders compared by degree and by how tightly they are knit."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     return cohesion.degree_profile(inputs.graph(), inputs.labels())
 
 
-def later_flag_rate_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def later_flag_rate_by_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """A back-test: how often unflagged members were flagged later, by their flagged neighbours and triangles."""
-    inputs = Inputs(spark, folder)
-    later = call_graph.listings(inputs.flagged).where(F.col("flagged_at") >= moment(defaults.LABEL_DATE))
+    inputs = Inputs(spark, source)
+    later = call_graph.listings(inputs.flagged).where(F.col("flagged_at") >= moment(inputs.dates.label_date))
     graph = inputs.member_graph().labelled(inputs.labels())
     return cohesion.later_flag_rates(graph.network(), graph.vertices, later)
 
 
-def triangle_closure_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_closure_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The latest snapshot's triangles by the month they closed in, and how many formed suspiciously fast."""
-    edges = Inputs(spark, folder).call_edges(defaults.LATEST_SNAPSHOT)
+    inputs = Inputs(spark, source)
+    edges = inputs.call_edges(inputs.dates.latest_snapshot)
     return cohesion.closures_by_month(Network.build(call_graph.dated(edges)))
 
 
-def approx_triangle_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot's number of edges and triangles. Triangles are counted in full, without being listed."""
-    return cohesion.snapshot_totals(call_graph.call_edges(Inputs(spark, folder).relation))
+def approx_triangle_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Each snapshot's number of edges, and of triangles as estimated from a sample of its wedges."""
+    return triangle_estimates.snapshot_totals(call_graph.call_edges(Inputs(spark, source).relation))
 
 
-def triangle_corners(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_corners(spark: SparkSession, source: Source) -> DataFrame:
     """Each vertex with the opposite edge of each of its triangles, as flat rows that hold even a hub's share."""
-    return corners(find_triangles(Inputs(spark, folder).graph()))
+    return corners(find_triangles(Inputs(spark, source).graph()))
 
 
-def edge_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def edge_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """How many vertices, edges and triangles the call graph keeps under other bounds on talk time."""
-    edges = call_graph.call_edges(Inputs(spark, folder).snapshot(defaults.GRAPH_SNAPSHOT), min(DURATION_BOUNDS))
+    inputs = Inputs(spark, source)
+    edges = call_graph.call_edges(inputs.snapshot(inputs.dates.graph_snapshot), min(DURATION_BOUNDS))
     return cohesion.threshold_sweep(edges, DURATION_BOUNDS)
+
+
+def precanonical_export_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Store the canonical edges, and from that table attach and export every vertex's list of opposite edges."""
+    edges = scratch.new_path(spark, "canonical-edges")
+    graph_export.write_canonical_edges(Inputs(spark, source).call_edges(), edges)
+    return graph_export.export_canonical_graph(spark, edges, scratch.new_path(spark, "triangle-lists")).vertices

@@ -105,7 +105,7 @@ SELECT strftime(closed, '%Y-%m') AS month, count(*) AS n_triangles, count(*) FIL
 FROM closures GROUP BY month
 """
 
-TRIANGLE_TOTALS = f"""
+EXACT_TRIANGLE_TOTALS = f"""
 WITH {GRAPH},
 daily AS (SELECT DISTINCT dt, a, b FROM talks),
 closed AS (

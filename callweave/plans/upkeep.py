@@ -1,63 +1,91 @@
 """Reports that run a job for keeping stored tables, and return what it stored."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave import defaults
 from callweave.functions.columns import or_false
 from callweave.functions.times import moment, parse_text_time
 from callweave.jobs import loading, scoring
+from callweave.jobs.cohort_report import CohortReport
 from callweave.jobs.flag_register import FlagRegister
+from callweave.jobs.identities import resolve_identities
 from callweave.jobs.relation_history import RelationHistory
+from callweave.jobs.ring_tracking import RingTracker
 from callweave.jobs.triangle_counts import TriangleCounts
 from callweave.operators.contacts import with_readable_times
-from callweave.plans.inputs import Inputs
+from callweave.plans.inputs import Inputs, Source
 from callweave.sources import scratch
 from callweave.sources.partitioned import read_stored_snapshot, write_snapshots
+from callweave.sources.tables import in_catalog
 
 
-def relation_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+def relation_snapshot_load(spark: SparkSession, source: Source) -> DataFrame:
     """Store the relation by day, and read the latest snapshot back with readable call times."""
-    table = scratch.new_path(spark, "snapshots")
-    write_snapshots(Inputs(spark, folder).relation, table)
-    return with_readable_times(read_stored_snapshot(spark, table, defaults.LATEST_SNAPSHOT))
+    inputs, table = Inputs(spark, source), scratch.new_path(spark, "snapshots")
+    write_snapshots(inputs.relation, table)
+    return with_readable_times(read_stored_snapshot(spark, table, inputs.dates.latest_snapshot))
 
 
-def relation_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+def relation_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the reported calls into the latest snapshot, and store the result as the next one."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, source)
     table, quarantine = scratch.new_path(spark, "snapshots"), scratch.new_path(spark, "faulty-calls")
-    loading.roll_forward(inputs.latest(), inputs.calls, defaults.NEXT_SNAPSHOT, table, quarantine)
-    return read_stored_snapshot(spark, table, defaults.NEXT_SNAPSHOT)
+    loading.roll_forward(inputs.latest(), inputs.calls, inputs.dates.next_snapshot, table, quarantine)
+    return read_stored_snapshot(spark, table, inputs.dates.next_snapshot)
 
 
-def relation_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+def relation_history_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the snapshots one by one into a history of when each pair appeared, changed and vanished."""
     history = RelationHistory(spark, scratch.new_path(spark, "history"))
-    history.catch_up(Inputs(spark, folder).relation)
+    history.catch_up(Inputs(spark, source).relation)
     return history.read()
 
 
-def flag_register_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def flag_register_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Start a register from the listings before the label date, and upsert the remaining ones into it."""
-    flagged = Inputs(spark, folder).flagged
-    early = or_false(parse_text_time("createdate") < moment(defaults.LABEL_DATE))
+    inputs = Inputs(spark, source)
+    early = or_false(parse_text_time("createdate") < moment(inputs.dates.label_date))
     register = FlagRegister(spark, scratch.new_path(spark, "flag-register"))
-    register.upsert(flagged.where(early), delivery=defaults.GRAPH_SNAPSHOT)
-    register.upsert(flagged.where(~early), delivery=defaults.NEXT_SNAPSHOT)
+    register.upsert(inputs.flagged.where(early), delivery=inputs.dates.graph_snapshot)
+    register.upsert(inputs.flagged.where(~early), delivery=inputs.dates.next_snapshot)
     return register.read()
 
 
-def triangle_counts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def triangle_counts_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Bring stored triangle counts from the previous snapshot to the latest, with each vertex's gains and losses."""
-    relation = Inputs(spark, folder).relation
+    inputs = Inputs(spark, source)
     counts = TriangleCounts(spark, scratch.new_path(spark, "triangle-counts"))
-    counts.refresh(relation, defaults.PREVIOUS_SNAPSHOT)
-    counts.refresh(relation, defaults.LATEST_SNAPSHOT)
+    counts.refresh(inputs.relation, inputs.dates.previous_snapshot)
+    counts.refresh(inputs.relation, inputs.dates.latest_snapshot)
     return counts.read()
 
 
-def overlap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Score every phone that ever registered, as of its registration, into a table by month."""
-    inputs, table = Inputs(spark, folder), scratch.new_path(spark, "monthly-scores")
+    inputs, table = Inputs(spark, source), scratch.new_path(spark, "monthly-scores")
     scoring.backfill_scores(inputs.latest(), inputs.accounts, table)
     return scoring.read_monthly_scores(spark, table).select("phone", "month", "n_contacts", "score")
+
+
+def catalog_cohort_report_job(spark: SparkSession, source: Source) -> DataFrame:
+    """From catalog tables, store and return the cohorts' figures for the last full month before each snapshot."""
+    inputs, report = Inputs(spark, source), CohortReport(spark, scratch.new_path(spark, "cohort-report"))
+    with in_catalog(inputs.relation, inputs.accounts, inputs.flagged) as tables:
+        for snapshot in (inputs.dates.graph_snapshot, inputs.dates.previous_snapshot, inputs.dates.latest_snapshot):
+            end = datetime.strptime(snapshot, "%Y%m%d").replace(day=1)
+            report.run(*tables, start=(end - timedelta(days=1)).replace(day=1), end=end, snapshot=snapshot)
+    return report.read()
+
+
+def ring_tracking_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow the rings of flagged members from snapshot to snapshot as they appear, grow, merge and split."""
+    inputs, tracker = Inputs(spark, source), RingTracker(spark, scratch.new_path(spark, "rings"))
+    tracker.catch_up(inputs.relation, inputs.accounts, inputs.flagged)
+    return tracker.rings.read()
+
+
+def identity_resolution_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge registered numbers into persons, and mark those that registered after their person was flagged."""
+    inputs, output = Inputs(spark, source), scratch.new_path(spark, "identities")
+    return resolve_identities(spark, *inputs.job_tables(), output, inputs.dates.latest_snapshot)
