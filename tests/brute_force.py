@@ -28,6 +28,24 @@ def distances(neighbours: Neighbours, source: int) -> dict[int, int]:
     return hops
 
 
+def components(neighbours: Neighbours, min_size: int = 1) -> dict[int, set[int]]:
+    """The connected groups of at least that size, by their smallest vertex."""
+    groups, seen = {}, set()
+    for vertex in sorted(neighbours):
+        if vertex not in seen:
+            groups[vertex] = set(distances(neighbours, vertex))
+            seen |= groups[vertex]
+    return {name: group for name, group in groups.items() if len(group) >= min_size}
+
+
+def maximal_cliques(neighbours: Neighbours) -> list[list[int]]:
+    """Of all cliques, each grown in ascending order, those whose members have no neighbour in common."""
+    cliques = [([vertex], others) for vertex, others in neighbours.items()]
+    for members, common in cliques:
+        cliques += [([*members, other], common & neighbours[other]) for other in common if other > members[-1]]
+    return [members for members, common in cliques if not common]
+
+
 def strong_components(vertices: Iterable[int], calls: Iterable[Edge]) -> list[tuple[int, int, int]]:
     """Each vertex with the smallest id and the number of the vertices that it reaches and is reached by."""
     called = defaultdict(set)

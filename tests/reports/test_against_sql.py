@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 from callweave.plans.catalog import REPORTS
 from tests.comparing import assert_same_rows, run_sql
-from tests.reports import test_estimates, test_models, test_structure
+from tests.reports import test_by_hand, test_estimates, test_models, test_structure
 from tests.reports.results import checks
 
 
@@ -28,6 +28,7 @@ def test_report_equals_its_sql(report, result, tables, kind):
 
 
 def test_every_other_report_has_a_test_of_its_own():
-    functions = [value for module in (test_estimates, test_models, test_structure) for value in vars(module).values()]
+    modules = test_by_hand, test_estimates, test_models, test_structure
+    functions = [value for module in modules for value in vars(module).values()]
     marks = [mark for function in functions for mark in getattr(function, "pytestmark", ())]
     assert {report for mark in marks for report in mark.args[1]} >= set(REPORTS) - set(STATED)

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from callweave.operators.sketches import PERCENTILES
+from callweave.plans.triangles_sql import EXACT_TRIANGLE_TOTALS
 from tests import brute_force
 from tests.brute_force import neighbours_of
 from tests.comparing import assert_same_rows, sql_rows
@@ -82,3 +83,10 @@ def test_betweenness(rows, tables):
     truth = brute_force.betweenness(members, neighbours_of(from_graph("FROM member_arcs", tables)))
     assert dict(rows) == pytest.approx(truth, abs=0.02)
     assert all(estimate == 0 for vertex, estimate in rows if truth[vertex] == 0)
+
+
+@checks("approx_triangle_totals")
+def test_triangle_totals(rows, tables):
+    for found, (dt, n_edges, truth) in zip(sorted(rows), sorted(sql_rows(EXACT_TRIANGLE_TOTALS, tables)), strict=True):
+        assert found[:2] == (dt, n_edges)
+        assert abs(found.n_triangles - truth) <= 0.05 * truth + 10 * truth**0.5

@@ -7,15 +7,17 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from callweave.operators import communities, components, dense_regions, influence
-from callweave.operators.brokers import estimate_betweenness
+from callweave.operators import brokers, communities, components, dense_regions, influence
 from callweave.operators.call_graph import CallGraph, canonical, two_way, weighted
+from callweave.operators.cliques import maximal_cliques
 from callweave.operators.iteration import messenger, repeat
 from callweave.operators.neighbourhoods import adjacency_blocks
 from callweave.operators.network import Network
+from callweave.operators.triangle_estimates import snapshot_totals
 from callweave.operators.triangles import UpwardLists, corners, find_triangles, ranked_edges, vertex_triangles
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.running import recorded
 
 KITE = [(1, 2), (2, 3), (1, 3), (3, 4), (2, 1), (4, 4)]
 
@@ -125,7 +127,7 @@ def test_betweenness_shares_out_equally_short_paths(network):
     grid += [(vertex, vertex + 4) for vertex in range(8)]
     graph = network(grid)
     expected = brute_force.betweenness(list(range(12)), brute_force.neighbours_of(grid))
-    assert dict(estimate_betweenness(graph, graph.vertices()).collect()) == pytest.approx(expected, abs=0.02)
+    assert dict(brokers.estimate_betweenness(graph, graph.vertices()).collect()) == pytest.approx(expected, abs=0.02)
 
 
 def test_a_hub_does_not_swallow_circles(network):
@@ -139,3 +141,54 @@ def test_a_ring_of_consecutive_numbers_is_cut_into_stretches(network):
     ring = _cycle(range(200))
     found = dict(communities.modularity_communities(network(ring, weighted)).collect())
     assert brute_force.modularity([(*pair, 1) for pair in ring], found) > 0.75
+
+
+def test_even_the_few_longest_searches_run_to_their_end(network):
+    graph = network([(0, leaf) for leaf in range(100, 250)] + list(pairwise(range(10))))
+    with recorded(brokers, "store") as stored:
+        brokers.estimate_betweenness(graph, graph.vertices())
+    open_searches = [table.rows.select("pair").distinct().count() for table in stored[-2:]]
+    assert open_searches[0] > open_searches[1] == 0
+
+
+def test_sweeps_go_on_while_they_gain_and_no_longer(network):
+    draw = random.Random(0)
+    graph = network([tuple(draw.sample(range(start, start + 40), 2)) for start in (0, 35, 70) * 150], weighted)
+    with recorded(communities, "_sweep") as sweeps:
+        communities.modularity_communities(graph, min_gain=0.002)
+    first_level = [sweep.metrics for sweep in sweeps if sweep.n_rows == sweeps[0].n_rows]
+    gains = [after["modularity_before"] - before["modularity_before"] for before, after in pairwise(first_level)]
+    assert len(gains) > 2
+    assert min(gains[:-1]) >= 0.002
+    assert gains[-1] < 0.002 or not first_level[-1]["any_moved"]
+
+
+def test_triangle_estimates_keep_their_bound_on_every_shape(frame):
+    rim = range(2, 6_000)
+    shapes = {
+        "bipartite": ([(a, b) for a in range(100) for b in range(100, 300)], 0),
+        "book": ([(0, 1), *((hub, leaf) for hub in (0, 1) for leaf in rim)], len(rim)),
+        "clique": (list(combinations(range(200), 2)), comb(200, 3)),
+        "sparse": ([*pairwise(range(30_000)), *((at, at + 2) for at in range(0, 300, 10))], 30),
+        "wheel": ([*((0, vertex) for vertex in rim), *_cycle(rim)], len(rim)),
+    }
+    edges = frame("dt string, src bigint, dst bigint", [(name, *pair) for name in shapes for pair in shapes[name][0]])
+    found = rows_of(snapshot_totals(edges))
+    assert [row[:2] for row in found] == [(name, len(pairs)) for name, (pairs, _) in shapes.items()]
+    for (*_, estimate), (_, truth) in zip(found, shapes.values(), strict=True):
+        assert abs(estimate - truth) <= 0.05 * truth + 10 * truth**0.5
+
+
+def test_overlapping_and_very_large_cliques_are_each_found_once(network):
+    draw = random.Random(0)
+    tangle = [pair for pair in combinations(range(30), 2) if draw.random() < 0.55]
+    tangle += [(hub, other) for hub in (-3, -2, -1) for other in (*range(hub + 1, 20), *range(500, 700))]
+    expected = [clique for clique in brute_force.maximal_cliques(brute_force.neighbours_of(tangle)) if len(clique) > 3]
+    found = maximal_cliques(network([*tangle, *combinations(range(100, 190), 2)]))
+    assert_same_rows(found.collect(), [(clique,) for clique in (*expected, list(range(100, 190)))])
+
+
+def test_edges_declared_canonical_get_their_lists_without_being_shuffled_first(frame):
+    graph = CallGraph.from_canonical(frame("a bigint, b bigint", KITE[:4]))
+    assert "Exchange" not in plan_of(graph.network().edges)
+    assert rows_of(graph.with_triangle_lists().vertices, "id", "n_triangles") == [(1, 1), (2, 1), (3, 1), (4, 0)]

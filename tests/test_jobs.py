@@ -5,18 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from callweave.jobs import loading, scoring
+from callweave.jobs import graph_export, loading, scoring
+from callweave.jobs.cohort_report import CohortReport
 from callweave.jobs.flag_register import FlagRegister
 from callweave.jobs.relation_history import RelationHistory
+from callweave.jobs.ring_tracking import RingTracker
 from callweave.jobs.triangle_counts import TriangleCounts
 from callweave.operators.sketches import estimate_contacts
-from callweave.plans import graph_sql, scores_sql, triangles_sql, upkeep_sql
+from callweave.plans import graph_sql, scores_sql, streams_sql, triangles_sql, upkeep_sql
 from callweave.plans.catalog import REPORTS
 from callweave.plans.inputs_sql import ACCOUNTS
 from callweave.sources.partitioned import read_stored_snapshot
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.made_up import write_tables
-from tests.running import run, sources, stopped_after
+from callweave.sources.versioned import VersionedTable
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
+from tests.made_up import SCHEMAS, write_tables
+from tests.reports.plain_tables import PlainTables
+from tests.running import recorded, run, sources, stopped_after
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -53,6 +57,91 @@ def test_reports_can_be_listed_and_written(spark, odd_tables, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/edges"), graph_sql.CANONICAL_EDGES, odd_tables)
 
 
+def test_reports_take_catalog_tables_and_other_dates(spark, odd_tables, tmp_path):
+    spark.sql(f"CREATE DATABASE raw LOCATION '{tmp_path}/database'")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{odd_tables}/{name}.parquet").write.saveAsTable(f"raw.{name}")
+    june = "--dates", "cohort_start=2017-06-01", "cohort_end=2017-07-01"
+    run("run-report", *june, report="cohort_subjects", tables="table:raw", output=tmp_path / "june")
+    expected = [(phone, *facts) for phone, facts in PlainTables(odd_tables).cohort("2017-06").items()]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/june").collect(), expected)
+
+    run("run-report", report="stream_pair_totals", tables="table:raw", output=tmp_path / "totals")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/totals"), streams_sql.PAIR_TOTALS, odd_tables)
+    with pytest.raises(ValueError, match="cannot read the dates"):
+        run("run-report", report="cohort_subjects", tables="table:raw", dates="month=2017-06")
+
+
+def test_repeating_a_cohort_run_replaces_only_its_own_rows(spark, tmp_path):
+    def report(start, end, accounts):
+        tables = sources(write_tables(tmp_path, accounts=accounts), "relation", "accounts", "flagged")
+        run("report-cohorts", **tables, table=tmp_path / "report", start=start, end=end, snapshot="20171008")
+        return rows_of(CohortReport(spark, f"{tmp_path}/report").read(), "month", "n_subjects")
+
+    accounts = [("1", "u", "2017-05-09 00:00:00"), ("2", "u", "2017-06-09 00:00:00")]
+    report("2017-05-01", "2017-06-01", accounts)
+    assert report("2017-06-01", "2017-07-01", accounts) == [("2017-05", 1), ("2017-06", 1)]
+    assert report("2017-05-01", "2017-06-01", []) == [("2017-06", 1)]
+
+
+def test_rings_merge_and_split_without_earlier_relation_rows(spark, tmp_path):
+    days = {"20170101": "12 23 45 56 67", "20170102": "12 23 34 45 56 67 78", "20170103": "12 23 67 78"}
+    days["20170230"] = "12 23"
+    listings = [(str(member), "2017-01-01 23:59:59") for member in range(1, 9)]
+    accounts = [(phone, "u", time) for phone, time in listings]
+    for dt in (*days, "20170103"):
+        relation = [(*pair, None, None, 1, 60, dt) for pair in days[dt].split()]
+        tables = write_tables(tmp_path, phone_relations=relation, accounts=accounts, flagged_phones=listings)
+        run("track-rings", **sources(tables, "relation", "accounts", "flagged"), folder=tmp_path / "rings")
+    tracker = RingTracker(spark, f"{tmp_path}/rings")
+    assert tracker.members.read().count() == 7 + 8 + 6
+    assert rows_of(tracker.rings.read().where("since_dt = '20170101'").drop("since_dt")) == [
+        ("20170101", 1, 3, 3, 0, None),
+        ("20170101", 4, 4, 4, 0, None),
+        ("20170102", 1, 8, 1, 2, 4),
+        ("20170103", 1, 3, 0, 1, 1),
+        ("20170103", 6, 3, 0, 1, 1),
+    ]
+
+
+def test_a_chain_of_matching_numbers_is_one_person_who_can_return(spark, tmp_path):
+    first_contacts = {"1": 100, "+2": 102, "3": 104, "4": 200}
+    relation = [(a, str(b + n), None, None, 1, 0, "20171008") for a, b in first_contacts.items() for n in range(7)]
+    accounts = [(phone, "u", f"2017-0{month}-01 00:00:00") for phone, month in zip("31249", "12349", strict=True)]
+    accounts += [("002", "v", "2017-09-01 00:00:00"), ("none", "w", "2017-01-01 00:00:00"), ("1", "x", "soon")]
+    listings = [("1", "2017-01-15 00:00:00"), ("3", "2017-02-01 00:00:00")]
+    tables = write_tables(tmp_path, phone_relations=relation, accounts=accounts, flagged_phones=listings)
+    run("resolve-identities", **sources(tables, "relation", "accounts", "flagged"), output=tmp_path / "out")
+
+    members, matches, usable, unusable = (
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("members", "matches", "accounts", "unusable_accounts")
+    )
+    assert rows_of(members) == [(1, 3, 3, False), (2, 3, 3, True), (3, 3, 3, False), (4, 4, 1, False), (9, 9, 1, False)]
+    assert rows_of(matches) == [(1, 2, 5, 5 / 9), (2, 3, 5, 5 / 9)]
+    assert rows_of(usable.where("person = 3"), "phone_no") == [("002",), ("1",), ("2",), ("3",)]
+    assert rows_of(unusable, "uuid", "reason") == [("w", "no_id"), ("x", "bad_time")]
+
+
+def test_a_canonical_graph_is_exported_with_its_lists_in_blocks(spark, frame, tmp_path, capsys):
+    pairs = [(1, 2), (1, 3), (1, 4), (2, 3), (3, 4), (4, 5)]
+    frame("a bigint, b bigint", pairs).write.parquet(f"{tmp_path}/edges")
+    options = {"canonical_edges": tmp_path / "edges", "output": tmp_path / "out", "block_size": 3}
+    run("export-canonical-graph", **options)
+    _refused(capsys, "already exists", "export-canonical-graph", **options)
+    graph = graph_export.read_graph(spark, f"{tmp_path}/out/graph")
+    expected = [(1, 0, [(2, 3), (2, 3), (3, 4)], 4), (1, 1, [(3, 4)], 4), (5, 0, [], 0)]
+    assert_same_rows(graph.vertices.where("id IN (1, 5)").collect(), expected)
+    assert rows_of(graph.edges) == pairs
+    assert rows_of(spark.read.text(f"{tmp_path}/out/lines"))[:3] == [("1\t2\t3",), ("1\t2\t3",), ("1\t3\t4",)]
+
+
+def test_superseded_versions_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for version in "123":
+        VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), version)
+    run("list-superseded", table=tmp_path)
+    assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("v1.*")] != []
+
+
 def test_a_review_file_is_scored_into_one_new_text_file(tmp_path, review_file, capsys):
     relation = [(*pair, 20170801000000, None, 1, 0, "20171008") for pair in ("12", "31", "14", "51", "23")]
     relation.append(("2", "4", 20170501000000, None, 1, 0, "20170606"))
@@ -63,6 +152,19 @@ def test_a_review_file_is_scored_into_one_new_text_file(tmp_path, review_file, c
     assert _only_file(tmp_path / "scores") == ["(1,0.5)"]
 
 
+@pytest.mark.parametrize(
+    ("command", "clock", "bound"),
+    [("score-review-file", "first_call_time", "2017-08-01"), ("score-cohort", "last_call_time", "2017-09-01")],
+)
+def test_a_score_job_scans_the_snapshot_twice_within_bounds(spark, odd_tables, review_file, command, clock, bound):
+    more = sources(odd_tables, "flagged") if command == "score-cohort" else {"review_file": review_file}
+    with recorded(type(spark.range(0)), "observe") as stored:
+        run(command, **sources(odd_tables, "relation", "accounts"), **more, output=review_file.with_name("scores"))
+    pushed = [line for table in stored for line in plan_of(table).splitlines() if line.startswith("PushedFilters")]
+    assert [f"LessThanOrEqual({clock},201708" in line for line in pushed if "(dt," in line] == [True, True]
+    assert any(f"LessThan(created_at,{bound} 00:00:00)" in line for line in pushed)
+
+
 def test_a_cohorts_score_file_holds_the_exact_scores(odd_tables, tmp_path, capsys):
     options = {**sources(odd_tables, "relation", "accounts", "flagged"), "output": tmp_path / "scores"}
     _refused(capsys, "column phone_no is missing", "score-cohort", **options | {"accounts": options["flagged"]})

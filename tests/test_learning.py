@@ -1,12 +1,23 @@
-"""Predictors must not see the future or the outcome."""
+"""Models find what is planted, do not see the future or the outcome, and tell when a bound cut their fit short."""
 
+import random
+from itertools import combinations
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from callweave.functions.times import moment, parse_call_time, parse_text_time
+from callweave.learning import logistic
+from callweave.learning.embeddings import embed
 from callweave.learning.flag_risk import registration_features
+from callweave.learning.segments import calling_segments
+from callweave.operators.network import Network
+from callweave.plans.inputs import Inputs
+from callweave.plans.models import new_contact_prediction
 from callweave.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import SERVICE
+from tests.made_up import SERVICE, OddTables, write_tables
 
 REGISTERED_AT = "2017-08-15 08:00:00"
 
@@ -29,3 +40,31 @@ def test_risk_features_ignore_the_future_and_the_phones_own_listings(spark, fram
     )
     assert all(knowing_all[0])
     assert_same_rows(knowing_all, knowing_the_past)
+
+
+def test_predicted_contacts_do_not_depend_on_the_snapshot_they_predict(spark, odd_tables, tmp_path):
+    earlier = [row for row in OddTables().draw()["phone_relations"] if row[-1] != "20171008"]
+    knowing = rows_of(new_contact_prediction(spark, odd_tables))
+    blind = rows_of(new_contact_prediction(spark, write_tables(tmp_path, phone_relations=earlier)))
+    assert any(linked for _, _, linked, _ in knowing)
+    assert_same_rows(blind, [(a, b, False, probability) for a, b, _, probability in knowing])
+
+
+def test_the_nearest_vectors_are_those_of_ones_own_circle(frame):
+    draw, n_phones, circle = random.Random(0), 600, 10
+    pairs = {(a, b) for a, b in combinations(range(n_phones), 2) if a // circle == b // circle and draw.random() < 0.5}
+    pairs |= {tuple(sorted(draw.sample(range(n_phones), 2))) for _ in range(100)}
+    pairs |= {(phone, n_phones) for phone in range(n_phones)}
+    network = Network.build(frame("a bigint, b bigint, weight double", [(*pair, 3.0) for pair in pairs]))
+    vectors = np.array([vector for _, vector in rows_of(embed(network))[:n_phones]])
+    nearest = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:6]
+    assert (nearest // circle == np.arange(n_phones)[:, None] // circle).mean() > 0.9
+
+
+def test_fits_that_a_bound_ends_give_a_warning(spark, odd_tables):
+    examples = spark.range(50).selectExpr("id", "id % 7 < id / 10 AS outcome")
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        logistic.fit(examples, [F.col("id")], "outcome", max_iterations=1)
+    with pytest.warns(RuntimeWarning) as caught:
+        calling_segments(Inputs(spark, odd_tables).two_way_graph(), max_unexplained=0, max_starts=1, max_iterations=1)
+    assert all(any(word in str(warning.message) for warning in caught) for word in ("unexplained", "not converged"))
