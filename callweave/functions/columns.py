@@ -13,6 +13,19 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_prefix(*tables: DataFrame) -> str:
+    """A prefix for working columns that none of the tables' own columns starts with."""
+    prefix, names = "_", [name for table in tables for name in table.columns]
+    while any(name.startswith(prefix) for name in names):
+        prefix += "_"
+    return prefix
+
+
 def or_zero(count: ColumnOrName) -> Column:
     """A count that an outer join may have left null."""
     return F.coalesce(count, F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
-from callweave.functions.columns import or_zero
+from callweave.functions.columns import or_zero, quoted, unused_prefix
 from callweave.sources.scratch import store
 
 HOT_ROWS_SETTING = "spark.callweave.hotKeyRows"
@@ -66,7 +66,9 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which ``rows`` is the side that holds these hot keys."""
-        return self.scatter(rows, on).join(self.replicate(lookup, on), self.salted(on), how).drop(_SALT)
+        salt = f"{unused_prefix(rows, lookup)}salt"
+        scattered, replicated = self.scatter(rows, on, salt), self.replicate(lookup, on, salt)
+        return scattered.join(replicated, self.salted(on, salt), how).drop(salt)
 
     def attach(self, rows: DataFrame, values: DataFrame, *ends: str, how: str = "inner") -> DataFrame:
         """Look up ``values``, keyed by ``id``, for each of the columns ``ends``.
@@ -88,7 +90,7 @@ class HotKeys:
             return rows
         # A retried task must draw the same salts, so floating-point sums, whose last bits vary, are left out.
         exact = [
-            column.name
+            quoted(column.name)
             for column in rows.schema
             if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
         ]

@@ -41,6 +41,11 @@ def test_a_salted_join_equals_the_plain_one(session, rows, hot, how):
     assert rows_of(hot.join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_leaves_columns_of_any_name_alone(session, rows, hot):
+    named = rows.withColumns({"_salt": F.lit("mine"), "dotted.name": F.lit(1)})
+    assert hot.join(named, session.range(100).toDF("key"), "key").dtypes == named.dtypes
+
+
 def test_a_warm_key_is_copied_less_often_than_the_hottest(session):
     hot = HotKeys.find(session.range(20_000).selectExpr("if(id < 300, 1L, 0L) AS key"), "key")
     copies = Counter(key for key, _ in rows_of(hot.replicate(session.range(3).toDF("key"), "key")))
