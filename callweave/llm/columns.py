@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.columns import quoted
+
 # A span counts code points from 0 and excludes its end.
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -26,19 +28,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*(quoted(name) for name in rows.columns if name.lower() not in taken), fields)
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_prefix(rows: DataFrame) -> str:
-    """A prefix for working columns that none of the table's own columns starts with."""
-    prefix = "_"
-    while any(name.startswith(prefix) for name in rows.columns):
-        prefix += "_"
-    return prefix
-
-
 def window_starts(items: Column, width: int) -> Column:
     """The positions, from 0, at which ``width`` consecutive items begin."""
     return F.when(F.size(items) >= width, F.sequence(F.lit(0), F.size(items) - width)).otherwise(F.array())

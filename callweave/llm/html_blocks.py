@@ -33,6 +33,7 @@ _FURNITURE_NAMES = set(
 _HEADER_NAMES = {"header", "masthead"}
 
 _MARKUP = re.compile(MARKUP)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMING = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _NAME_PART = re.compile(r"(?<![0-9A-Z])[A-Z][a-z]++(?![0-9])|(?<![0-9A-Za-z])[a-z]++(?![0-9]+[a-z])")
 _HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
@@ -74,7 +75,7 @@ class _Open(NamedTuple):
 def parse(html: str) -> tuple[list[Block], list[Box]]:
     """The page's blocks, with character references decoded and white space collapsed, and its boxes."""
     page = _Page()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     page.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if closing:
@@ -145,7 +146,7 @@ class _Page:
                 self._boxes[element.box] = self._boxes[element.box]._replace(beyond=len(self._blocks))
 
     def finish(self) -> tuple[list[Block], list[Box]]:
-        """Close the page and mark its furniture. A box with the headline and most of the text is only a wrapper."""
+        """Close the page and mark its furniture. Whatever its name, a box around the headed article is none."""
         self._end_block()
         while len(self._stack) > 1:
             self.close(self._stack[-1].tag)
@@ -155,8 +156,9 @@ class _Page:
             chars.append(chars[-1] + len(block.text))
             headlines.append(headlines[-1] + block.is_headline)
         is_furniture = [False] * len(self._boxes)
-        for number, (parent, first, beyond, _) in enumerate(self._boxes):
-            is_wrapper = headlines[beyond] > headlines[first] and 2 * (chars[beyond] - chars[first]) > chars[-1]
+        for number, (parent, first, beyond, is_article) in enumerate(self._boxes):
+            holds_most = 2 * (chars[beyond] - chars[first]) > chars[-1]
+            is_wrapper = headlines[beyond] > headlines[first] and (holds_most or is_article)
             is_furniture[number] = is_furniture[parent] or (number in self._furniture_boxes and not is_wrapper)
         marked = [block._replace(is_furniture=True) if is_furniture[block.box] else block for block in self._blocks]
         return marked, self._boxes

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.llm.columns import SPANS, let, running_sums, sorted_by, text_or_empty, unused_prefix, with_fields
+from callweave.functions.columns import unused_prefix
+from callweave.llm.columns import SPANS, let, running_sums, sorted_by, text_or_empty, with_fields
 from callweave.llm.secret_rules import RULES, SecretRule
 from callweave.llm.trigram_queries import Query, query_of, trigrams_of
 from callweave.operators.skew import Lookup

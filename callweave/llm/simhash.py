@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from callweave.functions.columns import quoted, unused_prefix
 from callweave.llm.arrays import offsets_of, owners, ranges
-from callweave.llm.columns import quoted, text_or_empty, unused_prefix
+from callweave.llm.columns import text_or_empty
 from callweave.llm.hamming_links import spanning_links
 from callweave.llm.texts import NOT_SPACE, Texts
 from callweave.operators.components import connected_components

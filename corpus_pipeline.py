@@ -7,7 +7,7 @@ folder of the tables. All but the last return documents with the columns they we
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.llm.columns import quoted
+from callweave.functions.columns import quoted
 from callweave.llm.decontamination import find_contamination
 from callweave.llm.packing import pack
 from callweave.llm.quality_rules import apply_rules

@@ -40,9 +40,9 @@ def base_figures(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def _passes_luhn(digits: str) -> bool:
+def _is_card(digits: str) -> bool:
     doubled = (str(int(digit) * (1 + at % 2)) for at, digit in enumerate(reversed(digits)))
-    return sum(map(int, "".join(doubled))) % 10 == 0
+    return 16 <= len(digits) <= 19 and sum(map(int, "".join(doubled))) % 10 == 0
 
 
 def personal_data(text: str | None) -> list[Span]:
@@ -54,7 +54,7 @@ def personal_data(text: str | None) -> list[Span]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and _passes_luhn(digits(match))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: _is_card(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
     if not re.search("[0-9@]", text or ""):

@@ -56,8 +56,8 @@ def test_samples_equal_a_plain_search(spark, sample_tables, sample_rows):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 400}], ids=["whole", "split"])
 def test_odd_items_and_documents_give_the_same_at_any_shard_and_block_size(documents, frame, sizes):
     long_item = prose("item", 40)
-    items = [(10, long_item), (9, long_item.upper()), (9, "ha " * 13), (2, "ONE"), (None, "same, line"), (3, "été 😀")]
-    items += [(4, None), (5, "?!"), (2, "ONE"), (6, "Été 😀")]
+    items = [(10, long_item), (9, long_item.upper()), (9, "ha " * 13), (2, "ONE"), (None, "same, line")]
+    items += [(3, "été 😀"), (4, None), (5, "?!"), (2, "ONE"), (6, "Été 😀")]
     rng, words = random.Random(0), long_item.split()
     quotes = [" ".join(words[rng.randrange(20) :][: rng.randint(11, 16)]) for _ in range(60)]
     rows = [(at, f"é {quote} -- {prose(at, at % 3)} {quotes[at - 1]}") for at, quote in enumerate(quotes)]

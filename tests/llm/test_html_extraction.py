@@ -52,7 +52,10 @@ def _texts(markup: str) -> list[str]:
         ('<p class="ad">no<p>yes<span hidden>no</span><button>no</button>', ["yes"]),
         ('<ul><li class="share">no<li>yes</ul></div></b>also<p title="never closed', ["yes", "also"]),
         ("<b><nav></b>no</nav>yes<!-- never closed", ["yes"]),
+        ('<article class="tag-social"><h1>yes</h1></article><aside>a longer text</aside>', ["yes"]),
+        ("&#" + "9" * 5_000, ["\ufffd"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_markup_is_read_forgivingly(markup, blocks):
     assert _texts(markup) == blocks

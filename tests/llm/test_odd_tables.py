@@ -26,13 +26,13 @@ QUERIES = [
 ]
 CLASHING = """n_words KEPT broken_rules license dice licenses secrets spans score held_out predicted label fingerprint
     component component_id count first row block bit host shard start length offset ids n_hit item_ids removal_spans
-    contaminated _id _text _copies _block _rule_0 __block dotted.name""".split()
+    contaminated _id _text _copies _block _rule_0 __block _salt dotted.name""".split()
 
 
 @pytest.fixture(scope="module")
 def plain_corpus(tmp_path_factory):
     # The address and the password are made up.
-    texts = [prose(1, 60), prose(2, 70) + " a@example.org password=only-a-made-up-one", prose(1, 60), prose(3, 60), None]
+    texts = [prose(1, 60), prose(2, 70) + " a@example.org password=a-made-up-value", prose(1, 60), prose(3, 60), None]
     return write_corpus(
         tmp_path_factory.mktemp("plain"),
         documents=[(at, text, "en", None, None) for at, text in enumerate(texts)] * 2,

@@ -18,7 +18,7 @@ from tests.sessions import strained
 @pytest.fixture(scope="module")
 def grouped_rows(mixed_rows):
     """Rows with crowds of copies and near copies, as lists of ``(doc_id, text, fingerprint)`` per group."""
-    original = prose("original", 900)
+    original = prose("original", 2_000)
     copies = [(5_000 + number, prose("copied", 30)) for number in range(150)]
     near_copies = [(6_000 - number, f"{prose(number, number % 25)} {original}") for number in range(100)]
     rows = [(doc_id, text, brute_force.simhash(text)) for doc_id, text in (*mixed_rows, *copies, *near_copies)]
