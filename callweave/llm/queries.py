@@ -119,6 +119,20 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+QUERIES = (
+    quality_verdicts,
+    stated_licenses,
+    page_articles,
+    personal_data_findings,
+    toxicity_scores,
+    quality_scores,
+    secret_findings,
+    packed_pieces,
+    benchmark_overlaps,
+    simhash_components,
+)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)

@@ -8,22 +8,11 @@ from callweave.llm import queries
 from callweave.llm.decontamination import find_contamination
 from callweave.llm.licenses import scan_licenses
 from callweave.llm.quality_rules import apply_rules
+from callweave.llm.queries import QUERIES
 from callweave.llm.secret_scan import scan_secrets
 from tests.comparing import rows_of
 from tests.llm.made_up import prose, write_corpus
 
-QUERIES = [
-    queries.quality_verdicts,
-    queries.stated_licenses,
-    queries.page_articles,
-    queries.personal_data_findings,
-    queries.toxicity_scores,
-    queries.packed_pieces,
-    queries.secret_findings,
-    queries.benchmark_overlaps,
-    queries.quality_scores,
-    queries.simhash_components,
-]
 CLASHING = """n_words KEPT broken_rules license dice licenses secrets spans score held_out predicted label fingerprint
     component component_id count first row block bit host shard start length offset ids n_hit item_ids removal_spans
     contaminated _id _text _copies _block _rule_0 __block _salt dotted.name""".split()

@@ -3,10 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from callweave.llm import queries
+from callweave.llm.__main__ import main
 from tests.comparing import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import odd_rows, prose, write_corpus
@@ -47,3 +49,11 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path):
     assert rows_of(unseen) == in_order(row for row in rows if row[1] != "one")
     assert rows_of(redacted) == in_order([*rows[:-1], (1, '[REDACTED]"', None, None, 11)])
     assert pieces.where("start = 0").count() == len(rows)
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, tmp_path):
+    arguments = ["secret_findings", write_corpus(tmp_path, documents=[(1, LEAK)]), f"{tmp_path}/found"]
+    main(arguments)
+    assert rows_of(spark.read.parquet(arguments[-1]), "doc_id", "spans") == [(1, "assign:0:29")]
+    with pytest.raises(FileExistsError):
+        main(arguments)
