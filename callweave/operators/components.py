@@ -29,6 +29,11 @@ def connected_components(network: Network, vertices: DataFrame) -> DataFrame:
     return _name_groups(vertices, _contract(network))
 
 
+def with_leaders(network: Network, vertices: DataFrame) -> Stored:
+    """Add ``leader`` to ``vertices``: some vertex that stands for their component. That is cheaper than naming it."""
+    return follow_merges(vertices, _contract(network))
+
+
 def _contract(network: Network) -> list[Stored]:
     """Merge vertices into nearby leaders until no edge is left; gives each pass's ``(id, leader)``.
 
