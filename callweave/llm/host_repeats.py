@@ -1,9 +1,9 @@
 """Substrings that distinct pages of a host share, found with a suffix array over their joined token streams."""
 
 import numpy as np
-import pyarrow as pa
 
 from callweave.llm.arrays import mix, offsets_of, owners, places_in, run_starts
+from callweave.llm.parsed_pages import ParsedPages
 from callweave.llm.suffix_array import sort_suffixes
 from callweave.llm.texts import NOT_SPACE, Texts
 
@@ -12,26 +12,24 @@ _COVERED_SHARE = 0.8
 
 
 class TokenStream:
-    """Pages, sorted by ``host``, as one stream: the words of each of their ``blocks`` between two marks of its slot.
+    """Pages, sorted by their ``hosts``, as one stream: the words of each block between two marks of its slot.
 
     A window is the ``width`` tokens from a position on. Any repeat of that length or more is a run of repeated
     windows, and the marks let it reach across the short blocks of a menu.
     """
 
-    def __init__(self, pages: pa.Table, width: int) -> None:
-        lists = pages["blocks"].combine_chunks()
-        blocks = lists.flatten()
-        words = Texts.of(blocks.field("text")).words(NOT_SPACE)
+    def __init__(self, pages: ParsedPages, hosts: np.ndarray, width: int) -> None:
+        words = pages.texts.words(NOT_SPACE)
         self._spellings, codes = words.spellings.distinct()
-        self._slots, slot_codes = np.unique(blocks.field("slot").to_numpy(), return_inverse=True)
+        self._slots, slot_codes = np.unique(pages.slots, return_inverse=True)
 
         block_of_token = owners(offsets_of(words.counts + 2))
         self._word_offsets = words.offsets
         self._word_positions = np.arange(len(codes)) + 2 * owners(words.offsets) + 1
         self._symbols = slot_codes[block_of_token] + len(self._spellings)
         self._symbols[self._word_positions] = codes
-        self._page = owners(lists.offsets.to_numpy())[block_of_token]
-        self._hosts, self._width = pages["host"].to_numpy(), width
+        self._page = owners(pages.offsets)[block_of_token]
+        self._hosts, self._width = hosts, width
         self._fits_page = self._page == np.append(self._page, np.full(width - 1, -1))[width - 1 :]
 
     def pages_per_window(self) -> np.ndarray:
@@ -45,7 +43,7 @@ class TokenStream:
 
     def window_hashes(self) -> np.ndarray:
         """For each position, a name of its window that other shards of the host understand."""
-        tokens = np.append(self._spellings.hashes(), self._slots.view(np.uint64))[self._symbols]
+        tokens = np.append(self._spellings.hashes(), self._slots)[self._symbols]
         hashes = tokens
         for step in range(1, self._width):
             hashes = mix(hashes, np.roll(tokens, -step))

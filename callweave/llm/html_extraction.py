@@ -13,29 +13,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from callweave.llm.arrays import owners
 from callweave.llm.columns import text_or_empty
 from callweave.llm.host_repeats import TokenStream
 from callweave.llm.html_article import article_blocks
-from callweave.llm.html_blocks import MARKUP, Block, Box, parse
-from callweave.llm.texts import Texts
+from callweave.llm.html_blocks import MARKUP, parse
+from callweave.llm.parsed_pages import ParsedPages, compress_page
 from callweave.operators.skew import Lookup
 from callweave.sources.scratch import store
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_PARSED = """
-    blocks array<struct<text: string, box: int, slot: bigint, is_headline: boolean, is_link: boolean,
-        is_furniture: boolean>>,
-    boxes array<struct<parent: int, first: int, beyond: int, is_article: boolean>>"""
-_EXTRACTED = "text string, n_blocks bigint, n_repeated_blocks bigint, n_kept_blocks bigint"
+_EXTRACTED = pa.schema({"text": "string", "n_blocks": "int64", "n_repeated_blocks": "int64", "n_kept_blocks": "int64"})
 _WINDOW_COUNTS = "host bigint, n_shards bigint, window bigint, n_pages bigint"
 _SHARD = ["shard_group", "shard"]
 
-_PARSE_BYTES = 2**20
 _OVERHEAD_PER_PAGE = 256
 _HOSTS_PER_BUNDLE = 8
 # However few pages a shard of a split host has, it nominates no repeat that fewer than so many of them share.
@@ -62,10 +59,9 @@ def extract_main_text(
     host = F.when(host_name.isNull(), F.xxhash64("page_id", html)).otherwise(F.xxhash64(host_name))
     dealt = _with_shard(pages.select("page_id", "url", host.alias("host"), html.alias("html")), shard_bytes)
 
-    parsed_columns = StructType.fromDDL(_PARSED)
-    result_columns = StructType([*dealt.select("page_id", "url").schema, *StructType.fromDDL(_EXTRACTED)])
-    steps = _ShardSteps(min_tokens, min_share, to_arrow_schema(parsed_columns))
-    parsed = dealt.mapInArrow(steps.parse, StructType([*dealt.drop("html").schema, *parsed_columns]))
+    result_columns = StructType([*dealt.select("page_id", "url").schema, *from_arrow_schema(_EXTRACTED)])
+    steps = _ShardSteps(min_tokens, min_share)
+    parsed = dealt.mapInArrow(_parse, StructType([*dealt.drop("html").schema]).add("page", "binary"))
 
     def shards() -> GroupedData:
         return parsed.toDF(*parsed.columns).groupBy(*_SHARD)
@@ -103,76 +99,71 @@ def _with_shard(pages: DataFrame, shard_bytes: int) -> DataFrame:
     )
 
 
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        pages = [compress_page(*parse(html.as_py()), compressor) for html in batch["html"]]
+        yield batch.drop_columns(["html"]).append_column("page", pa.array(pages, pa.binary()))
+
+
 @dataclass(frozen=True)
 class _ShardSteps:
-    """What runs inside the tasks. Only split hosts need ``nominate`` and ``count``."""
+    """What runs on each shard. Only split hosts need ``nominate`` and ``count``."""
 
     min_tokens: int
     min_share: float
-    parsed_columns: pa.Schema
-
-    def parse(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``html`` by the page's ``blocks`` and ``boxes``."""
-        for batch in filter(len, batches):
-            done = 0
-            for part in Texts.of(batch["html"]).slices(_PARSE_BYTES):
-                rows = batch.slice(done, len(part)).drop_columns(["html"])
-                results = zip(*(parse(html.decode()) for html in part.to_arrow().to_pylist()), strict=True)
-                for field, values in zip(self.parsed_columns, results, strict=True):
-                    rows = rows.append_column(field, pa.array(values, field.type))
-                yield rows
-                done += len(part)
-
-    def nominate(self, pages: pa.Table) -> pa.Table:
+
+    def nominate(self, shard: pa.Table) -> pa.Table:
         """The windows that are frequent in this shard of a split host."""
         windows = np.zeros(0, np.int64)
-        if _first(pages, "n_shards") > 1:
-            stream = TokenStream(pages, self.min_tokens)
-            is_frequent = stream.pages_per_window() >= max(self.min_share * len(pages), _LEAST_NOMINATION)
+        if _first(shard, "n_shards") > 1:
+            _, stream = self._unpack(shard)
+            is_frequent = stream.pages_per_window() >= max(self.min_share * len(shard), _LEAST_NOMINATION)
             windows = np.unique(stream.window_hashes()[is_frequent])
-        return _window_counts(pages, windows, np.zeros_like(windows))
+        return _window_counts(shard, windows, np.zeros_like(windows))
 
-    def count(self, pages: pa.Table, nominated: pa.Table) -> pa.Table:
+    def count(self, shard: pa.Table, nominated: pa.Table) -> pa.Table:
         """On how many pages of this shard each window lies that any shard of the host nominated."""
         windows = counts = np.zeros(0, np.int64)
-        if len(pages) and len(nominated):
+        if len(shard) and len(nominated):
             windows = np.sort(nominated["window"].to_numpy())
-            counts = TokenStream(pages, self.min_tokens).count_pages(windows)
-        return _window_counts(pages, windows[counts > 0], counts[counts > 0])
+            counts = self._unpack(shard)[1].count_pages(windows)
+        return _window_counts(shard, windows[counts > 0], counts[counts > 0])
 
-    def extract(self, pages: pa.Table, counted: pa.Table) -> pa.Table:
+    def extract(self, shard: pa.Table, counted: pa.Table) -> pa.Table:
         """The article of each page of the shard."""
-        pages, texts, figures = pages.sort_by("host"), [], []
-        for page, shared_by, host_pages in self._with_repeats(pages, counted) if len(pages) else ():
-            blocks = [Block(**block) for block in page["blocks"]]
-            kept = article_blocks(blocks, [Box(**box) for box in page["boxes"]], shared_by, host_pages)
-            texts.append("\n\n".join(blocks[number].text for number in kept))
-            figures.append((len(blocks), sum(count > 1 for count in shared_by), len(kept)))
-        columns = [pages["page_id"], pages["url"], pa.array(texts, pa.string()), *np.reshape(figures, (-1, 3)).T]
-        columns[3:] = [column.astype(np.int64) for column in columns[3:]]
-        return pa.table(columns, ["page_id", "url", "text", "n_blocks", "n_repeated_blocks", "n_kept_blocks"])
-
-    def _with_repeats(self, pages: pa.Table, counted: pa.Table) -> Iterator[tuple[dict, list[int], int]]:
-        """Each page, with the number of pages that share each of its blocks and the number its host has."""
-        stream, n_shards = TokenStream(pages, self.min_tokens), _first(pages, "n_shards")
+        shard = shard.sort_by("host")
+        results = pa.array(self._articles(shard, counted) if len(shard) else [], pa.struct(_EXTRACTED))
+        return pa.table([shard["page_id"], shard["url"], *results.flatten()], ["page_id", "url", *_EXTRACTED.names])
+
+    def _articles(self, shard: pa.Table, counted: pa.Table) -> list[tuple[str, int, int, int]]:
+        (pages, stream), n_shards = self._unpack(shard), _first(shard, "n_shards")
         if n_shards > 1:
             counted = counted.sort_by("window")
-            host_pages, least = pages["host_pages"].to_numpy(), _LEAST_NOMINATION * n_shards
+            host_pages, least = shard["host_pages"].to_numpy(), _LEAST_NOMINATION * n_shards
             counts = np.append(counted["n_pages"].to_numpy(), 0)[stream.places_among(counted["window"].to_numpy())]
         else:
-            _, host, sizes = np.unique(pages["host"].to_numpy(), return_inverse=True, return_counts=True)
+            _, host, sizes = np.unique(shard["host"].to_numpy(), return_inverse=True, return_counts=True)
             host_pages, least, counts = sizes[host], 2, stream.pages_per_window()
-        shared_by, done = stream.pages_per_block(counts).tolist(), 0
-        for page, size in zip(pages.select(["blocks", "boxes"]).to_pylist(), host_pages.tolist(), strict=True):
-            own, enough = shared_by[done : done + len(page["blocks"])], max(least, self.min_share * size)
-            yield page, [count if count >= enough else 1 for count in own], size
-            done += len(own)
+        sharers, enough = stream.pages_per_block(counts), np.maximum(self.min_share * host_pages, least)
+        sharers = np.where(sharers >= enough[owners(pages.offsets)], sharers, 1).tolist()
+
+        articles = []
+        for (blocks, boxes), first, size in zip(pages, pages.offsets[:-1].tolist(), host_pages.tolist(), strict=True):
+            shared_by = sharers[first : first + len(blocks)]
+            kept = [blocks[number].text for number in article_blocks(blocks, boxes, shared_by, size)]
+            articles.append(("\n\n".join(kept), len(blocks), len(blocks) - shared_by.count(1), len(kept)))
+        return articles
+
+    def _unpack(self, shard: pa.Table) -> tuple[ParsedPages, TokenStream]:
+        pages = ParsedPages(shard["page"])
+        return pages, TokenStream(pages, shard["host"].to_numpy(), self.min_tokens)
 
 
-def _first(pages: pa.Table, name: str) -> int:
-    return pages[name][0].as_py()
+def _first(shard: pa.Table, name: str) -> int:
+    return shard[name][0].as_py()
 
 
-def _window_counts(pages: pa.Table, windows: np.ndarray, counts: np.ndarray) -> pa.Table:
-    host = pages.select(["host", "n_shards"]).take(np.zeros_like(windows))
+def _window_counts(shard: pa.Table, windows: np.ndarray, counts: np.ndarray) -> pa.Table:
+    host = shard.select(["host", "n_shards"]).take(np.zeros_like(windows))
     return host.append_column("window", [windows]).append_column("n_pages", [counts])
