@@ -15,7 +15,7 @@ from callweave.llm.arrays import offsets_of, owners, ranges
 from callweave.llm.columns import text_or_empty
 from callweave.llm.hamming_links import spanning_links
 from callweave.llm.texts import NOT_SPACE, Texts
-from callweave.operators.components import connected_components
+from callweave.operators.components import with_leaders
 from callweave.operators.network import Network, undirected
 from callweave.operators.skew import Lookup, lookup_join
 from callweave.sources.scratch import Stored, store
@@ -59,9 +59,9 @@ def near_duplicate_groups(
     """
     signed = store(documents.select("doc_id", fingerprint(text_or_empty(text), shingle_words).alias("fingerprint")))
     classes = signed.rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n_rows"))
-    placed = _with_component(store(classes), max_distance, n_pivots, max_cell)
-    figures = F.min("least").alias("component_id"), F.sum("n_rows").alias("group_size")
-    named = lookup_join(placed.rows, placed.rows.groupBy("component").agg(*figures), "component", n_rows=placed.n_rows)
+    placed = _with_leader(store(classes), max_distance, n_pivots, max_cell)
+    groups = placed.groupBy("leader").agg(F.min("least").alias("component_id"), F.sum("n_rows").alias("group_size"))
+    named = lookup_join(placed, groups, "leader", n_rows=signed.n_rows)
     grouped = lookup_join(signed.rows, named, "fingerprint", n_rows=signed.n_rows)
     return grouped.select("doc_id", "fingerprint", "component_id", "group_size")
 
@@ -86,8 +86,8 @@ def drop_near_duplicates(
     rows = documents.withColumns(key).select("doc_id", *key, signature).groupBy("fingerprint", "doc_id", *key).count()
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *key, F.col("count").alias(copies))
     classes = store(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    placed = _with_component(classes, max_distance, n_pivots, max_cell)
-    firsts = placed.rows.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    placed = _with_leader(classes, max_distance, n_pivots, max_cell)
+    firsts = placed.groupBy("leader").agg(F.min("first").alias("first")).select("first.*")
     staying = Lookup.of(firsts.select(*key, copies))
 
     kept = staying.join(documents.withColumns(key), list(key))
@@ -99,12 +99,11 @@ def drop_near_duplicates(
     return kept.where(F.col(copies) == 1).select(*columns).union(repeated)
 
 
-def _with_component(classes: Stored, max_distance: int, n_pivots: int, max_cell: int) -> Stored:
-    """Add ``component`` to one row per ``fingerprint``: the least fingerprint that a chain of links reaches."""
+def _with_leader(classes: Stored, max_distance: int, n_pivots: int, max_cell: int) -> DataFrame:
+    """Add to one row per ``fingerprint`` a ``leader``, which is the same for all that a chain of links connects."""
     network = Network.build(undirected(spanning_links(classes, max_distance, n_pivots, max_cell), "a", "b"))
-    linked = connected_components(network, network.vertices()).selectExpr("id AS fingerprint", "component")
-    placed = classes.rows.join(linked, "fingerprint", "left")
-    return store(placed.withColumn("component", F.coalesce("component", "fingerprint")))
+    placed = with_leaders(network, classes.rows.withColumnRenamed("fingerprint", "id"))
+    return placed.rows.withColumnRenamed("id", "fingerprint")
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
