@@ -37,7 +37,7 @@ def score_review_file(
     subjects = review_subjects(read_lines(spark, review_file))
     registered = cohorts.registered_phones(read_table(spark, accounts, schemas.ACCOUNTS), registered_before)
     links = first_calls(read_snapshot(spark, relation, snapshot))
-    scores = scratch.materialize(overlap.pooled_scores(links, subjects, registered))
+    scores = scratch.distil(spark, lambda: overlap.pooled_scores(links, subjects, registered)).rows
     write_scores(scores, output, single_file)
     return scores
 
@@ -67,10 +67,9 @@ def score_cohort(
         cohort = cohorts.review_batch(cohort, listings, batch_size)
     links = last_calls(read_snapshot(spark, relation, snapshot))
     subjects, registered = cohorts.cohort_subjects(cohort, listings), cohorts.registered_phones(account_rows)
-    scores = overlap.own_cutoff_scores(links, subjects, registered)
-    scores = scratch.materialize(scores.drop("cutoff").withColumn("score_int", F.floor("score")))
+    scores = scratch.distil(spark, lambda: overlap.own_cutoff_scores(links, subjects, registered)).rows
     write_scores(scores, output, single_file)
-    return scores
+    return scores.drop("cutoff").withColumn("score_int", F.floor("score"))
 
 
 def backfill_scores(

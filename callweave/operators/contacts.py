@@ -58,9 +58,14 @@ def last_calls(relation: DataFrame) -> DataFrame:
     return _links(relation, "last_call_time")
 
 
+def without_repeats(links: DataFrame) -> DataFrame:
+    """Each pair once, at its earliest time."""
+    return links.groupBy("a", "b").agg(F.min("since").alias("since"))
+
+
 def timed_network(links: DataFrame) -> Network:
     """The links without repeats, stored for work that needs most of them or reads them again and again."""
-    return Network.build(links.groupBy("a", "b").agg(F.min("since").alias("since")))
+    return Network.build(without_repeats(links))
 
 
 def with_readable_times(relation: DataFrame) -> DataFrame:

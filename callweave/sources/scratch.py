@@ -5,11 +5,13 @@ in a way that survives lost executors, and it gives the optimizer true sizes to
 All of it goes into one new folder per application, which is removed when the application ends.
 """
 
+import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -30,10 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="callweave-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
@@ -89,8 +90,18 @@ class Stored:
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Compute ``rows`` once into a scratch table; the named aggregates cost no further pass."""
-    spark = rows.sparkSession
+    return _write(rows, new_path(rows.sparkSession, "table"), metrics)
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> Stored:
+    """Store what ``compute`` gives, and remove the scratch tables that it has made on the way."""
     path = new_path(spark, "table")
+    with scope(spark):
+        return _write(compute(), path, {})
+
+
+def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Stored:
+    spark = rows.sparkSession
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
     rows.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(path)

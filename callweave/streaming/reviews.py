@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from callweave.operators.contacts import first_calls, timed_network
+from callweave.operators.contacts import as_vertices, first_calls, without_repeats
+from callweave.operators.network import both_ways, ends_of
 from callweave.operators.overlap import request_scores
+from callweave.operators.skew import matching
 from callweave.sources.review_file import usable_lines
-from callweave.sources.scratch import Stored, materialize
+from callweave.sources.scratch import Stored, materialize, new_path
 from callweave.sources.versioned import VersionedTable
-from callweave.streaming.job import StreamJob
+from callweave.streaming.job import START, StreamJob
+from callweave.streaming.stored_graph import VertexLog
 
 
 class ReviewScoring(StreamJob):
@@ -21,10 +24,21 @@ class ReviewScoring(StreamJob):
         return self._table("scores", schema, "phone", "cutoff")
 
     def start(self, lines: DataFrame, snapshot: DataFrame, registered: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of review lines against a snapshot and the ``registered`` phones, prepared once."""
-        links, registered = timed_network(first_calls(snapshot)).edges, materialize(registered)
+        """Follow a stream of review lines against a snapshot and the ``registered`` phones.
+
+        Both are bucketed by phone once. A batch then fetches only the links among its phones and their contacts.
+        """
+        arcs = VertexLog(self.spark, new_path(self.spark, "arcs"), "id string, other string, since timestamp_ntz")
+        members = VertexLog(self.spark, new_path(self.spark, "members"), "id string")
+        arcs.append(both_ways(without_repeats(first_calls(snapshot)).dropna()), int(START))
+        members.append(as_vertices(registered), int(START))
 
         def apply(batch: Stored, version: str) -> None:
-            self.scores.add(request_scores(links, batch.rows, registered), version)
+            own = arcs.probe(batch.rows.selectExpr("phone AS id"), int(version))
+            nearby = materialize(ends_of(own, "id", "other"))
+            among = matching(arcs.probe(nearby, int(version)).where("id < other"), nearby.toDF("other"))
+            links = materialize(among.selectExpr("id AS a", "other AS b", "since"))
+            nearby_members = members.probe(nearby, int(version)).selectExpr("id AS phone")
+            self.scores.add(request_scores(links, batch.rows, nearby_members), version)
 
         return [self._process("scores", usable_lines(lines), apply)]

@@ -15,16 +15,32 @@ from callweave.sources.slotted_log import SlottedLog
 _BUCKETS, _BUCKETS_PER_FOLDER = 4_096, 256
 
 
-class StoredGraph:
-    """Adjacency lists and degrees, bucketed by vertex. Batch 0 is the graph that all others add to.
+class VertexLog:
+    """Rows about vertices ``id``, bucketed by them.
 
     A probe reads the buckets of its keys. The keys are broadcast if they measure small, as a micro-batch's do, so
     stored rows are filtered where they lie.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._log = SlottedLog(spark, path, schema, _BUCKETS_PER_FOLDER)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch."""
+        self._log.append(rows.withColumn("slot", _bucket()), batch)
+
+    def probe(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of batches ahead of ``before`` that agree with one of the ``keys``, which must include ``id``."""
+        wanted = Lookup.of(keys.distinct(), buckets=F.collect_set(_bucket()))
+        return wanted.join(self._log.read(wanted.metrics["buckets"], before), keys.columns, "left_semi")
+
+
+class StoredGraph:
+    """Adjacency lists and degrees. Batch 0 is the graph that all others add to."""
+
     def __init__(self, spark: SparkSession, folder: str, id_type: str) -> None:
-        self._arcs = SlottedLog(spark, f"{folder}/arcs", f"id {id_type}, other {id_type}", _BUCKETS_PER_FOLDER)
-        self._degrees = SlottedLog(spark, f"{folder}/degrees", f"id {id_type}, degree bigint", _BUCKETS_PER_FOLDER)
+        self._arcs = VertexLog(spark, f"{folder}/arcs", f"id {id_type}, other {id_type}")
+        self._degrees = VertexLog(spark, f"{folder}/degrees", f"id {id_type}, degree bigint")
 
     def add(self, pairs: DataFrame, batch: int) -> Network:
         """Store those of the canonical ``pairs`` that no earlier batch has, and return them with their ``batch``."""
@@ -33,18 +49,18 @@ class StoredGraph:
             known = self.find_arcs(pairs.toDF("id", "other"), before=batch)
             pairs = pairs.join(known.toDF("a", "b", "batch"), ["a", "b"], "left_anti")
         added = Network.build(pairs.withColumn("batch", F.lit(batch).cast("bigint")))
-        self._arcs.append(added.arcs().withColumn("slot", _bucket()), batch)
-        self._degrees.append(added.degrees().withColumn("slot", _bucket()), batch)
+        self._arcs.append(added.arcs(), batch)
+        self._degrees.append(added.degrees(), batch)
         return added
 
     def find_arcs(self, keys: DataFrame, before: int) -> DataFrame:
         """The arcs ``(id, other, batch)`` of batches ahead of ``before``, for keys ``(id)`` or ``(id, other)``."""
-        return _probe(self._arcs, keys, before).select("id", "other", "batch").distinct()
+        return self._arcs.probe(keys, before).select("id", "other", "batch").distinct()
 
     def completed_triangles(self, added: Network, batch: int) -> DataFrame:
         """``(a, b, c, n_new_edges)``: each triangle that a batch has completed, and its edges that batch 0 lacks."""
         # A repeated batch counts its edges twice. That can only sway from which end an edge is closed.
-        gains = _probe(self._degrees, added.vertices(), batch + 1)
+        gains = self._degrees.probe(added.vertices(), batch + 1)
         degrees = gains.groupBy("id").agg(F.sum("degree").alias("degree"))
         triangles = triangles_on(added, degrees, partial(self.find_arcs, before=batch + 1), "batch")
         n_new_edges = sum((F.col(side) > 0).cast("int") for side in on_sides("batch"))
@@ -53,8 +69,3 @@ class StoredGraph:
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(_BUCKETS))
-
-
-def _probe(log: SlottedLog, keys: DataFrame, before: int) -> DataFrame:
-    wanted = Lookup.of(keys.distinct(), buckets=F.collect_set(_bucket()))
-    return wanted.join(log.read(wanted.metrics["buckets"], before), keys.columns, "left_semi")
