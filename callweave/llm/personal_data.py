@@ -22,7 +22,7 @@ from callweave.llm.columns import SPANS, sorted_by, text_or_empty
 from callweave.llm.identifiers import SEED_RULES, SeedRule, mentions
 from callweave.llm.texts import WORD_BYTES, Texts, Words
 from callweave.operators.skew import HotKeys, Lookup, lookup_join
-from callweave.sources.scratch import Stored, store
+from callweave.sources.scratch import Stored, distil, store
 
 _CONTEXT_WORDS = 3
 _SLICE_BYTES = 2 * 2**20
@@ -60,12 +60,10 @@ def find_personal_data(
     rows = store(spotted.withColumn("row", F.monotonically_increasing_id())).rows
     mentioned = rows.select("row", F.inline("mentions"))
     known = mentioned.dropna(subset="kind").groupBy("instance").agg(F.max("kind").alias("kind"))
-    patterns, instances = _bootstrap(
-        _pattern_graph(mentioned, documents.select(text_or_empty(text).alias("text")), min_support),
-        store(known.withColumn("confidence", F.lit(1.0))),
-        min_support,
-        min_confidence,
-    )
+    texts = documents.select(text_or_empty(text).alias("text"))
+    graph = distil(documents.sparkSession, lambda: _pattern_graph(mentioned, texts, min_support))
+    certain = store(known.withColumn("confidence", F.lit(1.0)))
+    patterns, instances = _bootstrap(graph, certain, min_support, min_confidence)
 
     spans = F.expr("transform(filter(mentions, m -> m.kind IS NOT NULL), m -> (m.kind, m.start, m.end))").cast(SPANS)
     if instances is not None:
@@ -78,7 +76,7 @@ def find_personal_data(
     return Findings(rows.select("doc_id", ordered.alias("spans")), patterns)
 
 
-def _pattern_graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> Stored:
+def _pattern_graph(mentioned: DataFrame, texts: DataFrame, min_support: int) -> DataFrame:
     """``(pattern, instance, share)``: which share of a pattern's occurrences in the corpus each identifier fills."""
     edges = store(mentioned.select("instance", F.inline("contexts")).groupBy("pattern", "phrase", "instance").count())
     uses = edges.rows.groupBy("pattern", "phrase").agg(F.count("*").alias("support"), F.sum("count").alias("filled"))
@@ -87,7 +85,7 @@ def _pattern_graph(mentioned: DataFrame, texts: DataFrame, min_support: int) ->
     # One imagined miss keeps a rare pattern from looking certain. Overlapping seeds can fill one place twice.
     share = F.col("count") / (F.greatest("occurrences", "filled") + 1)
     weighed = lookup_join(edges.rows, totals, "pattern", n_rows=edges.n_rows)
-    return store(weighed.select("pattern", "instance", share.alias("share")))
+    return weighed.select("pattern", "instance", share.alias("share"))
 
 
 def _bootstrap(

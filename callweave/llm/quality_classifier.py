@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from callweave.llm.arrays import offsets_of, owners, ranges
 from callweave.llm.gradient_descent import Weights, fit, random_weights, sigmoid, sum_rows
 from callweave.llm.texts import Texts
-from callweave.llm.training import Sample, draw_sample, with_score
+from callweave.llm.training import BOUNDS, Bounds, Sample, draw_sample, with_score
 
 _CHUNK_BYTES, _CHUNK_STRIDE = 128, 120
 _EMBEDDING, _FILTER_BYTES, _FILTERS, _HIDDEN = 6, 5, 24, 16
@@ -27,14 +27,16 @@ _PADDING = 2 * 256
 _CHUNKS_AT_ONCE = 32
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text") -> DataFrame:
-    """Train on a bounded sample of ``labels (doc_id, label)`` and add every document's ``score`` from 0 to 1.
+def score_quality(
+    documents: DataFrame, labels: DataFrame, label: str = "quality", bounds: Bounds = BOUNDS, text: str = "text"
+) -> DataFrame:
+    """Train on a sample of ``labels (doc_id, label)`` within ``bounds``, and add a ``score`` from 0 to 1.
 
-    See ``draw_sample`` for the bounds and for odd labels. Every byte of a text counts, however long it is, and null
+    See ``draw_sample`` for which labels are learned from. Every byte of a text counts, however long it is, and null
     and empty texts score 0. Without examples of both labels, all other texts score the share of label 1. Repeated
     rows are each scored, and an input column named ``score`` is replaced.
     """
-    return with_score(documents, ByteNetwork.train(draw_sample(documents, labels, label, text=text)), text)
+    return with_score(documents, ByteNetwork.train(draw_sample(documents, labels, label, bounds, text)), text)
 
 
 class _Chunks(NamedTuple):

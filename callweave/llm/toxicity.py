@@ -17,23 +17,25 @@ from callweave.llm.arrays import mix, offsets_of, owners, places_in, ranges
 from callweave.llm.gradient_descent import Gradients, RowGradient, Weights, fit, sigmoid, sum_rows
 from callweave.llm.recurrent import Reading, initial_weights
 from callweave.llm.texts import WORD_BYTES, Texts, Words
-from callweave.llm.training import Sample, draw_sample, with_score
+from callweave.llm.training import BOUNDS, Bounds, Sample, draw_sample, with_score
 
 _WINDOW_WORDS, _WINDOW_STRIDE = 64, 56
 _EMBEDDING, _HIDDEN = 4, 8
 _GRAM_BYTES, _GRAM_BITS = 4, 18
-_MIN_TEXTS_PER_WORD, _MAX_VOCABULARY = 3, 100_000
+_MIN_TEXTS_PER_WORD = 3
 _WINDOWS_AT_ONCE = 512
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text") -> DataFrame:
-    """Train on a bounded sample of ``labels (doc_id, label)`` and add every document's ``score`` from 0 to 1.
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", bounds: Bounds = BOUNDS, text: str = "text"
+) -> DataFrame:
+    """Train on a sample of ``labels (doc_id, label)`` within ``bounds``, and add a ``score`` from 0 to 1.
 
-    See ``draw_sample`` for the bounds and for odd labels. Every window of a text is scored, however long it is, and
+    See ``draw_sample`` for which labels are learned from. Every window of a text is scored, however long it is, and
     null texts and those without a word score 0. Without examples of both labels, all other texts score the share
     of label 1. Repeated rows are each scored, and an input column named ``score`` is replaced.
     """
-    return with_score(documents, ToxicityNetwork.train(draw_sample(documents, labels, label, text=text)), text)
+    return with_score(documents, ToxicityNetwork.train(draw_sample(documents, labels, label, bounds, text)), text)
 
 
 class _Encoded(NamedTuple):
@@ -165,8 +167,7 @@ def _once_per_text(rows: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.
 def _common_words(words: Words) -> np.ndarray:
     distinct, codes = words.spellings.distinct()
     n_texts = np.bincount(_once_per_text(codes, owners(words.offsets))[1])
-    commonest = np.argsort(-n_texts, kind="stable")[:_MAX_VOCABULARY]
-    return np.sort(distinct.hashes()[commonest[n_texts[commonest] >= _MIN_TEXTS_PER_WORD]])
+    return np.sort(distinct.hashes()[n_texts >= _MIN_TEXTS_PER_WORD])
 
 
 def _initial_tables(encoded: _Encoded, labels: np.ndarray, vocabulary: np.ndarray) -> Weights:

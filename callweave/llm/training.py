@@ -17,6 +17,16 @@ _FOLDS = 5
 _SLICE_BYTES = 2 * 2**20
 
 
+class Bounds(NamedTuple):
+    """The most texts, and bytes of text, that a training sample holds of either label."""
+
+    rows: int = 3_000
+    text_bytes: int = 8 * 2**20
+
+
+BOUNDS = Bounds()
+
+
 class Sample(NamedTuple):
     """Whole texts, their labels 0 or 1, and the log odds of label 1 among all the labels they were drawn from."""
 
@@ -43,14 +53,9 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def draw_sample(
-    documents: DataFrame,
-    labels: DataFrame,
-    label: str,
-    rows_per_label: int = 3000,
-    bytes_per_label: int = 8 * 2**20,
-    text: str = "text",
+    documents: DataFrame, labels: DataFrame, label: str, bounds: Bounds = BOUNDS, text: str = "text"
 ) -> Sample:
-    """Collect, for each value 0 and 1 of the column ``label``, a repeatable random sample within both bounds.
+    """Collect, for each value 0 and 1 of the column ``label``, a repeatable random sample within the ``bounds``.
 
     Held-out documents, null labels, documents with contradicting labels and empty texts are left out, and equal
     texts count once. The corpus is scanned but not shuffled, since the drawn ids are few enough to broadcast.
@@ -61,16 +66,16 @@ def draw_sample(
     n_positive = known.metrics["n_positive"]
 
     shuffled = F.xxhash64("doc_id")
-    negative, positive = (known.rows.where(F.col("label") == v).orderBy(shuffled).limit(rows_per_label) for v in (0, 1))
+    negative, positive = (known.rows.where(F.col("label") == v).orderBy(shuffled).limit(bounds.rows) for v in (0, 1))
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty(text)).alias("text"))
     labelled = texts.join(F.broadcast(negative.union(positive)), "doc_id").select("label", "text")
-    drawn = store(labelled.where(F.octet_length("text").between(1, bytes_per_label)).distinct())
+    drawn = store(labelled.where(F.octet_length("text").between(1, bounds.text_bytes)).distinct())
 
     chosen, keyed = [], drawn.rows.withColumn("key", F.xxhash64("label", "text"))
     for value in (0, 1):
         sizes = keyed.where(F.col("label") == value).select("key", F.octet_length("text").alias("size"))
-        first = sizes.orderBy("key").limit(rows_per_label).toArrow()
-        fitting = first["key"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= bytes_per_label]
+        first = sizes.orderBy("key").limit(bounds.rows).toArrow()
+        fitting = first["key"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= bounds.text_bytes]
         chosen.append((F.col("label") == value) & (F.col("key") <= int(fitting[-1]) if len(fitting) else F.lit(False)))
     rows = keyed.where(chosen[0] | chosen[1]).toArrow().sort_by("key")
     known.discard()

@@ -14,7 +14,7 @@ from callweave.llm.quality_classifier import ByteNetwork, score_quality
 from callweave.llm.recurrent import Reading, initial_weights
 from callweave.llm.texts import Texts
 from callweave.llm.toxicity import ToxicityNetwork, score_toxicity
-from callweave.llm.training import Sample, draw_sample
+from callweave.llm.training import Bounds, Sample, draw_sample
 from tests.comparing import rows_of
 from tests.llm.made_up import odd_rows, prose
 
@@ -92,8 +92,8 @@ def test_the_sample_is_bounded_and_holds_only_usable_training_labels(documents,
     sample = draw_sample(documents([*rows, *rows, (None, "no id"), (trainable[2], None)]), labels, "mark")
     drawn = sorted(zip(sample.texts.to_arrow().to_pylist(), sample.labels.tolist(), strict=True))
     assert drawn == [(b"text %03d" % doc_id, doc_id % 2) for doc_id in trainable[2:]]
-    assert sorted(draw_sample(documents(rows), labels, "mark", rows_per_label=2).labels) == [0, 0, 1, 1]
-    assert sorted(draw_sample(documents(rows), labels, "mark", bytes_per_label=15).labels) == [0, 1]
+    assert sorted(draw_sample(documents(rows), labels, "mark", Bounds(rows=2)).labels) == [0, 0, 1, 1]
+    assert sorted(draw_sample(documents(rows), labels, "mark", Bounds(text_bytes=15)).labels) == [0, 1]
 
 
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
