@@ -77,26 +77,28 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least ``doc_id``.
 
     Null ids come last. Among rows with the same id a hash of their content decides, and a repeated row stays once.
-    Texts are shuffled only if the list of the rows that stay measures too large for a broadcast.
+    Texts are shuffled only if the list of the duplicates measures too large for a broadcast.
     """
     prefix = unused_prefix(documents)
-    key = {f"{prefix}id": F.xxhash64("doc_id"), f"{prefix}text": F.xxhash64(text_or_empty(text))}
-    copies = f"{prefix}copies"
-    signature = fingerprint(text_or_empty(text), shingle_words).alias("fingerprint")
-    rows = documents.withColumns(key).select("doc_id", *key, signature).groupBy("fingerprint", "doc_id", *key).count()
-    precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *key, F.col("count").alias(copies))
-    classes = store(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    placed = _with_leader(classes, max_distance, n_pivots, max_cell)
-    firsts = placed.groupBy("leader").agg(F.min("first").alias("first")).select("first.*")
-    staying = Lookup.of(firsts.select(*key, copies))
-
-    kept = staying.join(documents.withColumns(key), list(key))
-    columns = [quoted(name) for name in documents.columns]
-    if staying.rows.where(F.col(copies) > 1).isEmpty():
-        return kept.select(*columns)
+    key, stays = [f"{prefix}id", f"{prefix}text"], f"{prefix}stays"
+    keyed = documents.withColumns({key[0]: F.xxhash64("doc_id"), key[1]: F.xxhash64(text_or_empty(text))})
+    signed = keyed.select("doc_id", *key, fingerprint(text_or_empty(text), shingle_words).alias("fingerprint"))
+    rows, precedence = store(signed), F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *key)
+
+    classes = rows.rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n_rows"))
+    placed = _with_leader(store(classes), max_distance, n_pivots, max_cell)
+    groups = placed.groupBy("leader").agg(F.min("first").alias("first"), F.sum("n_rows").alias("size"))
+    crowded = lookup_join(placed.drop("first"), groups.where("size > 1"), "leader", n_rows=rows.n_rows)
+    duplicates = lookup_join(rows.rows, crowded, "fingerprint", n_rows=rows.n_rows)
+    verdicts = duplicates.groupBy(*key, (precedence == F.col("first")).alias(stays)).count()
+    exceptions = Lookup.of(verdicts.where(f"count > 1 OR NOT {stays}").drop("count"), any_repeated=F.bool_or(stays))
+
+    marked, columns = exceptions.join(keyed, key, "left"), [quoted(name) for name in documents.columns]
+    kept = marked.where(F.isnull(stays)).select(*columns)
+    if not exceptions.metrics["any_repeated"]:
+        return kept
     one_copy = F.min_by(F.struct(*columns), F.xxhash64(F.to_json(F.struct(*columns))))
-    repeated = kept.where(F.col(copies) > 1).groupBy(*key).agg(one_copy.alias("row")).select("row.*")
-    return kept.where(F.col(copies) == 1).select(*columns).union(repeated)
+    return kept.union(marked.where(stays).groupBy(*key).agg(one_copy.alias("row")).select("row.*"))
 
 
 def _with_leader(classes: Stored, max_distance: int, n_pivots: int, max_cell: int) -> DataFrame:
