@@ -5,7 +5,7 @@ import numpy as np
 from callweave.llm.arrays import mix, offsets_of, owners, places_in, run_starts
 from callweave.llm.parsed_pages import ParsedPages
 from callweave.llm.suffix_array import sort_suffixes
-from callweave.llm.texts import NOT_SPACE, Texts
+from callweave.llm.texts import NOT_SPACE
 
 # A block counts as shared by as many pages as share this much of its words.
 _COVERED_SHARE = 0.8

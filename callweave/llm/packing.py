@@ -29,7 +29,7 @@ def pack(
     tokenizer_file: str,
     capacity: int = 1024,
     end_id: int = 0,
-    trim_rounds: int = 3,
+    trim_passes: int = 3,
     pool_bytes: int = 4 * 2**20,
     text: str = "text",
 ) -> DataFrame:
@@ -40,7 +40,7 @@ def pack(
     id is in exactly one piece. Sequences are gapless and hold at most ``capacity`` ids; their ids are unique but
     not consecutive, and depend on how the input is partitioned, so write the result before using it twice.
 
-    ``trim_rounds`` trades cuts for padding; see ``fill_windows``. A null or empty text is the single id ``end_id``,
+    ``trim_passes`` trades cuts for padding; see ``fill_windows``. A null or empty text is the single id ``end_id``,
     and a long one fills many sequences. Every row is packed, also if it is repeated or its ``doc_id`` is null or
     taken. Other columns are not read.
     """
@@ -55,7 +55,7 @@ def pack(
             for pool in Texts.of(batch["text"]).slices(pool_bytes):
                 ids, offsets = encoder.encode(pool)
                 ids, sizes = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False), np.diff(offsets) + 1
-                document, start, length, window, offset = lay_out(sizes, capacity, trim_rounds)
+                document, start, length, window, offset = lay_out(sizes, capacity, trim_passes)
                 held = ids[ranges(offsets_of(sizes)[document] + start, length)]
                 yield pa.record_batch(
                     {
@@ -87,7 +87,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("boundaries"), padded.alias("ids"))
 
 
-def lay_out(sizes: np.ndarray, capacity: int, trim_rounds: int) -> np.ndarray:
+def lay_out(sizes: np.ndarray, capacity: int, trim_passes: int) -> np.ndarray:
     """The document, start, length, window and offset of every piece, as five rows.
 
     A document first fills whole windows of its own. What is left of it shares windows with other such tails.
@@ -98,7 +98,7 @@ def lay_out(sizes: np.ndarray, capacity: int, trim_rounds: int) -> np.ndarray:
     whole = np.stack([owners(offsets_of(n_full)), starts, zeros + capacity, np.arange(len(zeros)), zeros])
 
     with_tail, shared = np.flatnonzero(tails), []
-    for window, pieces in enumerate(fill_windows(tails[with_tail].tolist(), capacity, trim_rounds), len(zeros)):
+    for window, pieces in enumerate(fill_windows(tails[with_tail].tolist(), capacity, trim_passes), len(zeros)):
         offset = 0
         for tail, start, length in pieces:
             shared.append((with_tail[tail], n_full[with_tail[tail]] * capacity + start, length, window, offset))
@@ -106,13 +106,13 @@ def lay_out(sizes: np.ndarray, capacity: int, trim_rounds: int) -> np.ndarray:
     return np.hstack([whole, np.array(shared, np.int64).reshape(-1, len(whole)).T])
 
 
-def fill_windows(sizes: list[int], capacity: int, trim_rounds: int) -> list[list[tuple[int, int, int]]]:
+def fill_windows(sizes: list[int], capacity: int, trim_passes: int) -> list[list[tuple[int, int, int]]]:
     """Deal items of at most ``capacity`` into near-equal windows, as lists of pieces ``(item, start, length)``.
 
     Differencing starts with the fewest windows that could hold everything, and the count rises for as long as a
     window exceeds the capacity. Large items alone cannot be levelled finely, which costs a few percent of padding.
-    So beforehand, ``trim_rounds`` times, each window's excess is cut off one of its pieces and becomes a small
-    item of its own. With no such rounds, no item is cut.
+    So beforehand, ``trim_passes`` times, each window's excess is cut off one of its pieces and becomes a small
+    item of its own. With no such passes, no item is cut.
     """
     lengths, origins = list(sizes), [(item, 0) for item in range(len(sizes))]
     n_windows = math.ceil(sum(lengths) / capacity)
@@ -121,10 +121,10 @@ def fill_windows(sizes: list[int], capacity: int, trim_rounds: int) -> list[list
         overfull = [(load - capacity, pieces) for load, pieces in windows if load > capacity]
         if not overfull:
             return [sorted((*origins[piece], lengths[piece]) for piece in pieces) for _, pieces in windows]
-        if trim_rounds <= 0:
+        if trim_passes <= 0:
             n_windows += math.ceil(sum(excess for excess, _ in overfull) / capacity)
             continue
-        trim_rounds -= 1
+        trim_passes -= 1
         for excess, pieces in overfull:
             if long_enough := [piece for piece in pieces if lengths[piece] > excess]:
                 piece = min(long_enough, key=lengths.__getitem__)

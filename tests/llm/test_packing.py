@@ -52,18 +52,18 @@ def test_differencing_gives_its_textbook_results():
 
 
 def test_the_window_count_rises_while_the_capacity_is_exceeded():
-    assert len(fill_windows([6, 6, 6], capacity=10, trim_rounds=0)) == 3
-    assert len(fill_windows([6, 6, 6], capacity=10, trim_rounds=1)) == 2
+    assert len(fill_windows([6, 6, 6], capacity=10, trim_passes=0)) == 3
+    assert len(fill_windows([6, 6, 6], capacity=10, trim_passes=1)) == 2
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 16), max_size=40), st.integers(0, 3))
-def test_windows_hold_every_token_once_and_never_overflow(sizes, trim_rounds):
-    windows = fill_windows(sizes, 16, trim_rounds)
+def test_windows_hold_every_token_once_and_never_overflow(sizes, trim_passes):
+    windows = fill_windows(sizes, 16, trim_passes)
     tokens = [(item, start + at) for window in windows for item, start, length in window for at in range(length)]
     assert sorted(tokens) == [(item, at) for item, size in enumerate(sizes) for at in range(size)]
     assert all(0 < sum(length for *_, length in window) <= 16 for window in windows)
-    assert trim_rounds or sum(map(len, windows)) == len(sizes)
+    assert trim_passes or sum(map(len, windows)) == len(sizes)
 
 
 def test_sample_pieces_tile_their_documents_and_sequences(spark, sample_tables, sample_rows, ids_of):

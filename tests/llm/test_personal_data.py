@@ -60,7 +60,8 @@ def test_trust_spreads_over_generations_but_not_through_common_words(spark, docu
     findings = find_personal_data(documents(enumerate(texts), session))
 
     found = {(texts[row.doc_id][start:end], kind) for row in findings.spans.collect() for kind, start, end in row.spans}
-    expected = {(name, "contextual_email") for name in (*handles, "@zoë_99")} | {("(555) 555-0199", "contextual_phone")}
+    expected = {(name, "contextual_email") for name in (*handles, "@zoë_99")}
+    expected.add(("(555) 555-0199", "contextual_phone"))
     assert {pair for pair in found if pair[1].startswith("contextual")} == expected
     confidence = {row.pattern: row.confidence for row in findings.patterns.collect()}
     assert 1 > confidence["reach me at _"] > confidence["spitzname lautet _"] > 0.5
