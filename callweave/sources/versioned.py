@@ -6,6 +6,7 @@ and a version that is finished is not written again, so a job can stop anywhere
 Nothing is ever overwritten or deleted.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -26,14 +27,20 @@ class _Write(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def level(self) -> float:
+        """A write holds the content of all the writes of lower levels that directly precede it."""
+        return math.inf if self.kind == _WHOLE else int(self.kind.removeprefix(_CHANGES) or 0)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose versions follow each other in text order.
 
     With a ``key``, an added row replaces the earlier row of that key, except in the columns for which
-    ``folds`` names an aggregate that combines the two. After ``max_parts`` writes the next one stores the
-    whole content, so that a read never has to merge more parts than that.
+    ``folds`` names an aggregate that combines the two. Once there are ``max_parts`` parts of a level, the next
+    write merges them into one of the level above. A read thus meets few parts, and a row is copied once per
+    level and not again and again as the table grows.
     """
 
     spark: SparkSession
@@ -69,12 +76,12 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, version: str) -> None:
         """Append ``rows``, or upsert them if the table has a key, unless ``version`` is finished."""
-        parts = self._parts()
-        rows = self._stamp(rows, version)
-        if len(parts) < self.max_parts:
-            self._write(rows, version, _CHANGES)
-        else:
-            self._write(self._latest(self._scan(*parts).unionByName(rows)), version, _WHOLE)
+        parts, rows, level = self._parts(), self._stamp(rows, version), 0
+        while sum(part.level == level for part in parts) >= self.max_parts:
+            level += 1
+        if level:
+            rows = self._latest(self._scan(*(part for part in parts if part.level < level)).unionByName(rows))
+        self._write(rows, version, f"{_CHANGES}{level or ''}")
 
     def replace(self, rows: DataFrame, version: str) -> None:
         """Make ``rows`` the whole content, unless ``version`` is finished."""
@@ -102,10 +109,12 @@ class VersionedTable:
         return sorted(writes.values())
 
     def _parts(self, before: str | None = None) -> list[_Write]:
-        """The last whole content and the changes made since."""
-        writes = [write for write in self._writes() if before is None or write.version < before]
-        start = max((index for index, write in enumerate(writes) if write.kind == _WHOLE), default=0)
-        return writes[start:]
+        """The writes that no later one has absorbed."""
+        parts: list[_Write] = []
+        for write in self._writes():
+            if before is None or write.version < before:
+                parts = [part for part in parts if part.level >= write.level and write.kind != _WHOLE] + [write]
+        return parts
 
     def _scan(self, *writes: _Write) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, _version string").parquet(*(write.path for write in writes))

@@ -113,6 +113,14 @@ class TestVersionedTable:
         assert rows_of(table.added_by("2")) == [(3, "c")]
         assert [Path(folder).name[:2] for folder in table.superseded()] == ["v0", "v1"]
 
+    def test_folded_totals_survive_merges_that_leave_older_parts_alone(self, spark, frame, tmp_path):
+        totals = VersionedTable(spark, str(tmp_path), "id int, n bigint", ("id",), {"n": F.sum}, max_parts=2)
+        for version in range(10):
+            totals.add(frame(totals.schema, [(version, 1), (-1, version)]), str(version))
+        assert rows_of(totals.read()) == [(-1, 45), *((version, 1) for version in range(10))]
+        sizes = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("v*"))]
+        assert sizes == [2, 2, 4, 2, 2, 4, 2, 2, 10, 2]
+
     def test_a_finished_version_is_not_written_again_and_an_older_one_is_refused(self, table, frame):
         table.add(frame(self.SCHEMA, [(1, "a")]), "2")
         table.add(frame(self.SCHEMA, [(1, "b")]), "2")
