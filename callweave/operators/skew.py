@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
@@ -42,27 +42,34 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: Key, n_rows: int | None = None) -> "HotKeys":
         """Estimate from a sample which values are hot in any of ``keys``, null included.
 
-        A key is hot if it has many rows, and half an average partition's or more. So there are at most two hot
-        keys per partition and key column, and a few dozen slices. Give ``n_rows`` where it is known: a small
-        table then needs no look at all.
+        A key is hot if it has many rows, and half an average partition's or more. There is no room for more than
+        two such keys per partition and key column, so all of them are fetched. Give ``n_rows`` where it is
+        known: a small table then needs no look at all.
         """
         settings = rows.sparkSession.conf
         hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if n_rows is not None and n_rows < hot_rows:
             return cls()
         hot_samples = min(hot_rows, _SAMPLES_PER_HOT_KEY)
-        n_partitions = max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
-        sightings = (
+        n_tasks = len(keys) * max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
+        sampled = Observation()
+        heaviest = (
             rows.sample(hot_samples / hot_rows, seed=0)
             .select(F.explode(F.array(*(F.xxhash64(*_names(key)) for key in keys))).alias("hash"))
             .groupBy("hash")
             .agg(F.count("*").alias("n"))
+            .observe(sampled, F.sum("n").alias("total"))
+            .where(F.col("n") >= hot_samples / 2)
+            .orderBy(F.desc("n"))
+            .take(2 * n_tasks)
         )
-        full_task = sightings.select(F.greatest(F.sum("n") / (len(keys) * n_partitions), F.lit(hot_samples))).scalar()
-        hot = sightings.select("hash", (F.col("n") / full_task).alias("tasks")).where("tasks >= 0.5").collect()
+        if not heaviest:
+            return cls()
+        full_task = max(sampled.get["total"] / n_tasks, hot_samples)
+        loads = {row.hash: row.n / full_task for row in heaviest if row.n >= full_task / 2}
         # Many small slices even out better than a few that may land in the same partition. Powers of four
         # leave only a handful of different counts to tell apart.
-        return cls({row.hash: 4 ** math.ceil(math.log(16 * row.tasks, 4)) for row in hot})
+        return cls({hashed: 4 ** math.ceil(math.log(16 * load, 4)) for hashed, load in loads.items()})
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Key, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which ``rows`` is the side that holds these hot keys."""

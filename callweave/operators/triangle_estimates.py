@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import or_zero
-from callweave.operators.network import Network
 from callweave.operators.skew import Lookup
 from callweave.operators.triangles import ranked_edges
-from callweave.sources.scratch import store
+from callweave.sources.scratch import materialize, store
 
 _STANDARD_ERRORS = 5
 
@@ -31,20 +30,20 @@ def snapshot_totals(edges: DataFrame, relative_error: float = 0.05, root_error:
     def colours_allowed(n_triangles: Column) -> Column:
         return F.floor(1 + ((relative_error * F.sqrt(n_triangles) + root_error) / _STANDARD_ERRORS) ** 2)
 
-    per_day = Network.build(edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "dt").distinct())
+    per_day = materialize(edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b", "dt").distinct())
     rises = "coalesce(rank_a, 0) <= coalesce(rank_b, 0)"
     ends = f"if({rises}, a, b) AS low", f"if({rises}, b, a) AS high"
-    upward = ranked_edges(per_day.edges, hubs=per_day.hubs).selectExpr("dt", *ends)
+    upward = ranked_edges(per_day).selectExpr("dt", *ends)
 
-    days = per_day.edges.groupBy("dt").agg(F.count("*").alias("n_edges"))
+    days = per_day.groupBy("dt").agg(F.count("*").alias("n_edges"))
     days = days.withColumn("n_colours", colours_allowed(F.col("n_edges") * _TRIANGLES_PER_EDGE))
     at_least = F.greatest(F.sqrt("n_closed") - _STANDARD_ERRORS / 2, F.lit(0)) ** 2 * F.col("n_colours")
     too_thin = F.col("n_colours") > colours_allowed(at_least)
-    first = store(_count_closed(upward, per_day.edges, days), any_too_thin=F.bool_or(too_thin))
+    first = store(_count_closed(upward, per_day, days), any_too_thin=F.bool_or(too_thin))
     counts = first.rows.where(~too_thin)
     if first.metrics["any_too_thin"]:
         again = first.rows.where(too_thin).withColumn("n_colours", colours_allowed(at_least)).drop("n_closed")
-        counts = counts.unionByName(_count_closed(upward, per_day.edges, again))
+        counts = counts.unionByName(_count_closed(upward, per_day, again))
     return counts.select("dt", "n_edges", (F.col("n_closed") * F.col("n_colours")).alias("n_triangles"))
 
 
