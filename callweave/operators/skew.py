@@ -21,6 +21,7 @@ HOT_ROWS_SETTING = "spark.callweave.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
+# Adaptive execution may run more tasks than a low setting of the shuffle partitions suggests.
 _MIN_PARTITIONS = 200
 _SAMPLES_PER_HOT_KEY = 40
 _SALT = "_salt"
