@@ -2,21 +2,28 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Applied only where spark-submit, the cluster and the caller say nothing.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops and micro-batches run the same stages over and over; these let them reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "callweave", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, with the recommended settings for adaptive joins."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """Start a session with the recommended settings, or join the one that runs already."""
+    given = list((settings or {}).items())
+    # What spark-submit was told only shows once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    if SparkSession.getActiveSession() is None:
+        for key, value in RECOMMENDED_SETTINGS.items():
+            conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
