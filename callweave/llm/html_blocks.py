@@ -8,8 +8,8 @@ from zlib import crc32
 
 # A comment, an element whose content is no text, a tag, or a declaration. Whatever is left open ends with the page.
 MARKUP = (
-    r"(?is)<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*+>|\Z)"
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(script|style|title|textarea|template|noscript|iframe)(?=[\s/>])(?!\s*+/>).*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)"
 )
@@ -22,7 +22,8 @@ _BLOCKS = _BOXES | set(
     .split()
 )
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-_FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = set("aside audio button canvas datalist dialog footer form menu nav object select svg video".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # What sites call the parts of a page that are not its article, in classes, ids and roles.
 _FURNITURE_NAMES = set(
@@ -34,9 +35,9 @@ _HEADER_NAMES = {"header", "masthead"}
 
 _MARKUP = re.compile(MARKUP)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_NAMING = re.compile(r"""(?i)(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"(?<![0-9A-Z])[A-Z][a-z]++(?![0-9])|(?<![0-9A-Za-z])[a-z]++(?![0-9]+[a-z])")
-_HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
+_HIDING_STYLE = re.compile(r"(?i)(?<![\w-])(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)")
 
 
 class Block(NamedTuple):
@@ -87,6 +88,24 @@ def parse(html: str) -> tuple[list[Block], list[Box]]:
     return page.finish()
 
 
+def _read_attributes(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words by which a site names an element, and whether it hides it."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = []
+    for attribute in filter(values.get, ("class", "id", "role", "itemprop")):
+        words = [word.lower() for word in _NAME_PART.findall(values[attribute])]
+        # The id of a heading, such as "related-work", is usually just its own text.
+        if attribute != "id" or tag not in _HEADINGS or _FURNITURE_NAMES.issuperset(words):
+            names += words
+    is_hidden = (
+        "hidden" in values
+        or "hidden" in values.get("class", "").split()
+        or values.get("aria-hidden", "").lower() == "true"
+        or _HIDING_STYLE.search(values.get("style", "")) is not None
+    )
+    return names, is_hidden
+
+
 class _Page:
     """The elements that are open at the current point of a page, and the blocks and boxes found up to there."""
 
@@ -116,9 +135,9 @@ class _Page:
             return
 
         _, box, slot, in_article, in_header, in_furniture = self._stack[-1]
-        names = _NAME_PART.findall(" ".join(_NAMING.findall(attributes))) if attributes else []
-        names = [name.lower() for name in names]
-        hidden = bool(attributes and _HIDDEN.search(attributes))
+        # Within a listing, classes such as "comment" only colour the code.
+        is_colouring = tag == "span" and (self._depth["pre"] or self._depth["code"])
+        names, hidden = _read_attributes(tag, attributes) if attributes and not is_colouring else ([], False)
         is_furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
         if tag in _BOXES:
             self._boxes.append(Box(box, len(self._blocks), 0, tag == "article"))

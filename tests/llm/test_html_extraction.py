@@ -61,6 +61,31 @@ def test_markup_is_read_forgivingly(markup, blocks):
     assert _texts(markup) == blocks
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<div style="overflow: hidden; backface-visibility: hidden">all of it</div>',
+        '<p>all <a title="a hidden gem">of</a> it',
+        '<p>all <a href="/find?id=share">of</a> it',
+        '<p aria-hidden="false" data-class="ad">all of it',
+        '<h2 id="related-work">all of it</h2>',
+        '<pre><code>all <span class="token comment">of</span> it</code></pre>',
+        "<p>all <!-->of<!-- no --!> it",
+        "<p>all <svg><title/></svg>of <video>no</video>it",
+    ],
+)
+def test_text_is_kept_where_markup_only_resembles_furniture(markup):
+    assert _texts(markup) == ["all of it"]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["p HIDDEN", 'p class="a hidden"', "p aria-hidden=true", "p style='top:0;visibility:hidden'", "h2 id = comments"],
+)
+def test_hidden_and_named_elements_go_however_they_are_spelled(opening):
+    assert _texts(f"<div><{opening}>no</div>yes") == ["yes"]
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "<a ", "</i>", "<!--", '<a b="', "<p><b>", "<"])
 def test_hostile_markup_is_read_in_linear_time(piece):
     assert _texts("<p>first</p>" + piece * 100_000)[0] == "first"
