@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave import defaults
 from callweave.functions.times import Moment
-from callweave.operators.call_graph import OUTSIDER, CallGraph, call_edges, canonical, member_labels
+from callweave.operators.call_graph import CallGraph, call_edges, canonical, member_labels
 from callweave.operators.network import stack
 from callweave.operators.triangles import corners, find_triangles, in_id_order, opposite_blocks
 from callweave.sources import folders, schemas, scratch
@@ -26,8 +26,7 @@ def labelled_subgraph(
     labels = member_labels(
         read_table(spark, accounts, schemas.ACCOUNTS), read_table(spark, flagged, schemas.FLAGGED), label_date
     )
-    graph = CallGraph.from_edges(call_edges(read_snapshot(spark, relation, snapshot), min_duration))
-    return graph.labelled(labels).subgraph(F.col("label") != OUTSIDER)
+    return CallGraph.of_members(call_edges(read_snapshot(spark, relation, snapshot), min_duration), labels)
 
 
 def write_graph(graph: CallGraph, output: str) -> None:

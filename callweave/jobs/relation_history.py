@@ -9,19 +9,21 @@ from callweave.sources.versioned import VersionedTable
 
 _FIGURES = "total_num", "durations_time"
 _RUN = "phone string, receiverphone string, valid_from string, valid_to string, total_num bigint, durations_time bigint"
+# Every merge reads all parts of the open runs, so outdated rows are merged away early.
+_MAX_OPEN_PARTS = 8
 
 
 class RelationHistory:
     """One row per directed pair and run of consecutive snapshots with the same figures.
 
-    Runs that have ended are only ever appended to, so a merge reads no more than the open runs and the
-    new snapshot, however long the history is.
+    Runs that have ended are only ever appended to, and a merge never reads them. It writes just the pairs that
+    appeared, changed or vanished, so the history grows with the changes and not with the size of the snapshots.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._ended = VersionedTable(spark, f"{path}/ended", _RUN)
-        self._open = VersionedTable(spark, f"{path}/open", _RUN)
+        self._open = VersionedTable(spark, f"{path}/open", _RUN, key=PAIR, max_parts=_MAX_OPEN_PARTS)
 
     def snapshots(self) -> list[str]:
         """The days merged so far, in order."""
@@ -30,7 +32,7 @@ class RelationHistory:
     def read(self) -> DataFrame:
         """All runs; ``valid_to`` is the first snapshot after a run, or null while it lasts."""
         merged = self.snapshots()
-        return self._open.read().union(self._ended.read().where(F.col("valid_to").isin(*merged)))
+        return self._open_runs().union(self._ended.read().where(F.col("valid_to").isin(*merged)))
 
     def catch_up(self, relation: DataFrame) -> None:
         """Merge, in order, the snapshots of ``relation`` that are not merged yet."""
@@ -47,7 +49,11 @@ class RelationHistory:
         was_open = F.col("valid_from").isNotNull()
         goes_on = was_open & F.struct(*_FIGURES).eqNullSafe(F.col("now"))
         with scratch.scope(self._spark):
-            pairs = scratch.materialize(self._open.read().join(state, list(PAIR), "full"))
-            self._ended.add(pairs.where(was_open & ~goes_on).withColumn("valid_to", F.lit(dt)), dt)
-            valid_from = F.when(goes_on, F.col("valid_from")).otherwise(dt).alias("valid_from")
-            self._open.replace(pairs.where(F.col("now").isNotNull()).select(*PAIR, valid_from, "valid_to", "now.*"), dt)
+            changes = scratch.materialize(self._open_runs().join(state, list(PAIR), "full").where(~goes_on))
+            self._ended.add(changes.where(was_open).withColumn("valid_to", F.lit(dt)), dt)
+            valid_from = F.when(F.col("now").isNotNull(), dt).alias("valid_from")
+            self._open.add(changes.select(*PAIR, valid_from, "valid_to", "now.*"), dt)
+
+    def _open_runs(self) -> DataFrame:
+        """The runs that last. A pair that has vanished is stored without a ``valid_from``."""
+        return self._open.read().dropna(subset="valid_from")

@@ -13,6 +13,7 @@ from callweave.functions.times import Moment, parse_call_time, parse_text_time,
 from callweave.operators.network import Network, ends_of, undirected
 from callweave.operators.skew import HotKeys, Lookup
 from callweave.operators.triangles import opposite_edges
+from callweave.sources.scratch import materialize
 
 OUTSIDER, FLAGGED, CLEAN = 0, 1, 2
 
@@ -125,6 +126,18 @@ class CallGraph(NamedTuple):
         """The graph of stored edges ``(a, b)`` that are declared canonical, which spares it that shuffle."""
         return cls(ends_of(edges), edges.selectExpr("a AS src", "b AS dst"), is_canonical=True)
 
+    @classmethod
+    def of_members(cls, edges: DataFrame, labels: DataFrame) -> "CallGraph":
+        """The subgraph on the ends of ``edges`` that have one of the ``labels (id, label)``, from one pass over them.
+
+        A member who talks only to outsiders is a vertex without edges.
+        """
+        marked = Lookup.of(labels).attach(edges.select("src", "dst", "total_num"), "src", "dst", how="left")
+        touching = materialize(marked.dropna(how="all", subset=["label_src", "label_dst"]))
+        ends = touching.select(fan_out(("id", "label"), ("src", "label_src"), ("dst", "label_dst")))
+        within = touching.dropna(subset=["label_src", "label_dst"])
+        return cls(ends.dropna().distinct(), within.select("src", "dst", "total_num"))
+
     def labelled(self, labels: DataFrame) -> "CallGraph":
         """The same graph with a ``label`` on every vertex."""
         return self._replace(vertices=with_labels(self.vertices, labels))

@@ -10,7 +10,7 @@ from callweave.functions.columns import or_false
 from callweave.functions.phones import phone_id, trim_phone
 from callweave.functions.times import Moment, moment, parse_text_time, text_time_before
 from callweave.operators.network import stack
-from callweave.operators.skew import HotKeys, lookup_join, many_to_many_join
+from callweave.operators.skew import HotKeys, Lookup, many_to_many_join
 
 
 def created_between(accounts: DataFrame, start: Moment, end: Moment) -> DataFrame:
@@ -77,15 +77,17 @@ def all_subjects(accounts: DataFrame) -> DataFrame:
 def flagged_accounts(accounts: DataFrame, flagged: DataFrame, once_per_listing: bool = False) -> DataFrame:
     """The account rows whose phone is on the risk list: each once, or once for each of its listings."""
     if not once_per_listing:
-        return lookup_join(accounts, _listed(flagged), "phone_no", "left_semi")
-    listings = flagged.select(F.col("phone").alias("phone_no"))
-    hot_accounts, hot_listings = HotKeys.find(accounts, "phone_no"), HotKeys.find(listings, "phone_no")
-    return many_to_many_join(accounts, listings, "phone_no", hot_accounts, hot_listings)
+        return Lookup.of(_listed(flagged)).join(accounts, "phone_no", "left_semi")
+    listings = Lookup.of(flagged.select(F.col("phone").alias("phone_no")).dropna())
+    hot_listings = HotKeys.find(listings.rows, "phone_no", n_rows=listings.n_rows)
+    if not hot_listings.slices:
+        return listings.join(accounts, "phone_no")
+    return many_to_many_join(accounts, listings.rows, "phone_no", HotKeys.find(accounts, "phone_no"), hot_listings)
 
 
 def clean_accounts(accounts: DataFrame, flagged: DataFrame) -> DataFrame:
     """The account rows whose phone is not on the risk list, those without a phone included."""
-    return lookup_join(accounts, _listed(flagged), "phone_no", "left_anti")
+    return Lookup.of(_listed(flagged)).join(accounts, "phone_no", "left_anti")
 
 
 def _listed(flagged: DataFrame) -> DataFrame:

@@ -210,6 +210,21 @@ def test_the_subgraph_is_stored_whole_and_its_triangles_are_exported(spark, odd_
     assert sorted(_only_file(tmp_path / "once")) == sorted(set(expected))
 
 
+def test_the_subgraph_takes_one_scan_of_the_snapshot(spark, odd_tables):
+    with recorded(type(spark.range(0)), "observe") as stored:
+        graph = graph_export.labelled_subgraph(spark, **sources(odd_tables, "relation", "accounts", "flagged"))
+    lines = [line for table in (*stored, graph.vertices, graph.edges) for line in plan_of(table).splitlines()]
+    assert sum(line.startswith("PushedFilters") and "(dt," in line for line in lines) == 1
+
+
+@pytest.mark.parametrize("report", ["flagged_cohort", "clean_cohort"])
+def test_a_cohort_is_neither_sampled_nor_shuffled_while_the_risk_list_is_small(spark, odd_tables, report):
+    with recorded(type(spark.range(0)), "sample") as samples:
+        cohort = REPORTS[report](spark, odd_tables)
+    assert not samples
+    assert "hashpartitioning" not in plan_of(cohort)
+
+
 def test_triangles_are_listed_from_stored_canonical_edges(spark, odd_tables, tmp_path):
     run("store-edges", **sources(odd_tables, "relation"), output=tmp_path / "edges")
     run("list-triangles", canonical_edges=tmp_path / "edges", output=tmp_path / "triangles")
@@ -253,6 +268,26 @@ def test_the_history_resumes_in_the_middle_of_a_snapshot(spark, odd_tables, tmp_
     assert_matches_sql(history.read(), upkeep_sql.RELATION_HISTORY_MERGE, odd_tables)
 
 
+def test_the_history_stores_only_changes_and_starts_a_new_run_for_a_pair_that_returns(spark, frame, tmp_path):
+    steady = [("steady", str(number), None, 5) for number in range(50)]
+    snapshots = {
+        "1": [("a", "b", 1, 1), ("c", "d", None, None)],
+        "2": [("a", "b", 2, 9)],
+        "3": [("a", "b", 2, 9)],
+        "4": [("a", "b", 2, 9), ("c", "d", None, None)],
+    }
+    history, written = RelationHistory(spark, str(tmp_path)), []
+    columns = "phone string, receiverphone string, total_num bigint, durations_time bigint"
+    for dt, rows in snapshots.items():
+        history.merge(frame(columns, steady + rows), dt)
+        written.append(spark.read.parquet(f"{tmp_path}/open/v{dt}.*").count())
+    assert written == [52, 2, 0, 1]
+    changing = [("a", "b", "1", "2", 1, 1), ("a", "b", "2", None, 2, 9)]
+    returning = [("c", "d", "1", "2", None, None), ("c", "d", "4", None, None, None)]
+    lasting = [(*row[:2], "1", None, *row[2:]) for row in steady]
+    assert_same_rows(history.read().collect(), changing + returning + lasting)
+
+
 def test_a_delivery_of_listings_that_comes_again_changes_nothing(spark, odd_tables, tmp_path):
     options, register = {**sources(odd_tables, "flagged"), "register": tmp_path}, FlagRegister(spark, str(tmp_path))
     with stopped_after(2):
