@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_GRADIENT_NORM = 5.0
+_MAX_PASSES = 100
 
 
 class RowGradient(NamedTuple):
@@ -43,8 +44,10 @@ def fit(
     """Improve the weights in place by Adam (Kingma and Ba, 2015), with rates that fall to 0 over the ``steps``.
 
     ``gradients`` gets the numbers of a batch of examples in which both labels are equally frequent. Tables with a
-    ``RowGradient`` learn at ``row_rate``, and only in the rows that the batch has used.
+    ``RowGradient`` learn at ``row_rate``, and only in the rows that the batch has used. A handful of examples gets
+    only the steps of a hundred passes over them.
     """
+    steps = min(steps, math.ceil(_MAX_PASSES * len(labels) / batch_size))
     by_label = [np.flatnonzero(labels == value) for value in (0, 1)]
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):

@@ -1,6 +1,7 @@
 """What the neural classifiers share: drawing a bounded training sample, and scoring a corpus."""
 
 import math
+import warnings
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -18,10 +19,15 @@ _SLICE_BYTES = 2 * 2**20
 
 
 class Bounds(NamedTuple):
-    """The most texts, and bytes of text, that a training sample holds of either label."""
+    """The most texts, and bytes of text, that a training sample holds of either label.
+
+    A text of over ``longest_bytes`` is scored like any other but not learned from. It would take the room of a
+    hundred ordinary examples, and the memory of a training step grows with the texts in its batch.
+    """
 
     rows: int = 3_000
     text_bytes: int = 8 * 2**20
+    longest_bytes: int = 256 * 2**10
 
 
 BOUNDS = Bounds()
@@ -58,7 +64,8 @@ def draw_sample(
     """Collect, for each value 0 and 1 of the column ``label``, a repeatable random sample within the ``bounds``.
 
     Held-out documents, null labels, documents with contradicting labels and empty texts are left out, and equal
-    texts count once. The corpus is scanned but not shuffled, since the drawn ids are few enough to broadcast.
+    texts count once. The corpus is scanned but not shuffled, since the drawn ids are few enough to broadcast. Warns
+    if both values are given, but one is left without an example.
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     agreed = usable.where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -69,7 +76,8 @@ def draw_sample(
     negative, positive = (known.rows.where(F.col("label") == v).orderBy(shuffled).limit(bounds.rows) for v in (0, 1))
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty(text)).alias("text"))
     labelled = texts.join(F.broadcast(negative.union(positive)), "doc_id").select("label", "text")
-    drawn = store(labelled.where(F.octet_length("text").between(1, bounds.text_bytes)).distinct())
+    longest = min(bounds.longest_bytes, bounds.text_bytes)
+    drawn = store(labelled.where(F.octet_length("text").between(1, longest)).distinct())
 
     chosen, keyed = [], drawn.rows.withColumn("key", F.xxhash64("label", "text"))
     for value in (0, 1):
@@ -81,7 +89,10 @@ def draw_sample(
     known.discard()
     drawn.discard()
     prior = math.log((n_positive + 1) / (known.n_rows - n_positive + 1))
-    return Sample(Texts.of(rows["text"]), rows["label"].to_numpy().astype(np.float32), prior)
+    sample = Sample(Texts.of(rows["text"]), rows["label"].to_numpy().astype(np.float32), prior)
+    if 0 < n_positive < known.n_rows and not sample.has_both_labels:
+        warnings.warn(f"nothing can be learned: a value of {label} has no text within {bounds}", stacklevel=2)
+    return sample
 
 
 def with_score(documents: DataFrame, model: Classifier, text: str = "text") -> DataFrame:

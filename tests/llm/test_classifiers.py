@@ -96,6 +96,18 @@ def test_the_sample_is_bounded_and_holds_only_usable_training_labels(documents,
     assert sorted(draw_sample(documents(rows), labels, "mark", Bounds(text_bytes=15)).labels) == [0, 1]
 
 
+def test_very_long_texts_do_not_crowd_out_the_sample(documents, frame):
+    trainable = [doc_id for doc_id in range(60) if not _is_held_out(doc_id)]
+    long = [(doc_id, f"{doc_id:03} " * 2**20) for doc_id in trainable[:6]]
+    short = [(doc_id, f"text {doc_id}") for doc_id in trainable[6:]]
+    labels = frame("doc_id bigint, mark int", [(doc_id, at % 2) for at, doc_id in enumerate(trainable)])
+
+    drawn = draw_sample(documents(long + short), labels, "mark").texts
+    assert sorted(drawn.lengths) == sorted(len(text) for _, text in short)
+    with pytest.warns(UserWarning, match="nothing can be learned"):
+        draw_sample(documents(long + short[:1]), labels, "mark")
+
+
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
 def test_with_one_label_only_odd_rows_score_its_smoothed_share(documents, frame, score):
     trainable = [doc_id for doc_id in range(20) if not _is_held_out(doc_id)][:2]
