@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 folder of the tables. All but the last return documents with the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from callweave.llm.queries import read, standard_tokenizer
 from callweave.llm.redaction import redact
 from callweave.llm.secret_scan import scan_secrets
 from callweave.llm.simhash import drop_near_duplicates
-from callweave.sources.scratch import store
+from callweave.sources.scratch import distil
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +60,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     What a stage keeps is written as Parquet to the shared checkpoint folder and read from there by the next, so
-    a lost executor never repeats earlier stages. A table is removed once its successor is written.
+    a lost executor never repeats earlier stages. A stage's working tables are removed when it ends, and its
+    result once the next one is written.
     """
     docs, previous = read(spark, sf_dir, "documents"), None
     for _, stage in STAGES[:-1]:
-        kept = store(stage(spark, docs, sf_dir))
+        kept = distil(spark, partial(stage, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = kept.rows, kept

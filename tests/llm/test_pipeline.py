@@ -9,9 +9,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from callweave.llm import queries
 from callweave.llm.__main__ import main
+from callweave.sources import folders, scratch
 from tests.comparing import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import odd_rows, prose, write_corpus
+from tests.running import recorded
 
 # The token is made up.
 LEAK = 'token = "made-up-for-the-test"'
@@ -30,8 +32,12 @@ def test_planted_cases_are_caught_and_clean_documents_come_through(spark, tmp_pa
     rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in (clean | planted).items()]
     folder = write_corpus(tmp_path, documents=rows + rows[:1], benchmark=[(1, item)])
 
+    with recorded(scratch, "new_path") as made:
+        pieces = corpus_pipeline.run(spark, folder)
+    assert sum(folders.exists(spark, path) for path in made) == 1
+
     ids = defaultdict(list)
-    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+    for piece in pieces.orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(queries.standard_tokenizer())
     expected = clean | {14: planted[14], 15: f'{prose(15, 60)} [REDACTED]" end'}
