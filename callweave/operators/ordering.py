@@ -33,19 +33,23 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def sorted_blocks(rows: DataFrame, block_size: int, hot: HotKeys | None = None) -> DataFrame:
     """``(id, block_no, size, items)``: the ``size`` rows ``(id, item)`` of each id as sorted lists of bounded length.
 
-    Only ids with more than one block pay for a sort across tasks.
+    Only the ``hot`` ids pay for a sort across tasks. All others are numbered and cut within one shuffle.
     """
-    long_lists = Lookup.of(rows.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
-    items = F.sort_array(F.collect_list("item")).alias("items")
 
-    single = long_lists.join(rows, "id", "left_anti", hot).repartition("id").groupBy("id").agg(items)
-    single = single.selectExpr("id", "0 AS block_no", "bigint(size(items)) AS size", "items")
-    if not long_lists.n_rows:
-        return single
+    def blocks(numbered: DataFrame) -> DataFrame:
+        block_no = F.expr(f"int(position div {block_size})").alias("block_no")
+        return numbered.groupBy("id", block_no, "size").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
-    numbered = with_position(long_lists.join(rows, "id", hot=hot), ["id"], ["item"])
-    block_no = F.expr(f"int(position div {block_size})").alias("block_no")
-    return single.union(numbered.groupBy("id", block_no, "size").agg(items))
+    hot, in_order = hot or HotKeys.find(rows, "id"), Window.partitionBy("id").orderBy("item")
+    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"position": F.row_number().over(in_order) - 1, "size": F.count("*").over(whole_list)}
+    ordinary = blocks(rows.where(~hot.holds("id")).withColumns(places))
+    if not hot.slices:
+        return ordinary
+
+    of_hubs = rows.where(hot.holds("id"))
+    sizes = Lookup.of(of_hubs.groupBy("id").agg(F.count("*").alias("size")))
+    return ordinary.union(blocks(with_position(sizes.join(of_hubs, "id", hot=hot), ["id"], ["item"])))
 
 
 def running_totals(events: DataFrame, key: Sequence[str], time: str, folds: Mapping[str, Fold]) -> DataFrame:

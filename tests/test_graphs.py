@@ -18,6 +18,7 @@ from callweave.operators.triangles import UpwardLists, corners, find_triangles,
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.running import recorded
+from tests.sessions import strained
 
 KITE = [(1, 2), (2, 3), (1, 3), (3, 4), (2, 1), (4, 4)]
 
@@ -62,11 +63,33 @@ def test_a_hub_with_the_smallest_id_still_gets_no_long_list(network):
     assert lists.triangles().count() == len(rim)
 
 
+def test_each_side_of_a_triangle_brings_its_own_value(spark, frame):
+    ring, called = list(combinations(range(30), 2)), [(hub, leaf) for hub in (28, 29) for leaf in range(100, 900)]
+    rows = [(a, b, 1_000 * a + b) for a, b in ring + called]
+    triangles = find_triangles(Network.build(frame("a bigint, b bigint, tag bigint", rows, strained(spark))), "tag")
+    found = rows_of(triangles, "a", "b", "c", "tag_ab", "tag_ac", "tag_bc")
+    assert len(found) == len({frozenset(row[:3]) for row in found}) == comb(30, 3) + 800
+    assert all(row[3:] == tuple(1_000 * min(side) + max(side) for side in combinations(row[:3], 2)) for row in found)
+
+
 def test_long_neighbour_lists_are_cut_into_sorted_blocks(network):
     blocks = adjacency_blocks(network([(0, leaf) for leaf in (5, -3, 9, 1, 7)]), block_size=2).where("id = 0")
     assert rows_of(blocks) == [(0, 0, 5, (-3, 1)), (0, 1, 5, (5, 7)), (0, 2, 5, (9,))]
 
 
+def test_hubs_and_other_vertices_get_their_blocks_alike(spark, frame):
+    lists = {-1: range(1_000), -2: range(7)}
+    pairs = [(centre, leaf) for centre, leaves in lists.items() for leaf in reversed(leaves)]
+    stars = Network.build(frame("a bigint, b bigint", pairs, strained(spark)))
+    assert len(stars.hubs.slices) == 1
+    expected = [
+        (centre, first // 3, len(leaves), tuple(leaves[first : first + 3]))
+        for centre, leaves in lists.items()
+        for first in leaves[::3]
+    ]
+    assert_same_rows(adjacency_blocks(stars, block_size=3).where("id < 0").collect(), expected)
+
+
 def test_a_long_chain_is_one_component(network):
     chains = network([*pairwise(range(2_000)), (-5, 5_000)])
     expected = [(vertex, 0, 2_000) for vertex in range(2_000)] + [(-5, -5, 2), (5_000, -5, 2)]
