@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from callweave.llm.arrays import owners
 from callweave.llm.columns import text_or_empty
 from callweave.llm.host_repeats import TokenStream
 from callweave.llm.html_article import article_blocks
@@ -39,14 +38,12 @@ _HOSTS_PER_BUNDLE = 8
 _LEAST_NOMINATION = 4
 
 
-def extract_main_text(
-    pages: DataFrame, min_tokens: int = 6, min_share: float = 0.01, shard_bytes: int = 4 * 2**20
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_tokens: int = 6, shard_bytes: int = 4 * 2**20) -> DataFrame:
     """``(page_id, url, text, n_blocks, n_repeated_blocks, n_kept_blocks)`` for each row of ``(page_id, url, html)``.
 
     ``text`` is the article: its blocks in page order, joined by blank lines, with character references decoded and
-    white space collapsed. A repeat is a run of ``min_tokens`` or more that two pages of a host and ``min_share`` of
-    all its pages hold. Repeats locate the article and are removed from it, as is whatever the markup declares a
+    white space collapsed. A repeat is a run of ``min_tokens`` or more that two pages of a host hold, however many
+    pages it has. Repeats locate the article and are removed from it, as is whatever the markup declares a
     menu, advert, form or comment; see ``article_blocks``. In a host of over ``shard_bytes`` of text, a repeat must
     also average four pages a shard, which asks for more only where pages are very long.
 
@@ -60,7 +57,7 @@ def extract_main_text(
     dealt = _with_shard(pages.select("page_id", "url", host.alias("host"), html.alias("html")), shard_bytes)
 
     result_columns = StructType([*dealt.select("page_id", "url").schema, *from_arrow_schema(_EXTRACTED)])
-    steps = _ShardSteps(min_tokens, min_share)
+    steps = _ShardSteps(min_tokens)
     parsed = dealt.mapInArrow(_parse, StructType([*dealt.drop("html").schema]).add("page", "binary"))
 
     def shards() -> GroupedData:
@@ -111,14 +108,13 @@ class _ShardSteps:
     """What runs on each shard. Only split hosts need ``nominate`` and ``count``."""
 
     min_tokens: int
-    min_share: float
 
     def nominate(self, shard: pa.Table) -> pa.Table:
         """The windows that are frequent in this shard of a split host."""
         windows = np.zeros(0, np.int64)
         if _first(shard, "n_shards") > 1:
             _, stream = self._unpack(shard)
-            is_frequent = stream.pages_per_window() >= max(self.min_share * len(shard), _LEAST_NOMINATION)
+            is_frequent = stream.pages_per_window() >= _LEAST_NOMINATION
             windows = np.unique(stream.window_hashes()[is_frequent])
         return _window_counts(shard, windows, np.zeros_like(windows))
 
@@ -145,8 +141,8 @@ class _ShardSteps:
         else:
             _, host, sizes = np.unique(shard["host"].to_numpy(), return_inverse=True, return_counts=True)
             host_pages, least, counts = sizes[host], 2, stream.pages_per_window()
-        sharers, enough = stream.pages_per_block(counts), np.maximum(self.min_share * host_pages, least)
-        sharers = np.where(sharers >= enough[owners(pages.offsets)], sharers, 1).tolist()
+        sharers = stream.pages_per_block(counts)
+        sharers = np.where(sharers >= least, sharers, 1).tolist()
 
         articles = []
         for (blocks, boxes), first, size in zip(pages, pages.offsets[:-1].tolist(), host_pages.tolist(), strict=True):

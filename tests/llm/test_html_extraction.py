@@ -38,6 +38,13 @@ def _page(layout: str, number: int) -> tuple[str, str]:
     return LAYOUTS[layout].format(first=paragraphs[0], rest="".join(paragraphs[1:]), **parts), "\n\n".join(blocks)
 
 
+def _with_notice(number: int, notice: str, n_words: int = 30) -> tuple[tuple, str]:
+    """The row of a page whose article holds an unmarked notice, and that article without it."""
+    title, first, last = prose((number, "title"), 5), prose((number, "first"), 30), prose((number, "last"), n_words)
+    markup = f"<article><h1>{title}</h1><p>{first}</p><div>{notice}</div><p>{last}</p></article>"
+    return (number, f"http://one.example.org/{number}", markup), "\n\n".join([title, first, last])
+
+
 def _texts(markup: str) -> list[str]:
     return [block.text for block in parse(markup)[0] if not block.is_furniture]
 
@@ -110,6 +117,13 @@ def test_splitting_a_host_loses_no_repeat(frame):
     assert {row[3:] for row in split} == {(3, 2, 1)}
 
 
+def test_two_pages_make_a_repeat_however_many_the_host_has(frame):
+    made = [_with_notice(number, prose("notice", 12) if number < 2 else "") for number in range(400)]
+    found = extract_main_text(frame(PAGES, [row for row, _ in made]))
+    expected = [(number, article, int(number < 2)) for number, (_, article) in enumerate(made)]
+    assert rows_of(found, "page_id", "text", "n_repeated_blocks") == expected
+
+
 def test_only_distinct_pages_of_one_host_make_boilerplate(frame):
     shared, own = prose("shared", 20), [prose(number, 20) for number in range(7)]
     hosts = ["http://a.example/1", "HTTPS://user@A.example:8080/2", "http://b.example", None, None, "no url", "no url"]
