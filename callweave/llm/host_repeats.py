@@ -35,11 +35,12 @@ class TokenStream:
     def pages_per_window(self) -> np.ndarray:
         """For each position, the number of these pages of the same host that hold its window."""
         order, rank = sort_suffixes(self._symbols, self._width)
+        order = order[self._fits_page[order]]
         page = self._page[order]
         interval = np.cumsum(run_starts(rank[order], self._hosts[page]))
-        counts = np.zeros(len(order), np.int64)
+        counts = np.zeros(len(rank), np.int64)
         counts[order] = np.bincount(interval[run_starts(interval, page)])[interval]
-        return counts * self._fits_page
+        return counts
 
     def window_hashes(self) -> np.ndarray:
         """For each position, a name of its window that other shards of the host understand."""
@@ -49,6 +50,11 @@ class TokenStream:
             hashes = mix(hashes, np.roll(tokens, -step))
         return hashes.view(np.int64)
 
+    def distinct_windows(self) -> np.ndarray:
+        """The sorted hashes of the windows that these pages hold, each once."""
+        hashes = np.sort(self.window_hashes()[self._fits_page])
+        return hashes[run_starts(hashes)]
+
     def count_pages(self, windows: np.ndarray) -> np.ndarray:
         """For each of the sorted window hashes, the number of these pages that hold it."""
         places = self.places_among(windows)

@@ -1,10 +1,9 @@
 """Main-text extraction from web pages: what the pages of a host repeat is boilerplate, and what is unique stays.
 
 Pages are parsed where they are read, and only their blocks are shuffled, once, into shards of bounded size.
-Small hosts share a shard and a large one is split over many. That loses no repeat, because whatever is frequent
-in the host is frequent in at least one of its shards (Savasere, Omiecinski and Navathe, "An efficient algorithm
-for mining association rules in large databases", 1995): each shard's suffix array nominates its frequent
-repeats, and those are then counted on all the pages of the host.
+Small hosts share a shard and a large one is split over many. A suffix array finds the repeats within a shard.
+To find those between shards, every shard tells the leading bits of all its windows' hashes. Equal windows agree in
+them, so no repeat is lost, and the windows that agree are then counted by their whole hashes over all shards.
 """
 
 import math
@@ -19,23 +18,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from callweave.llm.arrays import places_in, run_starts
 from callweave.llm.columns import text_or_empty
 from callweave.llm.host_repeats import TokenStream
 from callweave.llm.html_article import article_blocks
 from callweave.llm.html_blocks import MARKUP, parse
 from callweave.llm.parsed_pages import ParsedPages, compress_page
+from callweave.llm.shard_counts import BATCHES, from_batches, shared_totals, to_batches
 from callweave.operators.skew import Lookup
 from callweave.sources.scratch import store
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _EXTRACTED = pa.schema({"text": "string", "n_blocks": "int64", "n_repeated_blocks": "int64", "n_kept_blocks": "int64"})
-_WINDOW_COUNTS = "host bigint, n_shards bigint, window bigint, n_pages bigint"
 _SHARD = ["shard_group", "shard"]
 
 _OVERHEAD_PER_PAGE = 256
 _HOSTS_PER_BUNDLE = 8
-# However few pages a shard of a split host has, it nominates no repeat that fewer than so many of them share.
-_LEAST_NOMINATION = 4
+# Hash prefixes for each byte of a host's text. It changes no result, only how many unique windows agree by chance.
+_PREFIXES_PER_BYTE = 4
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 6, shard_bytes: int = 4 * 2**20) -> DataFrame:
@@ -43,9 +43,9 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, shard_bytes: int =
 
     ``text`` is the article: its blocks in page order, joined by blank lines, with character references decoded and
     white space collapsed. A repeat is a run of ``min_tokens`` or more that two pages of a host hold, however many
-    pages it has. Repeats locate the article and are removed from it, as is whatever the markup declares a
-    menu, advert, form or comment; see ``article_blocks``. In a host of over ``shard_bytes`` of text, a repeat must
-    also average four pages a shard, which asks for more only where pages are very long.
+    pages it has. Repeats locate the article and are removed from it, as is whatever the markup declares a menu,
+    advert, form or comment; see ``article_blocks``. A host of over ``shard_bytes`` of text is split over several
+    tasks, which changes no result.
 
     Null, empty and textless pages give an empty text, and broken or very long ones are read to their end. A page
     whose ``url`` is null or names no host is compared with no other. Repeated rows stay repeated, and other columns
@@ -57,21 +57,19 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, shard_bytes: int =
     dealt = _with_shard(pages.select("page_id", "url", host.alias("host"), html.alias("html")), shard_bytes)
 
     result_columns = StructType([*dealt.select("page_id", "url").schema, *from_arrow_schema(_EXTRACTED)])
-    steps = _ShardSteps(min_tokens)
+    steps = _ShardSteps(min_tokens, shard_bytes)
     parsed = dealt.mapInArrow(_parse, StructType([*dealt.drop("html").schema]).add("page", "binary"))
 
     def shards() -> GroupedData:
         return parsed.toDF(*parsed.columns).groupBy(*_SHARD)
 
-    def to_every_shard(counts: DataFrame) -> GroupedData:
-        totals = counts.groupBy("host", "n_shards", "window").agg(F.sum("n_pages").alias("n_pages"))
-        shard = "explode(sequence(0L, n_shards - 1)) AS shard"
-        return totals.selectExpr("host AS shard_group", shard, "window", "n_pages").groupBy(*_SHARD)
+    def totals(batches: DataFrame) -> GroupedData:
+        return shared_totals(batches).withColumnRenamed("host", "shard_group").groupBy(*_SHARD)
 
     # Spark counts a function's parameters, and would count that of a bound method's object too.
-    nominated = shards().applyInArrow(lambda shard: steps.nominate(shard), _WINDOW_COUNTS)
-    counted = shards().cogroup(to_every_shard(nominated)).applyInArrow(lambda a, b: steps.count(a, b), _WINDOW_COUNTS)
-    return shards().cogroup(to_every_shard(counted)).applyInArrow(lambda a, b: steps.extract(a, b), result_columns)
+    prefixes = shards().applyInArrow(lambda shard: steps.list_prefixes(shard), BATCHES)
+    counted = shards().cogroup(totals(prefixes)).applyInArrow(lambda a, b: steps.count(a, b), BATCHES)
+    return shards().cogroup(totals(counted)).applyInArrow(lambda a, b: steps.extract(a, b), result_columns)
 
 
 def _with_shard(pages: DataFrame, shard_bytes: int) -> DataFrame:
@@ -105,26 +103,28 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _ShardSteps:
-    """What runs on each shard. Only split hosts need ``nominate`` and ``count``."""
+    """What runs on each shard. Only split hosts need ``list_prefixes`` and ``count``."""
 
     min_tokens: int
+    shard_bytes: int
 
-    def nominate(self, shard: pa.Table) -> pa.Table:
-        """The windows that are frequent in this shard of a split host."""
-        windows = np.zeros(0, np.int64)
+    def list_prefixes(self, shard: pa.Table) -> pa.Table:
+        """The hash prefixes of all the windows in this shard of a split host."""
+        prefixes = np.zeros(0, np.int64)
         if _first(shard, "n_shards") > 1:
-            _, stream = self._unpack(shard)
-            is_frequent = stream.pages_per_window() >= _LEAST_NOMINATION
-            windows = np.unique(stream.window_hashes()[is_frequent])
-        return _window_counts(shard, windows, np.zeros_like(windows))
+            prefixes = self._prefixes(shard, self._unpack(shard)[1].distinct_windows())
+            prefixes = prefixes[run_starts(prefixes)]
+        return _batches(shard, prefixes, np.zeros_like(prefixes))
 
-    def count(self, shard: pa.Table, nominated: pa.Table) -> pa.Table:
-        """On how many pages of this shard each window lies that any shard of the host nominated."""
+    def count(self, shard: pa.Table, shared_prefixes: pa.Table) -> pa.Table:
+        """On how many pages of this shard each window lies whose prefix another shard of the host has too."""
         windows = counts = np.zeros(0, np.int64)
-        if len(shard) and len(nominated):
-            windows = np.sort(nominated["window"].to_numpy())
-            counts = self._unpack(shard)[1].count_pages(windows)
-        return _window_counts(shard, windows[counts > 0], counts[counts > 0])
+        if len(shared_prefixes):
+            (_, stream), (shared, _) = self._unpack(shard), from_batches(shared_prefixes)
+            windows = stream.distinct_windows()
+            windows = windows[places_in(shared, self._prefixes(shard, windows)) < len(shared)]
+            counts = stream.count_pages(windows)
+        return _batches(shard, windows, counts)
 
     def extract(self, shard: pa.Table, counted: pa.Table) -> pa.Table:
         """The article of each page of the shard."""
@@ -133,16 +133,16 @@ class _ShardSteps:
         return pa.table([shard["page_id"], shard["url"], *results.flatten()], ["page_id", "url", *_EXTRACTED.names])
 
     def _articles(self, shard: pa.Table, counted: pa.Table) -> list[tuple[str, int, int, int]]:
-        (pages, stream), n_shards = self._unpack(shard), _first(shard, "n_shards")
-        if n_shards > 1:
-            counted = counted.sort_by("window")
-            host_pages, least = shard["host_pages"].to_numpy(), _LEAST_NOMINATION * n_shards
-            counts = np.append(counted["n_pages"].to_numpy(), 0)[stream.places_among(counted["window"].to_numpy())]
+        pages, stream = self._unpack(shard)
+        counts = stream.pages_per_window()
+        if _first(shard, "n_shards") > 1:
+            windows, totals = from_batches(counted)
+            counts = np.maximum(counts, np.append(totals, 0)[stream.places_among(windows)])
+            host_pages = shard["host_pages"].to_numpy()
         else:
             _, host, sizes = np.unique(shard["host"].to_numpy(), return_inverse=True, return_counts=True)
-            host_pages, least, counts = sizes[host], 2, stream.pages_per_window()
-        sharers = stream.pages_per_block(counts)
-        sharers = np.where(sharers >= least, sharers, 1).tolist()
+            host_pages = sizes[host]
+        sharers = stream.pages_per_block(counts).tolist()
 
         articles = []
         for (blocks, boxes), first, size in zip(pages, pages.offsets[:-1].tolist(), host_pages.tolist(), strict=True):
@@ -155,11 +155,15 @@ class _ShardSteps:
         pages = ParsedPages(shard["page"])
         return pages, TokenStream(pages, shard["host"].to_numpy(), self.min_tokens)
 
+    def _prefixes(self, shard: pa.Table, windows: np.ndarray) -> np.ndarray:
+        n_prefixes = _PREFIXES_PER_BYTE * self.shard_bytes * _first(shard, "n_shards")
+        dropped_bits = 64 - n_prefixes.bit_length()
+        return windows >> dropped_bits << dropped_bits
+
 
 def _first(shard: pa.Table, name: str) -> int:
     return shard[name][0].as_py()
 
 
-def _window_counts(shard: pa.Table, windows: np.ndarray, counts: np.ndarray) -> pa.Table:
-    host = shard.select(["host", "n_shards"]).take(np.zeros_like(windows))
-    return host.append_column("window", [windows]).append_column("n_pages", [counts])
+def _batches(shard: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return to_batches(_first(shard, "host"), _first(shard, "shard"), _first(shard, "n_shards"), keys, counts)

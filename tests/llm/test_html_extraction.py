@@ -124,6 +124,27 @@ def test_two_pages_make_a_repeat_however_many_the_host_has(frame):
     assert rows_of(found, "page_id", "text", "n_repeated_blocks") == expected
 
 
+def test_repeats_on_two_pages_are_found_across_shards(frame):
+    made = [_with_notice(number, prose(("notice", number // 2), 12)) for number in range(120)]
+    pages = frame(PAGES, [row for row, _ in made])
+    whole, split = (rows_of(extract_main_text(pages, shard_bytes=size)) for size in (2**22, 4_000))
+    assert split == whole == [(*row[:2], article, 4, 1, 3) for row, article in made]
+
+
+def test_one_very_long_page_hides_no_repeat_of_a_small_host(frame):
+    made = [_with_notice(number, prose("notice", 12), 30 if number else 20_000) for number in range(7)]
+    pages = frame(PAGES, [row for row, _ in made])
+    whole, split = (rows_of(extract_main_text(pages, shard_bytes=size)) for size in (2**22, 50_000))
+    assert split == whole == [(*row[:2], article, 4, 1, 3) for row, article in made]
+
+
+def test_no_repeat_reaches_from_one_page_into_the_next(frame):
+    markups = ["<p>one two", "<p>three four", "<p>one two<p>three four", "", None]
+    pages = frame(PAGES, [(at, "http://one.example.org/", markup) for at, markup in enumerate(markups)]).coalesce(1)
+    whole, split = (rows_of(extract_main_text(pages, shard_bytes=size), "n_repeated_blocks") for size in (2**22, 50))
+    assert split == whole == [(0,)] * len(markups)
+
+
 def test_only_distinct_pages_of_one_host_make_boilerplate(frame):
     shared, own = prose("shared", 20), [prose(number, 20) for number in range(7)]
     hosts = ["http://a.example/1", "HTTPS://user@A.example:8080/2", "http://b.example", None, None, "no url", "no url"]
