@@ -23,7 +23,7 @@ _BETWEEN_SENTENCES = r"[\n\r]|[.!?;:]\s"
 _BRITISH, _AMERICAN = "licenc", "licens"
 _TEMPLATE_TABLE = """array<struct<
     license: string, words: array<string>, bigrams: array<string>, required: array<string>,
-    min_dice: double, least: int, most: int, longest: int>>"""
+    min_dice: double, least: int, most: int, n_words: int, longest: int>>"""
 _ROUNDING = 1e-9
 
 
@@ -33,9 +33,10 @@ def scan_licenses(
     """Add ``licenses``, the ``(license, dice)`` that each document states, and the first as ``license`` and ``dice``.
 
     Case, punctuation, line wrapping and the spelling of "licence" do not matter. A template is compared with every
-    run of lines or sentences that begins and ends mostly in its words, so a notice is found anywhere in a text of
-    any length. Where matching passages overlap, the one that shares most bigrams, weighted by its coefficient,
-    wins. Licences are listed in that order too, each once, with ties going to the first identifier.
+    run of lines or sentences that begins and ends mostly in its words, and with every run of as many words as it
+    has, so a notice is found anywhere in a text or sentence of any length. Where matches overlap, the one that
+    shares most bigrams, weighted by its coefficient, wins. Licences are listed in that order too, each once, with
+    ties going to the first identifier.
 
     A text without a licence, such as a null or empty one, gets an empty list and nulls. Repeated rows get the same
     result, and input columns named like a result are replaced.
@@ -47,7 +48,7 @@ def scan_licenses(
 
     def best_matches(candidates: Column) -> Column:
         sentences = F.filter(F.transform(F.split(whole_text, _BETWEEN_SENTENCES), _words), lambda s: F.size(s) > 0)
-        matches = let(sentences, lambda split: F.transform(candidates, lambda one: _best_passage(split, one)))
+        matches = let(let(sentences, _layout), lambda laid: F.transform(candidates, lambda one: _best_match(laid, one)))
         return F.when(F.size(candidates) > 0, F.array_compact(matches)).otherwise(F.array())
 
     def summary(found: Column) -> Column:
@@ -78,6 +79,7 @@ def _describe(template: Template, min_dice: float) -> dict:
         "min_dice": min_dice,
         "least": math.ceil(size * share - _ROUNDING),
         "most": math.floor(size / share + _ROUNDING),
+        "n_words": len(words(template.text)),
         "longest": math.ceil(len(words(template.text)) / share),
     }
 
@@ -110,36 +112,81 @@ def _candidates(text: Column, templates: Sequence[dict]) -> Column:
     return let(F.array_distinct(F.filter(let(_words(text), _bigrams), lambda pair: pair.isin(in_any))), within_reach)
 
 
-def _best_passage(sentences: Column, template: Column) -> Column:
-    """The run of sentences that matches the template best, or null if none reaches its bound."""
+def _layout(sentences: Column) -> Column:
+    """A text's ``sentences``, its ``bigrams`` in order, and the ``offsets`` of the sentences among its words."""
+    offsets = F.array_prepend(running_sums(F.transform(sentences, lambda words: F.size(words))), 0)
+    bigrams = let(F.flatten(sentences), _bigrams)
+    return F.struct(sentences.alias("sentences"), bigrams.alias("bigrams"), offsets.alias("offsets"))
+
+
+def _best_match(layout: Column, template: Column) -> Column:
+    """The passage that matches the template best, or null if none reaches its bound.
+
+    It claims only the words from its first shared bigram to its last, and so does not displace a notice beside it.
+    """
+
+    def best(hits: Column) -> Column:
+        def trimmed(match: Column) -> Column:
+            shared = F.filter(hits, lambda at: at.between(match.first, match.last - 1))
+            return match.withField("first", F.array_min(shared)).withField("last", F.array_max(shared) + 1)
+
+        found = F.greatest(_best_sentences(layout, template), _best_window(layout.bigrams, hits, template))
+        return let(found, trimmed)
+
+    positions = window_starts(layout.bigrams, 1)
+    return let(F.filter(positions, lambda at: F.array_contains(template.bigrams, layout.bigrams[at])), best)
+
+
+def _compare(bigrams: Column, first: Column, last: Column, template: Column) -> Column:
+    """The match of the words from ``first`` to ``last``, or null if they do not reach the template's bound."""
+
+    def score(held: Column) -> Column:
+        shared = F.size(F.array_intersect(held, template.bigrams))
+        dice = 2 * shared / (F.size(held) + F.size(template.bigrams))
+        fits = F.size(held).between(template.least, template.most) & _holds_all(held, template.required)
+        match = {"dice": dice, "weight": dice * shared, "license": template.license, "first": first, "last": last}
+        found = F.struct(*(value.alias(name) for name, value in match.items()))
+        return F.when(fits & (dice >= template.min_dice), found)
+
+    return let(F.array_distinct(F.slice(bigrams, first + 1, last - first)), score)
+
+
+def _best_sentences(layout: Column, template: Column) -> Column:
+    """The best match among the runs of whole sentences."""
+    sentences, offsets = layout.sentences, layout.offsets
 
     def resembles(at: Column) -> Column:
         words = F.array_distinct(sentences[at])
         return 2 * F.size(F.array_intersect(template.words, words)) >= F.size(words)
 
-    def compare(first: Column, last: Column) -> Column:
-        def score(bigrams: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-            fits = F.size(bigrams).between(template.least, template.most) & _holds_all(bigrams, template.required)
-            match = {"dice": dice, "weight": dice * shared, "license": template.license, "first": first, "last": last}
-            found = F.struct(*(value.alias(name) for name, value in match.items()))
-            return F.when(fits & (dice >= template.min_dice), found)
-
-        return let(F.array_distinct(let(F.flatten(F.slice(sentences, first + 1, last - first + 1)), _bigrams)), score)
-
     def best(ends: Column) -> Column:
         def best_from(first: Column, at: Column) -> Column:
-            lengths = running_sums(F.transform(F.slice(sentences, first + 1, template.longest), lambda s: F.size(s)))
-            beyond = first + F.size(F.filter(lengths, lambda n_words: n_words <= template.longest))
-            lasts = let(beyond, lambda stop: F.filter(F.slice(ends, at + 1, stop - first), lambda last: last < stop))
-            return F.array_max(F.transform(lasts, lambda last: compare(first, last)))
+            stops = F.transform(F.slice(ends, at + 1, template.longest), lambda last: offsets[last + 1])
+            near = F.filter(stops, lambda stop: stop - offsets[first] <= template.longest)
+            return F.array_max(F.transform(near, lambda to: _compare(layout.bigrams, offsets[first], to - 1, template)))
 
         return F.array_max(F.transform(ends, best_from))
 
     return let(F.filter(window_starts(sentences, 1), resembles), best)
 
 
+def _best_window(bigrams: Column, hits: Column, template: Column) -> Column:
+    """The best match among the runs of as many words as the template has.
+
+    ``hits`` are the positions of the template's bigrams. Each run that holds enough of them is tried at its first.
+    """
+    width = template.n_words - 1
+
+    def best_from(hit: Column, at: Column) -> Column:
+        needed = F.get(hits, at + template.least - 1)
+        earliest = F.greatest(F.lit(0), F.get(hits, at - 1) + 1, needed + 1 - width)
+        latest = F.least(hit, F.size(bigrams) - width)
+        matches = F.transform(F.sequence(earliest, latest), lambda on: _compare(bigrams, on, on + width, template))
+        return F.when(needed.isNotNull() & (earliest <= latest), F.array_max(matches))
+
+    return F.array_max(F.transform(hits, best_from))
+
+
 def _unrivalled(ranked: Column) -> Column:
     """The matches whose passage overlaps that of no better match."""
 

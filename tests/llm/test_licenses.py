@@ -19,6 +19,12 @@ def _dice(one: str, other: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def _best_dice(sentence: str, template: str) -> float:
+    words, width = sentence.split(), len(template.split())
+    windows = [" ".join(words[at : at + width]) for at in range(len(words) - width + 1)]
+    return max(_dice(passage, template) for passage in [sentence, *windows])
+
+
 def test_every_template_is_recognised_as_a_wrapped_comment_within_a_long_text(documents):
     def comment(text: str) -> str:
         return textwrap.fill(text.upper(), 60, initial_indent="// ", subsequent_indent="// ")
@@ -40,7 +46,7 @@ def test_pruning_gives_the_result_of_comparing_with_every_template(documents, mi
             words[at : at + rng.randint(0, 1)] = [f"other{rng.randrange(1_000)}"] * rng.randint(0, 1)
         texts.append(" ".join(words))
 
-    best = [max((_dice(text, template.text), template.license) for template in templates) for text in texts]
+    best = [max((_best_dice(text, template.text), template.license) for template in templates) for text in texts]
     expected = [(at, *(match if match[0] >= min_dice else (None, None))) for at, match in enumerate(best)]
     found = scan_licenses(documents(enumerate(texts)), templates, min_dice)
     assert_same_rows(found.select("doc_id", "dice", "license").collect(), expected)
@@ -58,6 +64,27 @@ def test_several_notices_are_all_listed_and_similar_ones_are_not_confused(docume
     assert dict(found.collect()) == cases
 
 
+def test_every_template_is_recognised_inside_one_long_sentence(documents):
+    texts = [re.sub(r"\W+", " ", f"{prose(at, 300)} {one.text} {prose(-at, 300)}") for at, one in enumerate(TEMPLATES)]
+    found = rows_of(scan_licenses(documents(enumerate(texts))), "doc_id", "licenses")
+    assert found == [(at, ((template.license, 1.0),)) for at, template in enumerate(TEMPLATES)]
+
+
+def test_notices_inside_sentences_are_found_and_do_not_displace_their_neighbours(documents):
+    # These notices are made up for the test.
+    reserved = "LicenseRef-All-Rights-Reserved"
+    cases = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Everything that you find here is licensed under\nthe MIT License unless a file says otherwise.": "MIT",
+        "Copyright 2020 by the Example Company, all rights reserved": reserved,
+        "Our code is licensed under the MIT License and our text is released under CC BY 4.0 too.": "CC-BY-4.0,MIT",
+        "We offer it all under the GNU General Public License, version 3. All rights reserved.": f"GPL-3.0,{reserved}",
+        "This project is licensed under the Beerware License, which is shorter than the MIT License.": "",
+    }
+    found = scan_licenses(documents(enumerate(cases))).selectExpr("text", "array_join(licenses.license, ',')")
+    assert dict(found.collect()) == cases
+
+
 def test_odd_rows_state_no_licence(documents):
     found = scan_licenses(documents(odd_rows())).select("doc_id", "license", "dice", "licenses")
     assert_same_rows(found.collect(), [(doc_id, None, None, []) for doc_id, _ in odd_rows()])
