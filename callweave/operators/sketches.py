@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.columns import fan_out, or_zero
+from callweave.operators.hub_sketches import trimmed
 from callweave.operators.iteration import messenger, with_loops
 from callweave.operators.network import Network
-from callweave.sources.scratch import store
+from callweave.sources.scratch import Stored, materialize, store
 
 PERCENTILES = 1, 5, 10, 25, 50, 75, 90, 95, 99
 
@@ -15,6 +16,12 @@ _CONTACTS_PRECISION = 13
 _REACH_PRECISION = 11
 _HOPS_PRECISION = 10
 
+# Which hubs share their sketches changes no register, only the bytes sent. Each adds 1 KB a hop to a broadcast,
+# which pays once its sketch is dense and the graph takes more than one task.
+_MAX_SHARED_HUBS = 4_096
+_DENSE_DEGREE = 2**_HOPS_PRECISION // 8
+_MIN_ARCS_TO_SHARE = 25_000
+
 # The size of a quantile sketch whose rank error stays well under 0.001.
 _QUANTILE_SKETCH_SIZE = 8_192
 
@@ -56,29 +63,77 @@ def hop_profile(network: Network, max_hops: int = 8) -> DataFrame:
 
     Every vertex keeps a sketch of those it reaches and merges its neighbours' into it once per hop
     (Boldi, Rosa and Vigna, "HyperANF", 2011). A leaf, as most of a dialler's receivers are, needs no
-    sketch: it reaches what its only neighbour reached one hop earlier.
+    sketch: it reaches what its only neighbour reached one hop earlier. What a sketch has from a hub is
+    stored and sent as a mere number, as ``hub_sketches`` describes.
     """
     degrees = store(network.degrees(), n_arcs=or_zero(F.sum("degree")), n_leaves=F.count_if(F.col("degree") == 1))
-    inner = degrees.rows.where("degree > 1")
+    kinds = degrees.rows.selectExpr("id", "degree = 1 AS leaf", f"degree >= {_DENSE_DEGREE} AS busy")
+    inner = kinds.where("NOT leaf").selectExpr("id", "busy AS busy_other")
     arcs = network.hubs.join(network.arcs().select("id", "other"), inner, "id", "left_semi")
-    balls = store(with_loops(arcs, inner).groupBy("id").agg(F.hll_sketch_agg("other", _HOPS_PRECISION).alias("ball")))
+    arcs = materialize(network.hubs.attach(arcs, kinds, "other"))
+    circles = with_loops(arcs, inner).groupBy("id").agg(
+        F.hll_sketch_agg("other", _HOPS_PRECISION).alias("plain"), F.count_if("leaf_other").alias("leaves")
+    )
+    loops = inner.join(circles.select("id", "leaves"), "id")
 
-    ball = F.hll_union_agg("ball")
-    leaves, earlier_size = F.max("degree") - F.count_if(~F.col("own")), F.max(F.when(F.col("own"), F.col("size")))
-    reached = F.hll_sketch_estimate(ball) - 1 + leaves * (earlier_size.cast("double") - 2)
+    hubs, hub_balls = _numbered_hubs(degrees), []
+    balls = _store_balls(circles, hubs, hub_balls)
     profile = [(1, float(degrees.metrics["n_arcs"]))]
-    with messenger(network, with_loops(network.hubs.attach(arcs, inner, "other", how="left_semi"), inner)) as send:
+    with messenger(network, with_loops(arcs.where("NOT leaf_other"), loops).drop("own", "leaf_other")) as send:
         for hops in range(2, max_hops + 1):
-            heard = send(balls.rows.select("id", "ball", F.hll_sketch_estimate("ball").alias("size")))
-            grown = store(heard.groupBy("id").agg(ball.alias("ball"), reached.alias("n")), n=or_zero(F.sum("n")))
+            heard = send(balls.rows.selectExpr("id", "if(hub IS NULL, plain, NULL) AS plain", "parts", "extras"))
+            if balls.metrics["n_shared"]:
+                hub_balls += [bytes(ball) for _, ball in sorted(balls.rows.select("hub", "plain").dropna().collect())]
+                merged = _merge_many(heard.where("busy_other")).union(_merge_few(heard.where("NOT busy_other")))
+            else:
+                merged = _merge_many(heard)
+            grown = _store_balls(merged, hubs, hub_balls)
+            n_pairs = grown.metrics["by_inner"] + balls.metrics["by_leaves"] + degrees.metrics["n_leaves"]
             balls.discard()
             balls = grown
-            profile.append((hops, max(balls.metrics["n"] + degrees.metrics["n_leaves"], profile[-1][1])))
+            profile.append((hops, max(n_pairs, profile[-1][1])))
     balls.discard()
     rows = [(str(hops), f"{pairs}D") for hops, pairs in profile]
     return network.edges.sparkSession.range(0, 1, 1, 1).select(fan_out(("hops", "n_pairs"), *rows))
 
 
+def _numbered_hubs(degrees: Stored) -> DataFrame:
+    """``(hub, id)``: the vertices whose sketches all tasks get to know, numbered from 0."""
+    n_hubs = _MAX_SHARED_HUBS if degrees.metrics["n_arcs"] >= _MIN_ARCS_TO_SHARE else 0
+    busiest = degrees.rows.where(F.col("degree") >= _DENSE_DEGREE).orderBy(F.desc("degree"), "id").limit(n_hubs)
+    return materialize(busiest.agg(F.collect_list("id").alias("ids")).select(F.posexplode("ids").alias("hub", "id")))
+
+
+def _merge_many(heard: DataFrame) -> DataFrame:
+    """Per receiver, the union of any number of messages. Sets keep it small, and merging starts before the shuffle."""
+    pieces = heard.select("*", F.posexplode_outer(F.arrays_zip("parts", "extras")).alias("place", "piece"))
+    pieces = pieces.selectExpr("id", "leaves", "piece.*", "if(place > 0, NULL, plain) AS plain")
+    sets = (F.collect_set(name).alias(name) for name in ("parts", "extras"))
+    return pieces.groupBy("id").agg(F.hll_union_agg("plain").alias("plain"), F.max("leaves").alias("leaves"), *sets)
+
+
+def _merge_few(heard: DataFrame) -> DataFrame:
+    """Like ``_merge_many`` for a few messages each. They travel as they are, which is smaller than half merged."""
+    lists = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("parts", "extras"))
+    by_receiver = heard.select("id", "leaves", "plain", "parts", "extras").repartition("id").groupBy("id")
+    return by_receiver.agg(F.hll_union_agg("plain").alias("plain"), F.max("leaves").alias("leaves"), *lists)
+
+
+def _store_balls(merged: DataFrame, hubs: DataFrame, hub_balls: list[bytes]) -> Stored:
+    """Store a hop's sketches and how many they reach. A hub's becomes a new part, numbered on from ``hub_balls``."""
+    balls = trimmed(merged, hub_balls).join(F.broadcast(hubs), "id", "left").selectExpr(
+        "id",
+        "hub",
+        "leaves",
+        "double(hll_sketch_estimate(whole)) AS size",
+        f"if(hub IS NULL, parts, array(hub + {len(hub_balls)})) AS parts",
+        "if(hub IS NULL, extras, array()) AS extras",
+        "if(hub IS NULL, plain, whole) AS plain",
+    )
+    by_inner, by_leaves = F.expr("sum(size - 1)"), F.expr("sum(leaves * (size - 2))")
+    return store(balls, n_shared=F.count("hub"), by_inner=or_zero(by_inner), by_leaves=or_zero(by_leaves))
+
+
 def figure_quantiles(relation: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Per snapshot, percentiles of the non-negative talk times and call counts, within a rank error of 0.001."""
     figures = [(f"'{name}'", name) for name in ("durations_time", "total_num")]

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import SparkSession
 
 from callweave import cli
 from callweave.sources import folders
@@ -48,3 +49,10 @@ def recorded(owner: object, name: str) -> Iterator[list]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, record)
         yield results
+
+
+def bytes_moved(spark: SparkSession) -> int:
+    """All that the tasks of a local session have shuffled, spilled and written so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    names = "shuffleBytesWritten", "diskBytesSpilled", "bytesWritten"
+    return sum(executor.metricRegistry().counter(name).getCount() for name in names)
