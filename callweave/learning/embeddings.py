@@ -1,10 +1,15 @@
 """Vectors that place phones with similar surroundings close together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from callweave.operators.iteration import messenger, repeat, with_loops
-from callweave.operators.network import Network
+from callweave.functions.columns import fan_out
+from callweave.learning.vector_blocks import last_vectors, next_messages
+from callweave.operators.network import Network, stack
+from callweave.sources.scratch import materialize
+
+_ARCS_PER_BLOCK = 25_000
+_HUB_DEGREE = 500
 
 
 def embed(
@@ -16,22 +21,59 @@ def embed(
     neighbours (Chen et al., "Fast and accurate network embeddings via very sparse random projection",
     2019). A neighbour counts more the more calls the two have made, and less by the power ``hub_penalty``
     of its degree, so that a shared dialler does not make strangers look alike.
+
+    The vertices are dealt into blocks of a steady size, and a hop is one shuffle that takes each vector once to
+    each block that needs it. A hub gets a sum from each block instead of all its neighbours' vectors.
     """
-    axes = [f"x{index}" for index in range(dimensions)]
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30) AS length"
-    sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
+    if hops < 1:
+        raise ValueError(f"vectors take at least one hop, so hops cannot be {hops}")
 
-    def mean_direction(heard: DataFrame) -> DataFrame:
-        summed = heard.groupBy("id").agg(*sums).selectExpr("*", length)
-        return summed.selectExpr("id", *(f"float({axis} / length) AS {axis}" for axis in axes))
+    def pull(weight: str, degree: str) -> Column:
+        return F.expr(f"coalesce(log1p({weight}) / pow({degree}, {hub_penalty}D), 0)")
 
-    degrees = weighted.degrees()
-    arcs = weighted.hubs.join(with_loops(weighted.arcs(), degrees.selectExpr("id", "1D AS weight")), degrees, "id")
-    arcs = arcs.selectExpr("id", "other", f"log1p(weight) / pow(degree, {hub_penalty}D) AS pull")
+    def signs(end: str, minus: str, plus: str) -> list[Column]:
+        return [F.expr(f"if(hash({end}, {seed}, 'x{index}') < 0, {minus}, {plus})") for index in range(dimensions)]
+
+    arcs = _placed_arcs(weighted)
+    of_hub, to_hub = F.col("degree") > _HUB_DEGREE, F.col("degree_other") > _HUB_DEGREE
+    hub_routes = arcs.where(of_hub & ~to_hub).select("block", "id", "degree", "block_other").distinct()
+    ties = stack(arcs.where(~of_hub | to_hub), hub_routes).repartition("block").select(
+        "block",
+        "id",
+        "block_other",
+        "other",
+        pull("1D", "degree").alias("own_pull"),
+        F.when(~of_hub, pull("weight", "degree_other")).alias("pull"),
+        F.when(to_hub, pull("weight", "degree")).alias("push"),
+    )
 
     # A signature is a function of the id, so the first hop needs no vectors to be sent.
-    signs = [f"signum(hash(sender, {seed}, '{axis}') + 0.5D) AS {axis}" for axis in axes]
-    start = mean_direction(arcs.toDF("sender", "id", "pull").selectExpr("id", "pull", *signs))
-    with messenger(weighted, arcs) as send:
-        vectors = repeat(start, lambda state, _: mean_direction(send(state)), hops - 1)
-    return vectors.select("id", F.array(*axes).alias("embedding"))
+    signed = ties.withColumns({f"signature_{end}": F.concat(*signs(end, "X'FF'", "X'01'")) for end in ("id", "other")})
+    heard = arcs.where(of_hub).withColumn("pull", pull("weight", "degree_other"))
+    totals = heard.groupBy("block", "id").agg(F.array(*map(F.sum, signs("other", "-pull", "pull"))).alias("total"))
+
+    vertex, blocks = f"id {dict(ties.dtypes)['id']}", _by_block(signed, totals)
+    message = f"block int, {vertex}, vector binary, total array<double>"
+    for _ in range(hops - 1):
+        blocks = _by_block(ties, blocks.applyInArrow(lambda own, inbox: next_messages(own, inbox, dimensions), message))
+    result = f"{vertex}, embedding array<float>"
+    return materialize(blocks.applyInArrow(lambda own, inbox: last_vectors(own, inbox, dimensions), result))
+
+
+def _by_block(ties: DataFrame, messages: DataFrame) -> PandasCogroupedOps:
+    """Each block's ties and messages. Both stem from the same arcs; naming the columns anew keeps them apart."""
+    return ties.groupBy("block").cogroup(messages.toDF(*messages.columns).groupBy("block"))
+
+
+def _placed_arcs(weighted: Network) -> DataFrame:
+    """The weighted arcs with the ``degree`` and ``block`` of both ends. A leaf joins its neighbour, if no hub."""
+    n_edges = weighted.edges.count() if weighted.max_edges is None else weighted.max_edges
+    n_blocks = 2 * n_edges // _ARCS_PER_BLOCK + 1
+    edges = materialize(weighted.with_ends(materialize(weighted.degrees()))).selectExpr(
+        "*",
+        f"int(pmod(xxhash64(if(degree_a = 1 AND degree_b BETWEEN 2 AND {_HUB_DEGREE}, b, a)), {n_blocks})) AS block_a",
+        f"int(pmod(xxhash64(if(degree_b = 1 AND degree_a <= {_HUB_DEGREE}, a, b)), {n_blocks})) AS block_b",
+    )
+    a, b = ((end, f"degree_{end}", f"block_{end}") for end in "ab")
+    names = "id", "degree", "block", "other", "degree_other", "block_other"
+    return edges.select(fan_out(names, a + b, b + a), "weight")
